@@ -35,7 +35,9 @@ def expected_sql(function: Job) -> str | None:
     It is the file ``<job>.sql`` beside the job's module, on top of ``shared_views.sql``.
     """
     path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
-    if not path.exists():
-        return None
-    views, query = (file.read_text(encoding="utf-8") for file in (_SHARED_VIEWS, path))
-    return f"{views}SELECT * FROM (\n{query})"
+    return over_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def over_shared_views(query: str) -> str:
+    """A DuckDB query, preceded by the views that it may use."""
+    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"

@@ -10,6 +10,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.catalog import Job, all_jobs
+from roadbeat.operators.partitions import spread
 from roadbeat.plans.feed.consuming import DEFAULT_GROUP, consume, describe_messages
 from roadbeat.plans.feed.publishing import publish
 from roadbeat.plans.reports.time_range import fetch_report
@@ -28,7 +29,7 @@ _TIME_HELP = "day/month/year hour:minute:second, in UTC"
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    trajectories = read_trajectories(spark, args.trajectories, args.format)
+    trajectories = spread(read_trajectories(spark, args.trajectories, args.format))
     topic, grid = open_topic(args.topic), {"step": args.step, "duration": args.duration}
     if args.replay:
         pace = {"ticks_per_batch": args.ticks_per_batch, "interval": args.interval}

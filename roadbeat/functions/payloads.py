@@ -82,6 +82,16 @@ def json_type(text: Column) -> Column:
     return _type_by_first_character(F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1)), '"')
 
 
+def layout_of(text: Column) -> Column:
+    """A label that texts share only if they have the same keys, of the same types.
+
+    It is far quicker to get than :func:`field_types`, but null for bare NaN or a repeated key.
+    """
+    # The key that follows the text shows whether the parser got to the end.
+    enclosed = F.concat(F.lit('{"text":'), text, F.lit(',"end of text":null}'))
+    return F.schema_of_variant(F.try_parse_json(enclosed))
+
+
 def field_types(text: Column) -> Column:
     """The ``field`` and ``json_type`` of each top-level key; null unless the text is an object.
 

@@ -1,6 +1,6 @@
 """Batch jobs by subject.
 
 Each module has functions from DataFrames to DataFrames, and beside them the jobs that apply them
-to the tables of a data folder. A job that writes takes an ``out_dir``; without one it uses a new
-folder in the shared workspace.
+to the tables of a data folder. A job that writes takes an ``out_dir`` and keeps its tables in a
+folder of its own there; without one it uses a new folder in the shared workspace.
 """

@@ -15,7 +15,7 @@ from roadbeat.schemas import COMMIT_SCHEMA
 from roadbeat.sources.folders import exists
 from roadbeat.sources.stores import save_table
 from roadbeat.sources.tables import no_rows, read_table
-from roadbeat.sources.topics import Topic, stored_topic
+from roadbeat.sources.topics import Topic, messages_to_parse, stored_topic
 from roadbeat.workspace import output_folder
 
 DEFAULT_GROUP = "my-group"
@@ -159,7 +159,7 @@ def _for_every_group(partitions: DataFrame, commits: DataFrame) -> DataFrame:
 @job
 def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and count all messages of the topic, decoded without a schema."""
-    return describe_messages(stored_topic(data_dir).read(spark))
+    return describe_messages(messages_to_parse(spark, data_dir))
 
 
 @job

@@ -10,6 +10,7 @@ from roadbeat.catalog import job
 from roadbeat.functions.csv_lines import split_fields, to_finite_double, to_integer
 from roadbeat.operators.columns import computed_once
 from roadbeat.operators.joins import lookup
+from roadbeat.operators.partitions import spread
 from roadbeat.schemas import TRAJECTORY_COLUMNS
 from roadbeat.sources.stores import save_split
 from roadbeat.sources.tables import read_table
@@ -66,7 +67,7 @@ def export_trajectories_csv(
 ) -> DataFrame:
     """Export the unfiltered trajectory table as CSV and return it as read back."""
     path = output_folder(spark, out_dir, "csv-export")
-    write_csv(read_table(spark, data_dir, "trajectories"), path)
+    write_csv(spread(read_table(spark, data_dir, "trajectories")), path)
     return read_csv(spark, path, line_end="\n")
 
 
@@ -75,6 +76,6 @@ def import_trajectory_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load CSV lines into a typed trajectory table, and quarantine the bad ones with a reason."""
-    parsed = parse_lines(read_table(spark, data_dir, "trajectory_lines"))
+    parsed = parse_lines(spread(read_table(spark, data_dir, "trajectory_lines")))
     path = output_folder(spark, out_dir, "csv-import")
     return save_split(parsed, path, F.col("status") == "ok").drop("rejected_line", "outcome")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
 from roadbeat.functions.times import parse_bound
+from roadbeat.operators.partitions import spread
 from roadbeat.operators.positions import encode, publishable, stamp
 from roadbeat.schemas import NUMBER_FIELDS, RUN_SECONDS, TEXT_FIELDS, TICK_SECONDS
 from roadbeat.sources.tables import read_table
@@ -53,5 +54,5 @@ def publish_positions(
 ) -> DataFrame:
     """Publish the trajectories to a topic folder and list the messages that arrived there."""
     topic = FolderTopic(output_folder(spark, out_dir, "topic"))
-    publish(read_table(spark, data_dir, "trajectories"), topic, start, step, duration)
+    publish(spread(read_table(spark, data_dir, "trajectories")), topic, start, step, duration)
     return published_positions(topic.read(spark))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
-from roadbeat.functions.payloads import field_types, holds_value, payload_text
-from roadbeat.operators.columns import with_event_time
+from roadbeat.functions.payloads import field_types, holds_value, layout_of, payload_text
+from roadbeat.operators.columns import computed_once, with_event_time
 from roadbeat.operators.positions import flatten, with_payload
 from roadbeat.schemas import NUMBER_FIELDS, POSITION_FIELDS
 from roadbeat.sources.stores import save_split
-from roadbeat.sources.topics import stored_topic
+from roadbeat.sources.topics import messages_to_parse
 from roadbeat.workspace import output_folder
 
 _REQUIRED_FIELDS = ("name", "time", "link")
@@ -52,15 +52,26 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
 
 def profile_fields(messages: DataFrame) -> DataFrame:
-    """How often, and from when to when, each top-level key came with each JSON type."""
+    """How often, and from when to when, each top-level key came with each JSON type.
+
+    Messages are counted per layout first, so only one of each has to be taken apart.
+    """
+    text = F.col("text")
+    texts = messages.select(
+        payload_text(F.col("value")).alias("text"),
+        F.lit(1).alias("messages"),
+        F.col("broker_ts").alias("first_seen"),
+        F.col("broker_ts").alias("last_seen"),
+    )
+    combine = {"messages": F.sum, "first_seen": F.min, "last_seen": F.max}
+    totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
     return (
-        messages.select("broker_ts", F.inline(field_types(payload_text(F.col("value")))))
+        computed_once(texts, "layout", layout_of(text))
+        .groupBy("layout", F.when(F.isnull("layout"), text))
+        .agg(F.first(text).alias("text"), *totals)
+        .select(F.inline(field_types(text)), *combine)
         .groupBy("field", "json_type")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("broker_ts").alias("first_seen"),
-            F.max("broker_ts").alias("last_seen"),
-        )
+        .agg(*totals)
         .withColumn("declared", F.col("field").isin(*POSITION_FIELDS))
     )
 
@@ -70,7 +81,7 @@ def quarantine_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Sort the topic into typed positions and a quarantine, and list what was rejected and why."""
-    judged = judge_messages(stored_topic(data_dir).read(spark))
+    judged = judge_messages(messages_to_parse(spark, data_dir))
     stored = save_split(judged, output_folder(spark, out_dir, "validated"), F.isnull("reason"))
     return stored.where(F.col("outcome") == "rejected").select(
         "msg_partition", "msg_offset", "reason", F.length("value").alias("payload_bytes")
@@ -80,4 +91,4 @@ def quarantine_messages(
 @job
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields and JSON types the topic carries, so that schema drift is noticed."""
-    return profile_fields(stored_topic(data_dir).read(spark))
+    return profile_fields(messages_to_parse(spark, data_dir))

@@ -11,7 +11,7 @@ from roadbeat.operators.positions import decode, flatten, with_payload
 from roadbeat.plans.feed.consuming import count_messages, describe_messages
 from roadbeat.schemas import POSITION_FIELDS
 from roadbeat.sources.tables import read_table
-from roadbeat.sources.topics import stored_topic
+from roadbeat.sources.topics import messages_to_parse, stored_topic
 from roadbeat.streaming.ingest import (
     PREVIEW_ROWS,
     Destination,
@@ -28,7 +28,7 @@ _MESSAGE_ID = ("msg_partition", "msg_offset")
 @job
 def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON content of every message; null where it has none."""
-    return describe_messages(stored_topic(data_dir).read(spark)).select(*_MESSAGE_ID, "content")
+    return describe_messages(messages_to_parse(spark, data_dir)).select(*_MESSAGE_ID, "content")
 
 
 @job
@@ -47,7 +47,7 @@ def payload_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def json_decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each message against the position schema, and show whether it was an object at all."""
-    parsed = with_payload(stored_topic(data_dir).read(spark))
+    parsed = with_payload(messages_to_parse(spark, data_dir))
     flagged = parsed.withColumn("is_object", F.isnotnull("payload"))
     return flatten(flagged).select(*_MESSAGE_ID, "is_object", *POSITION_FIELDS)
 
@@ -55,7 +55,7 @@ def json_decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def json_decode_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each message without a schema, and show the shape that it turns out to have."""
-    messages = stored_topic(data_dir).read(spark)
+    messages = messages_to_parse(spark, data_dir)
     parsed = computed_once(messages, "parsed", any_json(payload_text(F.col("value"))))
     return parsed.select(*_MESSAGE_ID, F.schema_of_variant("parsed").alias("shape"))
 
@@ -63,7 +63,7 @@ def json_decode_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each message into the flat position row that the ingest stores."""
-    return positions_of(stored_topic(data_dir).read(spark))
+    return positions_of(messages_to_parse(spark, data_dir))
 
 
 @job
@@ -91,7 +91,7 @@ def link_mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole topic to a raw store as one batch, and return the store."""
     store = Destination.under(output_folder(spark, out_dir, "raw-sink")).raw
-    append_raw(positions_of(stored_topic(data_dir).read(spark)), store, batch_id=0)
+    append_raw(positions_of(messages_to_parse(spark, data_dir)), store, batch_id=0)
     return store.read(spark).select(*POSITION_FIELDS, "event_time", "event_date")
 
 
@@ -99,5 +99,5 @@ def raw_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def stats_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the statistics of the whole topic to a store as one batch, and return the store."""
     store = Destination.under(output_folder(spark, out_dir, "stats-sink")).stats
-    append_statistics(positions_of(stored_topic(data_dir).read(spark)), store, batch_id=0)
+    append_statistics(positions_of(messages_to_parse(spark, data_dir)), store, batch_id=0)
     return store.read(spark).drop("stored_at", "batch_id")

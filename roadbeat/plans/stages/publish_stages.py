@@ -8,6 +8,7 @@ from roadbeat.functions.payloads import payload_text
 from roadbeat.functions.times import parse_bound
 from roadbeat.operators import positions
 from roadbeat.operators.columns import require_columns
+from roadbeat.operators.partitions import spread
 from roadbeat.plans.feed.publishing import DEFAULT_START, publish
 from roadbeat.plans.feed.snapshots import sorted_by_tick
 from roadbeat.schemas import RUN_SECONDS, TICK_SECONDS, TRAJECTORY_COLUMNS
@@ -32,7 +33,7 @@ def trajectory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the trajectories as CSV and show the lines of text as other tools will see them."""
     path = output_folder(spark, out_dir, "csv-export")
-    write_csv(read_table(spark, data_dir, "trajectories"), path)
+    write_csv(spread(read_table(spark, data_dir, "trajectories")), path)
     return spark.read.text(path, lineSep="\n").toDF("line")
 
 
@@ -72,7 +73,7 @@ def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stamp_ticks(spark: SparkSession, data_dir: str, start: str = DEFAULT_START) -> DataFrame:
     """Give the positions that get published their time text."""
-    due = positions.publishable(read_table(spark, data_dir, "trajectories"))
+    due = positions.publishable(spread(read_table(spark, data_dir, "trajectories")))
     return positions.stamp(due, parse_bound(start))
 
 
@@ -88,5 +89,5 @@ def topic_publish(
 ) -> DataFrame:
     """Publish the trajectories to a topic folder and show the messages on it as text."""
     topic = FolderTopic(output_folder(spark, out_dir, "topic"))
-    publish(read_table(spark, data_dir, "trajectories"), topic, start)
+    publish(spread(read_table(spark, data_dir, "trajectories")), topic, start)
     return _as_text(topic.read(spark))

@@ -10,8 +10,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadbeat.operators.partitions import core_count, fills_all_cores, spread
 from roadbeat.schemas import MESSAGE_SCHEMA, POSITION_TOPIC
-from roadbeat.sources.folders import is_complete, matching_paths
+from roadbeat.sources.folders import exists, is_complete, matching_paths
 from roadbeat.sources.tables import stream_files, table_path
 
 # monotonically_increasing_id keeps the row number within a task in this many low bits.
@@ -57,7 +58,10 @@ class FolderTopic:
         return reader.parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        messages = stream_files(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        if exists(spark, self.path) and fills_all_cores(self.read(spark)):
+            return messages
+        return messages.repartition(core_count(messages))
 
     @staticmethod
     def segment_number() -> Column:
@@ -77,12 +81,13 @@ class KafkaTopic:
         """The connector options for sending."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def read_options(self) -> dict[str, str]:
-        """The connector options for reading and subscribing."""
+    def read_options(self, tasks: int) -> dict[str, str]:
+        """The connector options for reading in at least so many tasks, however few partitions."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "minPartitions": str(tasks),
         }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
@@ -92,11 +97,12 @@ class KafkaTopic:
         messages.select("value").write.format("kafka").options(**self.write_options()).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.read.format("kafka").options(**self.read_options()).load())
+        options = self.read_options(spark.sparkContext.defaultParallelism)
+        return self.as_messages(spark.read.format("kafka").options(**options).load())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.read_options()).load()
-        return self.as_messages(records)
+        options = self.read_options(spark.sparkContext.defaultParallelism)
+        return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -114,6 +120,11 @@ def stored_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "position_messages"))
 
 
+def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages of a data folder, spread over the cores."""
+    return spread(stored_topic(data_dir).read(spark))
+
+
 def open_topic(address: str) -> Topic:
     """The topic at ``kafka://host:port,host:port/name``, or else in the folder of that name."""
     if address.startswith("kafka://"):

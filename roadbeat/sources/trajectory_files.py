@@ -1,11 +1,14 @@
 """Trajectory tables as Parquet or CSV files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from roadbeat.operators.columns import require_columns
 from roadbeat.schemas import TRAJECTORY_COLUMNS, TRAJECTORY_SCHEMA
+from roadbeat.sources.folders import matching_paths
 
 # Standard CSV, with quotes doubled and white space left alone.
 _DIALECT = {
@@ -23,8 +26,13 @@ _ROWS_PER_FILE = 2_000_000
 def write_csv(trajectories: DataFrame, path: str) -> None:
     """Export a trajectory table in place of any earlier export.
 
-    Null, NaN and empty text all become empty fields.
+    Null, NaN and empty text all become empty fields. Raises ``ValueError`` rather than replace a
+    folder that holds anything else.
     """
+    foreign = matching_paths(trajectories.sparkSession, f"{path}/[^_.]*")
+    foreign = [found for found in foreign if not re.search(r"/part-[^/]*\.csv$", found)]
+    if foreign:
+        raise ValueError(f"{path} is not an earlier export: it holds {foreign[0]}.")
     table = require_columns(trajectories, *TRAJECTORY_COLUMNS).select(*TRAJECTORY_COLUMNS)
     blanks = {StringType(): "", DoubleType(): float("nan")}
     emptied = {

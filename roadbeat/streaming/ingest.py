@@ -12,6 +12,7 @@ from roadbeat.functions.times import parse_bound, period_start, utc_date
 from roadbeat.operators.columns import with_event_date
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.link_stats import link_statistics, merge_statistics
+from roadbeat.operators.partitions import spread
 from roadbeat.operators.positions import decode
 from roadbeat.plans.feed.publishing import DEFAULT_START, publish
 from roadbeat.plans.reports.time_range import SHORT_END, SHORT_START, merged_report
@@ -19,7 +20,7 @@ from roadbeat.schemas import POSITION_FIELDS, RAW_STORE_SCHEMA, STATS_STORE_SCHE
 from roadbeat.sources.folders import exists
 from roadbeat.sources.stores import ParquetStore, Store
 from roadbeat.sources.tables import read_table
-from roadbeat.sources.topics import FolderTopic, Topic, stored_topic
+from roadbeat.sources.topics import FolderTopic, Topic, messages_to_parse, stored_topic
 from roadbeat.streaming.batches import cached, finish, start_batches
 from roadbeat.workspace import output_folder
 
@@ -147,7 +148,7 @@ def trajectories_to_report(
 ) -> DataFrame:
     """Run the whole system: publish the trajectories, ingest the topic, and report on a range."""
     folder = output_folder(spark, out_dir, "end-to-end")
-    trajectories = read_table(spark, data_dir, "trajectories")
+    trajectories = spread(read_table(spark, data_dir, "trajectories"))
     topic = FolderTopic(f"{folder}/topic")
     return publish_ingest_report(trajectories, topic, Destination.under(folder), start, first, last)
 
@@ -158,5 +159,5 @@ def micro_batch_link_stats(
 ) -> DataFrame:
     """Store link statistics per five seconds of arrivals, which shows how groups get split."""
     path = output_folder(spark, out_dir, "arrival-batches")
-    stats = append_arrival_batches(stored_topic(data_dir).read(spark), path, seconds)
+    stats = append_arrival_batches(messages_to_parse(spark, data_dir), path, seconds)
     return stats.select("batch_start", "time", "link", "vcount", "vspeed")

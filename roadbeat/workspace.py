@@ -31,8 +31,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
-    """Where a job writes: the folder that the caller chose, or else a new one."""
-    return out_dir.rstrip("/") if out_dir else new_folder(spark, label)
+    """Where a job writes: its own folder inside ``out_dir``, or else a new one.
+
+    A rerun replaces what the job wrote there before, and never anything else in ``out_dir``.
+    """
+    return f"{out_dir.rstrip('/')}/{label}" if out_dir else new_folder(spark, label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

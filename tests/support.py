@@ -2,34 +2,130 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
-TABLES = (
-    "trajectories",
-    "trajectory_lines",
-    "position_messages",
-    "consumer_commits",
-    "raw_positions",
-    "link_stats",
-    "road_links",
-    "road_nodes",
-    "trip_demands",
-    "report_requests",
-)
-
-
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from roadbeat.catalog import over_shared_views
+
+NAN, INF = math.nan, math.inf
+
+_TEXT, _INT, _LONG = pa.string(), pa.int32(), pa.int64()
+_FLOAT, _DOUBLE, _MOMENT = pa.float32(), pa.float64(), pa.timestamp("us", "UTC")
+
+SCHEMAS = {
+    "trajectories": {
+        **{"name": _TEXT, "dn": _INT, "orig": _TEXT, "dest": _TEXT, "t": _LONG, "link": _TEXT},
+        **dict.fromkeys(("x", "s", "v"), _DOUBLE),
+    },
+    "trajectory_lines": {"file_name": _TEXT, "line_no": _LONG, "line": _TEXT},
+    "position_messages": {
+        **dict.fromkeys(("msg_partition", "msg_offset"), _LONG),
+        **{"broker_ts": _MOMENT, "value": pa.binary()},
+    },
+    "consumer_commits": {
+        **{"group_id": _TEXT, "msg_partition": _LONG},
+        **{"next_offset": _LONG, "committed_at": _MOMENT},
+    },
+    "raw_positions": {
+        **{"doc_id": _LONG, "stored_at": _MOMENT},
+        **dict.fromkeys(("name", "origin", "destination", "time", "link"), _TEXT),
+        **dict.fromkeys(("position", "spacing", "speed"), _FLOAT),
+    },
+    "link_stats": {
+        **{"doc_id": _LONG, "stored_at": _MOMENT, "time": _TEXT, "link": _TEXT},
+        **{"vcount": _LONG, "vspeed": _DOUBLE},
+    },
+    "road_links": {
+        **dict.fromkeys(("link", "from_node", "to_node"), _TEXT),
+        **dict.fromkeys(("length", "free_flow_speed", "jam_density"), _DOUBLE),
+        **dict.fromkeys(("number_of_lanes", "signal_group"), _INT),
+    },
+    "road_nodes": {"node": _TEXT, "x": _DOUBLE, "y": _DOUBLE, "signal_times": pa.list_(_INT)},
+    "trip_demands": {
+        **{"orig": _TEXT, "dest": _TEXT},
+        **{"times": pa.struct({"start_t": _LONG, "end_t": _LONG}), "demand": _DOUBLE},
+    },
+    "report_requests": {"request_id": _LONG, "start_time": _TEXT, "end_time": _TEXT},
+}
+
+# An hour before a new day and a new month begin.
+EPOCH = datetime(2024, 1, 31, 23)
+
+
+def moment(second: int) -> datetime:
+    """The UTC time so many seconds after ``EPOCH``."""
+    return EPOCH + timedelta(seconds=second)
+
+
+def time_text(second: int) -> str:
+    """The same as time text."""
+    return f"{moment(second):%d/%m/%Y %H:%M:%S}"
+
+
+def road(start: str, end: str, length: float = 500.0, signal_group: int | None = None) -> tuple:
+    """A row of ``road_links`` that is named after its nodes."""
+    return (start + end, start, end, length, 20.0, 0.2, None, signal_group)
+
+
+def _arrow(schema: pa.Schema, rows: Iterable[Sequence]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of rows, for a table name or a DDL schema."""
+    if schema in SCHEMAS:
+        return spark.createDataFrame(_arrow(pa.schema(SCHEMAS[schema]), rows))
+    return spark.createDataFrame(_arrow(to_arrow_schema(StructType.fromDDL(schema)), rows))
+
+
+def add_rows(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> str:
+    """Add a file to a table of a data folder, and return the data folder."""
+    folder = Path(data_dir, f"{table}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(_arrow(pa.schema(SCHEMAS[table]), rows), file)
+    return str(data_dir)
+
+
+def table_rows(data_dir: str | Path, table: str) -> list[tuple]:
+    """The rows of a table of a data folder, read without Spark."""
+    return _tuples(pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(SCHEMAS[table])))
+
+
+def as_messages(payloads: Iterable[str | bytes | None], first_offset: int = 0) -> list[tuple]:
+    """Rows of ``position_messages`` in one partition, a second apart."""
+    return [
+        (0, offset, moment(offset), payload.encode() if isinstance(payload, str) else payload)
+        for offset, payload in enumerate(payloads, first_offset)
+    ]
+
+
+def _run_sql(data_dir: str | Path, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table, columns in SCHEMAS.items():
+            path = Path(data_dir, f"{table}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(table)
+            else:
+                connection.register(table, pa.schema(columns).empty_table())
+        return connection.sql(sql).to_arrow_table()
+
+
+def sql_rows(data_dir: str | Path, query: str) -> list[tuple]:
+    """The result of a DuckDB query over a data folder and the shared views."""
+    return _tuples(_run_sql(data_dir, over_shared_views(query)))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return [plain(row) for row in zip(*(it.to_pylist() for it in table.columns), strict=True)]
 
 
 def plain(value: object) -> object:
@@ -43,15 +139,15 @@ def plain(value: object) -> object:
     return value
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(rows: DataFrame) -> list[tuple]:
     """The rows of a DataFrame as tuples, with timestamps as naive UTC."""
-    return [plain(row) for row in frame.toArrow().to_pylist()]
+    return _tuples(rows.toArrow())
 
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | None)]
-    rough = [(value is None, f"{(value or 0.0) + 0.0:.5e}") for value in row if isinstance(value, float | None)]
-    return exact, rough
+    loose = [value for value in row if isinstance(value, float | None)]
+    return exact, [(value is None, f"{(value or 0.0) + 0.0:.5e}") for value in loose]
 
 
 def _same(left: object, right: object) -> bool:
@@ -66,14 +162,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     found = rows_of(actual) if isinstance(actual, DataFrame) else [plain(row) for row in actual]
     wanted = [plain(row) for row in expected]
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
-    for left, right in zip(sorted(found, key=_sort_key), sorted(wanted, key=_sort_key), strict=True):
+    pairs = zip(sorted(found, key=_sort_key), sorted(wanted, key=_sort_key), strict=True)
+    for left, right in pairs:
         matches = len(left) == len(right) and all(map(_same, left, right))
         assert matches, f"{left} instead of {right}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
     """A DataFrame has the columns and the rows of a DuckDB query over a data folder."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(sql).to_arrow_table()
+    expected = _run_sql(data_dir, sql)
     assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected.to_pylist())
+    assert_same_rows(actual, _tuples(expected))

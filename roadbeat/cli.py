@@ -42,12 +42,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     stores = open_store(args.raw, RAW_STORE_SCHEMA), open_store(args.stats, STATS_STORE_SCHEMA)
     messages = open_topic(args.topic).subscribe(spark)
     preview = DataFrame.show if args.preview else None
-    start_ingest(messages, Destination(*stores, args.checkpoint), args.interval, preview).awaitTermination()
+    to = Destination(*stores, args.checkpoint)
+    start_ingest(messages, to, args.interval, preview).awaitTermination()
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     topic = open_topic(args.topic)
-    messages = consume(spark, topic, args.group, args.progress) if args.progress else topic.read(spark)
+    if args.progress:
+        messages = consume(spark, topic, args.group, args.progress)
+    else:
+        messages = topic.read(spark)
     _deliver(describe_messages(messages).drop("total_messages"), args)
     print(f"{messages.count()} messages")
 
@@ -119,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("raw", help=_STORE_HELP)
     command.add_argument("stats", help=_STORE_HELP)
     command.add_argument("checkpoint", help="a folder that records the progress")
-    command.add_argument("--interval", type=float, help="keep running, a batch every so many seconds")
+    command.add_argument("--interval", type=float, help="keep running; seconds between batches")
     command.add_argument("--preview", action="store_true", help="print the head of each batch")
 
     command = commands.add_parser("consume", help="list and count the messages of the topic")

@@ -5,15 +5,15 @@ and a lost executor repeats at most one pass. Passes go on until the answer is f
 the graph reaches.
 """
 
-import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.operators.joins import lookup
-from roadbeat.workspace import iterate
+from roadbeat.workspace import iterate, materialize
 
-_HOPS_PER_PASS = 6
+_HOPS_PER_PASS = 8
 _WALK_STEPS_PER_PASS = 10
 
 
@@ -48,52 +48,45 @@ def _search(edges: DataFrame, sources: DataFrame, pairs: DataFrame | None) -> Da
             "hops": F.col("label.hops") + 1,
             "path": F.concat("label.path", F.array("link")),
         }
-    as_closed = {name: F.col("label")[name] for name in start}
-    outgoing = edges.withColumnRenamed("tail", "node").withColumn("_open", F.lit(True))
-
-    def label(fields: dict[str, Column], is_open: bool) -> Column:
-        # Structs compare field by field, so among equal routes the closed label wins.
-        named = (value.alias(name) for name, value in fields.items())
-        return F.struct(*named, F.lit(is_open).alias("open")).alias("label")
-
-    def best(labels: DataFrame) -> DataFrame:
-        return labels.groupBy("source", "node").agg(F.min("label").alias("label"))
-
-    def hop(labels: DataFrame) -> DataFrame:
-        stay = F.struct("node", label(as_closed, False))
-        move = F.struct(F.col("head").alias("node"), label(extended, True))
-        offers = F.when(F.isnull("head"), F.array(stay)).otherwise(F.array(stay, move))
-        labels = labels.withColumn("_open", F.col("label.open"))
-        joined = lookup(labels, outgoing, ["node", "_open"], "left")
-        return best(joined.select("source", F.inline(offers)))
-
-    def advance(labels: DataFrame, first_pass: bool) -> DataFrame:
+    closed = _label({name: F.col("label")[name] for name in start}, is_open=False)
+    stay = F.struct("node", closed)
+    move = F.struct(F.col("head").alias("node"), _label(extended, is_open=True))
+    offers = F.inline(F.when(F.isnull("head"), F.array(stay)).otherwise(F.array(stay, move)))
+    best = F.min("label").alias("label")
+    outgoing = edges.withColumn("extends", F.lit(True))
+    leaves = (F.col("node") == F.col("tail")) & (F.col("label.open") == F.col("extends"))
+
+    def advance(labels: DataFrame, number: int) -> DataFrame:
         wave = labels.where("label.open")
-        if pairs is not None and not first_pass:
+        if pairs is not None and number > 0:
             wave = _still_promising(wave, labels, pairs)
-        for _ in range(_HOPS_PER_PASS):
-            wave = hop(wave)
-        return best(labels.withColumn("label", label(as_closed, False)).unionByName(wave))
-
-    passes = itertools.count()
-    labels = iterate(
-        sources.select("source", F.col("source").alias("node"), label(start, True)),
-        lambda labels: advance(labels, first_pass=next(passes) == 0),
-        lambda labels: labels.where("label.open"),
-        "routes",
-    )
+        offered = wave.join(outgoing, leaves, "left").select("source", offers)
+        for _ in range(_HOPS_PER_PASS - 1):
+            wave = offered.groupBy("source", "node").agg(best)
+            offered = wave.join(outgoing, leaves, "left").select("source", offers)
+        known = labels.withColumn("label", closed)
+        return known.unionByName(offered).groupBy("source", "node").agg(best)
+
+    origins = sources.select("source", F.col("source").alias("node"), _label(start, is_open=True))
+    labels = iterate(origins, advance, while_any=F.col("label.open"), label="routes")
     return labels.select("source", "node", "label.*").drop("open", "hops")
 
 
+def _label(fields: dict[str, Column], is_open: bool) -> Column:
+    # Structs compare field by field, so among equal routes the closed label wins.
+    named = (value.alias(name) for name, value in fields.items())
+    return F.struct(*named, F.lit(is_open).alias("open")).alias("label")
+
+
 def _still_promising(wave: DataFrame, labels: DataFrame, pairs: DataFrame) -> DataFrame:
     """Drop labels that already cost more than the known routes to all targets of their source."""
     known = labels.select("source", F.col("node").alias("target"), "label.cost")
     limits = (
         pairs.join(known, ["source", "target"], "left")
         .groupBy("source")
-        .agg(F.max(F.coalesce("cost", F.lit(float("inf")))).alias("_limit"))
+        .agg(F.max(F.coalesce("cost", F.lit(math.inf))).alias("_limit"))
     )
-    return lookup(wave, limits, "source").where(F.col("label.cost") <= F.col("_limit")).drop("_limit")
+    return lookup(wave, limits, "source").where("label.cost <= _limit").drop("_limit")
 
 
 def with_components(edges: DataFrame, graph: str) -> DataFrame:
@@ -103,24 +96,24 @@ def with_components(edges: DataFrame, graph: str) -> DataFrame:
     name of one neighbour, or keeps its own, by a newly shuffled order. That removes a constant
     share of the vertices on average, so even a long chain needs only logarithmically many passes.
     """
-    seeds = itertools.count()
 
-    def contract(edges: DataFrame) -> DataFrame:
-        seed = F.lit(next(seeds))
-        chosen = F.least(
-            *(F.struct(F.xxhash64(end, seed).alias("rank"), F.col(end).alias("name")) for end in "ab")
+    def contract(edges: DataFrame, number: int) -> DataFrame:
+        ranked_ends = (
+            F.struct(F.xxhash64(end, F.lit(number)).alias("rank"), F.col(end).alias("name"))
+            for end in ("a", "b")
         )
         names = (
-            edges.select(graph, F.explode(F.array("a", "b")).alias("_vertex"), chosen.alias("_new"))
+            edges.withColumn("_new", F.least(*ranked_ends))
+            .select(graph, F.explode(F.array("a", "b")).alias("_vertex"), "_new")
             .groupBy(graph, "_vertex")
             .agg(F.min("_new")["name"].alias("_new"))
         )
-        for end in "ab":
+        for end in ("a", "b"):
             renamed = lookup(edges, names.withColumnRenamed("_vertex", end), [graph, end])
             edges = renamed.withColumn(end, F.col("_new")).drop("_new")
         return edges
 
-    contracted = iterate(edges, contract, lambda it: it.where(F.col("a") != F.col("b")), "components")
+    contracted = iterate(edges, contract, while_any=F.col("a") != F.col("b"), label="components")
     return contracted.withColumnRenamed("a", "component").drop("b")
 
 
@@ -134,29 +127,22 @@ def walk_shares(
     every node and is passed on until no node holds more than ``relative_error`` of a unit. What is
     left can then add at most that fraction to any node's visits, which bounds every score's error.
     """
-    outgoing = edges.withColumnRenamed("tail", "node").withColumn("_follows", F.lit(True))
-    stays = nodes.select("node", F.col("node").alias("head"), F.lit(False).alias("_follows"))
-    steps = outgoing.unionByName(stays, allowMissingColumns=True)
-    passed_on = F.when(F.col("_follows"), F.col("arriving") * F.col("chance") * damping)
-    kept = F.when(~F.col("_follows"), F.col("visits") + F.col("arriving"))
-
-    def advance(state: DataFrame) -> DataFrame:
+    # A step without a chance leads from each node to itself, and carries its visits along.
+    stays = nodes.select(F.col("node").alias("tail"), F.col("node").alias("head"))
+    steps = materialize(edges.unionByName(stays, allowMissingColumns=True), "walk-steps")
+    visits = F.col("visits") + F.col("arriving")
+    kept = F.when(F.isnull("chance"), visits)
+    passed_on = F.coalesce(F.col("arriving") * F.col("chance") * damping, F.lit(0.0))
+    totals = F.sum(kept).alias("visits"), F.sum(passed_on).alias("arriving")
+    # Null-safe for the same reason as in lookup: it lets Spark split a hot node.
+    leaves = F.col("tail").eqNullSafe(F.col("node"))
+    destination = F.col("head").alias("node")
+
+    def advance(state: DataFrame, _: int) -> DataFrame:
         for _ in range(_WALK_STEPS_PER_PASS):
-            state = (
-                lookup(steps, state, "node")
-                .groupBy(F.col("head").alias("node"))
-                .agg(
-                    F.sum(kept).alias("visits"),
-                    F.coalesce(F.sum(passed_on), F.lit(0.0)).alias("arriving"),
-                )
-            )
+            state = steps.join(state, leaves).groupBy(destination).agg(*totals)
         return state
 
-    final = iterate(
-        nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("arriving")),
-        advance,
-        lambda state: state.where(F.col("arriving") > relative_error),
-        "walk",
-    ).select("node", (F.col("visits") + F.col("arriving")).alias("visits"))
-    all_visits = final.agg(F.sum("visits")).scalar()
-    return final.select("node", (F.col("visits") / all_visits).alias("score"))
+    start = nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("arriving"))
+    final = iterate(start, advance, while_any=F.col("arriving") > relative_error, label="walk")
+    return final.select("node", (visits / final.agg(F.sum(visits)).scalar()).alias("score"))

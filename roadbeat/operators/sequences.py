@@ -86,29 +86,42 @@ def _with_neighbour(
     )
 
 
-def look_back(
+def look_around(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    *,
+    back: int,
+    ahead: int = 0,
 ) -> DataFrame:
-    """Add window ``columns`` that look at most ``reach`` back, in a single shuffle.
+    """Add window ``columns`` that look only so far ``back`` and ``ahead``, in a single shuffle.
 
-    Rows near the end of a slice are copied into the next, so a window sees every row within
-    reach. It may or may not see earlier ones, and must not rely on them.
+    Rows near the ends of a slice are copied into the slice beyond, so a window sees every row
+    within reach. It may or may not see rows further off.
     """
-    width = max(SLICE_WIDTH, reach)
-    own = slice_of(order, width)
-    served = F.sequence(own, slice_of(F.col(order) + reach, width))
+    width = max(SLICE_WIDTH, back, ahead)
+    served = F.sequence(slice_of(F.col(order) - ahead, width), slice_of(F.col(order) + back, width))
     return (
         rows.withColumn("_slice", F.explode(served))
         .withColumns(dict(columns(Window.partitionBy(*keys, "_slice").orderBy(order))))
-        .where(F.col("_slice") == own)
+        .where(F.col("_slice") == slice_of(order, width))
         .drop("_slice")
     )
 
 
+def with_recent(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], *, reach: int
+) -> DataFrame:
+    """Like :func:`with_previous` but cheaper: a row more than ``reach`` before does not count."""
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        is_recent = F.col(order) - F.lag(order).over(window) <= reach
+        return {"previous": F.when(is_recent, F.lag(F.struct(*columns)).over(window))}
+
+    return look_around(rows, keys, order, previous, back=reach)
+
+
 def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],
@@ -208,7 +221,8 @@ def join_pieces(
         return F.col("opens") & F.lag("closes").over(window)
 
     zoned = pieces.withColumn("_zone", F.when(~(F.col("opens") | F.col("closes")), F.col("slice")))
-    return _merge(zoned, [*keys, "_zone"], across_a_cut, same, max_gap, measures or {}).drop("_zone")
+    joined = _merge(zoned, [*keys, "_zone"], across_a_cut, same, max_gap, measures or {})
+    return joined.drop("_zone")
 
 
 def _merge(

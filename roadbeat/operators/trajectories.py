@@ -56,14 +56,15 @@ def moves(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     return (
         link_entries(link_readings(trajectories, roads))
         .where(F.isnotnull("previous"))
-        .select("name", "t", F.col("previous.link").alias("from_link"), F.col("link").alias("to_link"))
+        .select("name", "t", "previous.link", "link")
+        .toDF("name", "t", "from_link", "to_link")
     )
 
 
 def with_junction(link_pairs: DataFrame, roads: DataFrame) -> DataFrame:
-    """Add ``left_at``, the node where ``from_link`` ends, and ``joined_at``, where ``to_link`` starts.
+    """Add the node where ``from_link`` ends and the one where ``to_link`` starts.
 
-    The two links are connected if these are the same node.
+    They are ``left_at`` and ``joined_at``; the links are connected if the two are the same.
     """
     ends = roads.select(F.col("link").alias("from_link"), F.col("to_node").alias("left_at"))
     starts = roads.select(F.col("link").alias("to_link"), F.col("from_node").alias("joined_at"))

@@ -89,10 +89,10 @@ def consume(
     # The new commits must be the latest even if an earlier consumer's clock ran ahead.
     last_commit = known.where(F.col("group_id") == group).agg(F.max("committed_at")).scalar()
     now = F.greatest(F.current_timestamp(), last_commit + F.expr("INTERVAL 1 MICROSECOND"))
-    progress = delivered.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
-    progress.select(
-        F.lit(group).alias("group_id"), "msg_partition", "next_offset", now.alias("committed_at")
-    ).write.mode("append").parquet(log)
+    progress = delivered.groupBy(F.lit(group).alias("group_id"), "msg_partition").agg(
+        (F.max("msg_offset") + 1).alias("next_offset")
+    )
+    progress.withColumn("committed_at", now).write.mode("append").parquet(log)
     return delivered
 
 
@@ -106,7 +106,9 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     combine = {"unread_messages": F.sum, "oldest_unread": F.min}
     combined = [aggregate(name).alias(name) for name, aggregate in combine.items()]
     messages = messages.withColumn("at", F.shiftright("msg_offset", _BLOCK_BITS))
-    blocks = messages.groupBy("msg_partition", "at").agg(*backlog, F.max("msg_offset").alias("last"))
+    blocks = messages.groupBy("msg_partition", "at").agg(
+        *backlog, F.max("msg_offset").alias("last")
+    )
     partitions = blocks.groupBy("msg_partition").agg(
         F.struct(*combined).alias("everything"),
         (F.max("last") + 1).alias("end_offset"),
@@ -122,8 +124,9 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         .agg(F.struct(*backlog).alias("near"))
     )
     ahead = positions.join(partitions, "msg_partition")
-    in_later_blocks = summarize_ranges(blocks, ahead, ["msg_partition"], combine, 64 - _BLOCK_BITS)
-    in_later_blocks = in_later_blocks.select("msg_partition", "low", F.struct(*combine).alias("far"))
+    in_later_blocks = summarize_ranges(
+        blocks, ahead, ["msg_partition"], combine, 64 - _BLOCK_BITS
+    ).select("msg_partition", "low", F.struct(*combine).alias("far"))
 
     uncommitted = F.isnull("committed_offset")
     unread = sum(F.coalesce(f"{part}.unread_messages", F.lit(0)) for part in ("near", "far"))

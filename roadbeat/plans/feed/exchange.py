@@ -29,7 +29,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("line").startswith(",").cast("int").alias("skip"),
         F.size(split_fields(F.col("line"))).alias("width"),
     )
-    body = lookup(lines.where((F.col("line_no") != 1) & (F.col("line") != "")), layouts, "file_name")
+    body = lookup(lines.where("line_no != 1 AND line != ''"), layouts, "file_name")
     body = computed_once(body, "fields", split_fields(F.col("line")))
     texts = {
         name: F.nullif(F.get("fields", F.col("skip") + place), F.lit(""))

@@ -36,7 +36,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(reduce(or_, blank), "missing_field")
         .when(F.isnull("event_time"), "bad_time")
     )
-    accepted = F.isnull("reason")
+    accepted, typed = F.isnull("reason"), (*POSITION_FIELDS, "event_time")
     return (
         with_event_time(flatten(parsed))
         .withColumn("reason", reason)
@@ -44,7 +44,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
             "msg_partition",
             "msg_offset",
             "broker_ts",
-            *(F.when(accepted, F.col(name)).alias(name) for name in (*POSITION_FIELDS, "event_time")),
+            *(F.when(accepted, F.col(name)).alias(name) for name in typed),
             "reason",
             F.when(~accepted, F.col("value")).alias("value"),
         )

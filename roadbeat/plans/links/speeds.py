@@ -9,7 +9,7 @@ from roadbeat.functions.times import MINUTE
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.link_stats import link_moments, mean_speed, road_minutes, road_observations
 from roadbeat.operators.quantiles import histogram, median
-from roadbeat.operators.sequences import look_back, runs
+from roadbeat.operators.sequences import look_around, runs
 from roadbeat.sources.tables import read_table, read_tables
 
 
@@ -24,8 +24,9 @@ def trailing_speed(stats: DataFrame, seconds: int) -> DataFrame:
             "rolling_speed": F.try_divide(speed_sum, weight),
         }
 
-    moments = link_moments(stats, usable("vspeed")).withColumn("second", F.unix_seconds("event_time"))
-    return look_back(moments, ["link"], "second", seconds, trailing).select(
+    moments = link_moments(stats, usable("vspeed"))
+    moments = moments.withColumn("second", F.unix_seconds("event_time"))
+    return look_around(moments, ["link"], "second", trailing, back=seconds).select(
         "link", "event_time", "vcount", "rolling_count", "rolling_speed"
     )
 
@@ -73,9 +74,8 @@ def speed_outliers(
     return (
         lookup(rows, usual.where(F.col("mad") >= min_spread), "link")
         .where(F.abs(deviation) > threshold * F.col("mad"))
-        .select(
-            "doc_id", "link", "vspeed", "median_speed", "mad", (deviation / F.col("mad")).alias("score")
-        )
+        .withColumn("score", deviation / F.col("mad"))
+        .select("doc_id", "link", "vspeed", "median_speed", "mad", "score")
     )
 
 
@@ -94,7 +94,7 @@ def spillback_correlation(
         second.alias("second"),
         F.col("speed").alias("cause"),
     )
-    behind = minutes.withColumn("lag_minutes", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))).select(
+    behind = minutes.withColumn("lag_minutes", F.explode(F.lit(list(range(max_lag + 1))))).select(
         F.col("link").alias("upstream"),
         F.col("to_node").alias("node"),
         (second - F.col("lag_minutes") * MINUTE).alias("second"),

@@ -8,7 +8,7 @@ from roadbeat.functions.readings import usable
 from roadbeat.functions.times import parse_bound
 from roadbeat.operators.columns import timed
 from roadbeat.operators.joins import lookup
-from roadbeat.operators.sequences import look_back
+from roadbeat.operators.sequences import look_around
 from roadbeat.operators.trajectories import on_roads
 from roadbeat.plans.models.fitting import Features, fit_line
 from roadbeat.sources.tables import read_tables
@@ -24,22 +24,20 @@ _TOP_RATIO = 1.5
 
 
 def _motion(readings: DataFrame) -> DataFrame:
-    """Per vehicle and second, its speed on the way there (``inbound``) and onward (``outbound``)."""
-    place = F.struct("second", "link", "from_node", "to_node", "length", "free_flow_speed", "position")
+    """Per vehicle and second, its ``inbound`` and its ``outbound`` speed."""
+    road = ("link", "from_node", "to_node", "length", "free_flow_speed")
     places = (
         readings.where(F.isnotnull("name") & F.col("position").between(0, F.col("length")))
         .groupBy("name", "second")
-        .agg(F.max_by(place, "doc_id").alias("here"))
+        .agg(F.max_by(F.struct("second", "position", *road), "doc_id").alias("here"))
     )
 
-    def inbound(window: WindowSpec) -> dict[str, Column]:
-        return {"before": F.lag("here").over(window)}
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"before": F.lag("here").over(window), "after": F.lead("here").over(window)}
 
-    def outbound(window: WindowSpec) -> dict[str, Column]:
-        return {"after": F.lag("here").over(window)}
-
-    places = look_back(places, ["name"], "second", _REACH_SECONDS, inbound)
-    places = look_back(places.withColumn("countdown", -F.col("second")), ["name"], "countdown", _REACH_SECONDS, outbound)
+    places = look_around(
+        places, ["name"], "second", neighbours, back=_REACH_SECONDS, ahead=_REACH_SECONDS
+    )
     return places.select(
         "name",
         "second",
@@ -56,7 +54,8 @@ def _speed_between(start: Column, end: Column) -> Column:
     )
     seconds = end["second"] - start["second"]
     top = _TOP_RATIO * F.greatest(start["free_flow_speed"], end["free_flow_speed"])
-    return F.when((seconds <= _REACH_SECONDS) & (metres / seconds).between(0, top), metres / seconds)
+    speed = F.try_divide(metres, seconds)
+    return F.when((seconds <= _REACH_SECONDS) & speed.between(0, top), speed)
 
 
 def _features() -> Features:

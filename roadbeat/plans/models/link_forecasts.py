@@ -7,7 +7,7 @@ from roadbeat.catalog import job
 from roadbeat.functions.readings import is_congested, weighted_mean
 from roadbeat.functions.times import DAY, MINUTE, parse_bound
 from roadbeat.operators.link_stats import road_minutes
-from roadbeat.operators.sequences import look_back
+from roadbeat.operators.sequences import look_around
 from roadbeat.plans.models.fitting import Features, fit_chance, fit_line
 from roadbeat.sources.tables import read_tables
 from roadbeat.workspace import materialize
@@ -40,24 +40,23 @@ def link_minutes(stats: DataFrame, roads: DataFrame) -> DataFrame:
         weighted_mean(into_minute / MINUTE, "vcount").alias("traffic_centre"),
     )
     road = ("free_flow_speed", "length", "number_of_lanes", "signal_group")
-    minutes = road_minutes(stats, roads, *road, extras=within_minute).withColumns(
-        {"second": F.unix_seconds("minute_start"), "countdown": -F.unix_seconds("minute_start")}
-    )
+    minutes = road_minutes(stats, roads, *road, extras=within_minute)
+    minutes = minutes.withColumn("second", F.unix_seconds("minute_start"))
 
-    def adjacent_speed(window: WindowSpec) -> Column:
-        adjacent = F.abs(F.col("second") - F.lag("second").over(window)) == MINUTE
-        return F.when(adjacent, F.lag("speed").over(window))
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        def speed_after(steps: int) -> Column:
+            adjacent = F.lead("second", steps).over(window) == F.col("second") + steps * MINUTE
+            return F.when(adjacent, F.lead("speed", steps).over(window))
 
-    def past(window: WindowSpec) -> dict[str, Column]:
         seen = F.sum(_ratio("speed")).over(window) + _TYPICAL_WEIGHT * _TYPICAL_RATIO
         return {
-            "previous_speed": F.coalesce(adjacent_speed(window), "speed"),
+            "previous_speed": F.coalesce(speed_after(-1), "speed"),
+            "next_speed": speed_after(1),
             "usual_ratio": seen / (F.count("*").over(window) + _TYPICAL_WEIGHT),
         }
 
-    minutes = look_back(minutes, ["link"], "second", _HISTORY_SECONDS, past)
-    minutes = look_back(
-        minutes, ["link"], "countdown", MINUTE, lambda window: {"next_speed": adjacent_speed(window)}
+    minutes = look_around(
+        minutes, ["link"], "second", neighbours, back=_HISTORY_SECONDS, ahead=MINUTE
     )
     return materialize(minutes, "link-minutes")
 

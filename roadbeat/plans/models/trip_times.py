@@ -20,7 +20,7 @@ _LARGEST_CORRECTION = 0.5
 
 
 def road_trips(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
-    """Each trip's first and last time on the road, and its duration if it ended at its destination."""
+    """Each trip's first and last time on the road, and its duration if it arrived."""
     arrived = F.max(F.struct("t", (F.col("to_node") == F.col("dest")).alias("arrived")))["arrived"]
     return (
         on_roads(trajectories.where(F.isnotnull("dest")), roads, "to_node")
@@ -71,7 +71,8 @@ def predict_durations(
     corrections = training.groupBy("orig", "dest").agg(
         (F.sum(miss) / (F.count("*") + _TRIPS_FOR_HALF_TRUST)).alias("correction")
     )
-    return lookup(trips.where(F.col("depart_t") >= cutoff), corrections, ["orig", "dest"], "left").select(
+    later = trips.where(F.col("depart_t") >= cutoff)
+    return lookup(later, corrections, ["orig", "dest"], "left").select(
         "name",
         "orig",
         "dest",

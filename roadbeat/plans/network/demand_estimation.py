@@ -46,6 +46,7 @@ def fit_to_counts(routes: DataFrame, counts: DataFrame, passes: int = 3) -> Data
     uses = routes.select("orig", "dest", "seed", F.explode("path").alias("link"))
     uses = materialize(lookup(uses, counts, "link"), "route-links")
     trips = F.col("seed") * F.exp(F.avg("pull"))
+    miss = F.log(F.max("passages") / F.sum("trips"))
     link = F.struct("link", "passages", "pull")
 
     def per_pair(pulls: DataFrame) -> DataFrame:
@@ -59,13 +60,13 @@ def fit_to_counts(routes: DataFrame, counts: DataFrame, passes: int = 3) -> Data
         return (
             pairs.select("trips", F.inline("links"))
             .groupBy("link")
-            .agg(F.max("pull").alias("pull"), F.log(F.max("passages") / F.sum("trips")).alias("miss"))
+            .agg(F.max("pull").alias("pull"), miss.alias("miss"))
         )
 
     pulls = counts.select("link", F.lit(0.0).alias("pull"))
     for _ in range(passes):
         for _ in range(_STEPS_PER_PASS):
-            pulls = per_link(per_pair(pulls)).select("link", (F.col("pull") + F.col("miss")).alias("pull"))
+            pulls = per_link(per_pair(pulls)).withColumn("pull", F.col("pull") + F.col("miss"))
         pulls = materialize(pulls, "link-pulls")
 
     fitted = per_pair(pulls)

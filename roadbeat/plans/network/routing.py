@@ -18,7 +18,7 @@ _CRAWL_SPEED = 1.0
 
 
 def shortest_paths(pairs: DataFrame, roads: DataFrame, source: str, target: str) -> DataFrame:
-    """The ``path`` and ``path_length`` of the shortest route for each pair of nodes that has one."""
+    """The ``path`` and ``path_length`` of the shortest route of each pair that has one."""
     edges = roads.select(
         F.col("from_node").alias("tail"),
         F.col("to_node").alias("head"),
@@ -26,7 +26,8 @@ def shortest_paths(pairs: DataFrame, roads: DataFrame, source: str, target: str)
         "link",
     )
     routes = cheapest_routes(edges, pairs.select(source, target).toDF("source", "target"))
-    return routes.select("source", "target", "path", "cost").toDF(source, target, "path", "path_length")
+    names = {"source": source, "target": target, "cost": "path_length"}
+    return routes.withColumnsRenamed(names)
 
 
 def _in_layer(node: str) -> Column:
@@ -35,7 +36,9 @@ def _in_layer(node: str) -> Column:
 
 
 def _layered_edges(roads: DataFrame, tail: str, head: str, costs: dict[str, Column]) -> DataFrame:
-    layers = (F.struct(F.lit(name).alias("layer"), cost.alias("cost")) for name, cost in costs.items())
+    layers = (
+        F.struct(F.lit(name).alias("layer"), cost.alias("cost")) for name, cost in costs.items()
+    )
     return roads.select(tail, head, F.inline(F.array(*layers))).select(
         _in_layer(tail).alias("tail"), _in_layer(head).alias("head"), "cost"
     )
@@ -81,7 +84,7 @@ def assign_to_routes(demands: DataFrame, roads: DataFrame) -> DataFrame:
 
 
 def missing_links(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
-    """Where a vehicle reappears on a link that does not adjoin its last, the shortest way between."""
+    """The shortest way between two successive links of a vehicle that do not adjoin."""
     holes = with_junction(moves(trajectories, roads), roads).where("left_at != joined_at")
     holes = materialize(holes, "route-holes")
     bridges = shortest_paths(holes, roads, "left_at", "joined_at")

@@ -22,7 +22,8 @@ def jams(stats: DataFrame, roads: DataFrame) -> DataFrame:
     congested = (
         road_minutes(stats, roads, "from_node", "to_node", "length", "free_flow_speed")
         .where(is_congested("speed"))
-        .select("minute_start", "link", "length", F.col("from_node").alias("a"), F.col("to_node").alias("b"))
+        .select("minute_start", "link", "length", "from_node", "to_node")
+        .withColumnsRenamed({"from_node": "a", "to_node": "b"})
     )
     members = with_components(materialize(congested, "congested"), "minute_start")
     clusters = members.groupBy("minute_start", "component").agg(
@@ -37,7 +38,8 @@ def importance(
     trajectories: DataFrame, roads: DataFrame, damping: float = 0.85, relative_error: float = 5e-4
 ) -> DataFrame:
     """PageRank of the road links over the moves that vehicles were seen to make between them."""
-    counts = materialize(moves(trajectories, roads).groupBy("from_link", "to_link").count(), "moves")
+    counts = moves(trajectories, roads).groupBy("from_link", "to_link").count()
+    counts = materialize(counts, "moves")
     leaving = counts.groupBy("from_link").agg(F.sum("count").alias("moves_out"))
     edges = lookup(counts, leaving, "from_link").select(
         F.col("from_link").alias("tail"),
@@ -53,7 +55,7 @@ def importance(
 
 @job
 def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join links that are congested in the same minute into jams, to tell gridlock from hot spots."""
+    """Join links congested in the same minute into jams, to tell gridlock from hot spots."""
     return jams(*read_tables(spark, data_dir, "link_stats", "road_links"))
 
 

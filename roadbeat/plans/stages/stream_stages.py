@@ -25,14 +25,16 @@ def archive_topic(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
 @job
 def topic_subscribe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Subscribe to the topic from its earliest offset, and list what the stream delivers."""
-    messages = archive_topic(spark, stored_topic(data_dir), output_folder(spark, out_dir, "archive"))
+    folder = output_folder(spark, out_dir, "archive")
+    messages = archive_topic(spark, stored_topic(data_dir), folder)
     return messages.withColumn("payload_bytes", F.length("value")).drop("value")
 
 
 @job
 def stream_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read on from the checkpoint in ``out_dir``, and show how far each partition has been read."""
-    messages = archive_topic(spark, stored_topic(data_dir), output_folder(spark, out_dir, "archive"))
+    folder = output_folder(spark, out_dir, "archive")
+    messages = archive_topic(spark, stored_topic(data_dir), folder)
     return messages.groupBy("msg_partition").agg(
         F.count("*").alias("messages_read"), (F.max("msg_offset") + 1).alias("next_offset")
     )

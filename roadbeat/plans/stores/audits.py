@@ -93,9 +93,9 @@ def hourly_delays(raw: DataFrame) -> DataFrame:
         )
         .agg(F.sum("count").alias("weight"))
     )
+    late = F.when(F.col("delay") > LATE_SECONDS, F.col("weight")).otherwise(0)
     totals = delays.groupBy("stored_hour").agg(
-        F.sum(F.when(F.col("delay") > LATE_SECONDS, F.col("weight")).otherwise(0)).alias("late_rows"),
-        F.max("delay").alias("max_delay"),
+        F.sum(late).alias("late_rows"), F.max("delay").alias("max_delay")
     )
     return (
         percentiles(delays, ["stored_hour"], "delay", {"p50_delay": 50, "p95_delay": 95})

@@ -50,9 +50,8 @@ def compact(stats: DataFrame) -> DataFrame:
         with_event_time(stats)
         .groupBy("event_time", "link")
         .agg(*stored_totals(finite("vspeed")), F.count("*").alias("row_count"))
-        .select(
-            "event_time", "link", "vcount", mean_speed().alias("vspeed"), "speed_weight", "row_count"
-        )
+        .withColumn("vspeed", mean_speed())
+        .select("event_time", "link", "vcount", "vspeed", "speed_weight", "row_count")
     )
 
 

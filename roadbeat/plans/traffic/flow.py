@@ -39,8 +39,28 @@ def flow_cells(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
+def network_flow(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
+    """Per minute, the mean number of ``vehicles`` on the road and the metres they cover a second.
+
+    Once that ``production`` falls while vehicles rise, the network is past its capacity. An uneven
+    load, shown by ``density_spread`` over the links in use, brings that point forward.
+    """
+    seconds, metres = F.sum("vehicle_seconds"), F.sum("vehicle_metres")
+    return (
+        flow_cells(trajectories, roads)
+        .groupBy("minute_start")
+        .agg(
+            F.count("*").alias("used_links"),
+            (seconds / MINUTE).alias("vehicles"),
+            (metres / MINUTE).alias("production"),
+            F.try_divide(metres, seconds).alias("mean_speed"),
+            F.stddev_pop("density").alias("density_spread"),
+        )
+    )
+
+
 def worst_delays(trajectories: DataFrame, roads: DataFrame, places: int) -> DataFrame:
-    """The links with the most vehicle-seconds lost against free flow, and their part of all loss."""
+    """The links with the most vehicle-seconds lost against free flow, and their share of all."""
     shortfall = F.greatest(1 - F.col("v") / F.col("free_flow_speed"), F.lit(0.0))
     lost = F.col("dn").cast("long") * TICK_SECONDS * shortfall
     readings = grid_readings(trajectories, roads, "free_flow_speed")
@@ -105,6 +125,12 @@ def flow_density_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_cells(*read_tables(spark, data_dir, "trajectories", "road_links"))
 
 
+@job
+def network_flow_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the fundamental diagram of the whole network, to see when it is overloaded."""
+    return network_flow(*read_tables(spark, data_dir, "trajectories", "road_links"))
+
+
 @job
 def link_delay_ranking(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
     """Rank the links that cost vehicles the most time, to show where improvements pay most."""

@@ -96,10 +96,12 @@ def find_incidents(
         .select("*", "front.*")
     )
     cycle = F.coalesce("cycle", F.lit(0))
-    through_green = (seconds > cycle) & (F.col("leading") - F.col("held_by_spillback") > F.greatest(cycle, F.lit(min_seconds)))
+    unexplained = F.col("leading") - F.col("held_by_spillback")
+    through_green = (seconds > cycle) & (unexplained > F.greatest(cycle, F.lit(min_seconds)))
+    in_the_open = F.col("free_ahead")
     return (
         lookup(fronts, signal_plans(roads, nodes), "link", "left")
-        .where(F.when(F.col("free_ahead"), F.col("leading") >= min_seconds).otherwise(through_green))
+        .where(F.when(in_the_open, F.col("leading") >= min_seconds).otherwise(through_green))
         .select(
             "link",
             F.timestamp_seconds("first").alias("start_time"),
@@ -107,7 +109,7 @@ def find_incidents(
             seconds.alias("seconds"),
             F.col("spot").alias("position"),
             "name",
-            F.when(F.col("free_ahead"), "free_road_ahead").otherwise("way_was_clear").alias("evidence"),
+            F.when(in_the_open, "free_road_ahead").otherwise("way_was_clear").alias("evidence"),
             "queued_vehicles",
         )
     )
@@ -116,4 +118,5 @@ def find_incidents(
 @job
 def detect_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the standstills that neither a signal nor congestion explains."""
-    return find_incidents(*read_tables(spark, data_dir, "raw_positions", "road_links", "road_nodes"))
+    tables = read_tables(spark, data_dir, "raw_positions", "road_links", "road_nodes")
+    return find_incidents(*tables)

@@ -33,9 +33,9 @@ def time_space_cells(raw: DataFrame, roads: DataFrame, section_metres: int = 50)
 
 
 def map_positions(raw: DataFrame, roads: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The drawing coordinates of each stored position, with a ``status`` that says if it has any."""
+    """The drawing coordinates of each stored position; ``status`` says if it has any."""
     for end in ("from", "to"):
-        coordinates = nodes.select(F.col("node").alias(f"{end}_node"), F.struct("x", "y").alias(end))
+        coordinates = nodes.select("node", F.struct("x", "y")).toDF(f"{end}_node", end)
         roads = lookup(roads, coordinates, f"{end}_node")
     position = finite("position").cast("double")
     status = (
@@ -47,11 +47,12 @@ def map_positions(raw: DataFrame, roads: DataFrame, nodes: DataFrame) -> DataFra
     share = position / F.col("length")
     fraction = F.when(share < 0, 0.0).when(share > 1, 1.0).otherwise(share)
     start, end = F.col("from"), F.col("to")
+    place = {axis: start[axis] + fraction * (end[axis] - start[axis]) for axis in ("x", "y")}
     return lookup(raw, roads.select("link", "length", "from", "to"), "link", "left").select(
         "doc_id",
         status.alias("status"),
         fraction.alias("fraction"),
-        *((start[axis] + fraction * (end[axis] - start[axis])).alias(f"map_{axis}") for axis in "xy"),
+        *(value.alias(f"map_{axis}") for axis, value in place.items()),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadbeat.catalog import job
 from roadbeat.functions.readings import is_finite
 from roadbeat.functions.times import floor_to
-from roadbeat.operators.sequences import look_back
+from roadbeat.operators.sequences import with_recent
 from roadbeat.operators.trajectories import on_roads, sole_readings
 from roadbeat.schemas import TICK_SECONDS
 from roadbeat.sources.tables import read_tables
@@ -21,19 +21,15 @@ def stop_line_events(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     is then at the stop line.
     """
     road = ("from_node", "to_node", "length", "signal_group")
-    readings = look_back(
-        on_roads(sole_readings(trajectories.where(is_finite("x")), "link", "x"), roads, *road),
-        ["name"],
-        "t",
-        TICK_SECONDS,
-        lambda window: {"before": F.lag(F.struct("t", "link", "to_node", "signal_group")).over(window)},
-    )
-    before = F.col("before")
+    places = on_roads(sole_readings(trajectories.where(is_finite("x")), "link", "x"), roads, *road)
+    carried = ["t", "link", "to_node", "signal_group"]
+    before = F.col("previous")
     stayed = F.col("link") == before["link"]
     crossed = ~stayed & (F.col("from_node") == before["to_node"])
     held = stayed & (F.abs(F.col("length") - F.col("x")) <= _STOP_LINE_METRES)
     return (
-        readings.where(before["signal_group"].isNotNull() & (F.col("t") - before["t"] == TICK_SECONDS))
+        with_recent(places, ["name"], "t", carried, reach=TICK_SECONDS)
+        .where(before["signal_group"].isNotNull() & (F.col("t") - before["t"] == TICK_SECONDS))
         .where(crossed | held)
         .groupBy(
             before["to_node"].alias("node"),
@@ -65,10 +61,12 @@ def _votes(events: DataFrame, roads: DataFrame) -> DataFrame:
 
 def _best_greens(votes: DataFrame, cycles: range) -> DataFrame:
     """For each candidate cycle, the one stretch of it in which a group's votes add up highest."""
+    tallies = [F.sum(name).alias(name) for name in ("for", "against")]
     folded = (
         votes.withColumn("cycle", F.explode(F.lit(list(cycles))))
         .groupBy("node", "cycle", "signal_group", F.pmod("t", "cycle").alias("phase"))
-        .agg(F.sum(F.col("for") - F.col("against")).alias("net"), F.sum("against").alias("against"), F.sum("for").alias("for"))
+        .agg(*tallies)
+        .withColumn("net", F.col("for") - F.col("against"))
     )
     # These windows hold one row per tick of a cycle.
     whole = Window.partitionBy("node", "cycle", "signal_group")
@@ -91,7 +89,7 @@ def _best_greens(votes: DataFrame, cycles: range) -> DataFrame:
         folded.withColumn("through", F.sum("net").over(so_far))
         .withColumn("green", F.greatest(inside, wrapped))
         .groupBy("node", "cycle", "signal_group")
-        .agg(F.max("green").alias("green"), F.sum("for").alias("for"), F.sum("against").alias("against"))
+        .agg(F.max("green").alias("green"), *tallies)
     )
 
 
@@ -107,7 +105,8 @@ def infer_plans(
     cycles = range(shortest_cycle, longest_cycle + 1, TICK_SECONDS)
     greens = _best_greens(_votes(stop_line_events(trajectories, roads), roads), cycles)
     gain = F.col("green.gain")
-    standing = F.struct((-F.sum(gain).over(Window.partitionBy("node", "cycle"))).alias("loss"), "cycle")
+    junction_gain = F.sum(gain).over(Window.partitionBy("node", "cycle"))
+    standing = F.struct((-junction_gain).alias("loss"), "cycle")
     observations = F.col("for") + F.col("against")
     return (
         greens.withColumn("standing", standing)

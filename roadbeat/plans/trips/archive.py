@@ -32,7 +32,8 @@ def draw_vehicles(trajectories: DataFrame, one_in: int, seed: int) -> DataFrame:
     vehicles = trajectories.groupBy("orig", "name").agg(F.count("*").alias("row_count"))
     sizes = vehicles.groupBy("orig").agg(F.count("*").alias("origin_vehicles"))
     ticketed = vehicles.withColumn("ticket", F.xxhash64(F.lit(seed).cast("long"), "orig", "name"))
-    ranked = with_running_total(ticketed, ["orig"], ["ticket", "name"], F.shiftright("ticket", 52), "rank")
+    leading_bits = F.shiftright("ticket", 52)
+    ranked = with_running_total(ticketed, ["orig"], ["ticket", "name"], leading_bits, "rank")
     quota = F.ceil(F.col("origin_vehicles") / one_in)
     return (
         lookup(ranked, sizes, "orig")

@@ -8,7 +8,7 @@ from roadbeat.functions.readings import finite, is_usable
 from roadbeat.functions.times import MINUTE, floor_to
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.positions import on_network
-from roadbeat.operators.sequences import look_back, with_previous
+from roadbeat.operators.sequences import with_previous, with_recent
 from roadbeat.operators.trajectories import place_readings
 from roadbeat.schemas import TICK_SECONDS
 from roadbeat.sources.tables import read_table, read_tables
@@ -41,35 +41,31 @@ def find_faults(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     faults = {name: F.col(name) for name in ("conflict", "unknown_link", "off_link", "bad_speed")}
     faults["backwards"] = F.col("trusted") & same_link & (here["x"] < before["x"])
     faults["jump"] = F.col("trusted") & ~same_link & (here["from_node"] != before["to_node"])
-    faulty = with_previous(ticks, ["name", "trusted"], "t", ["place"], keep=F.greatest(*faults.values()))
+    has_fault = F.greatest(*faults.values())
+    faulty = with_previous(ticks, ["name", "trusted"], "t", ["place"], keep=has_fault)
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items())))
     return faulty.select("name", "t", F.explode(found).alias("fault"))
 
 
-def fill_gaps(trajectories: DataFrame, max_gap: int = MINUTE, step: int = TICK_SECONDS) -> DataFrame:
+def fill_gaps(
+    trajectories: DataFrame, max_gap: int = MINUTE, step: int = TICK_SECONDS
+) -> DataFrame:
     """Each vehicle's place on the tick grid, interpolated where it missed ticks on one link."""
-    readings = look_back(
-        place_readings(trajectories),
-        ["name"],
-        "t",
-        max_gap,
-        lambda window: {"previous": F.lag(F.struct("t", "link", "x")).over(window)},
-    )
+    places = place_readings(trajectories)
+    readings = with_recent(places, ["name"], "t", ["t", "link", "x"], reach=max_gap)
     t, earlier_t, earlier_x = F.col("t"), F.col("previous.t"), F.col("previous.x")
-    bridged = (F.col("link") == F.col("previous.link")) & (t - earlier_t <= max_gap)
+    bridged = F.col("link") == F.col("previous.link")
     # Every reading supplies the ticks after the one before it, up to and including its own.
     first_tick = floor_to(F.when(bridged, earlier_t).otherwise(t - 1), step) + step
+    ticks = F.when(first_tick <= t, F.sequence(first_tick, t, F.lit(step)))
     filled = F.col("tick") != t
     between = earlier_x + (F.col("x") - earlier_x) * (F.col("tick") - earlier_t) / (t - earlier_t)
-    return (
-        readings.withColumn("tick", F.explode(F.when(first_tick <= t, F.sequence(first_tick, t, F.lit(step)))))
-        .select(
-            "name",
-            F.col("tick").alias("t"),
-            "link",
-            F.when(filled, between).otherwise(F.col("x")).alias("x"),
-            filled.alias("filled"),
-        )
+    return readings.withColumn("tick", F.explode(ticks)).select(
+        "name",
+        F.col("tick").alias("t"),
+        "link",
+        F.when(filled, between).otherwise(F.col("x")).alias("x"),
+        filled.alias("filled"),
     )
 
 

@@ -7,11 +7,11 @@ from roadbeat.catalog import job
 from roadbeat.functions.readings import STANDING_SPEED, has_departed, is_finite, is_usable
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.sequences import (
-    look_back,
     magnitude_slice,
     runs,
     slice_of,
     with_following,
+    with_recent,
     with_running_total,
 )
 from roadbeat.operators.trajectories import on_roads, sole_readings
@@ -28,9 +28,13 @@ _SAFE_HEADWAY_SECONDS = 2
 def stops(trajectories: DataFrame, max_gap: int = 2 * TICK_SECONDS) -> DataFrame:
     """Each vehicle's unbroken runs of standing readings on one link, numbered in order."""
     on_a_link = trajectories.where(is_usable("v") & F.isnotnull("link") & has_departed())
-    readings = sole_readings(on_a_link, "link", "v").withColumn("standing", F.col("v") < STANDING_SPEED)
-    found = runs(readings, ["name"], "t", same=["link", "standing"], max_gap=max_gap).where("standing")
-    return with_running_total(found, ["name"], ["first"], slice_of("first"), "stop_no").select(
+    readings = sole_readings(on_a_link, "link", "v")
+    readings = readings.withColumn("standing", F.col("v") < STANDING_SPEED)
+    stood = runs(readings, ["name"], "t", same=["link", "standing"], max_gap=max_gap)
+    numbered = with_running_total(
+        stood.where("standing"), ["name"], ["first"], slice_of("first"), "stop_no"
+    )
+    return numbered.select(
         "name",
         F.col("stop_no").cast("int"),
         "link",
@@ -50,9 +54,8 @@ def closest_approaches(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     measured = on_roads(trajectories.where(is_finite("x") & is_usable("v")), roads)
     readings = sole_readings(measured, "link", "x", "v")
     spots = readings.groupBy("link", "t", "x").agg(F.min("v").alias("v"))
-    leaders = with_following(
-        spots, ["link", "t"], "x", ["x", "v"], keep=F.isnotnull("following"), slices=magnitude_slice("x")
-    )
+    is_led, stretches = F.isnotnull("following"), magnitude_slice("x")
+    leaders = with_following(spots, ["link", "t"], "x", ["x", "v"], keep=is_led, slices=stretches)
     gap = F.col("following.x") - F.col("x")
     closing_speed = F.col("v") - F.col("following.v")
     return (
@@ -70,19 +73,10 @@ def closest_approaches(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
 def risky_driving(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     """How often each vehicle speeds, brakes hard and follows closely."""
     measured = on_roads(trajectories.where(is_usable("v")), roads, "free_flow_speed")
-    readings = look_back(
-        sole_readings(measured, "link", "s", "v", "free_flow_speed"),
-        ["name"],
-        "t",
-        TICK_SECONDS,
-        lambda window: {"previous": F.lag(F.struct("t", "v")).over(window)},
-    )
+    readings = sole_readings(measured, "link", "s", "v", "free_flow_speed")
+    readings = with_recent(readings, ["name"], "t", ["v"], reach=TICK_SECONDS)
     speed, earlier_speed = F.col("v"), F.col("previous.v")
-    braked = (
-        (F.col("t") - F.col("previous.t") <= TICK_SECONDS)
-        & (earlier_speed >= _BRAKING_FROM_SPEED)
-        & (speed < earlier_speed / 2)
-    )
+    braked = (earlier_speed >= _BRAKING_FROM_SPEED) & (speed < earlier_speed / 2)
     too_close = is_usable("s") & (F.col("s") < _SAFE_HEADWAY_SECONDS * speed)
     return readings.groupBy("name").agg(
         F.count("*").alias("readings"),

@@ -98,7 +98,8 @@ def plan_against_departures(
     overlap = F.least(end, slot + SLOT_SECONDS) - F.greatest(start, slot)
     planned = (
         valid_plans(demands)
-        .withColumns({"start_t": F.greatest(start, F.lit(0)), "end_t": F.least(end, F.lit(duration))})
+        .withColumn("start_t", F.greatest(start, F.lit(0)))
+        .withColumn("end_t", F.least(end, F.lit(duration)))
         .where(start < end)
         .withColumn("slot_start", F.explode(slots))
         .select("orig", "dest", "slot_start", (F.col("demand") * overlap).alias("planned"))

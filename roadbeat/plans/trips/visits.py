@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
+from roadbeat.functions.readings import weighted_mean
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.quantiles import histogram, percentiles
 from roadbeat.operators.sequences import runs, slice_of, with_following, with_running_total
@@ -55,24 +56,25 @@ def travel_time_spread(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     )
     complete = with_junction(timed_visits, roads).where("left_at = joined_at")
     times = histogram(complete.withColumnRenamed("from_link", "link"), ["link"], "seconds")
-    totals = times.groupBy("link").agg(F.sum(F.col("seconds") * F.col("weight")).alias("all_seconds"))
+    totals = times.groupBy("link").agg(weighted_mean(F.col("seconds"), "weight").alias("mean"))
+    free_flow_seconds = F.col("length") / F.col("free_flow_speed")
     spread = percentiles(times, ["link"], "seconds", {"p50_seconds": 50, "p95_seconds": 95})
     return on_roads(spread.join(totals, "link"), roads, "length", "free_flow_speed").select(
         "link",
         F.col("total").alias("traversals"),
-        (F.col("all_seconds") / F.col("total")).alias("mean_seconds"),
+        F.col("mean").alias("mean_seconds"),
         "p50_seconds",
         "p95_seconds",
-        (F.col("p95_seconds") / (F.col("length") / F.col("free_flow_speed"))).alias("planning_index"),
+        (F.col("p95_seconds") / free_flow_seconds).alias("planning_index"),
     )
 
 
 def route_choice(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
-    """The routes of finished trips, with their share and rank within their origin and destination."""
+    """The routes of finished trips, with their share and rank per origin and destination."""
     entries = link_entries(link_readings(trajectories, roads)).select("name", "t", "link")
     entries = materialize(entries, "link-entries")
     # Unfinished trips go first, so a route is only ever spelled out if it is part of the result.
-    finished = _finished_trips(trajectories, entries, roads)
+    finished = finished_trips(trajectories, entries, roads)
     routes = (
         lookup(entries, finished, "name")
         .groupBy("name", "orig", "dest", slice_of("t").alias("slice"))
@@ -99,8 +101,8 @@ def route_choice(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     return lookup(routes, standings, ["orig", "dest", "trips"])
 
 
-def _finished_trips(trajectories: DataFrame, entries: DataFrame, roads: DataFrame) -> DataFrame:
-    """The vehicles whose first link leaves their origin and whose last reaches their destination."""
+def finished_trips(trajectories: DataFrame, entries: DataFrame, roads: DataFrame) -> DataFrame:
+    """The vehicles whose first link leaves their origin and whose last ends at their goal."""
     declared = trajectories.groupBy("name").agg(
         F.min("orig").alias("orig"), F.min("dest").alias("dest")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.operators.partitions import core_count, fills_all_cores, spread
 from roadbeat.schemas import MESSAGE_SCHEMA, POSITION_TOPIC
-from roadbeat.sources.folders import exists, is_complete, matching_paths
+from roadbeat.sources.folders import is_complete, matching_paths
 from roadbeat.sources.tables import stream_files, table_path
 
 # monotonically_increasing_id keeps the row number within a task in this many low bits.
@@ -59,7 +59,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         messages = stream_files(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
-        if exists(spark, self.path) and fills_all_cores(self.read(spark)):
+        if fills_all_cores(self.read(spark)):
             return messages
         return messages.repartition(core_count(messages))
 

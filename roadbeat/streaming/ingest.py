@@ -57,7 +57,8 @@ def preview_of(positions: DataFrame) -> DataFrame:
 
 def append_raw(positions: DataFrame, store: Store, batch_id: int) -> None:
     """Append every position of a batch, unfiltered."""
-    store.append(with_event_date(positions).withColumn("stored_at", F.current_timestamp()), batch_id)
+    rows = with_event_date(positions)
+    store.append(rows.withColumn("stored_at", F.current_timestamp()), batch_id)
 
 
 def append_statistics(positions: DataFrame, store: Store, batch_id: int) -> None:
@@ -126,7 +127,7 @@ def append_arrival_batches(messages: DataFrame, path: str, seconds: int) -> Data
     if exists(spark, path):
         stored = reader.parquet(path).select("batch_start").distinct()
         stats = lookup(stats, stored, "batch_start", "left_anti")
-    stats.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").parquet(path)
+    stats.hint("rebalance", "batch_date").write.parquet(path, "append", partitionBy="batch_date")
     return reader.parquet(path)
 
 
@@ -134,7 +135,8 @@ def append_arrival_batches(messages: DataFrame, path: str, seconds: int) -> Data
 def ingest_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the topic, and return the stored statistics merged over all batches."""
     to = Destination.under(output_folder(spark, out_dir, "ingest"))
-    return merge_statistics(ingest(spark, stored_topic(data_dir), to).stats.read(spark), "time", "link")
+    ingest(spark, stored_topic(data_dir), to)
+    return merge_statistics(to.stats.read(spark), "time", "link")
 
 
 @job

@@ -16,7 +16,7 @@ from roadbeat.catalog import job
 from roadbeat.functions.readings import STANDING_SPEED, is_usable
 from roadbeat.functions.times import MINUTE
 from roadbeat.operators.joins import lookup
-from roadbeat.operators.sequences import SLICE_WIDTH, join_pieces, look_back, run_pieces, slice_of
+from roadbeat.operators.sequences import SLICE_WIDTH, join_pieces, run_pieces, slice_of, with_recent
 from roadbeat.operators.trajectories import on_roads, with_junction
 from roadbeat.sources.stores import ParquetStore
 from roadbeat.sources.tables import read_table, stream_table
@@ -60,8 +60,8 @@ class _ReadingLog:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """File a batch, and return it as read back."""
-        rows = batch.select("name", "second", "doc_id", *self._fields, slice_of("second").alias("slice"))
-        self._store.append(rows, batch_id)
+        rows = batch.select("name", "second", "doc_id", *self._fields)
+        self._store.append(rows.withColumn("slice", slice_of("second")), batch_id)
         return self._store.read(batch.sparkSession).where(F.col("batch_id") == batch_id)
 
     def last_versions(self, cells: _Cells) -> DataFrame:
@@ -103,16 +103,8 @@ def keep_link_changes(
 
 
 def _link_changes(readings: DataFrame, roads: DataFrame, reach: int) -> DataFrame:
-    paired = look_back(
-        readings,
-        ["name"],
-        "second",
-        reach,
-        lambda window: {"previous": F.lag(F.struct("second", "link")).over(window)},
-    )
-    changes = paired.where(
-        (F.col("link") != F.col("previous.link")) & (F.col("second") - F.col("previous.second") <= reach)
-    ).select(
+    paired = with_recent(readings, ["name"], "second", ["second", "link"], reach=reach)
+    changes = paired.where(F.col("link") != F.col("previous.link")).select(
         "name",
         F.timestamp_seconds("second").alias("event_time"),
         F.timestamp_seconds("previous.second").alias("previous_time"),
@@ -120,7 +112,8 @@ def _link_changes(readings: DataFrame, roads: DataFrame, reach: int) -> DataFram
         F.col("link").alias("to_link"),
         slice_of("second").alias("slice"),
     )
-    return with_junction(changes, roads).withColumn("connected", F.col("left_at") == F.col("joined_at"))
+    connected = F.col("left_at") == F.col("joined_at")
+    return with_junction(changes, roads).withColumn("connected", connected)
 
 
 def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None) -> LiveTable:
@@ -151,7 +144,8 @@ def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with _cells_around(log.add(batch, batch_id)) as touched:
-            readings = log.last_versions(touched).withColumn("place", F.struct("second", "position"))
+            readings = log.last_versions(touched)
+            readings = readings.withColumn("place", F.struct("second", "position"))
             found = run_pieces(readings, ["name"], "second", same=["link", "standing"], **rule)
             pieces.upsert(
                 found.where(F.col("standing") & (long_enough | near_a_cut)),
@@ -178,7 +172,9 @@ def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None
 
 
 @job
-def stream_link_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_link_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a table of the moments at which vehicles move from one link to another."""
     folder = output_folder(spark, out_dir, "link-changes")
     positions = stream_table(spark, data_dir, "raw_positions")

@@ -68,20 +68,22 @@ def keep_congestion_alerts(
     """An alert for each congested link and minute, withdrawn if later messages overturn it."""
     table = UpsertTable(
         f"{folder}/alerts",
-        "link STRING, minute_start TIMESTAMP, readings BIGINT, mean_speed DOUBLE, speed_ratio DOUBLE",
+        "link STRING, minute_start TIMESTAMP, readings BIGINT, mean_speed DOUBLE, "
+        "speed_ratio DOUBLE",
         ("link", "minute_start"),
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
         # Readings only grow, so a minute with too few has never had an alert to withdraw.
-        judged = on_roads(changed.where(F.col("readings") >= _ALERT_READINGS), roads, "free_flow_speed")
-        with cached(judged):
+        busy = changed.where(F.col("readings") >= _ALERT_READINGS)
+        with cached(on_roads(busy, roads, "free_flow_speed")) as judged:
             alerts = judged.where(is_congested("mean_speed")).withColumn(
                 "speed_ratio", F.col("mean_speed") / F.col("free_flow_speed")
             )
             table.upsert(alerts, batch_id, remove=judged.where(~is_congested("mean_speed")))
 
-    return keep_table(_minute_means(_link_speeds(messages), "mean_speed"), table, update, folder, interval)
+    minutes = _minute_means(_link_speeds(messages), "mean_speed")
+    return keep_table(minutes, table, update, folder, interval)
 
 
 def keep_live_report(messages: DataFrame, folder: str, interval: float | None = None) -> LiveTable:
@@ -195,13 +197,15 @@ def keep_merged_statistics(
             .agg(*stored_totals(finite("speed")))
         )
         with cached(arrived):
-            same_days = table.read(spark, before=batch_id).where(in_periods_of(arrived, "event_date"))
-            existing = same_days.join(arrived, list(table.keys), "left_semi")
+            same_days = in_periods_of(arrived, "event_date")
+            before = table.read(spark, before=batch_id).where(same_days)
+            existing = before.join(arrived, list(table.keys), "left_semi")
             was_stored = F.bool_or(F.col("change") != "inserted")
+            change = F.when(was_stored, "updated").otherwise("inserted")
             merged = (
                 existing.unionByName(arrived, allowMissingColumns=True)
                 .groupBy(*table.keys)
-                .agg(*added_totals(), F.when(was_stored, "updated").otherwise("inserted").alias("change"))
+                .agg(*added_totals(), change.alias("change"))
             )
             table.upsert(merged.withColumns(derived), batch_id)
 
@@ -209,7 +213,9 @@ def keep_merged_statistics(
 
 
 @job
-def stream_link_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_link_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each link's vehicle count and speed over sliding one-minute windows."""
     folder = output_folder(spark, out_dir, "link-windows")
     return keep_link_windows(stored_topic(data_dir).subscribe(spark), folder).final()
@@ -239,7 +245,8 @@ def stream_speed_vs_history(
     """Keep showing whether each link is faster or slower than on earlier days."""
     folder = output_folder(spark, out_dir, "speed-vs-history")
     positions = stream_table(spark, data_dir, "raw_positions")
-    return keep_speed_vs_history(positions, read_table(spark, data_dir, "link_stats"), folder).final()
+    stats = read_table(spark, data_dir, "link_stats")
+    return keep_speed_vs_history(positions, stats, folder).final()
 
 
 @job

@@ -29,7 +29,9 @@ def identified(positions: DataFrame) -> DataFrame:
     return named.withColumn("second", F.unix_seconds("event_time"))
 
 
-def keep_first_arrivals(messages: DataFrame, folder: str, interval: float | None = None) -> LiveTable:
+def keep_first_arrivals(
+    messages: DataFrame, folder: str, interval: float | None = None
+) -> LiveTable:
     """The first message to reach the broker for each vehicle and time.
 
     ``dropDuplicates`` would keep whichever is read first, which varies with batches and
@@ -75,7 +77,9 @@ def keep_latest_positions(
     return keep_table(latest, table, table.upsert, folder, interval)
 
 
-def keep_trip_sessions(positions: DataFrame, folder: str, interval: float | None = None) -> LiveTable:
+def keep_trip_sessions(
+    positions: DataFrame, folder: str, interval: float | None = None
+) -> LiveTable:
     """Each vehicle's trips, open ones included; a late row can join two of them into one.
 
     The state is a table of legs, the totals of one trip on one link. A batch merges its rows with
@@ -190,7 +194,9 @@ def stream_latest_positions(
 
 
 @job
-def stream_trip_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trip_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the trips of every vehicle, each ended by two minutes of silence."""
     folder = output_folder(spark, out_dir, "trip-sessions")
     return keep_trip_sessions(stream_table(spark, data_dir, "raw_positions"), folder).final()

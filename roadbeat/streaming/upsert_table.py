@@ -12,6 +12,8 @@ from roadbeat.sources.stores import write_divided
 from roadbeat.sources.tables import no_rows
 from roadbeat.streaming.batches import BatchHandler, finish, start_batches
 
+_FINISHED_BATCH = re.compile(r"kind=(?P<kind>\w+)/batch_id=(?P<batch_id>-?\d+)/_SUCCESS$")
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -74,7 +76,7 @@ class UpsertTable:
         batches = sorted(
             (int(found["batch_id"]), found["kind"])
             for marker in matching_paths(spark, f"{self.path}/kind=*/batch_id=*/_SUCCESS")
-            if (found := re.search(r"kind=(?P<kind>\w+)/batch_id=(?P<batch_id>-?\d+)/_SUCCESS$", marker))
+            if (found := _FINISHED_BATCH.search(marker))
         )
         needed: list[str] = []
         for batch_id, kind in batches:
@@ -84,7 +86,8 @@ class UpsertTable:
         return needed
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        others = [name for name in versions.columns if name not in (*self._identity, "batch_id", "kind")]
+        not_values = (*self._identity, "batch_id", "kind")
+        others = [name for name in versions.columns if name not in not_values]
         newest = F.max_by(F.struct(*others), F.struct("batch_id", "present"))
         rows = versions.groupBy(*self._identity).agg(newest.alias("_row"))
         return rows.select(*self._identity, "_row.*").where("present")
@@ -112,6 +115,6 @@ class LiveTable:
 def keep_table(
     stream: DataFrame, table: UpsertTable, update: BatchHandler, folder: str, interval: float | None
 ) -> LiveTable:
-    """Start a stream whose batches ``update`` writes to ``table``, checkpointed under ``folder``."""
+    """Start a stream that ``update`` writes to ``table``, with its checkpoint in ``folder``."""
     query = start_batches(stream, update, f"{folder}/checkpoint", interval)
     return LiveTable(stream.sparkSession, query, table)

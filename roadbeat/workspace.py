@@ -4,11 +4,12 @@ Intermediate tables are written there instead of being kept on executors, so los
 costs a task and not the job.
 """
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,13 +48,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def iterate(
-    state: DataFrame,
-    advance: Callable[[DataFrame], DataFrame],
-    unfinished: Callable[[DataFrame], DataFrame],
-    label: str,
+    state: DataFrame, advance: Callable[[DataFrame, int], DataFrame], while_any: Column, label: str
 ) -> DataFrame:
-    """Apply ``advance`` until ``unfinished`` finds no row, writing the state after each pass."""
-    while True:
-        state = materialize(advance(state), label)
-        if unfinished(state).isEmpty():
-            return state
+    """Run numbered passes until no row meets ``while_any``, writing the state after each."""
+    for number in itertools.count():
+        state = materialize(advance(state, number), label)
+        if state.where(while_any).isEmpty():
+            break
+    return state

@@ -65,7 +65,8 @@ def trajectories() -> list[tuple]:
     rows = list(_drive(draw, "taxi", -300, 1000))
     for number in range(40):
         start = draw.choice([-100, 250, 2700, 3300, 3450, 6900]) + 5 * draw.randrange(20)
-        rows += _drive(draw, draw.choice(["{}", " {}", 'a,"{}"', "車{}"]).format(number), start, 45)
+        name = draw.choice(["{}", " {}", 'a,"{}"', "車{}"]).format(number)
+        rows += _drive(draw, name, start, 45)
     draw.shuffle(rows)
     return rows
 

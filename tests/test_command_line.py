@@ -33,7 +33,7 @@ def test_publish_consume_ingest_and_report(command, tmp_path):
     for unread in (3, 0):
         listing = command("consume", topic, "--progress", tmp_path / "progress")
         assert listing.endswith(f"\n{unread} messages\n")
-    preview = command("ingest", topic, tmp_path / "raw", stats, tmp_path / "checkpoint", "--preview")
+    preview = command("ingest", topic, tmp_path / "raw", stats, tmp_path / "ingest", "--preview")
     assert "01/02/2024 08:00:05" in preview
     assert json.loads(command("report", stats, "1/2/2024 0:00:00", "2/2/2024 0:00:00")) == {
         "min_vcount_edge": {"link": "NS", "vcount": 1},

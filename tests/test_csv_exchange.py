@@ -25,7 +25,7 @@ def test_every_text_and_number_survives_the_round_trip(spark, tmp_path):
 
 def test_another_csv_reader_understands_the_export(spark, small_data):
     lines = [line for (line,) in rows_of(csv_export(spark, small_data)) if line != HEADER]
-    assert sorted((fields[0], int(fields[4]), len(fields)) for fields in csv.reader(lines)) == sorted(
+    assert sorted((row[0], int(row[4]), len(row)) for row in csv.reader(lines)) == sorted(
         (row[0], row[4], 9) for row in table_rows(small_data, "trajectories")
     )
 

@@ -56,8 +56,8 @@ def test_connector_stores_and_the_preview_get_every_batch(spark, topic, tmp_path
 
 
 def test_addresses_choose_the_connector(spark):
-    topic = open_topic("kafka://one:9092,two:9092/moves")
-    assert topic.write_options() == {"kafka.bootstrap.servers": "one:9092,two:9092", "topic": "moves"}
+    topic = open_topic("kafka://a:9092,b:9092/moves")
+    assert topic.write_options() == {"kafka.bootstrap.servers": "a:9092,b:9092", "topic": "moves"}
     wanted = {"subscribe": "moves", "startingOffsets": "earliest", "minPartitions": "8"}
     assert wanted.items() <= topic.read_options(tasks=8).items()
     schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -104,8 +104,8 @@ def test_replay_releases_every_tick_in_order(spark, small_data):
         [row[:-1] for row in log],
         sql_rows(
             small_data,
-            """SELECT tick, strftime(event_time, '%d/%m/%Y %H:%M:%S'), count(*), count(DISTINCT name),
-                (sum(count(*)) OVER (ORDER BY tick))::BIGINT
+            """SELECT tick, strftime(event_time, '%d/%m/%Y %H:%M:%S'), count(*),
+                count(DISTINCT name), (sum(count(*)) OVER (ORDER BY tick))::BIGINT
             FROM published GROUP BY tick, event_time""",
         ),
     )
@@ -126,8 +126,9 @@ class TopicThatDropsOut(FolderTopic):
 def test_a_replay_that_is_cut_off_releases_nothing_twice(spark, tmp_path):
     rows = [(name, 1, "A", "B", t, "AB", 0.0, None, 1.0) for name in "xy" for t in (0, 5, 15)]
     run, path = frame(spark, "trajectories", rows), f"{tmp_path}/topic"
+    progress = str(tmp_path)
     with pytest.raises(StreamingQueryException, match="confirmation"):
-        finish(start_replay(run, TopicThatDropsOut(path), str(tmp_path), DEFAULT_START, interval=0.1))
-    finish(start_replay(run, FolderTopic(path), str(tmp_path), DEFAULT_START, interval=None))
+        finish(start_replay(run, TopicThatDropsOut(path), progress, DEFAULT_START, interval=0.1))
+    finish(start_replay(run, FolderTopic(path), progress, DEFAULT_START, interval=None))
     log = release_log(FolderTopic(path).read(spark), DEFAULT_START)
     assert_same_rows(log.select("tick", "messages", "batch_no"), [(0, 2, 0), (5, 2, 1), (15, 2, 2)])

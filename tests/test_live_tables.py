@@ -15,6 +15,7 @@ FEED_OF_JOB = {
     "stream_congestion_alerts": "position_messages",
     "stream_live_report": "position_messages",
     "stream_dedupe_positions": "position_messages",
+    "stream_feed_health": "position_messages",
     "upsert_link_stats": "position_messages",
     "stream_latest_positions": "raw_positions",
     "stream_trip_sessions": "raw_positions",

@@ -127,7 +127,8 @@ def test_clusters_are_the_best_of_all_groupings(spark):
 
 @pytest.mark.parametrize("ratios", [[], [0.5, 0.5], [0.5, 0.5001, 0.5002, 0.5003, 0.5003]])
 def test_as_many_clusters_are_used_as_there_are_distinct_links(spark, ratios):
-    profiles = frame(spark, "speed_ratio DOUBLE, stopped_share DOUBLE", [(it, 0.0) for it in ratios])
+    points = [(ratio, 0.0) for ratio in ratios]
+    profiles = frame(spark, "speed_ratio DOUBLE, stopped_share DOUBLE", points)
     assert_same_rows(
         link_kinds.k_means(profiles, 4), [(it, 0.0, sorted(set(ratios)).index(it)) for it in ratios]
     )

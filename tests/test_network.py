@@ -8,9 +8,19 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from support import NAN, add_rows, assert_same_rows, frame, moment, road, rows_of, sql_rows, time_text
-
-from roadbeat.plans.network import demand_estimation, routing, structure
+from support import (
+    NAN,
+    add_rows,
+    assert_same_rows,
+    frame,
+    moment,
+    road,
+    rows_of,
+    sql_rows,
+    time_text,
+)
+
+from roadbeat.plans.network import demand_estimation, detours, routing, structure
 
 # A one-way chain, far longer than one pass of a search reaches.
 CHAIN = [f"c{place:02}" for place in range(24)]
@@ -40,7 +50,8 @@ def network(tmp_path_factory) -> str:
     links, nodes = [row[0] for row in roads], [*"abcdefghijxyz", *CHAIN[::8], CHAIN[-1]]
 
     demands = [
-        (*draw.choices(nodes, k=2), (0, draw.choice([60, 60, 0, None])), draw.choice([0.5, 2.0, NAN]))
+        (*draw.choices(nodes, k=2), (0, draw.choice([60, 60, 0, None])))
+        + (draw.choice([0.5, 2.0, NAN]),)
         for _ in range(300)
     ]
     stats = [
@@ -115,7 +126,27 @@ def test_catchment(spark, network):
         for link, _, head, length in edges
         if head in metres
     ]
-    assert_same_rows(routing.upstream_catchment(spark, network), [(target, target, 0, 0.0), *upstream])
+    found = routing.upstream_catchment(spark, network)
+    assert_same_rows(found, [(target, target, 0, 0.0), *upstream])
+
+
+def test_detours_count_only_trips_seen_from_end_to_end(spark):
+    roads = [road("a", "b", 100.0), road("b", "c", 100.0), road("c", "b", 50.0)]
+    roads += [road("a", "c", 230.0), road("c", "d", 100.0)]
+    ways = {
+        "shortest": ["ab", "ab", None, "bc", "cd"],
+        "direct": ["ac", "cd"],
+        "loop": ["ab", "bc", "cb", "bc", "cd"],
+        "silent": ["ab", "cd"],
+        "unfinished": ["ab", "bc"],
+    }
+    readings = [
+        (name, 1, "a", "d", 3590 + 5 * step, link, NAN, None, None)
+        for name, links in ways.items()
+        for step, link in enumerate(links)
+    ]
+    tables = frame(spark, "trajectories", readings * 2), frame(spark, "road_links", roads)
+    assert_same_rows(detours.detours(*tables), [("a", "d", 300.0, 3, 2, 60.0, 150.0)])
 
 
 def test_jams(spark, network):

@@ -13,11 +13,12 @@ from roadbeat.operators.joins import lookup
 from roadbeat.operators.quantiles import histogram, median, percentiles
 from roadbeat.operators.ranges import summarize_ranges
 from roadbeat.operators.sequences import (
-    look_back,
+    look_around,
     runs,
     slice_of,
     with_following,
     with_previous,
+    with_recent,
     with_running_total,
 )
 
@@ -81,15 +82,27 @@ def test_running_total(rows, series):
     )
 
 
-@pytest.mark.parametrize("reach", [100, 5000])
-def test_looking_back(rows, series, reach):
-    def trailing(window):
-        return {"total": F.sum("amount").over(window.rangeBetween(-reach, 0))}
+def test_recent_row(rows, series):
+    assert_same_rows(
+        with_recent(rows, ["key"], "t", ["t"], reach=900).select("key", "t", "previous.t"),
+        [
+            (key, row[1], before[1] if row[1] - before[1] <= 900 else None)
+            for key, own in series.items()
+            for before, row in itertools.pairwise([(None, -math.inf), *own])
+        ],
+    )
+
 
+@pytest.mark.parametrize(("back", "ahead"), [(100, 0), (5000, 0), (900, 3600)])
+def test_looking_around(rows, series, back, ahead):
+    def nearby(window):
+        return {"total": F.sum("amount").over(window.rangeBetween(-back, ahead))}
+
+    found = look_around(rows, ["key"], "t", nearby, back=back, ahead=ahead)
     assert_same_rows(
-        look_back(rows, ["key"], "t", reach, trailing).select("key", "t", "total"),
+        found.select("key", "t", "total"),
         [
-            (key, t, sum(other[3] for other in own if t - reach <= other[1] <= t))
+            (key, t, sum(other[3] for other in own if t - back <= other[1] <= t + ahead))
             for key, own in series.items()
             for _, t, *_ in own
         ],

@@ -17,7 +17,8 @@ def test_vehicle_counts_are_exact_while_small(spark, awkward_data):
     exact = """SELECT ['day', 'link', NULL, 'total'][grouping(link, day) + 1], link, day,
             count(*), count(DISTINCT name)
         FROM (SELECT *, event_time::DATE AS day FROM raw)
-        WHERE name IS NOT NULL AND link IS NOT NULL AND day IS NOT NULL GROUP BY ROLLUP (link, day)"""
+        WHERE name IS NOT NULL AND link IS NOT NULL AND day IS NOT NULL
+        GROUP BY ROLLUP (link, day)"""
     assert_same_rows(
         sketches.approx_link_vehicles(spark, awkward_data), sql_rows(awkward_data, exact)
     )
@@ -25,7 +26,8 @@ def test_vehicle_counts_are_exact_while_small(spark, awkward_data):
 
 def test_large_vehicle_counts_are_close(spark):
     name = (F.col("id") % 100_000).cast("string").alias("name")
-    raw = spark.range(200_000).select(name, F.lit("A").alias("link"), F.lit(time_text(0)).alias("time"))
+    alike = {"link": F.lit("A"), "time": F.lit(time_text(0))}
+    raw = spark.range(200_000).select(name).withColumns(alike)
     for *_, rows, vehicles in rows_of(sketches.distinct_vehicles(raw)):
         assert rows == 200_000 and vehicles == pytest.approx(100_000, rel=0.05)
 
@@ -52,9 +54,8 @@ def test_each_origin_gives_its_exact_share_of_whole_vehicles(spark, data, tmp_pa
     drawn = rows_of(sample_vehicles(spark, data, str(tmp_path)))
     assert Counter(orig for orig, *_ in drawn) == quotas
     chosen = {row[:2] for row in drawn}
-    assert_same_rows(
-        drawn, [(*it, vehicles[it[0]], vehicles[it[0]] / quotas[it[0]], readings[it]) for it in chosen]
-    )
+    weights = {orig: (count, count / quotas[orig]) for orig, count in vehicles.items()}
+    assert_same_rows(drawn, [(*it, *weights[it[0]], readings[it]) for it in chosen])
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/sample/trajectories"),
         [row for row in rows if (row[2], row[0]) in chosen],
@@ -71,7 +72,8 @@ def test_the_draw_depends_on_the_seed_alone(spark, awkward_data):
 
 def bridges(readings: list[tuple], first: int, last: int) -> bool:
     (t0, x0), (t1, x1) = readings[first], readings[last]
-    return all(abs(x0 + (x1 - x0) * (t - t0) / (t1 - t0) - x) <= 10 for t, x in readings[first:last])
+    misses = (x0 + (x1 - x0) * (t - t0) / (t1 - t0) - x for t, x in readings[first:last])
+    return all(abs(miss) <= 10 for miss in misses)
 
 
 def fewest(readings: list[tuple]) -> int:

@@ -13,7 +13,7 @@ from roadbeat.sources.tables import read_table
 @pytest.mark.parametrize(
     "job", [upkeep.migrate_raw_store, upkeep.compact_link_stats, upkeep.backfill_link_stats]
 )
-def test_a_rerun_gives_the_same_store_and_leaves_other_files_alone(spark, awkward_data, tmp_path, job):
+def test_a_rerun_gives_the_same_store_and_spares_other_files(spark, awkward_data, tmp_path, job):
     (tmp_path / "notes.txt").write_text("keep me")
     first = rows_of(job(spark, awkward_data, str(tmp_path)))
     assert_same_rows(job(spark, awkward_data, str(tmp_path)), first)
@@ -29,7 +29,7 @@ def test_copies_and_quarantine_add_up_to_the_input(spark, awkward_data, tmp_path
     assert upkeep.last_versions(cleaned).count() == cleaned.count()
 
 
-def test_backfill_empties_a_day_without_raw_rows_and_leaves_the_others(spark, awkward_data, tmp_path):
+def test_backfill_empties_a_day_without_raw_rows_and_no_other(spark, awkward_data, tmp_path):
     upkeep.backfill_link_stats(spark, awkward_data, str(tmp_path))
     store = f"{tmp_path}/stats-backfilled"
     others = rows_of(spark.read.parquet(store).where("NOT event_date <=> DATE '2024-01-30'"))
@@ -43,7 +43,8 @@ def test_daily_reports_replace_only_the_days_that_a_run_covers(spark, tmp_path):
     def run(name: str, *stats: tuple):
         rows = [(n, moment(0), time_text(at), link, 1, 5.0) for n, (at, link) in enumerate(stats)]
         data_dir = add_rows(tmp_path / name, "link_stats", rows)
-        return link_report_daily(spark, data_dir, f"{tmp_path}/out").select("event_date", "min_link")
+        reports = link_report_daily(spark, data_dir, f"{tmp_path}/out")
+        return reports.select("event_date", "min_link")
 
     run("first", (0, "old"), (3600, "old"))
     assert_same_rows(

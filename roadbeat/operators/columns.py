@@ -14,6 +14,11 @@ def require_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows
 
 
+def type_of(rows: DataFrame, name: str) -> str:
+    """The type of a column, as it is written in a schema."""
+    return rows.schema[name].dataType.simpleString()
+
+
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 

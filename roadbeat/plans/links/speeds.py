@@ -59,8 +59,10 @@ def speed_outliers(
     """The stored rows more than ``threshold`` median absolute deviations from their link's median.
 
     Unlike mean and standard deviation, these two are not moved by the spikes being looked for.
-    Links with too few rows or next to no spread have no usual speed to depart from.
+    Links with too few rows or next to no spread have no usual speed to depart from. A row is
+    named by its ``doc_id``, or in a store without those by its ``time``.
     """
+    row_name = "doc_id" if "doc_id" in stats.columns else "time"
     rows = stats.where(F.isnotnull("link") & is_finite("vspeed"))
     speeds = histogram(rows, ["link"], "vspeed")
     medians = median(speeds, ["link"], "vspeed", "median_speed").where(F.col("total") >= min_rows)
@@ -75,7 +77,7 @@ def speed_outliers(
         lookup(rows, usual.where(F.col("mad") >= min_spread), "link")
         .where(F.abs(deviation) > threshold * F.col("mad"))
         .withColumn("score", deviation / F.col("mad"))
-        .select("doc_id", "link", "vspeed", "median_speed", "mad", "score")
+        .select(row_name, "link", "vspeed", "median_speed", "mad", "score")
     )
 
 

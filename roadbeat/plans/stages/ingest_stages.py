@@ -62,8 +62,8 @@ def json_decode_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each message into the flat position row that the ingest stores."""
-    return positions_of(messages_to_parse(spark, data_dir))
+    """Turn each message into a flat row of the eight position fields."""
+    return positions_of(messages_to_parse(spark, data_dir)).select(*POSITION_FIELDS)
 
 
 @job

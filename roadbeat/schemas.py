@@ -33,6 +33,7 @@ MESSAGE_SCHEMA = "msg_partition BIGINT, msg_offset BIGINT, broker_ts TIMESTAMP,
 COMMIT_SCHEMA = "group_id STRING, msg_partition BIGINT, next_offset BIGINT, committed_at TIMESTAMP"
 
 RAW_STORE_SCHEMA = (
+    "doc_id STRUCT<broker_ts: TIMESTAMP, msg_partition: BIGINT, msg_offset: BIGINT>, "
     "name STRING, origin STRING, destination STRING, time STRING, link STRING, "
     "position FLOAT, spacing FLOAT, speed FLOAT, "
     "stored_at TIMESTAMP, event_time TIMESTAMP, event_date DATE"

@@ -46,8 +46,12 @@ class Destination:
 
 
 def positions_of(messages: DataFrame) -> DataFrame:
-    """One position per message; a message that is no JSON object gives an all-null one."""
-    return decode(messages).select(*POSITION_FIELDS)
+    """One position per message; a message that is no JSON object gives an all-null one.
+
+    Its ``doc_id`` names the message and sorts by arrival, however the topic is cut into batches.
+    """
+    doc_id = F.struct("broker_ts", "msg_partition", "msg_offset").alias("doc_id")
+    return decode(messages).select(doc_id, *POSITION_FIELDS)
 
 
 def preview_of(positions: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadbeat.catalog import job
 from roadbeat.functions.readings import STANDING_SPEED, is_usable
 from roadbeat.functions.times import MINUTE
+from roadbeat.operators.columns import type_of
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.sequences import SLICE_WIDTH, join_pieces, run_pieces, slice_of, with_recent
 from roadbeat.operators.trajectories import on_roads, with_junction
@@ -50,13 +51,13 @@ def _cells_around(readings: DataFrame, before: int = 0, after: int = 0) -> Itera
 
 
 class _ReadingLog:
-    """Every reading that the stream has delivered, with the given fields."""
+    """Every reading that a stream has delivered, with the given fields."""
 
-    def __init__(self, folder: str, **fields: str) -> None:
-        declared = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
-        schema = f"name STRING, second BIGINT, doc_id BIGINT, {declared}, slice BIGINT"
+    def __init__(self, folder: str, readings: DataFrame, *fields: str) -> None:
+        declared = ", ".join(f"{name} {type_of(readings, name)}" for name in ("doc_id", *fields))
+        schema = f"name STRING, second BIGINT, {declared}, slice BIGINT"
         self._store = ParquetStore(f"{folder}/readings", schema, divided_by="slice")
-        self._fields = list(fields)
+        self._fields = fields
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """File a batch, and return it as read back."""
@@ -78,7 +79,7 @@ def keep_link_changes(
     positions: DataFrame, roads: DataFrame, folder: str, interval: float | None = None
 ) -> LiveTable:
     """An event for each move of a vehicle to another road link within one trip."""
-    log = _ReadingLog(folder, link="STRING")
+    log = _ReadingLog(folder, positions, "link")
     events = UpsertTable(
         f"{folder}/changes",
         "name STRING, event_time TIMESTAMP, previous_time TIMESTAMP, from_link STRING, "
@@ -122,7 +123,9 @@ def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None
     A stall can span many hours. Its piece in each cell is kept, so that the stalls of a vehicle
     can be put together again without reading the cells that did not change.
     """
-    log = _ReadingLog(folder, link="STRING", position="FLOAT", standing="BOOLEAN")
+    measured = identified(positions.where(F.isnotnull("link") & is_usable("speed")))
+    measured = measured.withColumn("standing", F.col("speed") < STANDING_SPEED)
+    log = _ReadingLog(folder, measured, "link", "position", "standing")
     pieces = UpsertTable(
         f"{folder}/pieces",
         "name STRING, slice BIGINT, first BIGINT, last BIGINT, link STRING, readings BIGINT, "
@@ -166,9 +169,7 @@ def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None
             )
             stalls.upsert(alerts, batch_id, remove=outdated)
 
-    measured = identified(positions.where(F.isnotnull("link") & is_usable("speed")))
-    readings = measured.withColumn("standing", F.col("speed") < STANDING_SPEED)
-    return keep_table(readings, stalls, update, folder, interval)
+    return keep_table(measured, stalls, update, folder, interval)
 
 
 @job

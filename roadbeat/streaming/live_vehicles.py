@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
 from roadbeat.functions.readings import usable
-from roadbeat.operators.columns import timed
+from roadbeat.operators.columns import timed, type_of
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.positions import decode
 from roadbeat.operators.sequences import slice_of
@@ -60,8 +60,8 @@ def keep_latest_positions(
     """Each vehicle's newest position by its own time; a late row never replaces a newer one."""
     table = UpsertTable(
         f"{folder}/latest",
-        "name STRING, event_time TIMESTAMP, doc_id BIGINT, link STRING, position FLOAT, "
-        "speed FLOAT, first_time TIMESTAMP, updates BIGINT",
+        f"name STRING, event_time TIMESTAMP, doc_id {type_of(positions, 'doc_id')}, link STRING, "
+        "position FLOAT, speed FLOAT, first_time TIMESTAMP, updates BIGINT",
         ("name",),
     )
     latest = (

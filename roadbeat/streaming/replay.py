@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from roadbeat.catalog import job
 from roadbeat.functions.payloads import encode_position
 from roadbeat.functions.times import parse_bound, parse_time
+from roadbeat.operators.partitions import spread
 from roadbeat.operators.positions import publishable, stamp
 from roadbeat.operators.sequences import slice_of
 from roadbeat.plans.feed.publishing import DEFAULT_START, published_positions
-from roadbeat.schemas import RUN_SECONDS, TICK_SECONDS
+from roadbeat.schemas import MESSAGE_SCHEMA, RUN_SECONDS, TICK_SECONDS
 from roadbeat.sources.folders import is_complete, matching_paths
 from roadbeat.sources.stores import write_divided
-from roadbeat.sources.tables import read_table, stream_files
+from roadbeat.sources.tables import no_rows, read_table, stream_files
 from roadbeat.sources.topics import FolderTopic, Topic
 from roadbeat.streaming.batches import finish, start_batches
 from roadbeat.workspace import output_folder
@@ -74,7 +75,9 @@ def replay_in_batches(
 ) -> DataFrame:
     """Replay a run to a topic folder in about so many batches, and return the topic's messages."""
     first, last = publishable(trajectories).agg(F.min("time"), F.max("time")).first()
-    ticks = 1 if first is None else (last - first) // TICK_SECONDS + 1
+    if first is None:
+        return no_rows(trajectories.sparkSession, MESSAGE_SCHEMA)
+    ticks = (last - first) // TICK_SECONDS + 1
     topic = FolderTopic(f"{folder}/topic")
     pace = {"ticks_per_batch": math.ceil(ticks / batches), "interval": interval}
     finish(start_replay(trajectories, topic, folder, start, **pace))
@@ -109,6 +112,6 @@ def replay_trajectories(
     interval: float | None = None,
 ) -> DataFrame:
     """Replay the trajectories to a topic in tick order, and log what each tick released."""
-    trajectories = read_table(spark, data_dir, "trajectories")
+    trajectories = spread(read_table(spark, data_dir, "trajectories"))
     folder = output_folder(spark, out_dir, "replay")
     return release_log(replay_in_batches(trajectories, folder, start, batches, interval), start)

@@ -8,6 +8,7 @@ from support import add_rows, as_messages, assert_same_rows, frame, moment, rows
 
 from roadbeat.plans.feed.consuming import consume_topic_resume
 from roadbeat.plans.feed.publishing import DEFAULT_START
+from roadbeat.schemas import WAITING_LINK
 from roadbeat.sources.stores import ConnectorStore, open_store
 from roadbeat.sources.topics import FolderTopic, KafkaTopic, open_topic
 from roadbeat.streaming.batches import finish
@@ -113,6 +114,11 @@ def test_replay_releases_every_tick_in_order(spark, small_data):
     assert batches == sorted(batches) and len(set(batches)) > 1
 
 
+def test_a_run_without_a_vehicle_on_the_road_releases_nothing(spark, tmp_path):
+    waiting = [("x", 1, "A", "B", 0, WAITING_LINK, 0.0, None, 0.0)]
+    assert replay_trajectories(spark, add_rows(tmp_path, "trajectories", waiting)).isEmpty()
+
+
 @dataclass(frozen=True)
 class TopicThatDropsOut(FolderTopic):
     """Takes the second send but fails before confirming it."""

@@ -50,7 +50,8 @@ def _values_at_ranks(
 
     Adding up narrow bands of values shows which band holds a rank; only that band is sorted.
     """
-    banded = counts.withColumn("_band", magnitude_slice(value))
+    # Spark would infer this filter for only one of the two uses below, and read the input twice.
+    banded = counts.withColumn("_band", magnitude_slice(value)).where(F.isnotnull("_band"))
     whole_key = Window.partitionBy(*keys)
     wanted = {name: rank(F.col("total")) for name, rank in ranks.items()}
     through_band = F.col("_below") + F.col("_in_band")

@@ -16,7 +16,7 @@ from roadbeat.sources.folders import exists
 from roadbeat.sources.stores import save_table
 from roadbeat.sources.tables import no_rows, read_table
 from roadbeat.sources.topics import Topic, messages_to_parse, stored_topic
-from roadbeat.workspace import output_folder
+from roadbeat.workspace import materialize, output_folder
 
 DEFAULT_GROUP = "my-group"
 
@@ -68,6 +68,7 @@ def unread_messages(messages: DataFrame, commits: DataFrame, group: str) -> Data
     starts = retained.join(positions, "msg_partition", "left").select(
         "msg_partition", F.when(valid, committed).otherwise(F.col("lowest")).alias("start_offset")
     )
+    starts = materialize(starts, "start-offsets")
     return lookup(messages, starts, "msg_partition").where("msg_offset >= start_offset")
 
 
@@ -109,6 +110,7 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     blocks = messages.groupBy("msg_partition", "at").agg(
         *backlog, F.max("msg_offset").alias("last")
     )
+    blocks = materialize(blocks, "offset-blocks")
     partitions = blocks.groupBy("msg_partition").agg(
         F.struct(*combined).alias("everything"),
         (F.max("last") + 1).alias("end_offset"),
@@ -117,6 +119,7 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     own_block = F.shiftright("committed_offset", _BLOCK_BITS)
     positions = group_positions(commits).withColumns({"at": own_block, "low": own_block + 1})
+    positions = materialize(positions, "group-positions")
     in_own_block = (
         messages.join(positions, ["msg_partition", "at"])
         .where("msg_offset >= committed_offset")

@@ -15,7 +15,7 @@ from roadbeat.schemas import TRAJECTORY_COLUMNS
 from roadbeat.sources.stores import save_split
 from roadbeat.sources.tables import read_table
 from roadbeat.sources.trajectory_files import read_csv, write_csv
-from roadbeat.workspace import output_folder
+from roadbeat.workspace import materialize, output_folder
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("line").startswith(",").cast("int").alias("skip"),
         F.size(split_fields(F.col("line"))).alias("width"),
     )
+    layouts = materialize(layouts, "layouts")
     body = lookup(lines.where("line_no != 1 AND line != ''"), layouts, "file_name")
     body = computed_once(body, "fields", split_fields(F.col("line")))
     texts = {

@@ -10,7 +10,7 @@ from roadbeat.operators.sequences import slice_of, with_running_total
 from roadbeat.schemas import POSITION_FIELDS, TICK_SECONDS
 from roadbeat.sources.stores import save_table
 from roadbeat.sources.tables import read_table
-from roadbeat.workspace import output_folder
+from roadbeat.workspace import materialize, output_folder
 
 
 def snapshot(trajectories: DataFrame, tick: int) -> DataFrame:
@@ -28,9 +28,11 @@ def snapshots(trajectories: DataFrame, horizon: int, step: int = TICK_SECONDS) -
     # One row per tick before the horizon, however many vehicles there are.
     sizes = F.broadcast(sizes)
     ticks = trajectories.sparkSession.range(0, horizon, step).select(F.col("id").alias("time"))
-    empty = ticks.join(sizes, "time", "left_anti").withColumn("snapshot_size", F.lit(0))
-    return positions.join(sizes, "time").unionByName(empty, allowMissingColumns=True).select(
-        "time", "snapshot_size", *(name for name in POSITION_FIELDS if name != "time")
+    empty = ticks.join(sizes, "time", "left").where(F.isnull("snapshot_size")).fillna(0)
+    return (
+        positions.join(sizes, "time")
+        .unionByName(empty, allowMissingColumns=True)
+        .select("time", "snapshot_size", *(name for name in POSITION_FIELDS if name != "time"))
     )
 
 
@@ -56,7 +58,7 @@ def store_in_tick_order(trajectories: DataFrame, path: str) -> DataFrame:
     order = ["first", "last", "file"]
     files = with_running_total(files, [], order, slice_of("first"), "through", F.col("rows"))
     offsets = files.select("file", (F.col("through") - F.col("rows")).alias("before"))
-    return lookup(stored, offsets, "file").select(
+    return lookup(stored, materialize(offsets, "file-offsets"), "file").select(
         (F.col("before") + F.col("index") + 1).alias("row_no"), *POSITION_FIELDS
     )
 

@@ -9,6 +9,7 @@ from roadbeat.operators.joins import lookup
 from roadbeat.operators.link_stats import road_minutes
 from roadbeat.schemas import TICK_SECONDS
 from roadbeat.sources.tables import read_tables
+from roadbeat.workspace import materialize
 
 
 def jam_heads(stats: DataFrame, roads: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def jam_heads(stats: DataFrame, roads: DataFrame) -> DataFrame:
     summed up per junction first, so links are never paired with each other.
     """
     minutes = road_minutes(stats, roads, "from_node", "to_node", "free_flow_speed")
-    congested = minutes.where(is_congested("speed"))
+    congested = materialize(minutes.where(is_congested("speed")), "congested")
     congested_exits = (
         congested.groupBy("minute_start", "from_node")
         .agg(F.min("to_node").alias("first_exit"), F.max("to_node").alias("last_exit"))

@@ -11,6 +11,7 @@ from roadbeat.operators.link_stats import link_moments, mean_speed, road_minutes
 from roadbeat.operators.quantiles import histogram, median
 from roadbeat.operators.sequences import look_around, runs
 from roadbeat.sources.tables import read_table, read_tables
+from roadbeat.workspace import materialize
 
 
 def trailing_speed(stats: DataFrame, seconds: int) -> DataFrame:
@@ -68,13 +69,13 @@ def speed_outliers(
     medians = median(speeds, ["link"], "vspeed", "median_speed").where(F.col("total") >= min_rows)
     deviation = F.col("vspeed") - F.col("median_speed")
     deviations = (
-        lookup(speeds, medians.drop("total"), "link")
+        lookup(speeds, materialize(medians.drop("total"), "medians"), "link")
         .groupBy("link", "median_speed", F.abs(deviation).alias("deviation"))
         .agg(F.sum("weight").alias("weight"))
     )
     usual = median(deviations, ["link", "median_speed"], "deviation", "mad")
     return (
-        lookup(rows, usual.where(F.col("mad") >= min_spread), "link")
+        lookup(rows, materialize(usual.where(F.col("mad") >= min_spread), "usual"), "link")
         .where(F.abs(deviation) > threshold * F.col("mad"))
         .withColumn("score", deviation / F.col("mad"))
         .select(row_name, "link", "vspeed", "median_speed", "mad", "score")
@@ -88,7 +89,7 @@ def spillback_correlation(
 
     Links meet on their junction and minute, so only those that connect and have data are paired.
     """
-    minutes = road_minutes(stats, roads, "from_node", "to_node")
+    minutes = materialize(road_minutes(stats, roads, "from_node", "to_node"), "link-minutes")
     second = F.unix_seconds("minute_start")
     ahead = minutes.select(
         F.col("link").alias("downstream"),

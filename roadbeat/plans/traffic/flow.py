@@ -11,6 +11,7 @@ from roadbeat.operators.signals import is_green, signal_plans
 from roadbeat.operators.trajectories import grid_readings
 from roadbeat.schemas import TICK_SECONDS
 from roadbeat.sources.tables import read_tables
+from roadbeat.workspace import materialize
 
 
 def flow_cells(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def signal_queues(trajectories: DataFrame, roads: DataFrame, nodes: DataFrame) -
     """
     standing = (F.col("v") >= 0) & (F.col("v") < STANDING_SPEED)
     sightings = (
-        lookup(trajectories, signal_plans(roads, nodes), "link")
+        lookup(trajectories, materialize(signal_plans(roads, nodes), "signal-plans"), "link")
         .select(
             "link",
             floor_to(F.col("t"), F.col("cycle")).alias("cycle_start"),

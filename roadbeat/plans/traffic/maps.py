@@ -10,6 +10,7 @@ from roadbeat.operators.columns import timed
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.trajectories import on_roads
 from roadbeat.sources.tables import read_tables
+from roadbeat.workspace import materialize
 
 
 def time_space_cells(raw: DataFrame, roads: DataFrame, section_metres: int = 50) -> DataFrame:
@@ -37,6 +38,7 @@ def map_positions(raw: DataFrame, roads: DataFrame, nodes: DataFrame) -> DataFra
     for end in ("from", "to"):
         coordinates = nodes.select("node", F.struct("x", "y")).toDF(f"{end}_node", end)
         roads = lookup(roads, coordinates, f"{end}_node")
+    lines = materialize(roads.select("link", "length", "from", "to"), "road-lines")
     position = finite("position").cast("double")
     status = (
         F.when(F.isnull("length"), "unknown_link")
@@ -48,7 +50,7 @@ def map_positions(raw: DataFrame, roads: DataFrame, nodes: DataFrame) -> DataFra
     fraction = F.when(share < 0, 0.0).when(share > 1, 1.0).otherwise(share)
     start, end = F.col("from"), F.col("to")
     place = {axis: start[axis] + fraction * (end[axis] - start[axis]) for axis in ("x", "y")}
-    return lookup(raw, roads.select("link", "length", "from", "to"), "link", "left").select(
+    return lookup(raw, lines, "link", "left").select(
         "doc_id",
         status.alias("status"),
         fraction.alias("fraction"),

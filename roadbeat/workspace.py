@@ -40,7 +40,11 @@ def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a table, which cuts the lineage and gives Spark their size."""
+    """Compute ``rows`` once into a table, which cuts the lineage and gives Spark their size.
+
+    Spark needs that size to broadcast a small result. Without it, the large side of a join is
+    already being shuffled by the time the small side turns out to be small.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)

@@ -15,6 +15,7 @@ from roadbeat.operators.trajectories import on_roads
 from roadbeat.plans.feed.snapshots import snapshot_at
 from roadbeat.plans.reports.time_range import link_report, range_report
 from roadbeat.plans.stores.upkeep import compact_link_stats
+from roadbeat.plans.traffic.maps import locate_positions
 from roadbeat.sources.tables import read_table
 from roadbeat.streaming.ingest import positions_of
 from roadbeat.workspace import shared_folder
@@ -74,6 +75,13 @@ def test_link_statistics_parse_once_and_shuffle_once(spark, small_data, capsys):
     assert plan.count("from_json") == plan.count("Exchange") == 1 and "partial_avg" in plan
 
 
+def test_positions_are_not_shuffled_to_meet_a_small_network(spark, data, capsys):
+    # Above the size of the road tables, and below what Spark would guess for their join.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = plan_of(locate_positions(spark, data), capsys, "simple")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_only_an_input_with_too_few_tasks_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     enough = spark.range(100, numPartitions=cores)

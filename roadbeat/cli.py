@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from types import NoneType
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.catalog import Job, all_jobs
@@ -155,5 +156,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.action(build_session(args.master), args)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"roadbeat: {error}\n")

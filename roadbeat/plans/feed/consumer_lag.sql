@@ -6,7 +6,10 @@ WITH latest AS (
 ),
 seen AS (
     SELECT *, coalesce(msg_offset >= committed_offset, true) AS unread
-    FROM (SELECT *, unnest((SELECT list(DISTINCT group_id) FROM latest)) AS group_id FROM message_texts)
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT group_id) FROM latest)) AS group_id
+        FROM message_texts
+    )
     LEFT JOIN latest USING (group_id, msg_partition)
 )
 SELECT group_id, msg_partition, committed_offset, max(msg_offset) + 1 AS end_offset,

@@ -1,8 +1,12 @@
 SELECT up.link AS upstream, down.link AS downstream,
     date_diff('minute', cause.minute_start, effect.minute_start)::INTEGER AS lag_minutes,
     count(*) AS minutes,
-    CASE WHEN least(max(cause.speed) - min(cause.speed), max(effect.speed) - min(effect.speed)) >= 0.001
-        THEN corr(cause.speed, effect.speed) END AS correlation
+    CASE
+        WHEN least(
+            max(cause.speed) - min(cause.speed), max(effect.speed) - min(effect.speed)
+        ) >= 0.001
+        THEN corr(cause.speed, effect.speed)
+    END AS correlation
 FROM road_links up
 JOIN road_links down ON up.to_node = down.from_node AND up.link <> down.link
 JOIN minute_speeds cause ON cause.link = down.link

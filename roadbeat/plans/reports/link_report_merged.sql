@@ -6,7 +6,8 @@ WITH merged AS (
 )
 SELECT first(link ORDER BY vcount, event_time, link NULLS LAST) AS min_link,
     first(event_time ORDER BY vcount, event_time) AS min_time, min(vcount) AS min_vcount,
-    first(link ORDER BY vspeed DESC, event_time, link NULLS LAST) FILTER (vspeed IS NOT NULL) AS max_link,
+    first(link ORDER BY vspeed DESC, event_time, link NULLS LAST)
+        FILTER (vspeed IS NOT NULL) AS max_link,
     first(event_time ORDER BY vspeed DESC, event_time) FILTER (vspeed IS NOT NULL) AS max_time,
     max(vspeed) AS max_vspeed, count(*) AS groups_in_range
 FROM merged

@@ -1,4 +1,6 @@
-SELECT ['hour', 'day', 'link', 'total'][1 + bit_count(grouping(link, event_date, event_hour))] AS level,
+SELECT
+    ['hour', 'day', 'link', 'total'][1 + bit_count(grouping(link, event_date, event_hour))]
+        AS level,
     link, event_date, event_hour, sum(vcount)::BIGINT AS positions,
     sum(finite_speed * vcount) / sum(vcount) FILTER (finite_speed IS NOT NULL) AS mean_speed,
     count(DISTINCT event_time) AS observed_times

@@ -13,5 +13,6 @@ rows AS (
 ),
 queues AS (SELECT link, t, count(DISTINCT queued) AS queue FROM rows GROUP BY link, t)
 SELECT link, cycle_start, max(queue) AS max_queue, first(t ORDER BY queue DESC, t) AS max_queue_t,
-    count(DISTINCT queued) AS stopped_names, count(DISTINCT queued) FILTER (green) AS stopped_on_green
+    count(DISTINCT queued) AS stopped_names,
+    count(DISTINCT queued) FILTER (green) AS stopped_on_green
 FROM rows JOIN queues USING (link, t) GROUP BY link, cycle_start

@@ -1,6 +1,7 @@
 WITH readings AS (
     SELECT * FROM (
-        SELECT DISTINCT name, t, link, s, v, free_flow_speed FROM trajectories JOIN road_links USING (link)
+        SELECT DISTINCT name, t, link, s, v, free_flow_speed
+        FROM trajectories JOIN road_links USING (link)
         WHERE isfinite(v) AND v >= 0
     )
     QUALIFY count(*) OVER (PARTITION BY name, t) = 1

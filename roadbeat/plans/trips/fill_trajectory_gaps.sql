@@ -1,5 +1,7 @@
 WITH readings AS (
-    SELECT * FROM (SELECT DISTINCT name, t, link, x FROM departed WHERE link IS NOT NULL AND isfinite(x))
+    SELECT * FROM (
+        SELECT DISTINCT name, t, link, x FROM departed WHERE link IS NOT NULL AND isfinite(x)
+    )
     QUALIFY count(*) OVER (PARTITION BY name, t) = 1
 ),
 gaps AS (

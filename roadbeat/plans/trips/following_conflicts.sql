@@ -7,7 +7,8 @@ WITH readings AS (
 ),
 led AS (
     SELECT own.name, own.link, ahead.x - own.x AS gap, own.v - ahead.v AS closing
-    FROM readings own JOIN readings ahead ON ahead.link = own.link AND ahead.t = own.t AND ahead.x > own.x
+    FROM readings own
+    JOIN readings ahead ON ahead.link = own.link AND ahead.t = own.t AND ahead.x > own.x
     QUALIFY row_number() OVER (PARTITION BY own.name, own.t ORDER BY ahead.x, ahead.v) = 1
 )
 SELECT name, link, count(*) AS led_readings, count(*) FILTER (closing > 0) AS closing_readings,

@@ -1,6 +1,7 @@
 WITH readings AS (
     SELECT * FROM (
-        SELECT DISTINCT name, t, link, v FROM departed WHERE link IS NOT NULL AND isfinite(v) AND v >= 0
+        SELECT DISTINCT name, t, link, v FROM departed
+        WHERE link IS NOT NULL AND isfinite(v) AND v >= 0
     )
     QUALIFY count(*) OVER (PARTITION BY name, t) = 1
 ),

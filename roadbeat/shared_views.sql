@@ -26,7 +26,8 @@ road_stats AS (
     WHERE event_time IS NOT NULL AND finite_speed >= 0
 ),
 observations AS (
-    SELECT link, event_time, sum(vcount)::BIGINT AS vcount, sum(vspeed * vcount) / sum(vcount) AS speed
+    SELECT link, event_time, sum(vcount)::BIGINT AS vcount,
+        sum(vspeed * vcount) / sum(vcount) AS speed
     FROM road_stats GROUP BY link, event_time
 ),
 minute_speeds AS (
@@ -48,7 +49,8 @@ messages AS (
 message_fields AS (
     SELECT msg_partition, msg_offset, broker_ts, value, object,
         object ->> 'name' AS name, object ->> 'origin' AS origin,
-        object ->> 'destination' AS destination, object ->> 'time' AS time, object ->> 'link' AS link,
+        object ->> 'destination' AS destination, object ->> 'time' AS time,
+        object ->> 'link' AS link,
         CASE WHEN json_type(object, '$.position') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             THEN try_cast(object ->> 'position' AS FLOAT) END AS position,
         CASE WHEN json_type(object, '$.spacing') IN ('DOUBLE', 'BIGINT', 'UBIGINT')

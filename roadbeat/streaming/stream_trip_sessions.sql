@@ -6,5 +6,8 @@ WITH marked AS (
 )
 SELECT name, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS row_count,
     count(DISTINCT link) AS links, avg(speed) FILTER (isfinite(speed) AND speed >= 0) AS mean_speed
-FROM (SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY name ORDER BY event_time) AS trip FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY name ORDER BY event_time) AS trip
+    FROM marked
+)
 GROUP BY name, trip

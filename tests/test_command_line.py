@@ -1,10 +1,13 @@
 """The commands, used one after the other as the README shows them."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from roadbeat import cli
+from roadbeat.catalog import all_jobs
 
 RUN = """,name,dn,orig,dest,t,link,x,s,v
 0,a,5,E,W,0,EW,0.0,,10.0
@@ -43,6 +46,18 @@ def test_publish_consume_ingest_and_report(command, tmp_path):
         command("report", stats, "1/3/2024 0:00:00", "2/3/2024 0:00:00")
 
 
+def test_a_missing_table_is_reported_in_one_line(command, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        command("run", "link_report", tmp_path)
+    [line] = (it for it in capsys.readouterr().err.splitlines() if it.startswith("roadbeat:"))
+    assert "link_stats.parquet" in line
+
+
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == list(all_jobs())
+
+
 def test_a_job_takes_its_parameters_as_options(spark, command, small_data, tmp_path):
     command("run", "link_delay_ranking", small_data, "--places", 3, "--save", tmp_path / "ranking")
     assert spark.read.parquet(f"{tmp_path}/ranking").count() == 3

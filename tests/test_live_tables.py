@@ -51,20 +51,25 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, awkward_data, tmp_pat
     assert_matches_sql(job(spark, data_dir, str(out_dir)), expected_sql(job), data_dir)
 
 
-def test_upsert_table_keeps_the_newest_row_of_each_key_across_snapshots(spark, tmp_path):
-    schema = "key STRING, amount INT"
-    table = UpsertTable(str(tmp_path), schema, ("key",), snapshot_every=2)
+@pytest.mark.parametrize("divided_by", [None, "hour"])
+def test_upsert_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path, divided_by):
+    schema = "key STRING, amount INT, hour BIGINT"
+    table = UpsertTable(str(tmp_path), schema, ("key",), divided_by, snapshot_every=2)
     assert_same_rows(table.read(spark), [])
 
     def upsert(batch_id, rows, remove=()):
-        gone = frame(spark, "key STRING", [(key,) for key in remove])
-        table.upsert(frame(spark, schema, rows), batch_id, remove=gone)
+        def hourly(rows):
+            return frame(spark, schema, [(*row, ord((row[0] or "-")[0])) for row in rows])
+
+        table.upsert(hourly(rows), batch_id, remove=hourly((key, None) for key in remove))
 
     upsert(0, [("a", 1), ("b", 1), (None, 1)])
     upsert(1, [("a", None)], remove=["a", "b", "never there"])
     upsert(2, [("c", 3)], remove=[None])
     upsert(2, [("c", 3)], remove=[None])
     upsert(3, [("b", 4)])
-    assert_same_rows(table.read(spark, before=2), [("a", None), (None, 1)])
-    assert_same_rows(table.read(spark), [("a", None), ("b", 4), ("c", 3)])
+    upsert(4, [])
+    upsert(5, [])
+    assert_same_rows(table.read(spark, before=2).drop("hour"), [("a", None), (None, 1)])
+    assert_same_rows(table.read(spark).drop("hour"), [("a", None), ("b", 4), ("c", 3)])
     assert not any("batch_id=0" in file for file in table.read(spark).inputFiles())

@@ -4,9 +4,10 @@ A vehicle is taken for the site of an incident if it is the front of its queue f
 nothing ordinary holds it there:
 
 * With free road ahead in the middle of a link, nothing ordinary can.
-* At the stop line or behind another vehicle it may be waiting for green, so it has to stand for
-  longer than a signal cycle. It may also be unable to leave because the road beyond the junction
-  is full, which is congestion spilling back.
+* At the stop line it may be waiting for green, so it has to stand for longer than a signal cycle.
+  It may also be unable to leave because the road beyond the junction is full, which is congestion
+  spilling back.
+* Close behind another vehicle it is part of a queue, even if that other vehicle has gone silent.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,13 @@ _STEP_SECONDS = 10
 _QUEUE_METRES = 40.0
 _STOP_LINE_METRES = 5.0
 
+# A full link creeps forward and is filled again by other approaches, so it counts as full for this
+# long before and after a vehicle is seen standing at its start.
+_REFILL_SECONDS = 60
+
+# A queued vehicle follows the one ahead before it has been seen this often with a free road.
+_READINGS_TO_MOVE_OFF = 4
+
 
 def standstills(raw: DataFrame, roads: DataFrame) -> DataFrame:
     """Each period in which a vehicle stays on one spot, with how often it was hemmed in ahead."""
@@ -48,7 +56,7 @@ def standstills(raw: DataFrame, roads: DataFrame) -> DataFrame:
                 "hemmed_in": F.when(usable("spacing") < _QUEUE_METRES, 1).otherwise(0),
             }
         )
-        # The same link and spot on both sides show that moving readings between cannot exist.
+        # A vehicle that moved in between is on another spot, so its moving readings can go.
         .where(F.col("speed") < STANDING_SPEED)
     )
     return runs(
@@ -61,27 +69,34 @@ def standstills(raw: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
+def _step_by_step(periods: DataFrame, margin: int = 0) -> DataFrame:
+    """Each period once for every ``step`` of time that it covers, or comes within ``margin`` of."""
+    start, end = F.col("first") - margin, F.col("last") + margin
+    steps = F.sequence(slice_of(start, _STEP_SECONDS), slice_of(end, _STEP_SECONDS))
+    return periods.withColumn("step", F.explode(steps))
+
+
 def find_incidents(
     raw: DataFrame, roads: DataFrame, nodes: DataFrame, min_seconds: int = 45
 ) -> DataFrame:
     """One row per incident: its link, period, place, vehicle, evidence and longest queue."""
     stood = on_roads(standstills(raw, roads), roads, "from_node", "to_node", "length")
     stood = materialize(stood.where(F.col("spot") <= F.col("length") + 1), "standstills")
-    steps = F.sequence(slice_of("first", _STEP_SECONDS), slice_of("last", _STEP_SECONDS))
-    standing = stood.withColumn("step", F.explode(steps))
     seconds = F.col("last") - F.col("first")
 
-    free_ahead = (F.col("spot") < F.col("length") - _STOP_LINE_METRES) & (
-        2 * F.col("hemmed_in") < F.col("readings")
-    )
-    front = F.struct("spot", "name", "first", "last", free_ahead.alias("free_ahead"))
+    unhindered = F.col("readings") - F.col("hemmed_in")
+    free_ahead = (unhindered > F.col("hemmed_in")) | (unhindered >= _READINGS_TO_MOVE_OFF)
+    evidence = F.when(
+        F.col("spot") >= F.col("length") - _STOP_LINE_METRES, "way_was_clear"
+    ).when(free_ahead, "free_road_ahead")
+    front = F.struct("spot", "name", "first", "last", evidence.alias("evidence"))
     queues = (
-        standing.where(seconds >= min_seconds)
+        _step_by_step(stood.where(seconds >= min_seconds))
         .groupBy("link", "to_node", "step")
         .agg(F.max(front).alias("front"), F.count("*").alias("vehicles"))
     )
     full_exits = (
-        standing.where(F.col("spot") < _QUEUE_METRES)
+        _step_by_step(stood.where(F.col("spot") < _QUEUE_METRES), margin=_REFILL_SECONDS)
         .select(F.col("from_node").alias("to_node"), "step", F.lit(True).alias("exit_full"))
         .distinct()
     )
@@ -94,11 +109,12 @@ def find_incidents(
             F.max("vehicles").alias("queued_vehicles"),
         )
         .select("*", "front.*")
+        .where(F.isnotnull("evidence"))
     )
     cycle = F.coalesce("cycle", F.lit(0))
     unexplained = F.col("leading") - F.col("held_by_spillback")
     through_green = (seconds > cycle) & (unexplained > F.greatest(cycle, F.lit(min_seconds)))
-    in_the_open = F.col("free_ahead")
+    in_the_open = F.col("evidence") == "free_road_ahead"
     return (
         lookup(fronts, signal_plans(roads, nodes), "link", "left")
         .where(F.when(in_the_open, F.col("leading") >= min_seconds).otherwise(through_green))
@@ -109,7 +125,7 @@ def find_incidents(
             seconds.alias("seconds"),
             F.col("spot").alias("position"),
             "name",
-            F.when(in_the_open, "free_road_ahead").otherwise("way_was_clear").alias("evidence"),
+            "evidence",
             "queued_vehicles",
         )
     )

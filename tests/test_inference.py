@@ -24,6 +24,16 @@ def test_incidents_are_told_from_signal_queues_and_spillback(spark):
         # The way is blocked by an incident on the short link beyond.
         *standing("crashed", "BC", 10.0, range(0, 300, 5)),
         *standing("held back", "AB", 500.0, range(20, 300, 5), spacing=10.0),
+        # The link beyond is overloaded: its queue keeps creeping on and reaching back.
+        *standing("gridlocked", "AB", 500.0, range(1000, 1200, 5)),
+        *standing("creeping", "BC", 5.0, range(1040, 1060, 5), spacing=25.0),
+        *standing("creeping too", "BC", 5.0, range(1130, 1150, 5), spacing=25.0),
+        # Boxed in by a vehicle that sends nothing, until just before moving off.
+        *standing("boxed in", "DS", 230.0, range(1000, 1300, 5), spacing=25.0),
+        *standing("boxed in", "DS", 230.0, range(1300, 1305, 5), spacing=80.0),
+        # Stays behind long after the queue ahead has left.
+        *standing("left behind", "DS", 230.0, range(2000, 2060, 5), spacing=25.0),
+        *standing("left behind", "DS", 230.0, range(2060, 2100, 5)),
         # A short halt, and rows that say nothing.
         *standing("halted", "SZ", 100.0, range(0, 30, 5)),
         *standing(None, "SZ", 300.0, range(0, 300, 5)),
@@ -40,6 +50,7 @@ def test_incidents_are_told_from_signal_queues_and_spillback(spark):
         [
             ("FG", moment(3500), moment(3795), 295, 200.0, "broken", "free_road_ahead", 2),
             ("BC", moment(0), moment(295), 295, 10.0, "crashed", "free_road_ahead", 1),
+            ("DS", moment(2000), moment(2095), 95, 230.0, "left behind", "free_road_ahead", 1),
             ("ES", moment(0), moment(395), 395, 500.0, "stalled", "way_was_clear", 1),
         ],
     )

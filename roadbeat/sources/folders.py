@@ -1,14 +1,19 @@
-"""Looking at folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
 
+def _locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -19,3 +24,9 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder has finished."""
     return exists(spark, f"{folder}/_SUCCESS")
+
+
+def remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself created in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)

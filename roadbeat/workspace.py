@@ -11,6 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from roadbeat.sources.folders import remove_scratch_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,18 +47,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Spark needs that size to broadcast a small result. Without it, the large side of a join is
     already being shuffled by the time the small side turns out to be small.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def iterate(
     state: DataFrame, advance: Callable[[DataFrame, int], DataFrame], while_any: Column, label: str
 ) -> DataFrame:
-    """Run numbered passes until no row meets ``while_any``, writing the state after each."""
+    """Run numbered passes until no row meets ``while_any``, writing the state after each.
+
+    A pass is deleted once the next is complete, so ``advance`` must not keep older states.
+    """
+    spark, previous = state.sparkSession, None
     for number in itertools.count():
-        state = materialize(advance(state, number), label)
+        path = new_folder(spark, label)
+        state = _write_and_read(advance(state, number), path)
+        if previous:
+            remove_scratch_folder(spark, previous)
+        previous = path
         if state.where(while_any).isEmpty():
             break
     return state

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 
 DISCOUNT = 0.75
+# The symbol for every word outside the vocabulary. It is predicted, but is no context.
+OTHER = 0
 
 
 @dataclass(frozen=True)
@@ -17,19 +19,15 @@ class KneserNey:
     unigram: np.ndarray
 
     @classmethod
-    def fit(cls, bigrams: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> "KneserNey":
-        """Estimate from the counts of sorted bigrams, each ``previous * len(shared) + symbol``.
-
-        What is taken off the counts goes to the class's own continuation counts, and what is
-        taken off those goes to ``shared``.
-        """
-        size = len(shared)
-        bigrams, counts = bigrams[counts > 0], counts[counts > 0]
-        previous, symbols = np.divmod(bigrams, size)
+    def fit(cls, bigrams: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> "KneserNey":
+        """Estimate from the counts of sorted bigrams, each ``previous * len(unigram) + symbol``."""
+        size = len(unigram)
+        counted = (counts > 0) & (bigrams // size != OTHER)
+        bigrams, counts = bigrams[counted], counts[counted]
+        previous = bigrams // size
         totals = np.bincount(previous, counts, minlength=size)
         followers = np.bincount(previous, minlength=size)
         backoff = np.divide(DISCOUNT * followers, totals, out=np.ones(size), where=totals > 0)
-        unigram = continuation_shares(symbols, shared)
         return cls(bigrams, (counts - DISCOUNT) / totals[previous], backoff, unigram)
 
     def log_probability(self, previous: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -42,24 +40,26 @@ class KneserNey:
         return np.log(chances)
 
 
-def continuation_shares(symbols: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Each symbol's share of the distinct bigrams that it ends, interpolated with ``lower``."""
-    if not len(symbols):
+def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of the counts, with what is taken off them dealt out by ``lower``."""
+    if not counts.any():
         return lower
-    contexts = np.bincount(symbols, minlength=len(lower))
-    spare = DISCOUNT * np.count_nonzero(contexts)
-    return (np.maximum(contexts - DISCOUNT, 0) + spare * lower) / len(symbols)
+    spare = DISCOUNT * np.count_nonzero(counts)
+    return (np.maximum(counts - DISCOUNT, 0) + spare * lower) / counts.sum()
 
 
 def fit_classes(
-    previous: np.ndarray, symbols: np.ndarray, counts: list[np.ndarray], size: int
+    bigrams: np.ndarray, counts: list[np.ndarray], continuations: list[np.ndarray]
 ) -> list[KneserNey]:
-    """A model for each array of counts of the same distinct bigrams.
+    """A model for each class, from its counts of the same distinct ``bigrams``.
 
-    All back off to the continuation counts of the classes together, so an expression that one
-    class has never seen still gets the chance that the others suggest.
+    A class backs off to its ``continuations``: for each symbol, how many different words it
+    follows. From there all classes back off to how many bigrams a symbol ends in any of them, so
+    an expression that one class has never seen still gets the chance that the others suggest.
     """
-    bigrams = previous * size + symbols
-    order = np.argsort(bigrams)
-    shared = continuation_shares(symbols, np.full(size, 1 / size))
-    return [KneserNey.fit(bigrams[order], own[order], shared) for own in counts]
+    size, order = len(continuations[0]), np.argsort(bigrams)
+    shared = _interpolate(np.bincount(bigrams % size, minlength=size), np.full(size, 1 / size))
+    return [
+        KneserNey.fit(bigrams[order], own[order], _interpolate(contexts, shared))
+        for own, contexts in zip(counts, continuations, strict=True)
+    ]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from roadbeat.llm.documents import whole_text
-from roadbeat.llm.kneser_ney import KneserNey, fit_classes
+from roadbeat.llm.kneser_ney import OTHER, KneserNey, fit_classes
 from roadbeat.llm.words import Words, chunk_ranges, plain_words, positions_in, text_chunks
 from roadbeat.workspace import materialize
 
@@ -40,7 +40,6 @@ _PADDING_WORDS = 30
 # The curve that examples are needed to move away from: as if each text had this many words.
 _PRIOR_SLOPE = 100.0
 _CALIBRATION_FOLDS = 4
-_OTHER = 0
 
 
 @dataclass(frozen=True)
@@ -55,7 +54,7 @@ class Likelihoods:
         """The toxic less the ordinary log-likelihood of each text, per word."""
         words = plain_words(texts)
         previous, symbols = _bigrams(words, self.vocabulary)
-        unremarkable = self._log_ratio(np.array([_OTHER]), np.array([_OTHER]))[0]
+        unremarkable = self._log_ratio(np.array([OTHER]), np.array([OTHER]))[0]
         marked = np.flatnonzero(previous | symbols)
         excess = np.zeros(len(symbols))
         excess[marked] = self._log_ratio(previous[marked], symbols[marked]) - unremarkable
@@ -125,16 +124,20 @@ def _evidence(likelihoods: Likelihoods, text: Column) -> Column:
     return evidence(text)
 
 
-def _bigrams(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol before each word and its own: the word, else its longest stem, else other."""
-    own = positions_in(words.distinct, vocabulary) + 1
-    lengths = pc.utf8_length(words.distinct).to_numpy()
+def _symbols(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """The symbol of each word: its own, else that of its longest stem, else ``OTHER``."""
+    own = positions_in(words, vocabulary).astype(np.int64) + 1
+    lengths = pc.utf8_length(words).to_numpy()
     for length in _STEM_LENGTHS:
-        stems = pc.utf8_replace_slice(words.distinct, length, 2**30, "*")
-        stemmed = positions_in(stems, vocabulary) + 1
-        own = np.where((own == _OTHER) & (lengths > length), stemmed, own)
-    symbols = own[words.ids].astype(np.int64)
-    return _preceding(symbols, words, _OTHER), symbols
+        stemmed = positions_in(pc.utf8_replace_slice(words, length, 2**30, "*"), vocabulary) + 1
+        own = np.where((own == OTHER) & (lengths > length), stemmed, own)
+    return own
+
+
+def _bigrams(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol before each word, and its own."""
+    symbols = _symbols(words.distinct, vocabulary)[words.ids]
+    return _preceding(symbols, words, OTHER), symbols
 
 
 def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
@@ -145,26 +148,35 @@ def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
 
 
 def _fit_likelihoods(examples: DataFrame) -> Likelihoods:
-    vocabulary = _telling_vocabulary(examples)
+    by_word = materialize(_continuation_counts(examples), "continuations")
+    vocabulary = _telling_vocabulary(by_word)
     size = len(vocabulary) + 1
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_symbol(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = pa.array(_symbols(batch["word"], vocabulary))
+            yield batch.select(["toxic", "ordinary"]).append_column("key", symbols)
+
+    def by_bigram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, words in _words_by_class(batches):
             previous, symbols = _bigrams(words, vocabulary)
             bigrams, counts = np.unique(previous * size + symbols, return_counts=True)
             yield pa.record_batch(
-                {"bigram": bigrams, "toxic": counts * toxic, "ordinary": counts * (not toxic)}
+                {"toxic": counts * toxic, "ordinary": counts * (not toxic), "key": bigrams}
             )
 
-    counts = (
-        examples.mapInArrow(count, "bigram BIGINT, toxic BIGINT, ordinary BIGINT")
-        .groupBy("bigram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .orderBy((F.col("toxic") + F.col("ordinary")).desc(), "bigram")
-        .limit(MAX_BIGRAMS)
-    )
-    bigrams, *by_class = (column.to_numpy() for column in counts.toArrow().columns)
-    return Likelihoods(vocabulary, *fit_classes(*np.divmod(bigrams, size), by_class, size))
+    schema = "toxic BIGINT, ordinary BIGINT, key BIGINT"
+    symbols, *contexts = _largest_totals(by_word.mapInArrow(by_symbol, schema), size)
+    bigrams, *counts = _largest_totals(examples.mapInArrow(by_bigram, schema), MAX_BIGRAMS)
+    continuations = [np.bincount(symbols, own, minlength=size) for own in contexts]
+    return Likelihoods(vocabulary, *fit_classes(bigrams, counts, continuations))
+
+
+def _largest_totals(counts: DataFrame, limit: int) -> list[np.ndarray]:
+    """The commonest values of ``key``, and their toxic and their ordinary totals."""
+    totals = counts.groupBy("key").agg(*(F.sum(n).alias(n) for n in ("toxic", "ordinary")))
+    largest = totals.orderBy((F.col("toxic") + F.col("ordinary")).desc(), "key").limit(limit)
+    return [column.to_numpy() for column in largest.toArrow().columns]
 
 
 def _words_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, Words]]:
@@ -173,8 +185,8 @@ def _words_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, W
         yield False, plain_words(chunk["text"].filter(pc.invert(chunk["toxic"])))
 
 
-def _telling_vocabulary(examples: DataFrame) -> pa.Array:
-    """The words and stems whose toxic share of contexts is surely high, the surest first."""
+def _continuation_counts(examples: DataFrame) -> DataFrame:
+    """How many different words each ``word`` follows in ``toxic`` and in ``ordinary`` text."""
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, words in _words_by_class(batches):
@@ -191,10 +203,15 @@ def _telling_vocabulary(examples: DataFrame) -> pa.Array:
             )
 
     seen = examples.mapInArrow(contexts, "word STRING, context BIGINT, toxic BOOLEAN").distinct()
-    by_word = seen.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("n"))
-    by_word = materialize(by_word, "contexts")
-    toxic, total = (count or 0 for count in by_word.agg(F.sum("toxic"), F.sum("n")).first())
-    if toxic in (0, total):
+    return seen.groupBy("word").agg(
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")
+    )
+
+
+def _telling_vocabulary(by_word: DataFrame) -> pa.Array:
+    """The words and stems whose toxic share of contexts is surely high, the surest first."""
+    toxic, ordinary = by_word.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    if not (toxic and ordinary):
         return pa.array([], pa.string())
 
     whole = F.when(F.length("word") <= _LONGEST_WORD, F.col("word"))
@@ -202,12 +219,12 @@ def _telling_vocabulary(examples: DataFrame) -> pa.Array:
         F.when(F.length("word") > length, F.concat(F.substring("word", 1, length), F.lit("*")))
         for length in _STEM_LENGTHS
     )
-    units = by_word.select(F.explode(F.array(whole, *stems)).alias("unit"), "toxic", "n").dropna()
-    least_share = _lower_bound(F.sum("toxic"), F.sum("n")).alias("least_share")
-    needed_odds = _MIN_ODDS_RATIO * toxic / (total - toxic)
+    units = by_word.withColumn("unit", F.explode(F.array_compact(F.array(whole, *stems))))
+    least_share = _lower_bound(F.sum("toxic"), F.sum("toxic") + F.sum("ordinary"))
+    needed_odds = _MIN_ODDS_RATIO * toxic / ordinary
     telling = (
         units.groupBy("unit")
-        .agg(least_share)
+        .agg(least_share.alias("least_share"))
         .where(F.col("least_share") >= needed_odds / (1 + needed_odds))
         .orderBy(F.desc("least_share"), "unit")
         .limit(MAX_VOCABULARY)
@@ -235,7 +252,8 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     while True:
         chances = (1 + np.tanh(features @ weights / 2)) / 2
         gradient = features.T @ (chances - toxic) + penalty @ (weights - prior)
-        step = np.linalg.solve((features.T * chances * (1 - chances)) @ features + penalty, gradient)
+        curvature = (features.T * chances * (1 - chances)) @ features + penalty
+        step = np.linalg.solve(curvature, gradient)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step

@@ -12,7 +12,7 @@ from roadbeat.llm.license_texts import BASE_PHRASES, TEMPLATES
 from roadbeat.llm.licenses import scan_licenses
 from roadbeat.llm.pii import replace_personal_data
 from roadbeat.llm.simhash import near_duplicate_groups
-from roadbeat.llm.url_filters import judge_urls, rule_table
+from roadbeat.llm.url_filters import BLOCKED_WORDS, judge_urls, rule_table
 from roadbeat.operators.partitions import spread
 from roadbeat.sources.tables import read_table
 
@@ -28,6 +28,26 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+# What url_verdicts returns, in DuckDB's SQL.
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, domain, prefix) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+urls AS (
+    SELECT row_number() OVER () AS number, page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), fitted AS (
+    SELECT page_id, host, path, domain || prefix AS rule, verdict,
+        list_max(list_intersect(regexp_extract_all(host, '[a-z]+'), {list(BLOCKED_WORDS)})) AS word
+    FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY length(domain || prefix) DESC) = 1
+)
+SELECT page_id, host, path, rule,
+    coalesce(verdict, if(word IS NULL, 'allow', 'block')) AS verdict, word AS blocked_word
+FROM fitted
+"""
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""

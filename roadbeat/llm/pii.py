@@ -9,7 +9,7 @@ different entities get different ones. Documents without personal data are never
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadbeat.llm.pii_patterns import END, IDENTIFIER, PERSON, RULES, START
+from roadbeat.llm.pii_patterns import END, IDENTIFIER, IDENTIFIER_HINT, PERSON, RULES, START
 from roadbeat.llm.surrogates import assign_surrogates
 from roadbeat.operators.joins import lookup
 from roadbeat.workspace import materialize
@@ -32,7 +32,8 @@ def replace_personal_data(
     ``spans_column`` is set to the ``start``, ``end`` and ``kind`` of the surrogates, in code points
     from 0. ``length_column`` is set to the new length where the text has changed.
     """
-    has_entity = F.coalesce(docs["text"].rlike(f"{IDENTIFIER}|{PERSON}"), F.lit(False))
+    fits = docs["text"].rlike
+    has_entity = F.coalesce(fits(IDENTIFIER_HINT) & fits(IDENTIFIER) | fits(PERSON), F.lit(False))
     affected = materialize(_cut_at_mentions(docs.where(has_entity)), "personal-data")
     mentions = affected.select("number", F.posexplode("mentions").alias("place", "mention"))
     mentions = mentions.select("number", "place", "mention.*")

@@ -75,3 +75,5 @@ PERSON = (
 )
 _ALTERNATIVES = "|".join(f"(?:{lead})(?:{value})" for _, lead, value in RULES)
 IDENTIFIER = f"{START}(?:{_ALTERNATIVES}){END}"
+# Every identifier has one of these characters, which are far quicker to look for.
+IDENTIFIER_HINT = "[0-9@:]"

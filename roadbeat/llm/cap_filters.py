@@ -1,14 +1,15 @@
 """Spherical-cap filters from random product codes, as they run inside one task.
 
-A filter is a random direction, and a unit vector passes it if their product exceeds a threshold.
-Similar vectors tend to pass the same filters. Each code has a few books of Gaussian words, and its
-directions are all sums of one word from each book. That makes millions of filters out of a few
-hundred words, and lets the ones that a vector passes be listed without trying the rest.
+A filter is a direction, and a unit vector passes it if their product exceeds a threshold. Similar
+vectors tend to pass the same filters. A code turns vectors at random and cuts them into a few
+blocks, each with a book of random unit words; its directions are all choices of one word from each
+book. That makes millions of filters out of a few hundred words, and lets the ones that a vector
+passes be listed without trying the rest.
 """
 
 import math
 from dataclasses import dataclass, replace
-from statistics import NormalDist
+from functools import cached_property
 
 import numpy as np
 
@@ -16,41 +17,57 @@ import numpy as np
 _FILTERS_PER_CODE = 2
 _STRANGERS_PER_FILTER = 0.05
 _LARGEST_BOOK = 192
+# Shorter vectors are padded to fill the blocks, and longer ones are projected onto them.
+_BLOCK_WIDTHS = (16, 64)
 _TRIAL_PAIRS = 4000
+_LONGEST_TRIAL_VECTOR = 1024
 _VECTORS_AT_ONCE = 2048
 
 
+def _unit(vectors: np.ndarray, axis: int = -1) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=axis, keepdims=True)
+
+
 @dataclass(frozen=True)
 class ProductCodes:
-    """``count`` independent codes, each of ``books`` books with ``words`` words."""
+    """``count`` independent codes, each of ``books`` books with ``words`` words of ``width``."""
 
     count: int
     books: int
     words: int
+    width: int
 
     @classmethod
-    def for_corpus(cls, vectors: int, min_cosine: float, miss_rate: float) -> "ProductCodes":
+    def for_corpus(
+        cls, vectors: int, dimensions: int, min_cosine: float, miss_rate: float
+    ) -> "ProductCodes":
         """Codes that keep chance meetings per vector constant, however many vectors there are.
 
-        Their number follows from how often one code finds a pair at exactly ``min_cosine``. A unit
-        vector's products with Gaussian words are standard normal, so trying that needs no data.
+        Their number follows from how often one code finds a pair at exactly ``min_cosine``. As
+        codes turn vectors at random, that is the same for any data and is tried on random pairs.
         """
         filters = max(vectors, 1000) * _FILTERS_PER_CODE / _STRANGERS_PER_FILTER
         books = math.ceil(math.log(filters, _LARGEST_BOOK))
-        code = cls(1, books, math.ceil(filters ** (1 / books)))
-        first, noise = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, books, code.words))
-        second = min_cosine * first + math.sqrt(1 - min_cosine**2) * noise
-        passed = [set(zip(*map(np.ndarray.tolist, code.decode(s)))) for s in (first, second)]
+        width = int(np.clip(math.ceil(dimensions / books), *_BLOCK_WIDTHS))
+        code = cls(1, books, math.ceil(filters ** (1 / books)), width)
+
+        shape = (2, _TRIAL_PAIRS, min(max(dimensions, books * width), _LONGEST_TRIAL_VECTOR))
+        first, aside = _unit(np.random.default_rng(0).standard_normal(shape, np.float32))
+        aside = _unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
+        second = min_cosine * first + math.sqrt(1 - min_cosine**2) * aside
+        passed = [set(zip(*map(np.ndarray.tolist, code.passed_filters(v)))) for v in (first, second)]
         found = len({pair for pair, _ in passed[0] & passed[1]}) / _TRIAL_PAIRS
         if not found:
             raise ValueError(f"Filters cannot find pairs with a cosine as low as {min_cosine}.")
         return replace(code, count=math.ceil(math.log(miss_rate, 1 - found)))
 
-    @property
+    @cached_property
     def threshold(self) -> float:
-        """What the products with a filter's words have to add up to."""
+        """What the products with a filter's words must add up to, by the area of its cap."""
+        cosines = np.linspace(1, -1, 20_001)
+        areas = np.cumsum((1 - cosines**2) ** ((self.books * self.width - 3) / 2))
         passing_share = _FILTERS_PER_CODE / self.words**self.books
-        return -NormalDist().inv_cdf(passing_share) * math.sqrt(self.books)
+        return float(np.interp(passing_share, areas / areas[-1], cosines)) * math.sqrt(self.books)
 
     def decode(self, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every vector and filter that it passes, from products by (vector, book, word).
@@ -61,7 +78,7 @@ class ProductCodes:
         best = products.max(axis=2)
         still_possible = np.cumsum(best[:, ::-1], axis=1)[:, ::-1] - best
         vectors = np.flatnonzero(best.sum(axis=1) >= self.threshold)
-        filters, sums = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+        filters, sums = np.zeros(len(vectors), np.int64), np.zeros(len(vectors), products.dtype)
         for book in range(self.books):
             needed = self.threshold - sums - still_possible[vectors, book]
             choices, words = np.nonzero(products[vectors, book] >= needed[:, None])
@@ -72,15 +89,17 @@ class ProductCodes:
 
     def passed_filters(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of a unit vector and the filter, for each passing, over all codes."""
-        rows, filters, dimensions = [], [], units.shape[1]
+        rows, filters, dimensions, size = [], [], units.shape[1], self.books * self.width
         units = units.astype(np.float32)
         for code in range(self.count):
             random = np.random.default_rng([dimensions, code])
-            words = random.standard_normal((dimensions, self.books * self.words), np.float32)
-            words *= math.sqrt(dimensions) / np.linalg.norm(words, axis=0)
+            turn = np.linalg.qr(random.standard_normal((max(dimensions, size), size), np.float32)).Q
+            shape = (self.books, self.width, self.words)
+            words = _unit(random.standard_normal(shape, np.float32), axis=1)
             for start in range(0, len(units), _VECTORS_AT_ONCE):
-                products = units[start : start + _VECTORS_AT_ONCE] @ words
-                vectors, passed = self.decode(products.reshape(-1, self.books, self.words))
+                turned = _unit(units[start : start + _VECTORS_AT_ONCE] @ turn[:dimensions])
+                blocks = turned.reshape(-1, self.books, self.width).swapaxes(0, 1)
+                vectors, passed = self.decode((blocks @ words).swapaxes(0, 1))
                 rows.append(start + vectors)
                 filters.append(passed * self.count + code)
         return np.concatenate(rows), np.concatenate(filters)

@@ -58,7 +58,8 @@ def near_duplicate_vectors(
     )
     distinct = materialize(distinct, "vectors")
 
-    codes = ProductCodes.for_corpus(distinct.count(), min_cosine, miss_rate)
+    count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    codes = ProductCodes.for_corpus(count, longest or 1, min_cosine, miss_rate)
     verify = partial(_verify_tiles, min_cosine=min_cosine)
     pairs = _tile_pairs(distinct, _shared_filters(distinct, codes), tile_size)
     found = materialize(pairs.mapInArrow(verify, "a BIGINT, b BIGINT, links BIGINT"), "verified")

@@ -101,13 +101,22 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 
 def test_list_decoding_finds_exactly_the_filters_that_are_passed():
-    code = ProductCodes(count=1, books=3, words=12)
-    products = np.random.default_rng(0).normal(size=(200, 3, 12))
+    code = ProductCodes(count=1, books=3, words=12, width=16)
+    products = np.random.default_rng(0).normal(0, 0.15, size=(200, 3, 12))
     sums = products[:, 0, :, None, None] + products[:, 1, None, :, None] + products[:, 2, None, None]
     expected = np.nonzero(sums.reshape(200, -1) >= code.threshold)
     assert sorted(zip(*code.decode(products))) == sorted(zip(*expected))
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 700])
+def test_pairs_at_the_threshold_share_a_filter(dimensions):
+    codes = ProductCodes.for_corpus(100_000, dimensions, min_cosine=0.9, miss_rate=1e-3)
+    planes = np.linalg.qr(np.random.default_rng(1).normal(size=(1000, dimensions, 2))).Q
+    first, second = planes @ [1, 0], planes @ [0.9, np.sqrt(1 - 0.9**2)]
+    shared = set(zip(*codes.passed_filters(first))) & set(zip(*codes.passed_filters(second)))
+    assert len({pair for pair, _ in shared}) >= 995
+
+
 def test_embedding_groups_equal_brute_force(spark):
     chance = np.random.default_rng(3)
     strangers = chance.normal(size=(150, 32))

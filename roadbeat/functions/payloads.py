@@ -3,9 +3,10 @@
 A payload is valid if it is exactly one UTF-8 JSON value, where a bare NaN counts as a number.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.readings import finite
@@ -14,6 +15,9 @@ from roadbeat.schemas import NUMBER_FIELDS, POSITION_FIELDS, TEXT_FIELDS
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "$"
 
+# What encloses a payload when it is parsed. No payload can know it, and so none can pose as it.
+_END_FIELD, _END_MARK = "_end", f"_{uuid.uuid4().hex[:16]}"
+
 
 def encode_position() -> Column:
     """The eight position fields of a row as a JSON object in UTF-8, nulls included."""
@@ -30,15 +34,29 @@ def _parse(text: Column, data_type: str) -> Column:
     """An array that holds the parsed value, or null unless the text is one value of that type.
 
     ``from_json`` ignores whatever follows the first value. Parsing the text as the first of two
-    array elements makes it read to the end.
+    array elements shows whether it was read to the end: only then is the mark the second.
     """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")),
-        f"ARRAY<{data_type}>",
-        {"allowSingleQuotes": "false"},
+    opening, closing = f'{{"{_END_MARK}":[', f',{{"{_END_FIELD}":"{_END_MARK}"}}]}}'
+    parsed = F.from_json(
+        F.when(~_spells_infinity(text), F.concat(F.lit(opening), text, F.lit(closing))),
+        f"STRUCT<{_END_MARK}: ARRAY<{data_type}>, faulty: STRING>",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "faulty"},
     )
-    checked = F.filter(F.array(pair), lambda it: (F.size(it) == 2) & F.get(it, 1).isNull())
-    return F.slice(F.get(checked, 0), 1, 1)
+
+    def is_whole(it: Column) -> Column:
+        second, is_sound = F.get(it[_END_MARK], 1), it["faulty"].isNull()
+        if data_type != "STRING":
+            # The parser reads on after a fault in a field, be it of syntax or only of type.
+            second, is_sound = second[_END_FIELD], is_sound | is_json(text)
+        return (F.size(it[_END_MARK]) == 2) & second.contains(_END_MARK) & is_sound
+
+    return F.slice(F.get(F.filter(F.array(parsed), is_whole), 0)[_END_MARK], 1, 1)
+
+
+def _spells_infinity(text: Column) -> Column:
+    """Whether text has a bare Infinity or INF, which the parser would accept along with NaN."""
+    suspect = text.contains("Infinity") | text.contains("INF")
+    return suspect & F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
 
 
 def position_object(payload: Column, fields: Sequence[str] = POSITION_FIELDS) -> Column:
@@ -47,8 +65,10 @@ def position_object(payload: Column, fields: Sequence[str] = POSITION_FIELDS) ->
     The number fields stay variants, so that a quoted ``"NaN"`` or ``"12.5"`` can still be told
     from a number. Read them with :func:`as_float`.
     """
-    typed = (f"{name}: {'VARIANT' if name in NUMBER_FIELDS else 'STRING'}" for name in fields)
-    return F.get(_parse(payload_text(payload), f"STRUCT<{', '.join(typed)}>"), 0)
+    names = (*fields, _END_FIELD)
+    typed = (f"{name}: {'VARIANT' if name in NUMBER_FIELDS else 'STRING'}" for name in names)
+    parsed = _parse(payload_text(payload), f"STRUCT<{', '.join(typed)}>")
+    return F.get(F.transform(parsed, lambda it: it.dropFields(_END_FIELD)), 0)
 
 
 def as_float(field: Column) -> Column:
@@ -67,8 +87,13 @@ def is_json(text: Column) -> Column:
     return _parse(text, "STRING").isNotNull()
 
 
-def any_json(text: Column) -> Column:
-    """Text as a variant, or null unless it is one JSON value in which no object repeats a key."""
+def any_json(spark: SparkSession, text: Column) -> Column:
+    """Text as a variant, or null unless it is one JSON value.
+
+    Of a repeated key the last value counts. Spark has only a session setting for that, which this
+    turns on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.when(is_json(text), F.from_json(text, "VARIANT"))
 
 
@@ -85,10 +110,10 @@ def json_type(text: Column) -> Column:
 def layout_of(text: Column) -> Column:
     """A label that texts share only if they have the same keys, of the same types.
 
-    It is far quicker to get than :func:`field_types`, but null for bare NaN or a repeated key.
+    It is far quicker to get than :func:`field_types`, but null for bare NaN.
     """
     # The key that follows the text shows whether the parser got to the end.
-    enclosed = F.concat(F.lit('{"text":'), text, F.lit(',"end of text":null}'))
+    enclosed = F.concat(F.lit('{"text":'), text, F.lit(f',"{_END_MARK}":null}}'))
     return F.schema_of_variant(F.try_parse_json(enclosed))
 
 

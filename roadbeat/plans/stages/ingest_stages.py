@@ -56,7 +56,7 @@ def json_decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_decode_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each message without a schema, and show the shape that it turns out to have."""
     messages = messages_to_parse(spark, data_dir)
-    parsed = computed_once(messages, "parsed", any_json(payload_text(F.col("value"))))
+    parsed = computed_once(messages, "parsed", any_json(spark, payload_text(F.col("value"))))
     return parsed.select(*_MESSAGE_ID, F.schema_of_variant("parsed").alias("shape"))
 
 

@@ -1,10 +1,13 @@
 """Decoding, checking and profiling message payloads. The damaged ones are made up."""
 
 import json
+import random
 
+from pyspark.sql import functions as F
 from support import NAN, add_rows, as_messages, assert_same_rows, frame, moment, rows_of
 
-from roadbeat.operators.positions import decode
+from roadbeat.functions.payloads import any_json, is_json, payload_text
+from roadbeat.operators.positions import decode, with_payload
 from roadbeat.plans.feed.consuming import describe_messages
 from roadbeat.plans.feed.validation import judge_messages, profile_fields, quarantine_messages
 from roadbeat.plans.stages.ingest_stages import json_decode_dynamic
@@ -23,6 +26,11 @@ NOT_JSON = [
     b"{'name': '1'}",
     b'{"name": "\xff"}',
     b'{"name": "1", "speed": 01}',
+    b'{"name": "1", "speed": Infinity}',
+    b'{"name": "1", "extra": [-INF]}',
+    b"Infinity",
+    b'{"name": "1"},null] junk',
+    b'{"name": "1"},{"_end": "0123456789abcdef"}] junk',
 ]
 OTHER_JSON = {'[{"name": "1"}]': "array", '"text"': "string", " -1e3": "number", "NaN": "number"}
 OTHER_JSON |= {"true": "boolean", "null": "null"}
@@ -43,6 +51,44 @@ OBJECTS = {
 }
 
 
+def generated_texts(count):
+    """Valid JSON, and the same with a fragment put in or a character left out."""
+    chance = random.Random(0)
+    scalars = ["1", "-2.5e3", "NaN", "true", "null", '"Infinity"', '"a\\"INF"', '"]"', '""']
+    fragments = ["Infinity", "-INF", "+1", ",null]", "]", "}", ",", '"', "x", " ", "\\", "0", "."]
+
+    def value(depth):
+        kind = chance.random() if depth else 1
+        items = [value(depth - 1) for _ in range(chance.randrange(4))] if kind < 0.7 else []
+        if kind < 0.5:
+            keys = chance.choices(["name", "speed", "k"], k=len(items))
+            return "{" + ",".join(f'"{key}":{item}' for key, item in zip(keys, items)) + "}"
+        return f"[{','.join(items)}]" if kind < 0.7 else chance.choice(scalars)
+
+    for text in (value(2) for _ in range(count)):
+        at = chance.choice([chance.randrange(len(text)), len(text)])
+        yield from (text, text[:at] + chance.choice(fragments) + text[at:], text[:at] + text[at + 1 :])
+        yield text.replace("NaN", "Infinity")
+
+
+def plain_parse(text):
+    """A list with the parsed value, or an empty one."""
+    try:
+        return [json.loads(text, parse_constant={"NaN": NAN}.__getitem__)]
+    except (ValueError, KeyError):
+        return []
+
+
+def test_the_decoders_agree_with_a_plain_parser(spark):
+    texts = list(generated_texts(1000))
+    text = payload_text(F.col("value"))
+    decoded = with_payload(messages_of(spark, texts))
+    checks = is_json(text), any_json(spark, text).isNotNull(), F.isnotnull("payload")
+    for source, found in zip(texts, in_order(decoded, *checks), strict=True):
+        parsed = plain_parse(source)
+        assert found == (bool(parsed), bool(parsed), [*map(type, parsed)] == [dict]), source
+
+
 def messages_of(spark, payloads):
     return frame(spark, "position_messages", as_messages(payloads))
 

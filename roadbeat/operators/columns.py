@@ -1,5 +1,7 @@
 """Checking and adding columns."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,24 @@ def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
-    """Add ``event_time``, the parsed ``time`` text, unless the store already holds it."""
-    if "event_time" in rows.columns:
+    """Add ``event_time``, the parsed ``time`` text, to the rows that were stored without it."""
+    if "event_time" not in rows.columns:
+        return computed_once(rows, "event_time", parse_time("time"))
+    if "time" not in rows.columns:
         return rows
-    return computed_once(rows, "event_time", parse_time("time"))
+    return rows.withColumn("event_time", F.coalesce("event_time", parse_time("time")))
 
 
 def with_event_date(rows: DataFrame) -> DataFrame:
     """Add ``event_time`` and its UTC date, ``event_date``, by which stores are divided."""
-    rows = with_event_time(rows)
-    if "event_date" in rows.columns:
+    return with_event_time(rows).withColumn("event_date", utc_date("event_time"))
+
+
+def perhaps_between(rows: DataFrame, name: str, first: date, last: date) -> DataFrame:
+    """Skip what a stored column rules out; rows that were stored without it have to be read."""
+    if name not in rows.columns:
         return rows
-    return rows.withColumn("event_date", utc_date("event_time"))
+    return rows.where(F.col(name).between(first, last) | F.isnull(name))
 
 
 def timed(rows: DataFrame) -> DataFrame:

@@ -30,10 +30,13 @@ def link_statistics(positions: DataFrame, *more_keys: Column | str) -> DataFrame
 def merge_statistics(stats: DataFrame, *keys: str) -> DataFrame:
     """One ``vcount`` and ``vspeed`` per key from rows that micro-batches split.
 
-    The mean is exact if the store has speed sums. Otherwise finite means are weighted by count.
+    The mean is exact for rows with speed sums. Of the others, finite means are weighted by count.
     """
     if {"speed_sum", "speed_n"} <= set(stats.columns):
-        speed = F.try_divide(F.sum("speed_sum"), F.sum("speed_n"))
+        has_sums, mean = F.isnotnull("speed_n"), finite("vspeed")
+        total = F.when(has_sums, F.col("speed_sum")).otherwise(mean * F.col("vcount"))
+        count = F.when(has_sums, F.col("speed_n")).when(mean.isNotNull(), F.col("vcount"))
+        speed = F.try_divide(F.sum(total), F.sum(count))
     else:
         speed = weighted_mean(finite("vspeed"), "vcount")
     return stats.groupBy(*keys).agg(F.sum("vcount").alias("vcount"), speed.alias("vspeed"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
 from roadbeat.functions.times import pad_bound, parse_bound
-from roadbeat.operators.columns import require_columns, with_event_time
+from roadbeat.operators.columns import perhaps_between, require_columns, with_event_time
 from roadbeat.operators.extremes import extremes, winners
 from roadbeat.operators.link_stats import merge_statistics
 from roadbeat.sources.tables import read_table
@@ -32,8 +32,8 @@ def in_time_range(stats: DataFrame, start: str, end: str) -> DataFrame:
     A store that is divided by ``event_date`` is only read for the days of the range.
     """
     first, last = parse_bound(start), parse_bound(end)
-    if "event_date" in stats.columns:
-        stats = stats.where(F.col("event_date").between(first.date(), last.date()))
+    stats = perhaps_between(stats, "event_date", first.date(), last.date())
+    stats = perhaps_between(stats, "event_time", first, last)
     return with_event_time(stats).where(F.col("event_time").between(first, last))
 
 

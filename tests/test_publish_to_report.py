@@ -3,14 +3,14 @@
 import json
 
 import pytest
-from support import NAN, add_rows, assert_same_rows, frame, moment, rows_of
+from support import NAN, add_rows, assert_same_rows, frame, moment, rows_of, time_text
 
 from roadbeat.operators.link_stats import merge_statistics
 from roadbeat.plans.feed.publishing import publish
 from roadbeat.plans.feed.snapshots import normalize_trajectories, snapshots, store_in_tick_order
 from roadbeat.plans.reports.time_range import fetch_report
 from roadbeat.plans.stages.publish_stages import json_encode, topic_publish
-from roadbeat.schemas import POSITION_FIELDS, WAITING_LINK
+from roadbeat.schemas import POSITION_FIELDS, STATS_STORE_SCHEMA, WAITING_LINK
 from roadbeat.sources.topics import FolderTopic
 from roadbeat.streaming.ingest import Destination, ingest, publish_ingest_report
 
@@ -127,3 +127,14 @@ def test_the_whole_system_from_one_call(spark, tmp_path):
     topic, to = FolderTopic(f"{tmp_path}/topic"), Destination.under(str(tmp_path))
     report = publish_ingest_report(frame(spark, "trajectories", RUN), topic, to, START, *HALF_YEAR)
     assert rows_of(report) == [("NS", moment(3600), 1, "EW", moment(3595), 45.0, 5)]
+
+
+@pytest.mark.parametrize("merge", [False, True])
+def test_rows_from_before_the_ingest_still_count_in_a_mixed_store(spark, merge):
+    old = (time_text(0), "old", 1, 30.0, None, None, moment(0), None, None)
+    new = (time_text(5), "new", 2, 10.0, 20.0, 2, moment(5), moment(5), moment(5).date())
+    stats = frame(spark, STATS_STORE_SCHEMA, [old, new])
+    assert fetch_report(stats, *HALF_YEAR, merge=merge) == {
+        "min_vcount_edge": {"link": "old", "vcount": 1},
+        "max_vspeed_edge": {"link": "old", "vspeed": 30.0},
+    }

@@ -7,13 +7,16 @@ the graph reaches.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.operators.joins import lookup
 from roadbeat.workspace import iterate, materialize
 
 _HOPS_PER_PASS = 8
+# Zones are drawn once a search holds so many labels for each pair and edge, and anew whenever the
+# labels have doubled since.
+_CROWDED_LABELS = 8
 _WALK_STEPS_PER_PASS = 10
 
 
@@ -25,51 +28,84 @@ def cheapest_routes(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     the smaller first differing link.
     """
     pairs = pairs.select("source", "target").distinct()
-    reached = _search(edges, pairs.select("source").distinct(), pairs)
-    return pairs.join(reached.withColumnRenamed("node", "target"), ["source", "target"])
+    entered = pairs.join(edges, F.col("target") == F.col("head"), "left_semi")
+    wanted = entered.union(pairs.where("source = target")).where(F.isnotnull("source"))
+    return _routes(_search(edges, wanted)).withColumnRenamed("node", "target")
 
 
 def reachable_nodes(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that a ``source`` reaches, itself included, with the smallest ``cost``."""
-    return _search(edges, sources.select("source").distinct(), pairs=None)
+
+    def advance(labels: DataFrame, _: int) -> DataFrame:
+        offered = _offers(labels.where("label.open"), edges)
+        for _ in range(_HOPS_PER_PASS - 1):
+            offered = _offers(offered.groupBy("source", "node").agg(_best_label()), edges)
+        known = labels.where("NOT label.open")
+        return known.union(offered).groupBy("source", "node").agg(_best_label())
+
+    origins = sources.select("source", F.col("source").alias("node"), _first_label(edges, 0.0))
+    return _routes(iterate(origins.distinct(), advance, F.col("label.open"), "routes"))
 
 
-def _search(edges: DataFrame, sources: DataFrame, pairs: DataFrame | None) -> DataFrame:
-    """Label-correcting search from all sources at once.
+def _search(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Label-correcting search from all sources at once; returns the labels of the targets.
 
     A label is the best known route from a source to a node. It is open until its extensions have
-    been tried, and only open labels are joined to the edges.
+    been tried. Targets start at infinite cost, and after each hop the labels that cost more than
+    every target that they might lead to are dropped. Of a source without open labels, only the
+    targets are kept. While the edges are small enough to broadcast, a whole pass is one shuffle.
     """
-    start = {"cost": F.lit(0.0)}
-    extended = {"cost": F.col("label.cost") + F.col("cost")}
-    if "link" in edges.columns:
-        start |= {"hops": F.lit(0), "path": F.array().cast("ARRAY<STRING>")}
-        extended |= {
-            "hops": F.col("label.hops") + 1,
-            "path": F.concat("label.path", F.array("link")),
-        }
-    closed = _label({name: F.col("label")[name] for name in start}, is_open=False)
-    stay = F.struct("node", closed)
-    move = F.struct(F.col("head").alias("node"), _label(extended, is_open=True))
-    offers = F.inline(F.when(F.isnull("head"), F.array(stay)).otherwise(F.array(stay, move)))
-    best = F.min("label").alias("label")
-    outgoing = edges.withColumn("extends", F.lit(True))
-    leaves = (F.col("node") == F.col("tail")) & (F.col("label.open") == F.col("extends"))
+    edges = materialize(edges, "edges")
+    targets = pairs.select("source", F.col("target").alias("node"), _first_label(edges, math.inf))
+    origins = pairs.select("source", F.col("source").alias("node"), _first_label(edges, 0.0))
+    start = targets.withColumn("wanted", F.lit(True)).union(origins.select("*", F.lit(False)))
+    start = materialize(start.withColumn("zone", F.lit(0).cast("long")), "route-ends")
+    crowded, zoned = _CROWDED_LABELS * (start.count() + edges.count()), edges
+
+    whole = Window.partitionBy("source")
+    limit = F.max(F.when(F.col("wanted"), F.col("label.cost"))).over(whole.orderBy("zone"))
+    merged = _best_label(), F.bool_or("wanted").alias("wanted"), F.max("zone").alias("zone")
 
     def advance(labels: DataFrame, number: int) -> DataFrame:
-        wave = labels.where("label.open")
-        if pairs is not None and number > 0:
-            wave = _still_promising(wave, labels, pairs)
-        offered = wave.join(outgoing, leaves, "left").select("source", offers)
-        for _ in range(_HOPS_PER_PASS - 1):
-            wave = offered.groupBy("source", "node").agg(best)
-            offered = wave.join(outgoing, leaves, "left").select("source", offers)
-        known = labels.withColumn("label", closed)
-        return known.unionByName(offered).groupBy("source", "node").agg(best)
+        nonlocal crowded, zoned
+        if number and (count := labels.count()) > crowded:
+            zones, crowded = _zones(edges, seed=number), 2 * count
+            labels = lookup(labels.drop("zone"), zones, "node", "left").fillna(0, "zone")
+            zoned = lookup(edges, zones.toDF("head", "head_zone"), "head")
+            zoned = materialize(zoned, "edges")
+        for _ in range(_HOPS_PER_PASS):
+            offered = _offers(labels, zoned).repartition("source")
+            labels = offered.groupBy("source", "node").agg(*merged).withColumn("limit", limit)
+            labels = labels.where("label.cost <= limit").drop("limit")
+        searching = labels.withColumn("searching", F.bool_or("label.open").over(whole))
+        return searching.where("wanted OR searching").drop("searching")
+
+    found = iterate(start, advance, while_any=F.col("label.open"), label="routes")
+    return found.where(F.col("label.cost") < math.inf)
+
+
+def _zones(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the smallest hash among the nodes that reach it, as its ``zone``.
+
+    Zones never rise along a route, so a label cannot lead to a target in a higher zone than its
+    own. That ends the search for an unreachable target, which would otherwise cover the whole
+    network. A draw that fails to tell the two apart only costs time, until a later one does.
+    """
+    nodes = edges.select(F.explode(F.array("tail", "head")).alias("node")).distinct()
+    # A step from each node to itself carries its zone along.
+    steps = edges.select("tail", "head").union(nodes.select("node", "node"))
+    steps = materialize(steps, "zone-steps")
+    own = F.when(F.col("tail") == F.col("head"), F.col("zone"))
+    totals = F.min("zone").alias("zone"), F.max(own).alias("before")
 
-    origins = sources.select("source", F.col("source").alias("node"), _label(start, is_open=True))
-    labels = iterate(origins, advance, while_any=F.col("label.open"), label="routes")
-    return labels.select("source", "node", "label.*").drop("open", "hops")
+    def advance(state: DataFrame, _: int) -> DataFrame:
+        for _ in range(_HOPS_PER_PASS):
+            reached = steps.join(state, F.col("tail").eqNullSafe(F.col("node")))
+            state = reached.groupBy(F.col("head").alias("node")).agg(*totals)
+        return state
+
+    start = nodes.withColumn("zone", F.xxhash64("node", F.lit(seed)))
+    return iterate(start, advance, F.col("zone") < F.col("before"), "zones").drop("before")
 
 
 def _label(fields: dict[str, Column], is_open: bool) -> Column:
@@ -78,15 +114,38 @@ def _label(fields: dict[str, Column], is_open: bool) -> Column:
     return F.struct(*named, F.lit(is_open).alias("open")).alias("label")
 
 
-def _still_promising(wave: DataFrame, labels: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Drop labels that already cost more than the known routes to all targets of their source."""
-    known = labels.select("source", F.col("node").alias("target"), "label.cost")
-    limits = (
-        pairs.join(known, ["source", "target"], "left")
-        .groupBy("source")
-        .agg(F.max(F.coalesce("cost", F.lit(math.inf))).alias("_limit"))
-    )
-    return lookup(wave, limits, "source").where("label.cost <= _limit").drop("_limit")
+def _best_label() -> Column:
+    return F.min("label").alias("label")
+
+
+def _first_label(edges: DataFrame, cost: float) -> Column:
+    fields = {"cost": F.lit(cost)}
+    if "link" in edges.columns:
+        fields |= {"hops": F.lit(0), "path": F.array().cast("ARRAY<STRING>")}
+    return _label(fields, is_open=cost < math.inf)
+
+
+def _offers(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every label closed, and each that was open also extended along the edges from its node."""
+    extended = {"cost": F.col("label.cost") + F.col("cost")}
+    if "link" in edges.columns:
+        path = F.concat("label.path", F.array("link"))
+        extended |= {"hops": F.col("label.hops") + 1, "path": path}
+    stay = [F.col("node"), _label({name: F.col("label")[name] for name in extended}, is_open=False)]
+    move = [F.col("head").alias("node"), _label(extended, is_open=True)]
+    if "wanted" in labels.columns:
+        zone = F.col("head_zone" if "head_zone" in edges.columns else "zone")
+        stay += [F.col("wanted"), F.col("zone")]
+        move += [F.lit(False).alias("wanted"), zone.alias("zone")]
+    stay, move = F.struct(*stay), F.struct(*move)
+    offers = F.when(F.isnull("head"), F.array(stay)).otherwise(F.array(stay, move))
+    leaves = (F.col("node") == F.col("tail")) & (F.col("label.open") == F.col("extends"))
+    joined = labels.join(edges.withColumn("extends", F.lit(True)), leaves, "left")
+    return joined.select("source", F.inline(offers))
+
+
+def _routes(labels: DataFrame) -> DataFrame:
+    return labels.select("source", "node", "label.*").drop("open", "hops")
 
 
 def with_components(edges: DataFrame, graph: str) -> DataFrame:

@@ -11,7 +11,7 @@ from roadbeat.operators.trajectories import on_roads
 from roadbeat.plans.network.routing import shortest_paths
 from roadbeat.schemas import TICK_SECONDS
 from roadbeat.sources.tables import read_tables
-from roadbeat.workspace import materialize
+from roadbeat.workspace import iterate, materialize
 
 # Speeds above this multiple of free flow are spikes, and are cut down to it.
 _TOP_RATIO = 1.5
@@ -19,7 +19,13 @@ _TOP_RATIO = 1.5
 # An empty link has no rows. It counts as next to unused, so that its logarithm exists.
 _FEWEST_PASSAGES = 0.01
 
-_STEPS_PER_PASS = 6
+# How much the seed weighs against the counts, and the relative error at which the fit stops.
+SEED_WEIGHT = 0.005
+TOLERANCE = 0.01
+
+_STEPS_PER_PASS = 10
+# Momentum saves most of the steps, but only steps without it are sure to converge.
+_PASSES_WITH_MOMENTUM = 30
 
 
 def link_passages(stats: DataFrame, roads: DataFrame) -> DataFrame:
@@ -35,23 +41,30 @@ def link_passages(stats: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
-def fit_to_counts(routes: DataFrame, counts: DataFrame, passes: int = 3) -> DataFrame:
+def fit_to_counts(routes: DataFrame, counts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Scale the ``seed`` trips of each pair until their ``path`` adds up to the ``passages``.
 
-    Counts cannot settle all pairs, so this picks the fitting matrix nearest to the seed in the
-    entropy sense (the SMART iteration). Each link has a ``pull``, raised while its modelled load is
-    below its count, and a pair's trips are its seed times the exponential of its links' mean pull.
-    Only links in ``counts`` take part, which allows for uncounted ones.
+    Counts cannot settle all pairs and may contradict each other. So this minimises the relative
+    entropy between link loads and counts, plus ``SEED_WEIGHT`` times that between trips and seeds,
+    which has a single optimum with no pair at zero. Seeds are first scaled to the total count.
+
+    Each link has a ``pull``, and a pair's trips are its seed times the exponential of its links'
+    mean pull. At the optimum, each link misses its count by ``SEED_WEIGHT`` times its pull, in
+    logarithms. What is left of that difference, over ``SEED_WEIGHT``, bounds the error of the
+    trips. Only links in ``counts`` take part, which allows for uncounted ones.
     """
     uses = routes.select("orig", "dest", "seed", F.explode("path").alias("link"))
     uses = materialize(lookup(uses, counts, "link"), "route-links")
+    loads = uses.groupBy("link", "passages").agg(F.sum("seed").alias("load"))
+    scale = loads.agg(F.try_divide(F.sum("passages"), F.sum("load"))).first()[0]
+    uses = uses.withColumn("seed", F.col("seed") * (scale or 1.0))
     trips = F.col("seed") * F.exp(F.avg("pull"))
     miss = F.log(F.max("passages") / F.sum("trips"))
-    link = F.struct("link", "passages", "pull")
+    link = F.struct("link", "passages", "pull", "settled")
 
     def per_pair(pulls: DataFrame) -> DataFrame:
         return (
-            lookup(uses, pulls.select("link", "pull"), "link")
+            lookup(uses, pulls.select("link", "pull", "settled"), "link")
             .groupBy("orig", "dest", "seed")
             .agg(trips.alias("trips"), F.collect_list(link).alias("links"))
         )
@@ -60,15 +73,23 @@ def fit_to_counts(routes: DataFrame, counts: DataFrame, passes: int = 3) -> Data
         return (
             pairs.select("trips", F.inline("links"))
             .groupBy("link")
-            .agg(F.max("pull").alias("pull"), miss.alias("miss"))
+            .agg(*(F.max(name).alias(name) for name in ("pull", "settled")), miss.alias("miss"))
         )
 
-    pulls = counts.select("link", F.lit(0.0).alias("pull"))
-    for _ in range(passes):
+    gap = F.col("miss") - SEED_WEIGHT * F.col("pull")
+    settled = F.col("pull") + gap / (1 + SEED_WEIGHT)
+    root = (1 + 1 / SEED_WEIGHT) ** 0.5
+
+    def advance(pulls: DataFrame, number: int) -> DataFrame:
+        momentum = (root - 1) / (root + 1) if number < _PASSES_WITH_MOMENTUM else 0.0
+        ahead = settled + momentum * (settled - F.col("settled"))
+        step = {"pull": ahead, "settled": settled, "gap": gap}
         for _ in range(_STEPS_PER_PASS):
-            pulls = per_link(per_pair(pulls)).withColumn("pull", F.col("pull") + F.col("miss"))
-        pulls = materialize(pulls, "link-pulls")
+            pulls = per_link(per_pair(pulls)).withColumns(step)
+        return pulls
 
+    start = counts.select("link", F.lit(0.0).alias("pull"), F.lit(0.0).alias("settled"))
+    pulls = iterate(start, advance, F.abs("gap") > SEED_WEIGHT * tolerance, "link-pulls")
     fitted = per_pair(pulls)
     misses = (
         lookup(uses, per_link(fitted).select("link", "miss"), "link")

@@ -64,7 +64,7 @@ def fastest_times(demands: DataFrame, roads: DataFrame, stats: DataFrame) -> Dat
         _in_layer("orig").alias("source"), _in_layer("dest").alias("target")
     )
     times = (
-        cheapest_routes(materialize(edges, "edges"), searches)
+        cheapest_routes(edges, searches)
         .groupBy(F.col("source.id").alias("orig"), F.col("target.id").alias("dest"))
         .agg(*_cost_per_layer("source.layer", list(costs)))
     )

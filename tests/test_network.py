@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from support import (
     NAN,
     add_rows,
@@ -20,7 +21,10 @@ from support import (
     time_text,
 )
 
+from roadbeat import workspace
+from roadbeat.operators import graphs
 from roadbeat.plans.network import demand_estimation, detours, routing, structure
+from roadbeat.sources.folders import matching_paths
 
 # A one-way chain, far longer than one pass of a search reaches.
 CHAIN = [f"c{place:02}" for place in range(24)]
@@ -202,3 +206,58 @@ def test_demand_is_recovered_from_counts_that_determine_it(spark):
     found = {orig + dest: estimate for orig, dest, estimate, *_ in rows_of(estimates)}
     assert found.pop("ea") is None
     assert found == pytest.approx(trips, rel=0.02)
+
+
+def test_contradictory_counts_have_one_optimum_that_more_steps_do_not_move(spark):
+    paths = {"ac": ["ab", "bc"], "bd": ["bc", "cd"], "ad": ["ab", "bc", "cd"], "cd": ["cd"]}
+    rows = [(*pair, 10.0, path) for pair, path in paths.items()]
+    routes = frame(spark, "orig STRING, dest STRING, seed DOUBLE, path ARRAY<STRING>", rows)
+    counts = {"ab": 100.0, "bc": 90.0, "cd": 300.0}
+    table = frame(spark, "link STRING, passages DOUBLE", counts.items())
+    fitted = demand_estimation.fit_to_counts(routes, table)
+
+    uses = np.array([[link in path for path in paths.values()] for link in counts], float)
+    passages, pulls = np.array(list(counts.values())), np.zeros(len(counts))
+    for _ in range(20_000):
+        trips = passages.sum() / uses.sum() * np.exp(pulls @ uses / uses.sum(axis=0))
+        pulls = (pulls + np.log(passages / (uses @ trips))) / (1 + demand_estimation.SEED_WEIGHT)
+    found = {orig + dest: estimate for orig, dest, estimate, _ in rows_of(fitted)}
+    assert found == pytest.approx(dict(zip(paths, trips)), rel=0.01)
+
+
+@pytest.mark.parametrize(("approach", "most_labels_per_pair"), [([], 1), ([("X", "Y", 1.0)], 75)])
+def test_an_unreachable_target_does_not_make_a_search_cover_the_network(
+    spark, monkeypatch, approach, most_labels_per_pair
+):
+    side, sizes = 30, []
+    cells = list(itertools.product(range(side), repeat=2))
+    steps = [((x, y), to) for x, y in cells for to in ((x + 1, y), (x, y + 1)) if max(to) < side]
+    grid = [(str(a), str(b), 1.0) for step in steps for a, b in (step, step[::-1])]
+    near = [(str((x, y)), str((x, y + 1 if y == 0 else y - 1))) for x, y in cells]
+    pairs = near + [(source, "Y") for source, _ in near]
+
+    def counted(state, advance, while_any, label):
+        def measure(rows, number):
+            sizes.append(rows.count() if number else 0)
+            return advance(rows, number)
+
+        final = workspace.iterate(state, measure, while_any, label)
+        sizes.append(final.count())
+        return final
+
+    monkeypatch.setattr(graphs, "iterate", counted)
+    routes = graphs.cheapest_routes(
+        frame(spark, "tail STRING, head STRING, cost DOUBLE", grid + approach),
+        frame(spark, "source STRING, target STRING", pairs),
+    )
+    assert_same_rows(routes, [(*pair, 1.0) for pair in near])
+    assert max(sizes) <= most_labels_per_pair * len(pairs) < len(cells) ** 2 / 5
+
+
+def test_only_the_last_pass_of_an_iteration_is_kept(spark):
+    def count_up(state, _):
+        return state.withColumn("id", F.col("id") + 1)
+
+    final = workspace.iterate(spark.range(1), count_up, F.col("id") < 3, "counting-up")
+    assert rows_of(final) == [(3,)]
+    assert len(matching_paths(spark, f"{workspace.shared_folder(spark)}/counting-up-*")) == 1

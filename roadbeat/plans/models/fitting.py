@@ -4,6 +4,7 @@ The solvers used here only add up products over the rows. Unlike a model that sa
 does not depend on how the rows are partitioned, so data outside the training set cannot move it.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.functions import array_to_vector
@@ -15,16 +16,15 @@ from roadbeat.workspace import materialize
 
 Features = Mapping[str, Column]
 
-# With fewer examples than this per feature, a fit would mostly learn noise.
-_EXAMPLES_PER_FEATURE = 3
+_log = logging.getLogger(__name__)
 
 # Just enough shrinkage to keep the fit defined when features move together.
 _RIDGE = 1e-3
 
 
 def fit_line(rows: DataFrame, features: Features, label: Column) -> Column | None:
-    """The least-squares prediction of ``label``, or None if the rows are too few to learn from."""
-    examples = _examples(rows, features, label)
+    """The least-squares prediction of ``label``, or None if no row has one."""
+    examples = _examples(rows, features, label, needed=F.count("*") > 0)
     if examples is None:
         return None
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
@@ -32,20 +32,22 @@ def fit_line(rows: DataFrame, features: Features, label: Column) -> Column | Non
 
 
 def fit_chance(rows: DataFrame, features: Features, label: Column) -> Column | None:
-    """The logistic estimate of the chance that ``label`` holds, or None with too few rows."""
-    examples = _examples(rows, features, label)
+    """The logistic estimate of the chance that ``label`` holds, or None unless it varies."""
+    examples = _examples(rows, features, label, needed=F.min("label") < F.max("label"))
     if examples is None:
         return None
     model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
 
 
-def _examples(rows: DataFrame, features: Features, label: Column) -> DataFrame | None:
+def _examples(
+    rows: DataFrame, features: Features, label: Column, needed: Column
+) -> DataFrame | None:
     values = F.array(*(feature.cast("double") for feature in features.values()))
     labelled = rows.select(values.alias("values"), label.cast("double").alias("label"))
     examples = materialize(labelled.where(F.isnotnull("label")), "examples")
-    count, varies = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if count < _EXAMPLES_PER_FEATURE * len(features) or not varies:
+    if not examples.agg(needed).first()[0]:
+        _log.warning("There is nothing to learn from, so a rule of thumb stands in for the model.")
         return None
     return examples.select(array_to_vector("values").alias("features"), "label")
 

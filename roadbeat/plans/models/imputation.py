@@ -1,18 +1,16 @@
 """Estimating a position's speed from where the vehicle was just before and just after."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
 from roadbeat.functions.readings import usable
 from roadbeat.functions.times import parse_bound
 from roadbeat.operators.columns import timed
-from roadbeat.operators.joins import lookup
 from roadbeat.operators.sequences import look_around
 from roadbeat.operators.trajectories import on_roads
 from roadbeat.plans.models.fitting import Features, fit_line
 from roadbeat.sources.tables import read_tables
-from roadbeat.workspace import materialize
 
 DEFAULT_CUTOFF = "01/02/2024 00:00:00"
 
@@ -23,26 +21,37 @@ _REACH_SECONDS = 20
 _TOP_RATIO = 1.5
 
 
-def _motion(readings: DataFrame) -> DataFrame:
-    """Per vehicle and second, its ``inbound`` and its ``outbound`` speed."""
+def _with_motion(readings: DataFrame) -> DataFrame:
+    """Add the ``inbound`` and ``outbound`` speed of each reading's vehicle, in one shuffle.
+
+    Of the readings with a place that a vehicle has in one second, the one stored last counts.
+    """
     road = ("link", "from_node", "to_node", "length", "free_flow_speed")
-    places = (
-        readings.where(F.isnotnull("name") & F.col("position").between(0, F.col("length")))
-        .groupBy("name", "second")
-        .agg(F.max_by(F.struct("second", "position", *road), "doc_id").alias("here"))
-    )
+    has_place = F.isnotnull("name") & F.col("position").between(0, F.col("length"))
+    second = F.col("second")
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {"before": F.lag("here").over(window), "after": F.lead("here").over(window)}
-
-    places = look_around(
-        places, ["name"], "second", neighbours, back=_REACH_SECONDS, ahead=_REACH_SECONDS
-    )
-    return places.select(
-        "name",
-        "second",
-        _speed_between(F.col("before"), F.col("here")).alias("inbound"),
-        _speed_between(F.col("here"), F.col("after")).alias("outbound"),
+        def nearest(order: Column, first: int, last: int) -> Column:
+            place = F.struct(order.alias("order"), "doc_id", "second", "position", *road)
+            return F.max(F.when(has_place, place)).over(
+                window.orderBy(order).rangeBetween(first, last)
+            )
+
+        so_far = nearest(second, Window.unboundedPreceding, Window.currentRow)
+        return {
+            "before": nearest(second, Window.unboundedPreceding, -1),
+            "here": F.when(so_far["second"] == second, so_far),
+            "after": nearest(-second, Window.unboundedPreceding, -1),
+        }
+
+    # Readings without a name have no neighbours, and need not meet in one task.
+    keyed = readings.withColumn("loner", F.when(F.isnull("name"), F.col("doc_id")))
+    reach = {"back": _REACH_SECONDS, "ahead": _REACH_SECONDS}
+    return look_around(keyed, ["name", "loner"], "second", neighbours, **reach).withColumns(
+        {
+            "inbound": _speed_between(F.col("before"), F.col("here")),
+            "outbound": _speed_between(F.col("here"), F.col("after")),
+        }
     )
 
 
@@ -84,16 +93,16 @@ def fill_speeds(raw: DataFrame, roads: DataFrame, cutoff: str) -> DataFrame:
     """
     readings = timed(on_roads(raw, roads, "from_node", "to_node", "length", "free_flow_speed"))
     readings = readings.withColumn("second", F.unix_seconds("event_time"))
-    readings = materialize(readings.drop("stored_at", "origin", "destination", "time"), "readings")
-    rows = lookup(readings, materialize(_motion(readings), "motion"), ["name", "second"], "left")
+    second, boundary = F.col("second"), int(parse_bound(cutoff).timestamp())
+    training = _with_motion(readings.where(second < boundary + _REACH_SECONDS))
+    later = _with_motion(readings.where(second >= boundary - _REACH_SECONDS))
 
-    is_training = F.col("second") < int(parse_bound(cutoff).timestamp())
     speed = usable("speed").cast("double")
     plausible = speed <= _TOP_RATIO * F.col("free_flow_speed")
-    line = fit_line(rows.where(is_training & plausible), _features(), speed)
+    line = fit_line(training.where((second < boundary) & plausible), _features(), speed)
     estimate = F.coalesce("inbound", "outbound", "free_flow_speed") if line is None else line
     estimate = F.greatest(estimate, F.lit(0.0))
-    return rows.where(~is_training).select(
+    return later.where(second >= boundary).select(
         "doc_id",
         speed.isNull().alias("imputed"),
         estimate.alias("estimate"),

@@ -1,13 +1,12 @@
 """What a link will be like in the next minute: its speed, and its chance of being congested."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
 from roadbeat.functions.readings import is_congested, weighted_mean
-from roadbeat.functions.times import DAY, MINUTE, parse_bound
+from roadbeat.functions.times import MINUTE, parse_bound
 from roadbeat.operators.link_stats import road_minutes
-from roadbeat.operators.sequences import look_around
 from roadbeat.plans.models.fitting import Features, fit_chance, fit_line
 from roadbeat.sources.tables import read_tables
 from roadbeat.workspace import materialize
@@ -18,8 +17,7 @@ DEFAULT_CUTOFF = "01/03/2024 00:00:00"
 # this are sensor spikes.
 _TOP_RATIO = 1.3
 
-# A link's own history goes back at least this far. Until it has some, it counts as typical.
-_HISTORY_SECONDS = 60 * DAY
+# Until a link has some history of its own, it counts as typical.
 _TYPICAL_RATIO = 0.75
 _TYPICAL_WEIGHT = 2
 
@@ -43,20 +41,20 @@ def link_minutes(stats: DataFrame, roads: DataFrame) -> DataFrame:
     minutes = road_minutes(stats, roads, *road, extras=within_minute)
     minutes = minutes.withColumn("second", F.unix_seconds("minute_start"))
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        def speed_after(steps: int) -> Column:
-            adjacent = F.lead("second", steps).over(window) == F.col("second") + steps * MINUTE
-            return F.when(adjacent, F.lead("speed", steps).over(window))
+    # However busy a link is, it has one row per minute here: half a million in a year.
+    history = Window.partitionBy("link").orderBy("second")
 
-        seen = F.sum(_ratio("speed")).over(window) + _TYPICAL_WEIGHT * _TYPICAL_RATIO
-        return {
+    def speed_after(steps: int) -> Column:
+        adjacent = F.lead("second", steps).over(history) == F.col("second") + steps * MINUTE
+        return F.when(adjacent, F.lead("speed", steps).over(history))
+
+    seen = F.sum(_ratio("speed")).over(history) + _TYPICAL_WEIGHT * _TYPICAL_RATIO
+    minutes = minutes.withColumns(
+        {
             "previous_speed": F.coalesce(speed_after(-1), "speed"),
             "next_speed": speed_after(1),
-            "usual_ratio": seen / (F.count("*").over(window) + _TYPICAL_WEIGHT),
+            "usual_ratio": seen / (F.count("*").over(history) + _TYPICAL_WEIGHT),
         }
-
-    minutes = look_around(
-        minutes, ["link"], "second", neighbours, back=_HISTORY_SECONDS, ahead=MINUTE
     )
     return materialize(minutes, "link-minutes")
 
@@ -87,7 +85,7 @@ def _split(minutes: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 def forecast_speeds(stats: DataFrame, roads: DataFrame, cutoff: str) -> DataFrame:
     """The next minute's speed for every link and minute from ``cutoff`` on, learned before it.
 
-    Without enough training data the forecast is that the speed stays as it is.
+    Without any training data the forecast is that the speed stays as it is.
     """
     training, later = _split(link_minutes(stats, roads), cutoff)
     ratio = fit_line(training, _features(), _ratio("next_speed"))
@@ -104,7 +102,7 @@ def forecast_speeds(stats: DataFrame, roads: DataFrame, cutoff: str) -> DataFram
 def congestion_chances(stats: DataFrame, roads: DataFrame, cutoff: str) -> DataFrame:
     """The chance of congestion in the next minute from ``cutoff`` on, learned before it.
 
-    Without enough training data the chance is how far the speed now falls short of free flow.
+    Unless training saw both outcomes, the chance is how far the speed falls short of free flow.
     """
     training, later = _split(link_minutes(stats, roads), cutoff)
     chance = fit_chance(training, _features(), is_congested("next_speed"))

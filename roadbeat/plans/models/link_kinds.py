@@ -1,24 +1,23 @@
 """Sorting links into kinds by how freely their traffic moves and how often it stands."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
 from roadbeat.functions.readings import STANDING_SPEED, is_usable
 from roadbeat.operators.trajectories import on_roads
 from roadbeat.sources.tables import read_tables
+from roadbeat.streaming.batches import cached
 from roadbeat.workspace import materialize
 
 _AXES = ("speed_ratio", "stopped_share")
 
-# Both axes run from 0 to 1, so the summary that seeds k-means has at most 129 * 129 cells.
-_CELLS_PER_AXIS = 128
-_STARTS = 32
-_STEPS_PER_START = 30
-
-# K-means is done once no centre moves further than this.
-_SETTLED = 1e-3
+# A single start of k-means often ends far from the best grouping.
+_STARTS = 8
 
 
 def link_profiles(trajectories: DataFrame, roads: DataFrame, min_rows: int = 20) -> DataFrame:
@@ -37,70 +36,24 @@ def link_profiles(trajectories: DataFrame, roads: DataFrame, min_rows: int = 20)
 
 
 def k_means(profiles: DataFrame, kinds: int) -> DataFrame:
-    """Add each link's ``cluster``, numbered by rising speed ratio.
-
-    A single start of k-means often ends far from the best grouping. Many starts are therefore
-    tried on a coarse histogram, and only the best is run to its end over all links.
-    """
-    centres = _best_start(profiles, kinds)
-    if not len(centres):
-        return profiles.withColumn("cluster", F.lit(0))
-    while True:
-        nearest = _nearest(centres)
-        groups = (
-            profiles.groupBy(nearest["cluster"].alias("cluster"))
-            .agg(*map(F.avg, _AXES), F.max(F.struct(nearest["distance"], *_AXES)).alias("furthest"))
-            .collect()
-        )
-        means = np.array(sorted(group[1:3] for group in groups))
-        distance, *furthest = max(group.furthest for group in groups)
-        if len(means) < kinds and distance > np.finfo(float).eps ** 1.5:
-            centres = np.array(sorted([*map(tuple, means), tuple(furthest)]))
-        elif means.shape != centres.shape or np.abs(means - centres).max() > _SETTLED:
-            centres = means
-        else:
-            by_speed = [group.cluster for group in sorted(groups, key=lambda group: group[1:3])]
-            number = F.array_position(F.lit(by_speed), nearest["cluster"]) - 1
-            return profiles.withColumn("cluster", number.cast("int"))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The ``cluster`` whose centre is nearest to a link, and the squared ``distance`` to it."""
-
-    def offer(number: int, centre: np.ndarray) -> Column:
-        squares = ((F.col(axis) - float(at)) ** 2 for axis, at in zip(_AXES, centre, strict=True))
-        return F.struct(sum(squares).alias("distance"), F.lit(number).alias("cluster"))
-
-    return F.array_min(F.array(*(offer(*numbered) for numbered in enumerate(centres))))
-
-
-def _best_start(profiles: DataFrame, kinds: int) -> np.ndarray:
-    """The best centres that several k-means++ runs find on a histogram of the profiles."""
-    grid = (F.floor(F.col(axis) * _CELLS_PER_AXIS) for axis in _AXES)
-    cells = profiles.groupBy(*grid).agg(F.count("*"), *map(F.avg, _AXES)).collect()
-    if not cells:
-        return np.empty((0, len(_AXES)))
-    table = np.array(sorted(cells))
-    weights, points = table[:, -3], table[:, -2:]
-    random = np.random.default_rng(0)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < min(kinds, len(points)):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(_STEPS_PER_START):
-            owner = squared_distances(centres).argmin(axis=1)
-            members = (owner == cluster for cluster in np.unique(owner))
-            centres = np.array([np.average(points[own], 0, weights[own]) for own in members])
-        return centres
-
-    runs = (one_run() for _ in range(_STARTS))
-    best = min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
-    return np.array(sorted(map(tuple, best)))
+    """Add each link's ``cluster``, numbered by rising speed ratio, from the best of some starts."""
+    features = array_to_vector(F.array(*_AXES)).alias("features")
+    # Equal profiles count as one heavier point, so that no start draws the same centre twice.
+    with cached(profiles.groupBy(*_AXES).count().select(features, "count")) as points:
+        if points.count() < 2:
+            return profiles.withColumn("cluster", F.lit(0))
+
+        def fit(seed: int) -> KMeansModel:
+            return KMeans(k=kinds, weightCol="count", maxIter=1000, tol=1e-3, seed=seed).fit(points)
+
+        with ThreadPoolExecutor(_STARTS) as pool:
+            best = min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+
+    assigned = best.transform(profiles.select("*", features))
+    means = assigned.groupBy("prediction").agg(*map(F.avg, _AXES)).collect()
+    by_speed = [row.prediction for row in sorted(means, key=lambda row: row[1:])]
+    number = F.array_position(F.lit(by_speed), F.col("prediction")) - 1
+    return assigned.select(*profiles.columns, number.cast("int").alias("cluster"))
 
 
 @job

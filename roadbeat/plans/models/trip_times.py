@@ -43,7 +43,7 @@ def _unhindered_seconds(pairs: DataFrame, roads: DataFrame, nodes: DataFrame) ->
         (F.col("length") / F.col("free_flow_speed") + wait).alias("cost"),
     )
     searches = pairs.select("orig", "dest").toDF("source", "target")
-    routes = cheapest_routes(materialize(edges, "edges"), searches)
+    routes = cheapest_routes(edges, searches)
     return routes.select("source", "target", "cost").toDF("orig", "dest", "unhindered")
 
 

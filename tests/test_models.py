@@ -7,10 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same_rows, frame, rows_of, sql_rows
+from support import assert_same_rows, frame, moment, road, rows_of, sql_rows, time_text
 
 from roadbeat.functions.times import parse_bound, parse_time
-from roadbeat.plans.models import imputation, link_forecasts, link_kinds, trip_times
+from roadbeat.plans.models import fitting, imputation, link_forecasts, link_kinds, trip_times
 from roadbeat.sources.tables import read_tables
 
 
@@ -58,6 +58,51 @@ def test_congestion_chances_rank_well_and_beat_any_constant(spark, data):
     assert ((chance - happened) ** 2).mean() < happened.astype(float).var(ddof=0)
 
 
+def test_congestion_is_labelled_by_the_next_minute_and_predicted_without_it(spark, data):
+    chances = link_forecasts.predict_congestion(spark, data)
+    assert_same_rows(
+        chances.drop("probability"),
+        sql_rows(
+            data,
+            """SELECT now.link, now.minute_start, next.speed < road.free_flow_speed / 2
+            FROM minute_speeds now JOIN road_links road ON road.link = now.link
+            LEFT JOIN minute_speeds next
+                ON next.link = now.link AND next.minute_start = now.minute_start + INTERVAL 1 MINUTE
+            WHERE now.minute_start >= '2024-03-01'""",
+        ),
+    )
+    stats, roads = read_tables(spark, data, "link_stats", "road_links")
+    starts = as_pandas(chances).minute_start.sort_values()
+    until = starts.iloc[len(starts) // 2].to_pydatetime()
+    altered = stats.withColumn("vspeed", F.when(parse_time("time") < until, F.col("vspeed")).otherwise(0))
+    again = link_forecasts.congestion_chances(altered, roads, link_forecasts.DEFAULT_CUTOFF)
+    earlier = (it.where(F.col("minute_start") < until).drop("congested_next") for it in (again, chances))
+    assert_same_rows(next(earlier), rows_of(next(earlier)))
+
+
+def test_the_usual_speed_of_a_link_covers_all_its_history(spark):
+    speeds = [4.0] * 100 + [20.0] * 200
+    rows = [(0, moment(0), time_text(day * 86_400), "AB", 1, v) for day, v in enumerate(speeds)]
+    minutes = link_forecasts.link_minutes(
+        frame(spark, "link_stats", rows), frame(spark, "road_links", [road("A", "B")])
+    )
+    expected = (np.cumsum(speeds) / 20 + 1.5) / (np.arange(len(speeds)) + 3)
+    assert as_pandas(minutes.orderBy("second")).usual_ratio.to_numpy() == pytest.approx(expected)
+
+
+def test_models_are_fitted_however_few_the_examples(spark):
+    rows = frame(spark, "x DOUBLE, y DOUBLE", [(1.0, 3.0), (2.0, 5.0)])
+    features = {"x": F.col("x"), "twice": 2 * F.col("x"), "constant": F.lit(1.0)}
+    line = fitting.fit_line(rows, features, F.col("y"))
+    assert [y for (y,) in rows_of(rows.select(line))] == pytest.approx([3.0, 5.0], abs=0.01)
+    single = fitting.fit_line(rows.where("x = 1"), features, F.col("y"))
+    assert rows_of(rows.select(single)) == [(3.0,), (3.0,)]
+    chance = fitting.fit_chance(rows, features, F.col("y") > 4)
+    (low,), (high,) = rows_of(rows.select(chance))
+    assert low < 0.5 < high
+    assert fitting.fit_line(rows.where("x < 0"), features, F.col("y")) is None
+
+
 def test_trip_times_beat_the_median_and_ignore_later_rows(spark, data):
     predictions = trip_times.predict_trip_time(spark, data)
     trips = """SELECT name, orig, dest, min(t) AS depart_t, max(t) AS last_t,
@@ -83,6 +128,14 @@ def test_trip_times_beat_the_median_and_ignore_later_rows(spark, data):
 
 def test_imputed_speeds_are_close_and_ignore_the_speeds_they_stand_in_for(spark, data):
     filled = imputation.impute_speeds(spark, data)
+    assert_same_rows(
+        filled.select("doc_id", "imputed"),
+        sql_rows(
+            data,
+            """SELECT doc_id, NOT coalesce(isfinite(speed) AND speed >= 0, false)
+            FROM raw SEMI JOIN road_links USING (link) WHERE event_time >= '2024-02-01'""",
+        ),
+    )
     found = as_pandas(filled)
     assert found.estimate.between(0, 100).all()
     assert (found.filled_speed == found.estimate)[found.imputed].all()
@@ -135,7 +188,17 @@ def test_as_many_clusters_are_used_as_there_are_distinct_links(spark, ratios):
 
 
 def test_every_link_lies_nearest_to_its_own_kind(spark, data):
-    found = as_pandas(link_kinds.cluster_links(spark, data))
+    kinds = link_kinds.cluster_links(spark, data)
+    assert_same_rows(
+        kinds.drop("cluster"),
+        sql_rows(
+            data,
+            """SELECT link, avg(least(v / free_flow_speed, 1)), avg((v < 1)::INT)
+            FROM trajectories JOIN road_links USING (link) WHERE isfinite(v) AND v >= 0
+            GROUP BY link HAVING count(*) >= 20""",
+        ),
+    )
+    found = as_pandas(kinds)
     points = found[["speed_ratio", "stopped_share"]]
     centres = points.groupby(found.cluster).mean()
     assert list(centres.index) == [0, 1, 2, 3] and centres.speed_ratio.is_monotonic_increasing

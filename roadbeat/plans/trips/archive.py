@@ -19,8 +19,11 @@ from roadbeat.workspace import output_folder
 # Keeps rounding errors from carrying an interpolated position past the tolerance.
 _SAFETY_METRES = 1e-7
 
-# A visit is cut after this long, which bounds a group at the price of two more readings.
+# Visits are gathered in pieces of this length. A piece with very many readings is thinned with a
+# share of the tolerance before it joins the rest of its visit.
 _LONGEST_PIECE_SECONDS = DAY // 4
+_CROWDED_PIECE_READINGS = 1000
+_PIECE_TOLERANCE_SHARE = 0.1
 
 
 def draw_vehicles(trajectories: DataFrame, one_in: int, seed: int) -> DataFrame:
@@ -52,33 +55,57 @@ def thin_out(trajectories: DataFrame, tolerance: float) -> DataFrame:
     """The fewest readings of each visit from which the others can be interpolated.
 
     No reading left out is more than ``tolerance`` metres off the line between the kept readings
-    on either side. Spark gathers the visits; the choice within each is made in Arrow batches.
+    on either side. Spark gathers the visits; the choice within each is made in Arrow batches. For
+    a visit with a crowded piece, they are the fewest for nine tenths of the tolerance.
     """
+    tolerance = max(tolerance - _SAFETY_METRES, 0.0)
     in_order = Window.partitionBy("name", "slice").orderBy("t")
     entered = F.when(F.col("link") == F.lag("link").over(in_order), 0).otherwise(1)
-    visits = (
+    crowded = F.size("readings") > _CROWDED_PIECE_READINGS
+    pieces = (
         place_readings(trajectories)
         .withColumn("slice", slice_of("t", _LONGEST_PIECE_SECONDS))
-        .withColumn("entered", entered)
-        .withColumn("visit", F.sum("entered").over(in_order))
-        .groupBy("name", "slice", "visit", "link")
-        .agg(F.sort_array(F.collect_list(F.struct("t", "x"))).alias("readings"))
-        .select("name", "link", "readings")
+        .withColumns({"entered": entered, "closes": F.lead("t").over(in_order).isNull()})
+        .withColumn("piece", F.sum("entered").over(in_order))
+        .groupBy("name", "slice", "piece", "link")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("t", "x"))).alias("readings"),
+            F.bool_or("closes").alias("closes"),
+        )
+        .withColumn("tolerance", F.when(crowded, _PIECE_TOLERANCE_SHARE * tolerance))
+    )
+    pieces = pieces.mapInArrow(_fewest_readings(), pieces.schema)
+
+    # Only the first and the last piece of a slice can belong to a longer visit.
+    opens = F.col("piece") == 1
+    across = Window.partitionBy("name", "zone").orderBy("slice", "piece")
+    continues = opens & (F.col("link") == F.lag("link").over(across))
+    in_turn = F.sort_array(F.collect_list(F.struct("slice", "readings")))
+    visits = (
+        pieces.withColumn("zone", F.when(~(opens | F.col("closes")), F.col("slice")))
+        .withColumn("starts", F.when(continues, 0).otherwise(1))
+        .withColumn("visit", F.sum("starts").over(across))
+        .groupBy("name", "zone", "visit", "link")
+        .agg(
+            F.flatten(in_turn["readings"]).alias("readings"),
+            (tolerance - F.coalesce(F.max("tolerance"), F.lit(0.0))).alias("tolerance"),
+        )
     )
-    choose = _fewest_readings(max(tolerance - _SAFETY_METRES, 0.0))
-    return visits.mapInArrow(choose, "name STRING, t BIGINT, link STRING, x DOUBLE")
+    kept = visits.mapInArrow(_fewest_readings(), visits.schema)
+    return kept.select("name", "link", F.inline("readings")).select("name", "t", "link", "x")
 
 
-def _fewest_readings(
-    tolerance: float,
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A breadth-first search for the fewest straight hops through every visit of a batch at once.
+def _fewest_readings() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A breadth-first search for the fewest straight hops through the ``readings`` of each row.
 
-    A hop is allowed if its slope passes within tolerance of every reading it skips. The function
-    uses nothing from this package, so executors need not have it installed.
+    A hop is allowed if its slope passes within the row's ``tolerance`` of every reading it skips;
+    a row without one is left as it is. The function uses nothing from this package, so executors
+    need not have it installed.
     """
 
-    def came_from(t: np.ndarray, x: np.ndarray, firsts: np.ndarray, last: np.ndarray) -> np.ndarray:
+    def came_from(
+        t: np.ndarray, x: np.ndarray, slack: np.ndarray, firsts: np.ndarray, last: np.ndarray
+    ) -> np.ndarray:
         parent = np.full(len(t), -1)
         frontier = parent[firsts] = firsts
         while len(frontier):
@@ -90,26 +117,26 @@ def _fewest_readings(
                 new = (parent[to] < 0) & (low <= metres / seconds) & (metres / seconds <= high)
                 parent[to[new]] = start[new]
                 reached.append(to[new])
-                low = np.maximum(low, (metres - tolerance) / seconds)
-                high = np.minimum(high, (metres + tolerance) / seconds)
+                low = np.maximum(low, (metres - slack[to]) / seconds)
+                high = np.minimum(high, (metres + slack[to]) / seconds)
             frontier = np.concatenate(reached)
         return parent
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for visits in batches:
-            sizes = visits["readings"].value_lengths().to_numpy()
-            t, x = (field.to_numpy() for field in visits["readings"].flatten().flatten())
+            lists, tolerance = visits["readings"], visits["tolerance"].to_numpy(False)
+            sizes, readings = lists.value_lengths().to_numpy(), lists.flatten()
+            t, x = (field.to_numpy() for field in readings.flatten())
             visit = np.repeat(np.arange(len(sizes)), sizes)
-            lasts = np.cumsum(sizes) - 1
-            parent = came_from(t, x, lasts - sizes + 1, lasts[visit])
-            kept, trail = np.zeros(len(t), dtype=bool), lasts
+            lasts, thinned = np.cumsum(sizes) - 1, ~np.isnan(tolerance)
+            parent = came_from(t, x, tolerance[visit], (lasts - sizes + 1)[thinned], lasts[visit])
+            kept, trail = ~thinned[visit], lasts[thinned]
             while len(trail):
                 kept[trail] = True
                 trail = parent[trail][parent[trail] != trail]
-            owners = visits.select(["name", "link"]).take(visit[kept])
-            yield pa.record_batch(
-                {"name": owners["name"], "t": t[kept], "link": owners["link"], "x": x[kept]}
-            )
+            bounds = np.append(0, np.cumsum(kept)[lasts])
+            fewer = type(lists).from_arrays(bounds, readings.filter(pa.array(kept)), lists.type)
+            yield visits.set_column(visits.schema.get_field_index("readings"), "readings", fewer)
 
     return choose
 

@@ -6,10 +6,15 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same_rows, rows_of, sql_rows, table_rows, time_text
+from support import assert_same_rows, frame, rows_of, sql_rows, table_rows, time_text
 
 from roadbeat.plans.stores import sketches
-from roadbeat.plans.trips.archive import compress_trajectories, draw_vehicles, sample_vehicles
+from roadbeat.plans.trips.archive import (
+    compress_trajectories,
+    draw_vehicles,
+    sample_vehicles,
+    thin_out,
+)
 from roadbeat.sources.tables import read_table
 
 
@@ -98,3 +103,14 @@ def test_thinning_keeps_positions_recoverable_with_nearly_the_fewest_readings(sp
         assert all(bridges(line, *hop) for hop in itertools.pairwise(places))
         least += fewest(line)
     assert len(kept) <= 1.02 * least
+
+
+@pytest.mark.parametrize("step", [5, 600])
+def test_a_vehicle_parked_for_two_days_keeps_two_readings(spark, step):
+    end = 2 * 86_400
+    parked = [("p", 1, "A", "C", t, "AB", 50 + t % 7 / 2, None, 0.0) for t in range(0, end + 1, step)]
+    onward = [("p", 1, "A", "C", end + t, "BC", 2.0 * t, None, 2.0) for t in (5, 10, 15)]
+    kept = thin_out(frame(spark, "trajectories", parked + onward), tolerance=10.0)
+    assert_same_rows(
+        kept.select("t", "link"), [(0, "AB"), (end, "AB"), (end + 5, "BC"), (end + 15, "BC")]
+    )

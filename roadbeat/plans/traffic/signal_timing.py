@@ -1,5 +1,9 @@
 """Recovering signal plans from how vehicles behave at the stop line."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +14,22 @@ from roadbeat.operators.sequences import with_recent
 from roadbeat.operators.trajectories import on_roads, sole_readings
 from roadbeat.schemas import TICK_SECONDS
 from roadbeat.sources.tables import read_tables
+from roadbeat.workspace import materialize
 
 _STOP_LINE_METRES = 1.0
 
+# Cycles that are tried at every junction, since sparse traffic may show no rhythm at all.
+_USUAL_CYCLES = range(30, 155, TICK_SECONDS)
+# Among so many other lengths one could fit better by chance, so it has to win by this many votes.
+_UNUSUAL_HANDICAP = 4
+# The spectrum is averaged over stretches of so many ticks, padded to this multiple.
+_SPECTRUM_TICKS = 2048
+_SPECTRUM_PADDING = 8
+
+# A plan that fits fewer of its junction's votes, or has fewer for a group, is unresolved.
+_RESOLVED_AGREEMENT = 0.9
+_RESOLVED_OBSERVATIONS = 20
+
 
 def stop_line_events(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     """Per junction, signal group and tick, the vehicles that ``crossed`` and that were ``held``.
@@ -50,20 +67,53 @@ def _votes(events: DataFrame, roads: DataFrame) -> DataFrame:
         F.col("to_node").alias("node"), F.col("signal_group").alias("voted_on")
     )
     own = F.col("signal_group") == F.col("voted_on")
-    return events.join(groups.distinct(), "node").select(
+    votes = events.join(groups.distinct(), "node").select(
         "node",
         F.col("voted_on").alias("signal_group"),
         "t",
         F.when(own, F.col("crossed")).otherwise(0).alias("for"),
         F.when(own, F.col("held")).otherwise(F.col("crossed")).alias("against"),
     )
+    tallies = (F.sum(name).alias(name) for name in ("for", "against"))
+    return materialize(votes.groupBy("node", "signal_group", "t").agg(*tallies), "signal-votes")
+
 
+def _cycles_in_rhythm(tick: int) -> Callable[[pa.Table], pa.Table]:
+    """Proposes the cycles around the strongest period of one junction's votes, and its multiples.
 
-def _best_greens(votes: DataFrame, cycles: range) -> DataFrame:
+    The function uses nothing from this package, so executors need not have it installed.
+    """
+
+    def propose(votes: pa.Table) -> pa.Table:
+        t, group, net = (votes[name].to_numpy() for name in ("t", "signal_group", "net"))
+        stretch, place = np.divmod((t - t.min()) // tick, _SPECTRUM_TICKS)
+        size = _SPECTRUM_TICKS * _SPECTRUM_PADDING
+        power = np.zeros(size // 2 + 1)
+        for part, number in set(zip(stretch, group)):
+            own = (stretch == part) & (group == number)
+            signs = np.sign(net[own])
+            power += np.abs(np.fft.rfft(np.bincount(place[own], signs - signs.mean()), size)) ** 2
+        periods, longest = tick * size / np.arange(1, len(power)), (t.max() - t.min()) / 3
+        period = periods[np.argmax(np.where(periods <= longest, power[1:], 0))]
+        cycles = np.add.outer(np.round(period * np.arange(1, 4)), [-1, 0, 1]).ravel()
+        cycles = cycles[(cycles >= 2 * tick) & (cycles <= longest)].astype(np.int32)
+        node = pa.array([votes["node"][0].as_py()], pa.string())
+        return pa.table({"node": node, "cycles": pa.array([cycles], pa.list_(pa.int32()))})
+
+    return propose
+
+
+def _best_greens(votes: DataFrame) -> DataFrame:
     """For each candidate cycle, the one stretch of it in which a group's votes add up highest."""
     tallies = [F.sum(name).alias(name) for name in ("for", "against")]
+    rhythms = (
+        votes.withColumn("net", F.col("for") - F.col("against"))
+        .groupBy("node")
+        .applyInArrow(_cycles_in_rhythm(TICK_SECONDS), "node STRING, cycles ARRAY<INT>")
+    )
     folded = (
-        votes.withColumn("cycle", F.explode(F.lit(list(cycles))))
+        votes.join(rhythms, "node")
+        .withColumn("cycle", F.explode(F.array_union("cycles", F.lit(list(_USUAL_CYCLES)))))
         .groupBy("node", "cycle", "signal_group", F.pmod("t", "cycle").alias("phase"))
         .agg(*tallies)
         .withColumn("net", F.col("for") - F.col("against"))
@@ -93,23 +143,25 @@ def _best_greens(votes: DataFrame, cycles: range) -> DataFrame:
     )
 
 
-def infer_plans(
-    trajectories: DataFrame, roads: DataFrame, shortest_cycle: int = 30, longest_cycle: int = 150
-) -> DataFrame:
+def infer_plans(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     """The cycle of each junction and the green of each of its signal groups, to the tick.
 
-    Every candidate cycle is tried by folding the run onto it. The one whose greens contradict
-    the fewest votes wins, and among equals the shortest. ``agreement`` is the share of a group's
-    ``observations`` that fit; with few of them, a plan can fit by chance.
+    Candidate cycles are the usual ones and those that the junction's own rhythm suggests, of any
+    length that the run repeats three times. Each is tried by folding the run onto it. The one whose
+    greens contradict the fewest votes wins, and among equals the shortest. ``agreement`` is the
+    share of a group's ``observations`` that fit. A plan is not ``resolved`` if it fits poorly, or
+    has so few observations that it could fit by chance.
     """
-    cycles = range(shortest_cycle, longest_cycle + 1, TICK_SECONDS)
-    greens = _best_greens(_votes(stop_line_events(trajectories, roads), roads), cycles)
+    greens = _best_greens(_votes(stop_line_events(trajectories, roads), roads))
     gain = F.col("green.gain")
-    junction_gain = F.sum(gain).over(Window.partitionBy("node", "cycle"))
-    standing = F.struct((-junction_gain).alias("loss"), "cycle")
-    observations = F.col("for") + F.col("against")
+    junction = Window.partitionBy("node", "cycle")
+    handicap = F.when(F.col("cycle").isin(*_USUAL_CYCLES), 0).otherwise(_UNUSUAL_HANDICAP)
+    standing = F.struct((handicap - F.sum(gain).over(junction)).alias("loss"), "cycle")
+    observations, fitting = F.col("for") + F.col("against"), gain + F.col("against")
+    fits = F.sum(fitting).over(junction) >= _RESOLVED_AGREEMENT * F.sum(observations).over(junction)
+    resolved = fits & (observations >= _RESOLVED_OBSERVATIONS)
     return (
-        greens.withColumn("standing", standing)
+        greens.withColumns({"standing": standing, "resolved": resolved})
         .withColumn("best", F.min("standing").over(Window.partitionBy("node")))
         .where((F.col("standing") == F.col("best")) & (observations > 0))
         .select(
@@ -119,7 +171,8 @@ def infer_plans(
             F.col("green.start").cast("int").alias("green_start"),
             F.col("green.seconds").cast("int").alias("green_seconds"),
             observations.alias("observations"),
-            ((gain + F.col("against")) / observations).alias("agreement"),
+            (fitting / observations).alias("agreement"),
+            "resolved",
         )
     )
 

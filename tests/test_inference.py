@@ -1,9 +1,13 @@
 """Incidents and signal plans are found where they are known to be."""
 
+import random
+
+import pytest
 from support import NAN, assert_same_rows, frame, moment, road, rows_of, sql_rows, time_text
 
 from roadbeat.plans.traffic.incidents import detect_incidents, find_incidents
 from roadbeat.plans.traffic.signal_timing import infer_plans, infer_signal_timing
+from roadbeat.sources.tables import read_tables
 
 
 def standing(name: str, link: str, position: float, seconds: range, spacing=None) -> list[tuple]:
@@ -64,26 +68,72 @@ def test_every_incident_in_recorded_traffic_is_a_real_standstill(spark, data):
         assert seconds >= 45 and {(name, link, start), (name, link, end)} <= stood
 
 
-def test_a_plan_with_a_shifted_start_is_recovered(spark):
+def test_breakdowns_planted_in_recorded_traffic_are_found_and_their_queues_are_not(spark, data):
+    """Made up for the test: on quiet links one vehicle stops in mid-link, and others behind it."""
+    raw, roads, nodes = read_tables(spark, data, "raw_positions", "road_links", "road_nodes")
+    moving = sql_rows(
+        data,
+        """SELECT link, min(event_time), min(length) FROM raw JOIN road_links USING (link)
+        WHERE speed > 5 AND length >= 200 AND year(event_time) = 2024 GROUP BY link ORDER BY link""",
+    )
+    chance, planted, rows = random.Random(0), set(), []
+    for link, start, length in chance.sample(moving, 40):
+        begin, spot = int((start - moment(0)).total_seconds()), chance.uniform(0.4, 0.8) * length
+        end = begin + chance.randrange(60, 400, 5)
+        planted.add(f"broken {link}")
+        own = standing(f"broken {link}", link, spot, range(begin, end, 5), chance.choice([None, 90.0]))
+        rows += [row for row in own if chance.random() > 0.1]
+        for place in range(1, chance.randrange(4)):
+            queued = range(begin + 10 * place, end + 5 * place, 5)
+            rows += standing(f"behind {link} {place}", link, spot - 10 * place, queued, spacing=10.0)
+    added = frame(spark, "raw_positions", [(-n, moment(0), *row) for n, row in enumerate(rows)])
+
+    before = {row[5] for row in rows_of(find_incidents(raw, roads, nodes))}
+    found = {row[5] for row in rows_of(find_incidents(raw.union(added), roads, nodes))} - before
+    assert len(found & planted) >= 0.9 * len(planted)
+    assert len(found & planted) >= 0.9 * len(found)
+
+
+def plans_from(spark, first_has_green, ticks):
+    """The plans inferred from a junction where a vehicle reaches each of two lines every tick."""
     roads = [road("A", "S", signal_group=0), road("B", "S", signal_group=1), road("S", "Z")]
     rows = [("odd", 1, "A", "Z", 3, None, NAN, None, None)]
-    for t in range(-70, 700, 5):
-        first_has_green = (t - 50) % 70 < 30
-        for link, has_green in {"AS": first_has_green, "BS": not first_has_green}.items():
+    for t in ticks:
+        green = first_has_green(t)
+        for link, has_green in {"AS": green, "BS": not green}.items():
             vehicle = (f"{link}{t}", 1, link[0], "Z")
             then = ("SZ", 20.0) if has_green else (link, 500.0)
             rows += [(*vehicle, t, link, 490.0, None, 9.0), (*vehicle, t + 5, *then, None, 0.0)]
-    plans = infer_plans(frame(spark, "trajectories", rows * 2), frame(spark, "road_links", roads))
+    return infer_plans(frame(spark, "trajectories", rows * 2), frame(spark, "road_links", roads))
+
+
+def test_a_plan_with_a_shifted_start_is_recovered(spark):
+    plans = plans_from(spark, lambda t: (t - 50) % 70 < 30, range(-70, 700, 5))
     assert_same_rows(
-        plans.drop("observations"), [("S", 0, 70, 50, 30, 1.0), ("S", 1, 70, 10, 40, 1.0)]
+        plans.drop("observations"),
+        [("S", 0, 70, 50, 30, 1.0, True), ("S", 1, 70, 10, 40, 1.0, True)],
     )
 
 
+@pytest.mark.parametrize(("cycle", "green"), [(72, 30), (180, 100), (433, 60)])
+def test_unusual_cycles_are_recovered(spark, cycle, green):
+    plans = plans_from(spark, lambda t: t % cycle < green, range(0, 3600, 5))
+    first, second = plans.orderBy("signal_group").collect()
+    assert first.cycle_seconds == second.cycle_seconds == cycle and first.resolved
+    assert abs(first.green_seconds - green) < 5 and abs(second.green_start - green) < 5
+
+
+def test_a_junction_without_a_rhythm_is_unresolved(spark):
+    chance = random.Random(0)
+    plans = plans_from(spark, lambda _: chance.random() < 0.5, range(0, 3600, 5))
+    assert rows_of(plans.select("resolved")) == [(False,), (False,)]
+
+
 def test_inferred_plans_match_the_records_that_they_never_saw(spark, data):
     phases = dict(sql_rows(data, "SELECT node, signal_times FROM road_nodes"))
     exact = [
         (cycle, start, green) == (sum(phases[node]), sum(phases[node][:group]), phases[node][group])
-        for node, group, cycle, start, green, seen, _ in rows_of(infer_signal_timing(spark, data))
+        for node, group, cycle, start, green, seen, *_ in rows_of(infer_signal_timing(spark, data))
         if seen >= 60
     ]
     assert len(exact) >= 20 and sum(exact) >= 0.85 * len(exact)

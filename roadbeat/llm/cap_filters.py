@@ -55,8 +55,8 @@ class ProductCodes:
         first, aside = _unit(np.random.default_rng(0).standard_normal(shape, np.float32))
         aside = _unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
         second = min_cosine * first + math.sqrt(1 - min_cosine**2) * aside
-        passed = [set(zip(*map(np.ndarray.tolist, code.passed_filters(v)))) for v in (first, second)]
-        found = len({pair for pair, _ in passed[0] & passed[1]}) / _TRIAL_PAIRS
+        shared = set(zip(*code.passed_filters(first))) & set(zip(*code.passed_filters(second)))
+        found = len({pair for pair, _ in shared}) / _TRIAL_PAIRS
         if not found:
             raise ValueError(f"Filters cannot find pairs with a cosine as low as {min_cosine}.")
         return replace(code, count=math.ceil(math.log(miss_rate, 1 - found)))

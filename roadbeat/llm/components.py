@@ -32,17 +32,18 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def with_smallest_reachable(
     nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
-    """Add ``component_id``: the smallest ``id`` among the nodes that a node reaches.
+    """Add ``component_id``, the smallest ``id`` that a node reaches, and a ``root`` node.
 
     ``nodes`` has one row for each 64-bit ``node``, and ``links`` joins the nodes ``a`` and ``b``.
-    Null ids are passed over, so ``component_id`` is null only where all reachable ids are.
+    Null ids are passed over, so ``component_id`` is null only where all reachable ids are. The
+    root tells components apart even where ids are null or repeated.
     """
     roots = _roots(materialize(links.select("a", "b"), "links"), links_per_task, depth=0)
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     linked = nodes.join(roots, "node")
     smallest = linked.groupBy("root").agg(F.min("id").alias("component_id"))
     named = lookup(rooted, smallest, "root", "left")
-    return named.withColumn("component_id", F.coalesce("component_id", "id")).drop("root")
+    return named.withColumn("component_id", F.coalesce("component_id", "id"))
 
 
 def _roots(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:

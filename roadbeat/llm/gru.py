@@ -155,7 +155,8 @@ class Network:
             np.add(logits, weights["member_biases"][group], out=by_member[:, rows])
         scores = np.empty(len(targets), states.dtype)
         learning = slopes is not None
-        scores[order] = _softmax(by_class, classes, learning) + _softmax(by_member, members, learning)
+        class_scores = _softmax(by_class, classes, learning)
+        scores[order] = class_scores + _softmax(by_member, members, learning)
         if not learning:
             return scores, None
 
@@ -172,7 +173,7 @@ class Network:
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray, to_gradient: bool) -> np.ndarray:
-    """The log-probability of one row in each column. Overwrites ``logits``, if asked with slopes."""
+    """The log-probability of one row in each column; if asked, ``logits`` become their gradient."""
     cells = chosen.astype(np.int64) * logits.shape[1] + np.arange(logits.shape[1])
     logits -= logits.max(axis=0)
     picked = logits.ravel()[cells]

@@ -49,9 +49,9 @@ def score_documents(
     """Learn from the rows that are not ``held_out``, and score all rows.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end; a null
-    or empty text is just that end. Each row gets ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``
-    (tokens seen in training), ``train_tokens``, ``base_score`` (the log10 probability by word
-    counts alone) and ``score`` (that by the model). Repeated rows count and are returned
+    or empty text is just that end. Each row gets ``doc_id``, ``held_out``, ``n_tokens``,
+    ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (the log10 probability
+    by word counts alone) and ``score`` (that by the model). Repeated rows count and are returned
     repeatedly, and where ``held_out`` is null the row is held out. With nothing to learn from, all
     symbols are equally likely.
     """
@@ -113,7 +113,8 @@ def _lexicon(counts: DataFrame, is_common: Column, symbols: int) -> dict:
     common = counts.where(is_common).toArrow()
     is_end = pc.equal(common["word"], _END_WORD)
     ends = pc.sum(common["count"].filter(is_end)).as_py() or 0
-    ranked = common.filter(pc.invert(is_end)).sort_by([("count", "descending"), ("word", "ascending")])
+    by_rank = [("count", "descending"), ("word", "ascending")]
+    ranked = common.filter(pc.invert(is_end)).sort_by(by_rank)
     words = pa.concat_arrays([pa.array([_END_WORD]), *ranked["word"].cast(pa.string()).chunks])
     common_counts = np.concatenate([[ends], ranked["count"].to_numpy()])
 

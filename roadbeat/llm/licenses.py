@@ -117,7 +117,8 @@ def _votes(docs: DataFrame, table: DataFrame) -> DataFrame:
     places = texts.withColumn("place", F.explode(F.sequence(F.lit(-1), last_place)))
     place = F.col("place")
     hashed = places.withColumn("gram", F.when(place >= 0, _gram_hash("words", place)))
-    hits = hashed.join(F.broadcast(grams), "gram", "left").where("template IS NOT NULL OR place < 0")
+    joined = hashed.join(F.broadcast(grams), "gram", "left")
+    hits = joined.where("template IS NOT NULL OR place < 0")
 
     diagonal = place - F.col("offset")
     context_start = F.greatest(diagonal - F.col("max_edits"), F.lit(0))

@@ -60,7 +60,7 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     max_bucket: int = MAX_BUCKET,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``key``, ``fingerprint`` and ``component_id``.
+    """Each row's ``doc_id``, ``key``, ``fingerprint``, ``component_id``, and its group's ``root``.
 
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest id
     that a document reaches, its own included. Null and blank texts all have the fingerprint zero
@@ -78,7 +78,7 @@ def near_duplicate_groups(
     nodes = materialize(hashed.groupBy("node").agg(F.min("key.doc_id").alias("id")), "distinct")
     links = fingerprint_links(nodes.select("node"), max_distance, max_bucket)
     return lookup(hashed, with_smallest_reachable(nodes, links), "node").select(
-        "key.doc_id", "key", F.col("node").alias("fingerprint"), "component_id"
+        "key.doc_id", "key", F.col("node").alias("fingerprint"), "component_id", "root"
     )
 
 
@@ -87,16 +87,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group, with all its columns: the one with the smallest ``doc_id``.
 
-    Among rows with that same id, one stays. Rows without an id lose against any that has one.
-    A group in which no row has an id keeps one row for each distinct fingerprint.
+    Among a group's rows with that same id, one stays, and rows without an id lose against any that
+    has one. Sharing an id does not make two documents a group.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    # Documents that share an id need not resemble each other, so the id alone names no group.
-    unnamed = F.when(F.isnull("component_id"), F.col("fingerprint"))
-    rows = groups.groupBy("key", F.struct("component_id", unnamed).alias("group")).count()
-    rows = materialize(rows, "groups")
+    rows = materialize(groups.groupBy("key", "root").count(), "groups")
     best = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("kept")
-    judged = lookup(rows, rows.groupBy("group").agg(best), "group")
+    judged = lookup(rows, rows.groupBy("root").agg(best), "root")
     surplus = materialize(judged.where("key <> kept OR count > 1"), "surplus")
     repeated = materialize(surplus.where("key = kept").select("key"), "repeated")
     copies = docs.join(repeated, document_key(docs) == repeated["key"], "left_semi")

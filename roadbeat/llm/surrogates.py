@@ -54,10 +54,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         pending = state.where("surrogate IS NULL").withColumn("digest", F.sha2(seed, 256))
         draw = _draw(attempt // ATTEMPTS_PER_LENGTH).alias("claimed")
         # A claim without a claimant stands for a value that is in use, and beats all others.
-        claims = pending.select("kind", draw, F.col("value").alias("claimant")).unionByName(
-            state.select("kind", F.explode(F.array("value", "surrogate")).alias("claimed")).dropna(),
-            allowMissingColumns=True,
-        )
+        in_use = state.select("kind", F.explode(F.array("value", "surrogate")).alias("claimed"))
+        claims = pending.select("kind", draw, F.col("value").alias("claimant"))
+        claims = claims.unionByName(in_use.dropna(), allowMissingColumns=True)
         is_given_name = is_name & F.col("claimed").isin(list(given_names))
         granted = (
             claims.groupBy("kind", "claimed")
@@ -76,9 +75,8 @@ def _given_name_permutation(key: str) -> dict[str, str]:
     """Each name goes to the next of its script and gender, in an order that the key decides."""
     mapping = {}
     for names in GIVEN_NAMES.values():
-        circle = sorted(
-            names.lower().split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")
-        )
+        hashed = ((hmac.digest(key.encode(), n.encode(), "sha256"), n) for n in names.split())
+        circle = [name.lower() for _, name in sorted(hashed)]
         mapping.update(zip(circle, circle[1:] + circle[:1]))
     return mapping
 

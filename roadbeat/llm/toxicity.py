@@ -79,7 +79,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) knows about.
 
-    At most ``max_examples`` ids are used, chosen by hash, each with its whole text. Null ids and
+    At most ``max_examples`` ids are used, chosen by hash, each with one whole text. Null ids and
     labels are ignored, copies of a text count once, and toxic wins where labels disagree. Without
     examples of both kinds nothing tells texts apart, and all score about the share of toxic ones.
     """
@@ -91,7 +91,8 @@ def fit_toxicity(
         .limit(max_examples)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = materialize(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
+    one_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    examples = materialize(one_each.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
 
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     trial = _fit_likelihoods(examples.where(~set_aside))

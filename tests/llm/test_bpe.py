@@ -49,7 +49,8 @@ def test_digests_of_the_supplied_documents(spark, small_data, library):
     for doc in read_table(spark, small_data, "documents").collect():
         ids = ids_of(library, doc.text)
         hashed = (",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
-        expected.append((doc.doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in hashed)))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in hashed)
+        expected.append((doc.doc_id, len(ids), *digests))
     assert sorted(token_digests(spark, small_data).collect()) == sorted(expected)
 
 
@@ -65,7 +66,7 @@ def test_broken_id_lists_decode_as_in_the_library(spark, library):
     cut_character = ids_of(library, "a😀")[:-1]
     rows = [(0, cut_character), (1, [64, None, 999_999, 65]), (2, None)]
     decoded = decode_documents(spark.createDataFrame(rows, "doc_id INT, token_ids ARRAY<INT>"))
-    assert [row.text for row in sorted(decoded.collect())] == [library.decode(cut_character), "ab", ""]
+    assert sorted(decoded.collect()) == [(0, library.decode(cut_character)), (1, "ab"), (2, "")]
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -15,7 +15,8 @@ def sha256(text):
 
 
 def test_every_reply_is_an_example_with_all_earlier_turns(spark):
-    said = [("user", "Hi"), ("assistant", "Yes 😀"), ("user", "Go"), ("assistant", "No"), ("user", "?")]
+    said = [("user", "Hi"), ("assistant", "Yes 😀"), ("user", "Go"), ("assistant", "No")]
+    said.append(("user", "Why not?"))
     turns = spark.createDataFrame([(1, n, *turn, "") for n, turn in enumerate(said)][::-1], TURNS)
     examples = expand_replies(turns).orderBy("n_turns").collect()
     written = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said]
@@ -26,7 +27,8 @@ def test_every_reply_is_an_example_with_all_earlier_turns(spark):
 
 def test_escaping_hides_control_strings_and_is_undone(spark):
     chance = random.Random(0)
-    texts = ["".join(chance.choices(["<", "|", "\\", ">", "im_end", "$1"], k=9)) for _ in range(800)]
+    parts = ["<", "|", "\\", ">", "im_end", "$1"]
+    texts = ["".join(chance.choices(parts, k=9)) for _ in range(800)]
     escaped = escape(F.col("text"))
     rows = spark.createDataFrame([(t,) for t in texts], "text STRING")
     for text, hidden, restored in rows.select("text", escaped, unescape(escaped)).collect():

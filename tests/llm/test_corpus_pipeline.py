@@ -44,7 +44,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data):
 
 def test_an_empty_corpus_gives_an_empty_result(spark, small_data, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        read_table(spark, small_data, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+        read_table(spark, small_data, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 

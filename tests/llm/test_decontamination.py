@@ -50,7 +50,7 @@ def test_items_of_any_size_are_found_in_long_documents_even_in_part(spark):
 
 def test_odd_rows(spark):
     question = "Which is the largest city of España today?"
-    items = spark.createDataFrame([(1, question), (1, question), (2, None), (3, "too short")], ITEMS)
+    items = spark.createDataFrame([(1, question)] * 2 + [(2, None), (3, "too short")], ITEMS)
     leak = "So: WHICH is the largest—city of ESPAÑA, today"
     rows = [(1, leak, "a"), (1, leak, "b"), (1, "too short", "c"), (None, leak, "d")]
     docs = spark.createDataFrame([*rows, (None, None, "e"), (2, "", "f")], DOCS)

@@ -34,21 +34,23 @@ def test_base_phrases_equal_a_plain_search(spark, tmp_path):
     chance = random.Random(0)
     parts = ["cc by nc", "CC-BY", "nc", "under the", "MIT_license", "apache license", "version 2.0"]
     texts = [" ".join(chance.choices([*parts, "é", "\n"], k=n % 40)) for n in range(300)]
-    texts += [None, "", "cc by ncé", "cc\u00a0by nc", "x " * 100_000 + "cc by nc", "cc by nc " * 500]
+    texts += [None, "", "cc by ncé", "cc\u00a0by nc", "x " * 100_000 + "cc by nc"]
+    texts.append("cc by nc " * 500)
     rows = [(n, text, "") for n, text in enumerate(texts)]
     rows += [rows[-1], (0, "cc by nc", ""), (None, "cc by nc", ""), (None, None, "")]
     spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     found = license_labels(spark, str(tmp_path)).collect()
     expected = [plain_search(doc_id, text) for doc_id, text, _ in rows]
     assert sorted((row[:6] for row in found), key=str) == sorted(expected, key=str)
-    assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in found)
+    for row in found:
+        assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
 
 
 def test_an_edited_notice_is_one_match_and_a_jumbled_one_is_none(spark):
     notice = [word.decode() for word in words_of(NOTICES[0].text)]
     edited = [*notice[:10], "acme", "inc", *notice[10:30], *notice[31:40], "other", *notice[41:]]
     half = len(notice) // 2
-    texts = [["a", "b", *edited, "c"], notice + notice, notice[half:] + notice[:half], notice[:half]]
+    texts = [["a", "b", *edited, "c"], notice * 2, notice[half:] + notice[:half], notice[:half]]
     docs = spark.createDataFrame([(n, " ".join(text), "") for n, text in enumerate(texts)], DOCS)
     found = [row.matches for row in scan_licenses(docs).orderBy("doc_id").collect()]
     size = len(notice)

@@ -55,7 +55,8 @@ def test_document_groups_equal_brute_force(spark, small_data):
     docs = read_table(spark, small_data, "documents").collect()
     values = [plain_fingerprint(doc.text) for doc in docs]
     ids = [doc.doc_id for doc in docs]
-    expected = zip(ids, map("{:016x}".format, values), smallest_reachable(ids, within_three_bits(values)))
+    groups = smallest_reachable(ids, within_three_bits(values))
+    expected = zip(ids, map("{:016x}".format, values), groups)
     assert sorted(simhash_groups(spark, small_data).collect()) == sorted(expected)
 
 
@@ -77,7 +78,7 @@ def test_components_span_many_tasks(spark):
     chain, star = [(n, n + 1) for n in range(150)], [(1000, n) for n in range(500, 650)]
     links = spark.createDataFrame(chain + star, "a BIGINT, b BIGINT")
     nodes = spark.range(1002).selectExpr("id AS node", "id")
-    found = {row.id: row.component_id for row in with_smallest_reachable(nodes, links, 120).collect()}
+    found = dict(with_smallest_reachable(nodes, links, 120).select("id", "component_id").collect())
     linked = dict.fromkeys(range(151), 0) | dict.fromkeys([*range(500, 650), 1000], 500)
     assert found == {n: n for n in range(1002)} | linked
 
@@ -92,19 +93,20 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
         (7, None, "e"),
         (8, "", "f"),
         (9, "one of a kind, this", "g"),
+        (9, "only the id is shared", "h"),
     ]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, key STRING")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.key for row in kept.collect()) == ["b", "d", "e", "g"]
+    assert sorted(row.key for row in kept.collect()) == ["b", "d", "e", "g", "h"]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
 def test_list_decoding_finds_exactly_the_filters_that_are_passed():
     code = ProductCodes(count=1, books=3, words=12, width=16)
     products = np.random.default_rng(0).normal(0, 0.15, size=(200, 3, 12))
-    sums = products[:, 0, :, None, None] + products[:, 1, None, :, None] + products[:, 2, None, None]
-    expected = np.nonzero(sums.reshape(200, -1) >= code.threshold)
+    sums = np.array([np.add.outer(np.add.outer(a, b), c).ravel() for a, b, c in products])
+    expected = np.nonzero(sums >= code.threshold)
     assert sorted(zip(*code.decode(products))) == sorted(zip(*expected))
 
 

@@ -10,18 +10,22 @@ from roadbeat.llm.pii_patterns import GIVEN_NAMES
 
 DOCS = "doc_id BIGINT, text STRING, n_chars BIGINT, row STRING"
 
+PHONES = ("(017) 555-7713", "017-555-7713")
+CARDS = ("4111 1111 1111 1111", "4111111111111111")
+RUSSIANS = ("Ольга", "Петрова", "Иван", "Петров")
+
 # A text, and the entities in it.
 SAMPLES = [
     ("Write to Jo.Doe9@mail.example.com!", {"Jo.Doe9@mail.example.com": "email"}),
     ("JO.DOE9@MAIL.EXAMPLE.COM", {"JO.DOE9@MAIL.EXAMPLE.COM": "email"}),
-    ("Call +1 (017) 555-7713 😀 or 017-555-7713.", {"(017) 555-7713": "phone", "017-555-7713": "phone"}),
+    ("Call +1 (017) 555-7713 😀 or 017-555-7713.", dict.fromkeys(PHONES, "phone")),
     ("Tel. +49 30 1234567, ssn 078-05-1120", {"30 1234567": "phone", "078-05-1120": "ssn"}),
-    ("4111 1111 1111 1111 or 4111111111111111", {"4111 1111 1111 1111": "card", "4111111111111111": "card"}),
+    ("4111 1111 1111 1111 or 4111111111111111", dict.fromkeys(CARDS, "card")),
     ("Pay DE89 3704 0044 0532 0130 00", {"DE89 3704 0044 0532 0130 00": "iban"}),
-    ("From 10.200.3.44 and 2001:db8::ff00:42", {"10.200.3.44": "ipv4", "2001:db8::ff00:42": "ipv6"}),
+    ("At 10.200.3.44, 2001:db8::ff00:42", {"10.200.3.44": "ipv4", "2001:db8::ff00:42": "ipv6"}),
     ('my_token = "04dbebab91ab85687d33" ok', {"04dbebab91ab85687d33": "secret"}),
     ("Anna Brandt met Dr. Okafor.", {"Anna": "name", "Brandt": "name", "Okafor": "name"}),
-    ("Это Ольга Петрова и Иван Петров", dict.fromkeys(["Ольга", "Петрова", "Иван", "Петров"], "name")),
+    ("Это Ольга Петрова и Иван Петров", dict.fromkeys(RUSSIANS, "name")),
 ]
 CLEAN = [None, "", "On 01.02.2024 at 12:30:45, version 1.2.3.4.5 cost 1999 2000 2001 2002 euros."]
 CLEAN += ["The token = expired. Anna left. New York", "word " * 200_000, "a." * 50_000 + "@"]
@@ -61,7 +65,7 @@ def test_only_the_entities_change(rows):
 
 def test_one_entity_gets_one_surrogate_in_all_its_spellings(rows, surrogate):
     assert surrogate["Jo.Doe9@mail.example.com"].upper() == surrogate["JO.DOE9@MAIL.EXAMPLE.COM"]
-    for one, other in [("(017) 555-7713", "017-555-7713"), ("4111 1111 1111 1111", "4111111111111111")]:
+    for one, other in (PHONES, CARDS):
         assert re.findall(r"\d", surrogate[one]) == re.findall(r"\d", surrogate[other])
     assert entities(rows[len(SAMPLES)]) == [surrogate["Brandt"]] * 2
 

@@ -173,6 +173,44 @@ def runs(
     return join_pieces(run_pieces(rows, keys, order, **rule), keys, **rule)
 
 
+def numbered_runs(rows: DataFrame, key: str, order: str, same: str) -> DataFrame:
+    """Like :func:`runs`, with each run's ``number`` from 1 and the run ``following`` it.
+
+    Each slice numbers its own pieces. Its first and last piece then meet those of the key's other
+    slices, where they are joined up and learn how many runs came before the slice.
+    """
+    inside = Window.partitionBy(key, "slice").orderBy("first")
+    across = Window.partitionBy(key, "_zone").orderBy("first")
+    following = F.lead(F.struct(same, "first"))
+    at_end = F.col("opens") | F.col("closes")
+    continues = F.col("opens") & F.col(same).eqNullSafe(F.lag(same).over(across))
+    continues &= F.lag("closes", default=False).over(across)
+    slice_size = F.when(F.col("closes"), F.col("number")).otherwise(0)
+    pieces_before = F.sum(slice_size).over(across) - slice_size
+    pieces = (
+        run_pieces(rows, [key], order, same=[same])
+        .withColumns({"number": F.row_number().over(inside), "following": following.over(inside)})
+        .withColumn("_zone", F.when(~at_end, F.col("slice")))
+        .withColumns(
+            {"_continues": continues, "following": F.coalesce("following", following.over(across))}
+        )
+        .withColumns(
+            {
+                "_run": F.count_if(~F.col("_continues")).over(across),
+                "_before": F.when(at_end, pieces_before - F.count_if("_continues").over(across)),
+            }
+        )
+    )
+    joined = pieces.groupBy(key, "_zone", "_run", same).agg(
+        F.min(F.struct("first", "slice", "number", "_before")).alias("_head"),
+        F.max(F.struct("last", "following")).alias("_tail"),
+        F.sum("readings").alias("readings"),
+    )
+    number = F.col("number") + F.max("_before").over(Window.partitionBy(key, "slice"))
+    whole = joined.select(key, same, "_head.*", "_tail.*", "readings")
+    return whole.withColumn("number", number).drop("slice", "_before")
+
+
 def run_pieces(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from roadbeat.catalog import job
 from roadbeat.functions.readings import weighted_mean
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.quantiles import histogram, percentiles
-from roadbeat.operators.sequences import runs, slice_of, with_following, with_running_total
+from roadbeat.operators.sequences import numbered_runs, slice_of, with_following
 from roadbeat.operators.trajectories import (
     link_entries,
     link_readings,
@@ -27,11 +27,9 @@ ROUTE_SEPARATOR = ">"
 
 def numbered_visits(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     """Each vehicle's visits in order; a visit's travel time ends when the next one begins."""
-    visits = runs(link_readings(trajectories, roads), ["name"], "t", same=["link"])
-    visits = with_following(visits, ["name"], "first", ["link", "first"])
-    return with_running_total(visits, ["name"], ["first"], slice_of("first"), "visit_no").select(
+    return numbered_runs(link_readings(trajectories, roads), "name", "t", "link").select(
         "name",
-        F.col("visit_no").cast("int"),
+        F.col("number").cast("int").alias("visit_no"),
         "link",
         F.col("first").alias("enter_t"),
         F.col("last").alias("last_t"),

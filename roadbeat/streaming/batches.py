@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_MOST_LISTED_PERIODS = 1000
+
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: float | None = None
@@ -47,5 +49,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def in_periods_of(rows: DataFrame, period: str) -> Column:
-    """A filter for the days or hours that ``rows`` touch, which lets a read skip other folders."""
-    return F.col(period).isin([row[period] for row in rows.select(period).distinct().collect()])
+    """A filter that lets a read skip the folders of days or hours that ``rows`` do not touch.
+
+    Where those are too many to list, it lets all pass that lie between the first and the last.
+    """
+    periods = rows.select(period).distinct()
+    listed = [row[period] for row in periods.limit(_MOST_LISTED_PERIODS + 1).collect()]
+    if len(listed) <= _MOST_LISTED_PERIODS:
+        return F.col(period).isin(listed)
+    return F.col(period).between(*periods.agg(F.min(period), F.max(period)).first())

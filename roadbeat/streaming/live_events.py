@@ -6,7 +6,7 @@ a vehicle and an hour, that it touches, and replaces the results of those.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,13 +43,20 @@ class _Cells:
 
 
 @contextmanager
-def _cells_around(readings: DataFrame, before: int = 0, after: int = 0) -> Iterator[_Cells]:
-    """The cells that hold the readings, or a time up to so many seconds from one."""
-    hours = F.sequence(slice_of(F.col("second") - before), slice_of(F.col("second") + after))
-    with cached(readings.select("name", F.explode(hours).alias("slice")).distinct()) as pairs:
+def _cells(rows: DataFrame, first: Column, last: Column) -> Iterator[_Cells]:
+    """The cells of each row's vehicle, from its ``first`` to its ``last`` hour."""
+    hours = F.explode(F.sequence(first, last)).alias("slice")
+    with cached(rows.select("name", hours).distinct()) as pairs:
         yield _Cells(pairs, in_periods_of(pairs, "slice"))
 
 
+def _cells_around(
+    readings: DataFrame, before: int = 0, after: int = 0
+) -> AbstractContextManager[_Cells]:
+    """The cells that hold the readings, or a time up to so many seconds from one."""
+    return _cells(readings, slice_of(F.col("second") - before), slice_of(F.col("second") + after))
+
+
 class _ReadingLog:
     """Every reading that a stream has delivered, with the given fields."""
 
@@ -120,8 +127,9 @@ def _link_changes(readings: DataFrame, roads: DataFrame, reach: int) -> DataFram
 def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None) -> LiveTable:
     """An alert for each time a vehicle stands on one link for a minute or more, ongoing or not.
 
-    A stall can span many hours. Its piece in each cell is kept, so that the stalls of a vehicle
-    can be put together again without reading the cells that did not change.
+    A stall can span many hours. Its piece in each cell is kept, and its extent is filed under each
+    of its hours. So the stalls around the cells of a batch can be put together again from the
+    pieces of just their own hours.
     """
     measured = identified(positions.where(F.isnotnull("link") & is_usable("speed")))
     measured = measured.withColumn("standing", F.col("speed") < STANDING_SPEED)
@@ -130,13 +138,21 @@ def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None
         f"{folder}/pieces",
         "name STRING, slice BIGINT, first BIGINT, last BIGINT, link STRING, readings BIGINT, "
         "place STRUCT<second: BIGINT, position: FLOAT>, opens BOOLEAN, closes BOOLEAN",
-        ("name", "slice", "first"),
+        ("name", "first"),
+        divided_by="slice",
+    )
+    extents = UpsertTable(
+        f"{folder}/extents",
+        "name STRING, first BIGINT, last BIGINT, slice BIGINT",
+        ("name", "first"),
+        divided_by="slice",
     )
     stalls = UpsertTable(
         f"{folder}/stalls",
         "name STRING, start_time TIMESTAMP, end_time TIMESTAMP, link STRING, readings BIGINT, "
-        "position FLOAT",
+        "position FLOAT, slice BIGINT",
         ("name", "start_time"),
+        divided_by="slice",
     )
     spark = positions.sparkSession
     rule = {"max_gap": _STALL_GAP_SECONDS, "measures": {"place": F.min}}
@@ -155,23 +171,36 @@ def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None
                 batch_id,
                 remove=touched.select_from(pieces.read(spark, before=batch_id)),
             )
-            theirs, outdated = (
-                lookup(rows, touched.pairs.select("name").distinct(), "name", "left_semi")
-                for rows in (pieces.read(spark), stalls.read(spark, before=batch_id))
-            )
-            whole = join_pieces(theirs, ["name"], same=["link"], **rule).where(long_enough)
-            alerts = whole.withColumns(
-                {
-                    "start_time": F.timestamp_seconds("first"),
-                    "end_time": F.timestamp_seconds("last"),
-                    "position": F.col("place.position"),
-                }
-            )
-            stalls.upsert(alerts, batch_id, remove=outdated)
+            with _cells(touched.pairs, F.col("slice") - 1, F.col("slice") + 1) as beside:
+                nearby = beside.select_from(extents.read(spark, before=batch_id))
+                nearby = nearby.select("name", "first", "last").distinct()
+                hours = beside.pairs.unionByName(_in_each_hour(nearby).select("name", "slice"))
+                with _cells(hours, F.col("slice"), F.col("slice")) as needed:
+                    theirs = needed.select_from(pieces.read(spark))
+                    whole = join_pieces(theirs, ["name"], same=["link"], **rule).where(long_enough)
+                    replace(_bordering(whole, touched), _bordering(nearby, touched), batch_id)
+
+    def replace(new: DataFrame, old: DataFrame, batch_id: int) -> None:
+        start = {"start_time": F.timestamp_seconds("first"), "slice": slice_of("first")}
+        rest = {"end_time": F.timestamp_seconds("last"), "position": F.col("place.position")}
+        with cached(new), cached(old):
+            extents.upsert(_in_each_hour(new), batch_id, remove=_in_each_hour(old))
+            stalls.upsert(new.withColumns(start | rest), batch_id, remove=old.withColumns(start))
 
     return keep_table(measured, stalls, update, folder, interval)
 
 
+def _in_each_hour(stalls: DataFrame, margin: int = 0) -> DataFrame:
+    """Repeat each stall for every hour that it reaches, or comes within ``margin`` seconds of."""
+    hours = F.sequence(slice_of(F.col("first") - margin), slice_of(F.col("last") + margin))
+    return stalls.withColumn("slice", F.explode(hours))
+
+
+def _bordering(stalls: DataFrame, cells: _Cells) -> DataFrame:
+    """The stalls that a reading in one of the cells could lengthen, shorten or split."""
+    return cells.select_from(_in_each_hour(stalls, _STALL_GAP_SECONDS)).drop("slice").distinct()
+
+
 @job
 def stream_link_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

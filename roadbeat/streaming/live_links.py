@@ -4,7 +4,7 @@ Each function starts a stream that keeps its tables and its checkpoint under ``f
 again with the same folder, it carries on from there.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
@@ -39,6 +39,7 @@ def _minute_means(positions: DataFrame, mean: str) -> DataFrame:
         positions.where(is_usable("speed"))
         .groupBy("link", period_start("event_time", MINUTE).alias("minute_start"))
         .agg(F.count("*").alias("readings"), F.avg("speed").alias(mean))
+        .withColumn("day", utc_date("minute_start"))
     )
 
 
@@ -46,8 +47,10 @@ def keep_link_windows(messages: DataFrame, folder: str, interval: float | None =
     """Count and speed per link over one-minute windows that start every half minute."""
     table = UpsertTable(
         f"{folder}/windows",
-        "link STRING, window_start TIMESTAMP, vcount BIGINT, vspeed DOUBLE, max_speed DOUBLE",
+        "link STRING, window_start TIMESTAMP, vcount BIGINT, vspeed DOUBLE, max_speed DOUBLE, "
+        "day DATE",
         ("link", "window_start"),
+        divided_by="day",
     )
     windows = (
         _link_speeds(messages)
@@ -58,6 +61,7 @@ def keep_link_windows(messages: DataFrame, folder: str, interval: float | None =
             F.max(finite("speed")).alias("max_speed"),
         )
         .withColumn("window_start", F.col("window.start"))
+        .withColumn("day", utc_date("window_start"))
     )
     return keep_table(windows, table, table.upsert, folder, interval)
 
@@ -69,8 +73,9 @@ def keep_congestion_alerts(
     table = UpsertTable(
         f"{folder}/alerts",
         "link STRING, minute_start TIMESTAMP, readings BIGINT, mean_speed DOUBLE, "
-        "speed_ratio DOUBLE",
+        "speed_ratio DOUBLE, day DATE",
         ("link", "minute_start"),
+        divided_by="day",
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
@@ -127,20 +132,28 @@ def keep_live_report(messages: DataFrame, folder: str, interval: float | None =
 
 
 def usual_speeds(stats: DataFrame) -> DataFrame:
-    """Each link's ``usual_speed`` over all days up to ``after``, valid up to the day ``until``."""
+    """Each link's ``usual_speed`` over all days up to and including each ``day`` that it has."""
     # A link has one row per day here.
-    by_day = Window.partitionBy("link").orderBy("after")
+    by_day = Window.partitionBy("link").orderBy("day")
     speed_sum, weight = (F.sum(name).over(by_day) for name in ("speed_sum", "speed_weight"))
     return (
         timed(stats.where(F.isnotnull("link") & is_usable("vspeed")))
-        .groupBy("link", utc_date("event_time").alias("after"))
+        .groupBy("link", utc_date("event_time").alias("day"))
         .agg(*stored_totals(F.col("vspeed")))
-        .select(
-            "link",
-            "after",
-            F.lead("after").over(by_day).alias("until"),
-            F.try_divide(speed_sum, weight).alias("usual_speed"),
-        )
+        .select("link", "day", F.try_divide(speed_sum, weight).alias("usual_speed"))
+    )
+
+
+def _usual_before(days: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``usual_speed`` that each ``link`` had reached before a ``day``."""
+    # A live day sorts ahead of the same day of history, and takes over the last speed before it.
+    in_order = Window.partitionBy("link").orderBy("day", "is_history")
+    known = history.join(days, "link", "left_semi").withColumn("is_history", F.lit(True))
+    return (
+        known.unionByName(days.withColumn("is_history", F.lit(False)), allowMissingColumns=True)
+        .withColumn("usual_speed", F.last("usual_speed", ignorenulls=True).over(in_order))
+        .where("NOT is_history")
+        .drop("is_history")
     )
 
 
@@ -151,16 +164,15 @@ def keep_speed_vs_history(
     table = UpsertTable(
         f"{folder}/comparison",
         "link STRING, minute_start TIMESTAMP, readings BIGINT, live_speed DOUBLE, "
-        "usual_speed DOUBLE, speed_ratio DOUBLE",
+        "usual_speed DOUBLE, speed_ratio DOUBLE, day DATE",
         ("link", "minute_start"),
+        divided_by="day",
     )
     history = materialize(usual_speeds(stats), "usual-speeds")
-    day = F.col("day")
-    applies: Column = (day > F.col("after")) & (day <= F.coalesce("until", "day"))
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed.withColumn("day", utc_date("minute_start"))) as minutes:
-            usual = minutes.select("link", "day").distinct().join(history, "link").where(applies)
+        with cached(changed) as minutes:
+            usual = _usual_before(minutes.select("link", "day").distinct(), history)
             compared = lookup(minutes, usual, ["link", "day"], "left")
             ratio = F.try_divide("live_speed", "usual_speed")
             table.upsert(compared.withColumn("speed_ratio", ratio), batch_id)

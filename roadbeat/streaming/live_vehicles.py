@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
 from roadbeat.functions.readings import usable
+from roadbeat.functions.times import DAY
 from roadbeat.operators.columns import timed, type_of
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.positions import decode
 from roadbeat.operators.sequences import slice_of
 from roadbeat.sources.tables import stream_table
 from roadbeat.sources.topics import stored_topic
-from roadbeat.streaming.batches import cached
+from roadbeat.streaming.batches import cached, in_periods_of
 from roadbeat.streaming.upsert_table import LiveTable, UpsertTable, keep_table
 from roadbeat.workspace import output_folder
 
@@ -35,23 +36,30 @@ def keep_first_arrivals(
     """The first message to reach the broker for each vehicle and time.
 
     ``dropDuplicates`` would keep whichever is read first, which varies with batches and
-    partitions. A running minimum does not.
+    partitions, and would hold every key in the state store. Instead each batch is compared with
+    the stored rows of its own hours.
     """
     table = UpsertTable(
         f"{folder}/positions",
-        "name STRING, event_time TIMESTAMP, msg_partition BIGINT, msg_offset BIGINT, link STRING, "
-        "position FLOAT, speed FLOAT",
+        "name STRING, event_time TIMESTAMP, broker_ts TIMESTAMP, msg_partition BIGINT, "
+        "msg_offset BIGINT, link STRING, position FLOAT, speed FLOAT, hour BIGINT",
         ("name", "event_time"),
+        divided_by="hour",
     )
-    payload = ("link", "position", "speed")
+    payload, keys = ("link", "position", "speed"), ["hour", *table.keys]
     arrival = F.struct("broker_ts", "msg_partition", "msg_offset", *payload)
-    firsts = (
-        identified(decode(messages, ("name", "time", *payload)))
-        .groupBy(*table.keys)
-        .agg(F.min(arrival).alias("first"))
-        .select(*table.keys, "first.*")
-    )
-    return keep_table(firsts, table, table.upsert, folder, interval)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.groupBy(slice_of("second").alias("hour"), *table.keys)
+        with cached(firsts.agg(F.min(arrival).alias("first"))) as arrived:
+            stored = table.read(batch.sparkSession, before=batch_id)
+            same_hours = stored.where(in_periods_of(arrived, "hour"))
+            rivals = same_hours.select(*keys, arrival.alias("old"))
+            earlier = arrived.join(rivals, keys, "left").where("old IS NULL OR first < old")
+            table.upsert(earlier.select(*keys, "first.*"), batch_id)
+
+    positions = identified(decode(messages, ("name", "time", *payload)))
+    return keep_table(positions, table, update, folder, interval)
 
 
 def keep_latest_positions(
@@ -83,19 +91,22 @@ def keep_trip_sessions(
     """Each vehicle's trips, open ones included; a late row can join two of them into one.
 
     The state is a table of legs, the totals of one trip on one link. A batch merges its rows with
-    the legs of the trips that it comes near, and replaces those trips.
+    the legs of the trips that it comes near, and replaces those trips. A leg is filed under every
+    day of its trip, so a batch reads only the days of its own rows.
     """
     legs = UpsertTable(
         f"{folder}/legs",
         "name STRING, first BIGINT, last BIGINT, link STRING, row_count BIGINT, speed_sum DOUBLE, "
-        "speed_n BIGINT",
+        "speed_n BIGINT, day BIGINT",
         ("name", "first", "last", "link"),
+        divided_by="day",
     )
     trips = UpsertTable(
         f"{folder}/trips",
         "name STRING, start_time TIMESTAMP, end_time TIMESTAMP, row_count BIGINT, links BIGINT, "
-        "mean_speed DOUBLE",
+        "mean_speed DOUBLE, day BIGINT",
         ("name", "start_time"),
+        divided_by="day",
     )
     spark = positions.sparkSession
 
@@ -105,7 +116,7 @@ def keep_trip_sessions(
             cached(_legs_near(legs.read(spark, before=batch_id), arrived)) as earlier,
             cached(_joined_legs(earlier.unionByName(arrived))) as joined,
         ):
-            legs.upsert(joined, batch_id, remove=earlier)
+            legs.upsert(_on_each_day(joined), batch_id, remove=_on_each_day(earlier))
             trips.upsert(_trips(joined), batch_id, remove=_trips(earlier))
 
     return keep_table(identified(positions), trips, update, folder, interval)
@@ -126,15 +137,25 @@ def _short_legs(positions: DataFrame) -> DataFrame:
     )
 
 
+def _on_each_day(spans: DataFrame) -> DataFrame:
+    """Repeat each row for every ``day`` from its ``first`` to its ``last`` second."""
+    days = F.sequence(slice_of("first", DAY), slice_of("last", DAY))
+    return spans.withColumn("day", F.explode(days))
+
+
 def _legs_near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored legs of the trips that reach into the time span of their vehicle's new rows."""
-    spans = arrived.groupBy("name").agg(
-        (F.min("first") - TRIP_BREAK_SECONDS).alias("after"),
-        (F.max("last") + TRIP_BREAK_SECONDS).alias("before"),
+    """The stored legs of the trips that reach into a day's span of their vehicle's new rows."""
+    reach = {
+        "first": F.col("first") - TRIP_BREAK_SECONDS,
+        "last": F.col("last") + TRIP_BREAK_SECONDS,
+    }
+    spans = (
+        _on_each_day(arrived.withColumns(reach))
+        .groupBy("name", "day")
+        .agg(F.min("first").alias("after"), F.max("last").alias("before"))
     )
-    recent = stored.where(F.col("last") > spans.agg(F.min("after")).scalar())
-    near = lookup(recent, spans, "name").where("last > after AND first < before")
-    return near.drop("after", "before")
+    near = lookup(stored.where(in_periods_of(spans, "day")), spans, ["name", "day"])
+    return near.where("last > after AND first < before").drop("day", "after", "before").distinct()
 
 
 def _joined_legs(legs: DataFrame) -> DataFrame:
@@ -168,6 +189,7 @@ def _trips(legs: DataFrame) -> DataFrame:
         "name",
         F.timestamp_seconds("first").alias("start_time"),
         F.timestamp_seconds("last").alias("end_time"),
+        slice_of("first", DAY).alias("day"),
     ).agg(
         F.sum("row_count").alias("row_count"),
         F.count("link").alias("links"),
@@ -181,7 +203,8 @@ def stream_dedupe_positions(
 ) -> DataFrame:
     """Keep one position per vehicle and time from the topic, however late it is sent again."""
     folder = output_folder(spark, out_dir, "first-arrivals")
-    return keep_first_arrivals(stored_topic(data_dir).subscribe(spark), folder).final()
+    firsts = keep_first_arrivals(stored_topic(data_dir).subscribe(spark), folder)
+    return firsts.final().drop("broker_ts")
 
 
 @job

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,16 @@ from roadbeat.sources.stores import write_divided
 from roadbeat.sources.tables import no_rows
 from roadbeat.streaming.batches import BatchHandler, finish, start_batches
 
-_FINISHED_BATCH = re.compile(r"kind=(?P<kind>\w+)/batch_id=(?P<batch_id>-?\d+)/_SUCCESS$")
+_FOLDER = re.compile(r"kind=(?P<kind>\w+)/batch_id=(?P<batch_id>-?\d+)/(?P<entry>[^/]+)$")
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+class _Part(NamedTuple):
+    """What one write put into one division. A snapshot sorts after the changes that it holds."""
+
+    batch_id: int
+    kind: str
+    division: str
 
 
 @dataclass(frozen=True)
@@ -20,9 +30,9 @@ class UpsertTable:
     """Each batch writes only the rows it changes, and a read takes the newest row of each key.
 
     A batch goes to a folder of its own and shows once that is complete, so repeating it is safe.
-    Every ``snapshot_every`` batches the whole table is written instead. Reads start from the
-    latest snapshot, so older folders can be left to the storage's expiry rules. ``divided_by``
-    names a time column that follows from the key; filters on it skip folders.
+    ``divided_by`` names a time column that follows from the key; filters on it skip folders.
+    Every ``snapshot_every`` batches, the divisions that have changed are written whole. A read
+    starts from each division's latest snapshot and never needs the changes before that.
     """
 
     path: str
@@ -39,58 +49,68 @@ class UpsertTable:
         if remove is not None:
             deletions = remove.select(*self._identity).withColumn("present", F.lit(False))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        kind = "changes"
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            earlier = self.read(spark, before=batch_id).withColumn("present", F.lit(True))
-            versions = earlier.withColumn("batch_id", F.lit(batch_id - 1)).unionByName(
-                changes.withColumn("batch_id", F.lit(batch_id))
-            )
-            kind, changes = "snapshot", self._newest(versions)
-        folder = f"{self.path}/kind={kind}/batch_id={batch_id}"
-        if self.divided_by:
-            write_divided(changes, folder, self.divided_by)
-        else:
-            changes.write.mode("overwrite").parquet(folder)
+            self._take_snapshot(spark, before=batch_id)
+        self._write(changes, _CHANGES, batch_id)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
-        empty = no_rows(spark, self.schema)
-        folders = self._folders(spark, before)
-        if not folders:
+        empty, parts = no_rows(spark, self.schema), self._live_parts(spark, before)
+        if not parts:
             return empty
-        reader = spark.read.schema(f"{self.schema}, present BOOLEAN, batch_id BIGINT")
-        versions = reader.option("basePath", self.path).parquet(*folders)
-        current = self._newest(versions) if len(folders) > 1 else versions.where("present")
-        return current.select(*empty.columns)
+        return self._newest(spark, parts).where("present").select(*empty.columns)
 
     def is_started(self, spark: SparkSession) -> bool:
         """Whether any batch has been written."""
-        return bool(self._folders(spark, None))
+        return bool(self._parts(spark, "_SUCCESS"))
 
     @property
     def _identity(self) -> list[str]:
         return [*self.keys, *([self.divided_by] if self.divided_by else [])]
 
-    def _folders(self, spark: SparkSession, before: int | None) -> list[str]:
-        """The complete batch folders from the latest snapshot on."""
-        batches = sorted(
-            (int(found["batch_id"]), found["kind"])
-            for marker in matching_paths(spark, f"{self.path}/kind=*/batch_id=*/_SUCCESS")
-            if (found := _FINISHED_BATCH.search(marker))
-        )
-        needed: list[str] = []
-        for batch_id, kind in batches:
-            if before is None or batch_id < before:
-                folder = f"{self.path}/kind={kind}/batch_id={batch_id}"
-                needed = [folder] if kind == "snapshot" else [*needed, folder]
-        return needed
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        not_values = (*self._identity, "batch_id", "kind")
-        others = [name for name in versions.columns if name not in not_values]
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        folder = f"{self.path}/kind={kind}/batch_id={batch_id}"
+        if self.divided_by:
+            write_divided(rows, folder, self.divided_by)
+        else:
+            rows.write.mode("overwrite").parquet(folder)
+
+    def _take_snapshot(self, spark: SparkSession, before: int) -> None:
+        parts = self._live_parts(spark, before)
+        changed = {part.division for part in parts if part.kind == _CHANGES}
+        if changed:
+            newest = self._newest(spark, [part for part in parts if part.division in changed])
+            # Fresh deletions stay for one snapshot, so that an emptied division gets one too.
+            kept = newest.where(F.col("present") | (F.col("kind") == _CHANGES))
+            self._write(kept.drop("kind", "batch_id"), _SNAPSHOT, before - 1)
+
+    def _parts(self, spark: SparkSession, entry: str) -> list[_Part]:
+        paths = matching_paths(spark, f"{self.path}/kind=*/batch_id=*/{entry}")
+        found = map(_FOLDER.search, paths)
+        return sorted(_Part(int(it["batch_id"]), it["kind"], it["entry"]) for it in found)
+
+    def _live_parts(self, spark: SparkSession, before: int | None) -> list[_Part]:
+        """The parts of complete writes, from the latest snapshot of their division on."""
+        parts = [part._replace(division="") for part in self._parts(spark, "_SUCCESS")]
+        complete = {part[:2] for part in parts if before is None or part.batch_id < before}
+        needed: dict[str, list[_Part]] = {}
+        for part in self._parts(spark, f"{self.divided_by}=*") if self.divided_by else parts:
+            if part[:2] in complete:
+                earlier = [] if part.kind == _SNAPSHOT else needed.get(part.division, [])
+                needed[part.division] = [*earlier, part]
+        return [part for own in needed.values() for part in own]
+
+    def _newest(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
+        """The last version of each key in these parts, be it a deletion."""
+        folders = [f"{self.path}/kind={p.kind}/batch_id={p.batch_id}/{p.division}" for p in parts]
+        reader = spark.read.schema(f"{self.schema}, present BOOLEAN, kind STRING, batch_id BIGINT")
+        versions = reader.option("basePath", self.path).parquet(*folders)
+        if len({part[:2] for part in parts}) == 1:
+            return versions
+        others = [name for name in versions.columns if name not in self._identity]
         newest = F.max_by(F.struct(*others), F.struct("batch_id", "present"))
         rows = versions.groupBy(*self._identity).agg(newest.alias("_row"))
-        return rows.select(*self._identity, "_row.*").where("present")
+        return rows.select(*self._identity, "_row.*")
 
 
 @dataclass(frozen=True)

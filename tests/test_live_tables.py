@@ -1,9 +1,19 @@
 """Live tables end up the same however the feed is cut into batches, restarted or repeated."""
 
+import json
 from pathlib import Path
 
 import pytest
-from support import add_rows, assert_matches_sql, assert_same_rows, frame, table_rows
+from support import (
+    add_rows,
+    as_messages,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    moment,
+    table_rows,
+    time_text,
+)
 
 from roadbeat.catalog import all_jobs, expected_sql
 from roadbeat.streaming.upsert_table import UpsertTable
@@ -51,6 +61,63 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, awkward_data, tmp_pat
     assert_matches_sql(job(spark, data_dir, str(out_dir)), expected_sql(job), data_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_trip_sessions",
+        "stream_stalled_vehicles",
+        "stream_dedupe_positions",
+        "upsert_link_stats",
+    ],
+)
+def test_a_small_batch_leaves_other_days_alone(spark, tmp_path, name):
+    job, feed = all_jobs()[name], FEED_OF_JOB[name]
+    data_dir, out_dir = add_rows(tmp_path / "data", "link_stats", []), tmp_path / "out"
+
+    def add(times, first):
+        fields = [{"name": "1", "time": time, "link": "A", "speed": 0.0} for time in times]
+        messages = as_messages(map(json.dumps, fields), first)
+        numbered = enumerate(times, first)
+        stored = [(n, moment(0), "1", "A", "B", time, "A", 5.0, None, 0.0) for n, time in numbered]
+        add_rows(data_dir, feed, messages if feed == "position_messages" else stored)
+
+    add([time_text(second) for second in range(0, 200, 10)], first=0)
+    job(spark, data_dir, str(out_dir))
+    # The first day's files are wiped for the test, so that reading any of them would fail.
+    files = {file: file.read_bytes() for file in out_dir.rglob("*.parquet")}
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    add(["1/1/1970 0:00:05", *(time_text(500_000 + second) for second in range(0, 90, 10))], 100)
+    result = job(spark, data_dir, str(out_dir))
+    new_divisions = {file.parent.name for file in out_dir.rglob("*.parquet") if file not in files}
+    assert files and not new_divisions & {file.parent.name for file in files}
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert_matches_sql(result, expected_sql(job), data_dir)
+
+
+def test_a_stall_of_many_hours_is_split_by_a_late_reading(spark, tmp_path):
+    job, data_dir = all_jobs()["stream_stalled_vehicles"], str(tmp_path / "data")
+
+    def run(seconds, speed):
+        rows = [(s, moment(0), "1", "A", "B", time_text(s), "A", 5.0, None, speed) for s in seconds]
+        result = job(spark, add_rows(data_dir, "raw_positions", rows), str(tmp_path / "out"))
+        assert_matches_sql(result, expected_sql(job), data_dir)
+        return result.count()
+
+    assert run(range(0, 7 * 3600, 20), speed=0.0) == 1
+    assert run([3 * 3600 + 5], speed=9.0) == 2
+
+
+def test_a_snapshot_rewrites_only_the_divisions_that_changed(spark, tmp_path):
+    schema = "key STRING, day BIGINT"
+    table = UpsertTable(str(tmp_path), schema, ("key",), "day", snapshot_every=2)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 2)], [], [("c", 2)], [], []]):
+        table.upsert(frame(spark, schema, rows), batch_id)
+    assert [path.name for path in tmp_path.glob("kind=snapshot/batch_id=3/day=*")] == ["day=2"]
+    assert_same_rows(table.read(spark), [("a", 1), ("b", 2), ("c", 2)])
+
+
 @pytest.mark.parametrize("divided_by", [None, "hour"])
 def test_upsert_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path, divided_by):
     schema = "key STRING, amount INT, hour BIGINT"

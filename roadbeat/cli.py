@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.catalog import Job, all_jobs
 from roadbeat.operators.partitions import spread
-from roadbeat.plans.feed.consuming import DEFAULT_GROUP, consume, describe_messages
+from roadbeat.plans.feed.consuming import DEFAULT_GROUP, consume, describe_messages, follow
 from roadbeat.plans.feed.publishing import publish
 from roadbeat.plans.reports.time_range import fetch_report
 from roadbeat.schemas import RAW_STORE_SCHEMA, RUN_SECONDS, STATS_STORE_SCHEMA, TICK_SECONDS
@@ -36,7 +36,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
         pace = {"ticks_per_batch": args.ticks_per_batch, "interval": args.interval}
         finish(start_replay(trajectories, topic, args.replay, args.start, **pace, **grid))
     else:
-        publish(trajectories, topic, args.start, **grid)
+        publish(trajectories, topic, args.start, **grid, source=args.trajectories)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,6 +57,13 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{messages.count()} messages")
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    def show(messages: DataFrame) -> None:
+        messages.show(args.rows, truncate=False)
+
+    follow(spark, open_topic(args.topic), show, args.checkpoint, args.interval).awaitTermination()
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     store = open_store(args.stats, STATS_STORE_SCHEMA)
     is_plain_table = isinstance(store, ParquetStore) and not store.holds_batches(spark)
@@ -134,6 +141,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--group", default=DEFAULT_GROUP, help="with --progress")
     _add_output(command)
 
+    command = commands.add_parser("follow", help="keep listing the messages that arrive")
+    command.set_defaults(action=_follow)
+    command.add_argument("topic", help=_TOPIC_HELP)
+    command.add_argument("checkpoint", help="a folder that records the progress")
+    command.add_argument("--interval", type=float, default=TICK_SECONDS, help="seconds to wait")
+    command.add_argument("--rows", type=int, default=20, help="how many of each batch to print")
+
     command = commands.add_parser("report", help="the emptiest and fastest link of a time range")
     command.set_defaults(action=_report)
     command.add_argument("stats", help=_STORE_HELP)

@@ -1,21 +1,22 @@
 """Reading the topic as a consumer does: everything, or only what a group has not seen."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadbeat.catalog import job
 from roadbeat.functions.payloads import is_json, json_type, object_keys, payload_text
 from roadbeat.operators.columns import computed_once
-from roadbeat.operators.joins import lookup
 from roadbeat.operators.ranges import summarize_ranges
-from roadbeat.operators.sequences import with_running_total
 from roadbeat.schemas import COMMIT_SCHEMA
 from roadbeat.sources.folders import exists
 from roadbeat.sources.stores import save_table
 from roadbeat.sources.tables import no_rows, read_table
-from roadbeat.sources.topics import Topic, messages_to_parse, stored_topic
+from roadbeat.sources.topics import Topic, messages_to_parse, start_offset, stored_topic
+from roadbeat.streaming.batches import start_batches
 from roadbeat.workspace import materialize, output_folder
 
 DEFAULT_GROUP = "my-group"
@@ -53,13 +54,16 @@ def group_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def unread_messages(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+def unread_messages(topic: Topic, commits: DataFrame, group: str) -> DataFrame:
     """The messages that a group has not read, with the ``start_offset`` of their partition.
 
     A partition is read from its beginning if the group has no commit there, or one that points
-    outside the retained offsets.
+    outside the retained offsets. The start offsets, one for each partition, are handed to the
+    source, so payloads that the group has read are skipped.
     """
-    retained = messages.groupBy("msg_partition").agg(
+    spark = commits.sparkSession
+    offsets = topic.read(spark).where(F.isnotnull("msg_partition") & F.isnotnull("msg_offset"))
+    retained = offsets.groupBy("msg_partition").agg(
         F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
     )
     positions = group_positions(commits.where(F.col("group_id") == group))
@@ -68,8 +72,9 @@ def unread_messages(messages: DataFrame, commits: DataFrame, group: str) -> Data
     starts = retained.join(positions, "msg_partition", "left").select(
         "msg_partition", F.when(valid, committed).otherwise(F.col("lowest")).alias("start_offset")
     )
-    starts = materialize(starts, "start-offsets")
-    return lookup(messages, starts, "msg_partition").where("msg_offset >= start_offset")
+    starts = dict(starts.collect())
+    unread = topic.read(spark, starts).withColumn("start_offset", start_offset(starts))
+    return unread.where(F.isnotnull("start_offset"))
 
 
 def consume(
@@ -84,7 +89,7 @@ def consume(
     known = no_rows(spark, COMMIT_SCHEMA) if commits is None else commits
     if exists(spark, log):
         known = known.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(log))
-    unread = unread_messages(topic.read(spark), known, group)
+    unread = unread_messages(topic, known, group)
     delivered = save_table(unread, f"{folder}/deliveries/{uuid.uuid4().hex}")
 
     # The new commits must be the latest even if an earlier consumer's clock ran ahead.
@@ -97,6 +102,24 @@ def consume(
     return delivered
 
 
+def follow(
+    spark: SparkSession,
+    topic: Topic,
+    deliver: Callable[[DataFrame], None],
+    checkpoint: str,
+    interval: float,
+) -> StreamingQuery:
+    """Keep passing new messages to ``deliver``, described, carrying on from the checkpoint.
+
+    ``total_messages`` counts those of one delivery. After a failure the last one is made again.
+    """
+
+    def hand_over(batch: DataFrame, _: int) -> None:
+        deliver(describe_messages(batch))
+
+    return start_batches(topic.subscribe(spark), hand_over, checkpoint, interval)
+
+
 def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How many messages each group has yet to read in each partition, and since when.
 
@@ -135,7 +158,7 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     unread = sum(F.coalesce(f"{part}.unread_messages", F.lit(0)) for part in ("near", "far"))
     oldest = F.least("near.oldest_unread", "far.oldest_unread")
     return (
-        _for_every_group(partitions, commits)
+        partitions.crossJoin(commits.select("group_id").distinct())
         .join(positions, ["group_id", "msg_partition"], "left")
         .join(in_own_block, ["group_id", "msg_partition"], "left")
         .join(in_later_blocks, ["msg_partition", "low"], "left")
@@ -153,15 +176,6 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _for_every_group(partitions: DataFrame, commits: DataFrame) -> DataFrame:
-    """The rows of the lag table: each partition once per group, paired by group number."""
-    groups = commits.select("group_id").distinct().withColumn("hash", F.xxhash64("group_id"))
-    numbered = with_running_total(groups, [], ["hash", "group_id"], F.shiftright("hash", 56), "no")
-    group_count = F.greatest(groups.agg(F.count("*")).scalar(), F.lit(1))
-    slots = partitions.withColumn("groups", group_count)
-    return slots.withColumn("no", F.explode(F.sequence(F.lit(1), "groups"))).join(numbered, "no")
-
-
 @job
 def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and count all messages of the topic, decoded without a schema."""

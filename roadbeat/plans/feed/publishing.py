@@ -1,5 +1,6 @@
 """Publishing a recorded run to the position topic."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,22 +19,32 @@ from roadbeat.workspace import output_folder
 DEFAULT_START = "31/01/2024 23:30:00"
 
 
+def send_label(*settings: object) -> str:
+    """A name for a send that is the same whenever it is made from the same source and settings."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, repr(settings)).hex
+
+
 def publish(
     trajectories: DataFrame,
     topic: Topic,
     start: str | None = None,
     step: int = TICK_SECONDS,
     duration: int = RUN_SECONDS,
+    source: str | None = None,
 ) -> None:
     """Send one JSON message per row of a vehicle on the network at a tick, all at once.
 
     Messages are stamped ``start`` plus their tick; ``start`` is time text and defaults to now.
     Every task sends its own rows in tick order, so nothing is shuffled. To send at the pace of
     the recording, use :mod:`roadbeat.streaming.replay`.
+
+    If ``source`` names the trajectories, a topic folder takes them only once for each ``start``
+    and grid of ticks, so the call can be repeated after a failure.
     """
     moment = parse_bound(start) if start else datetime.now(UTC)
     positions = publishable(trajectories, step, duration).sortWithinPartitions("time")
-    topic.publish(encode(stamp(positions, moment)))
+    label = source and send_label(source, moment.timestamp(), step, duration)
+    topic.publish(encode(stamp(positions, moment)), label)
 
 
 def published_positions(messages: DataFrame, *also: Column) -> DataFrame:
@@ -54,5 +65,6 @@ def publish_positions(
 ) -> DataFrame:
     """Publish the trajectories to a topic folder and list the messages that arrived there."""
     topic = FolderTopic(output_folder(spark, out_dir, "topic"))
-    publish(spread(read_table(spark, data_dir, "trajectories")), topic, start, step, duration)
+    trajectories = spread(read_table(spark, data_dir, "trajectories"))
+    publish(trajectories, topic, start, step, duration, source=data_dir)
     return published_positions(topic.read(spark))

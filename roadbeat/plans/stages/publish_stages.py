@@ -89,5 +89,5 @@ def topic_publish(
 ) -> DataFrame:
     """Publish the trajectories to a topic folder and show the messages on it as text."""
     topic = FolderTopic(output_folder(spark, out_dir, "topic"))
-    publish(spread(read_table(spark, data_dir, "trajectories")), topic, start)
+    publish(spread(read_table(spark, data_dir, "trajectories")), topic, start, source=data_dir)
     return _as_text(topic.read(spark))

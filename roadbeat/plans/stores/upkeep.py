@@ -1,5 +1,6 @@
 """Rewriting the append-only stores: migration, deduplication, compaction and backfill."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from roadbeat.catalog import job
 from roadbeat.functions.readings import finite
 from roadbeat.functions.times import format_time
-from roadbeat.operators.columns import with_event_date, with_event_time
+from roadbeat.operators.columns import perhaps_between, with_event_date, with_event_time
 from roadbeat.operators.link_stats import mean_speed, stored_totals
 from roadbeat.schemas import POSITION_FIELDS
+from roadbeat.sources.folders import exists, move_folder
 from roadbeat.sources.stores import save_divided, save_table, write_divided
 from roadbeat.sources.tables import read_table, read_tables
-from roadbeat.workspace import new_folder, output_folder
+from roadbeat.workspace import output_folder
 
 
 def migrate(raw: DataFrame) -> DataFrame:
@@ -58,21 +60,27 @@ def compact(stats: DataFrame) -> DataFrame:
 def backfill(raw: DataFrame, store: str, first_day: date, last_day: date) -> None:
     """Replace some days of a statistics store, divided by day, with statistics of the raw rows.
 
-    The new rows are written aside first, so the store is only touched once they are complete.
-    Days are swapped in one by one, which also empties a day that has no raw rows.
+    The new days are written to a hidden ``_backfill`` folder in the store, and are renamed into
+    place only once all are complete. The days that they replace are kept in that folder, as are
+    those that turn out to have no raw rows.
     """
     rebuilt = (
-        with_event_date(raw)
+        with_event_date(perhaps_between(raw, "event_date", first_day, last_day))
         .where(F.col("event_date").between(first_day, last_day))
         .groupBy("event_date", "event_time", "link")
         .agg(F.count("*").alias("vcount"), F.avg(finite("speed")).alias("vspeed"))
         .withColumn("rebuilt", F.lit(True))
     )
-    staged = save_divided(rebuilt, new_folder(raw.sparkSession, "backfill"), "event_date")
+    spark, aside = raw.sparkSession, f"{store}/_backfill/{uuid.uuid4().hex}"
+    write_divided(rebuilt, f"{aside}/new", "event_date")
     for offset in range((last_day - first_day).days + 1):
-        day = first_day + timedelta(days=offset)
-        rows = staged.where(F.col("event_date") == day).drop("event_date")
-        rows.write.mode("overwrite").parquet(f"{store}/event_date={day}")
+        day = f"event_date={first_day + timedelta(days=offset)}"
+        live, staged = f"{store}/{day}", f"{aside}/new/{day}"
+        is_staged = exists(spark, staged)
+        if exists(spark, live):
+            move_folder(spark, live, f"{aside}/replaced/{day}")
+        if is_staged:
+            move_folder(spark, staged, live)
 
 
 def _save_by_day(rows: DataFrame, path: str) -> DataFrame:

@@ -26,6 +26,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path on the same file system that does not exist yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def remove_scratch_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller has itself created in this run."""
     file_system, path = _locate(spark, folder)

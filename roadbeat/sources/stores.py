@@ -34,8 +34,7 @@ class ParquetStore:
     divided_by: str = "event_date"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.divided_by).parquet(f"{self.path}/batch_id={batch_id}")
+        write_divided(rows, f"{self.path}/batch_id={batch_id}", self.divided_by)
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = f"{self.schema}, batch_id BIGINT"

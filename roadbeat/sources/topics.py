@@ -3,7 +3,10 @@
 Both kinds deliver ``msg_partition``, ``msg_offset``, ``broker_ts`` and ``value``.
 """
 
+import json
+import math
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -18,6 +21,11 @@ from roadbeat.sources.tables import stream_files, table_path
 # monotonically_increasing_id keeps the row number within a task in this many low bits.
 _ROW_BITS = 33
 
+# Parquet files are skipped by a filter of at most this many terms.
+_MOST_FILTER_TERMS = 64
+
+StartOffsets = Mapping[int, int]
+
 
 class Topic(Protocol):
     """A log of keyless messages."""
@@ -25,8 +33,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Append the ``value`` column; ``label`` names this send, should it be repeated."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every message, from the earliest offset to the current end."""
+    def read(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
+        """Every message up to the current end; ``starts`` has an offset for every partition."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest offset."""
@@ -53,9 +61,10 @@ class FolderTopic:
             "value",
         ).write.mode("overwrite").parquet(segment)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        messages = reader.parquet(self.path)
+        return messages.where(_at_or_after(starts)) if starts else messages
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         messages = stream_files(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
@@ -69,6 +78,23 @@ class FolderTopic:
         return F.shiftright("msg_offset", _ROW_BITS)
 
 
+def _at_or_after(starts: StartOffsets) -> Column:
+    """A filter on offsets. Beside the exact test, it has plain bounds that reach the scan."""
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    by_start, bounds = sorted(starts, key=starts.get), F.lit(False)
+    size = math.ceil(len(starts) / _MOST_FILTER_TERMS)
+    for first in range(0, len(starts), size):
+        group = by_start[first : first + size]
+        bounds |= partition.isin(group) & (offset >= starts[group[0]])
+    return bounds & (offset >= start_offset(starts))
+
+
+def start_offset(starts: StartOffsets) -> Column:
+    """The offset that ``starts`` gives for a message's partition."""
+    table = F.from_json(F.lit(json.dumps(starts)), "MAP<STRING, BIGINT>")
+    return F.try_element_at(table, F.col("msg_partition").cast("string"))
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, reached through Spark's Kafka connector. A repeated send repeats messages."""
@@ -81,12 +107,12 @@ class KafkaTopic:
         """The connector options for sending."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def read_options(self, tasks: int) -> dict[str, str]:
+    def read_options(self, tasks: int, starts: StartOffsets | None = None) -> dict[str, str]:
         """The connector options for reading in at least so many tasks, however few partitions."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": json.dumps({self.name: starts}) if starts else "earliest",
             "minPartitions": str(tasks),
         }
         if self.messages_per_batch:
@@ -96,8 +122,8 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         messages.select("value").write.format("kafka").options(**self.write_options()).save()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        options = self.read_options(spark.sparkContext.defaultParallelism)
+    def read(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
+        options = self.read_options(spark.sparkContext.defaultParallelism, starts)
         return self.as_messages(spark.read.format("kafka").options(**options).load())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from roadbeat.catalog import job
 from roadbeat.functions.times import parse_bound, period_start, utc_date
 from roadbeat.operators.columns import with_event_date
-from roadbeat.operators.joins import lookup
 from roadbeat.operators.link_stats import link_statistics, merge_statistics
 from roadbeat.operators.partitions import spread
 from roadbeat.operators.positions import decode
@@ -20,12 +19,17 @@ from roadbeat.schemas import POSITION_FIELDS, RAW_STORE_SCHEMA, STATS_STORE_SCHE
 from roadbeat.sources.folders import exists
 from roadbeat.sources.stores import ParquetStore, Store
 from roadbeat.sources.tables import read_table
-from roadbeat.sources.topics import FolderTopic, Topic, messages_to_parse, stored_topic
+from roadbeat.sources.topics import FolderTopic, Topic, stored_topic
 from roadbeat.streaming.batches import cached, finish, start_batches
 from roadbeat.workspace import output_folder
 
 PREVIEW_ROWS = 20
 
+_ARRIVAL_SCHEMA = (
+    "batch_start TIMESTAMP, time STRING, link STRING, vcount BIGINT, vspeed DOUBLE, "
+    "speed_sum DOUBLE, speed_n BIGINT, batch_date DATE"
+)
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -109,30 +113,33 @@ def ingest(spark: SparkSession, topic: Topic, to: Destination) -> Destination:
 def publish_ingest_report(
     trajectories: DataFrame, topic: Topic, to: Destination, start: str, first: str, last: str
 ) -> DataFrame:
-    """Publish a run that began at ``start``, ingest it, and report on ``first`` to ``last``."""
+    """Publish a run that began at ``start``, ingest it, and report on ``first`` to ``last``.
+
+    The destination names the send, so a topic folder gets nothing twice if this is run again.
+    """
     spark = trajectories.sparkSession
     for bound in (first, last):
         parse_bound(bound)
-    publish(trajectories, topic, start)
+    publish(trajectories, topic, start, source=to.checkpoint)
     return merged_report(ingest(spark, topic, to).stats.read(spark), first, last)
 
 
-def append_arrival_batches(messages: DataFrame, path: str, seconds: int) -> DataFrame:
+def append_arrival_batches(messages: DataFrame, folder: str, seconds: int) -> DataFrame:
     """Append the statistics that an ingest with this trigger interval would have written.
 
-    Messages are grouped by when they reached the broker, so the result does not depend on how
-    fast they are read. Batches that the store already has are left as they are.
+    A stream of messages is grouped by when they reached the broker, so the result does not depend
+    on how fast they are read. The checkpoint records which have been counted. An interval that was
+    still open at the last run gets further rows, which are merged with the earlier ones on read.
     """
-    spark = messages.sparkSession
     batch_start = period_start("broker_ts", seconds).alias("batch_start")
-    stats = link_statistics(decode(messages, ("time", "link", "speed")), batch_start)
-    stats = stats.withColumn("batch_date", utc_date("batch_start"))
-    reader = spark.read.schema(stats.schema)
-    if exists(spark, path):
-        stored = reader.parquet(path).select("batch_start").distinct()
-        stats = lookup(stats, stored, "batch_start", "left_anti")
-    stats.hint("rebalance", "batch_date").write.parquet(path, "append", partitionBy="batch_date")
-    return reader.parquet(path)
+    store = ParquetStore(f"{folder}/stats", _ARRIVAL_SCHEMA, divided_by="batch_date")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stats = link_statistics(decode(batch, ("time", "link", "speed")), batch_start)
+        store.append(stats.withColumn("batch_date", utc_date("batch_start")), batch_id)
+
+    finish(start_batches(messages, append, f"{folder}/checkpoint"))
+    return merge_statistics(store.read(messages.sparkSession), "batch_start", "time", "link")
 
 
 @job
@@ -164,6 +171,5 @@ def micro_batch_link_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seconds: int = TICK_SECONDS
 ) -> DataFrame:
     """Store link statistics per five seconds of arrivals, which shows how groups get split."""
-    path = output_folder(spark, out_dir, "arrival-batches")
-    stats = append_arrival_batches(messages_to_parse(spark, data_dir), path, seconds)
-    return stats.select("batch_start", "time", "link", "vcount", "vspeed")
+    folder = output_folder(spark, out_dir, f"arrivals-per-{seconds}s")
+    return append_arrival_batches(stored_topic(data_dir).subscribe(spark), folder, seconds)

@@ -38,12 +38,15 @@ def start_replay(
 
     The messages are encoded once and filed under ``folder`` by the batch that will send them, so
     a batch reads only its own and sends them from many tasks. The stream itself is just a clock
-    with one beat per batch. Starting again with the same folder carries on where it stopped.
+    with one beat per batch. Starting again with the same folder carries on where it stopped,
+    and raises ``ValueError`` if ``start`` or the grid of ticks is another.
     """
     spark = trajectories.sparkSession
     prepared, beats = f"{folder}/messages", f"{folder}/beats"
+    moment = parse_bound(start) if start else datetime.now(UTC)
+    settings = f"start={start and moment} {ticks_per_batch=} {step=} {duration=}"
+    _hold_to(spark, settings, f"{folder}/settings")
     if not is_complete(spark, prepared):
-        moment = parse_bound(start) if start else datetime.now(UTC)
         positions = publishable(trajectories, step, duration).withColumn("tick", F.col("time"))
         messages = stamp(positions, moment).select(
             slice_of("tick", step * ticks_per_batch).alias("slot"),
@@ -69,6 +72,14 @@ def start_replay(
     return start_batches(clock, release, f"{folder}/checkpoint", interval)
 
 
+def _hold_to(spark: SparkSession, settings: str, path: str) -> None:
+    """Record the settings of a replay, or check them against those that it was begun with."""
+    if not is_complete(spark, path):
+        spark.range(1, numPartitions=1).select(F.lit(settings)).write.mode("overwrite").text(path)
+    elif (recorded := spark.read.text(path).first().value) != settings:
+        raise ValueError(f"This replay was begun with {recorded}; use a new folder for {settings}.")
+
+
 def replay_in_batches(
     trajectories: DataFrame, folder: str, start: str, batches: int, interval: float | None
 ) -> DataFrame:

@@ -6,14 +6,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from support import add_rows, as_messages, assert_same_rows, frame, moment, rows_of, sql_rows
 
-from roadbeat.plans.feed.consuming import consume_topic_resume
-from roadbeat.plans.feed.publishing import DEFAULT_START
-from roadbeat.schemas import WAITING_LINK
-from roadbeat.sources.stores import ConnectorStore, open_store
+from roadbeat.plans.feed.consuming import consume_topic_resume, follow, unread_messages
+from roadbeat.plans.feed.publishing import DEFAULT_START, publish_positions
+from roadbeat.plans.stages.publish_stages import topic_publish
+from roadbeat.schemas import STATS_STORE_SCHEMA, WAITING_LINK
+from roadbeat.sources.stores import ConnectorStore, ParquetStore, open_store
 from roadbeat.sources.topics import FolderTopic, KafkaTopic, open_topic
 from roadbeat.streaming.batches import finish
-from roadbeat.streaming.ingest import Destination, ingest, micro_batch_link_stats, start_ingest
-from roadbeat.streaming.recovery import ingest_until_outage
+from roadbeat.streaming.ingest import (
+    Destination,
+    ingest,
+    micro_batch_link_stats,
+    start_ingest,
+    trajectories_to_report,
+)
 from roadbeat.streaming.replay import release_log, replay_trajectories, start_replay
 
 
@@ -34,9 +40,21 @@ def stored(spark, to: Destination) -> tuple[int, int]:
     return to.raw.read(spark).count(), to.stats.read(spark).groupBy().sum("vcount").first()[0]
 
 
+@dataclass(frozen=True)
+class StoreThatFailsLater(ParquetStore):
+    """Takes the first batch and no other."""
+
+    def append(self, rows, batch_id):
+        if batch_id:
+            raise ConnectionError("The store is down.")
+        super().append(rows, batch_id)
+
+
 def test_a_failure_between_the_two_writes_loses_and_repeats_nothing(spark, topic, tmp_path):
     to = Destination.under(f"{tmp_path}/out")
-    ingest_until_outage(spark, topic, to, batch_id=1)
+    failing = StoreThatFailsLater(to.stats.path, STATS_STORE_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="store is down"):
+        ingest(spark, topic, replace(to, stats=failing))
     assert stored(spark, to) == (50, 25)
     finished = {file for file in to.raw.read(spark).inputFiles() if "batch_id=0" in file}
     assert stored(spark, ingest(spark, topic, to)) == (75, 75)
@@ -83,6 +101,57 @@ def test_arrival_batches_are_appended_and_never_updated(spark, tmp_path):
     )
 
 
+def test_an_interval_that_was_still_open_is_completed(spark, tmp_path):
+    out_dir = f"{tmp_path}/out"
+    micro_batch_link_stats(spark, add_rows(tmp_path, "position_messages", positions(3)), out_dir)
+    data_dir = add_rows(tmp_path, "position_messages", positions(4, first=3))
+    for _ in range(2):
+        stats = micro_batch_link_stats(spark, data_dir, out_dir).select("batch_start", "vcount")
+        assert_same_rows(stats, [(moment(0), 5), (moment(5), 2)])
+
+
+@pytest.mark.parametrize("job", [publish_positions, topic_publish, trajectories_to_report])
+def test_a_second_run_into_one_folder_sends_nothing_again(spark, small_data, tmp_path, job):
+    first = rows_of(job(spark, small_data, str(tmp_path)))
+    assert_same_rows(job(spark, small_data, str(tmp_path)), first)
+
+
+def test_a_retry_after_a_failed_ingest_gives_the_same_report(spark, small_data, tmp_path):
+    expected = rows_of(trajectories_to_report(spark, small_data))
+    obstacle = tmp_path / "end-to-end" / "raw"
+    obstacle.parent.mkdir()
+    obstacle.write_text("A file stands where the store should be.")
+    with pytest.raises(StreamingQueryException):
+        trajectories_to_report(spark, small_data, str(tmp_path))
+    obstacle.unlink()
+    assert_same_rows(trajectories_to_report(spark, small_data, str(tmp_path)), expected)
+
+
+def test_start_offsets_reach_the_source(spark, topic, capsys):
+    commits = frame(spark, "consumer_commits", [("readers", 0, 60, moment(0))])
+    unread = unread_messages(topic, commits, "readers")
+    unread.explain("formatted")
+    assert "GreaterThanOrEqual(msg_offset,60)" in capsys.readouterr().out and unread.count() == 15
+    options = KafkaTopic("a:9092", "moves").read_options(8, {0: 60, 1: 7})
+    assert options["startingOffsets"] == '{"moves": {"0": 60, "1": 7}}'
+
+
+def test_a_follower_gets_new_messages_and_carries_on_after_a_stop(spark, topic, tmp_path):
+    offsets = []
+
+    def deliver(messages):
+        offsets.extend(row.msg_offset for row in messages.collect())
+
+    query = follow(spark, topic, deliver, f"{tmp_path}/follower", interval=0.1)
+    query.processAllAvailable()
+    add_rows(tmp_path, "position_messages", positions(2, first=75))
+    finish(query)
+    assert sorted(offsets) == list(range(77))
+    add_rows(tmp_path, "position_messages", positions(1, first=77))
+    finish(follow(spark, topic, deliver, f"{tmp_path}/follower", interval=0.1))
+    assert sorted(offsets) == list(range(78))
+
+
 def test_a_group_gets_only_what_it_has_not_read(spark, tmp_path):
     far_future = moment(10**9)
     commits = [("my-group", 0, 9, moment(0)), ("my-group", 0, 3, far_future)]
@@ -138,3 +207,5 @@ def test_a_replay_that_is_cut_off_releases_nothing_twice(spark, tmp_path):
     finish(start_replay(run, FolderTopic(path), progress, DEFAULT_START, interval=None))
     log = release_log(FolderTopic(path).read(spark), DEFAULT_START)
     assert_same_rows(log.select("tick", "messages", "batch_no"), [(0, 2, 0), (5, 2, 1), (15, 2, 2)])
+    with pytest.raises(ValueError, match="was begun with"):
+        start_replay(run, FolderTopic(path), progress, "5/2/2024 10:00:00", interval=None)

@@ -74,18 +74,20 @@ def test_breakdowns_planted_in_recorded_traffic_are_found_and_their_queues_are_n
     moving = sql_rows(
         data,
         """SELECT link, min(event_time), min(length) FROM raw JOIN road_links USING (link)
-        WHERE speed > 5 AND length >= 200 AND year(event_time) = 2024 GROUP BY link ORDER BY link""",
+        WHERE speed > 5 AND length >= 200 AND year(event_time) = 2024
+        GROUP BY link ORDER BY link""",
     )
     chance, planted, rows = random.Random(0), set(), []
     for link, start, length in chance.sample(moving, 40):
         begin, spot = int((start - moment(0)).total_seconds()), chance.uniform(0.4, 0.8) * length
         end = begin + chance.randrange(60, 400, 5)
         planted.add(f"broken {link}")
-        own = standing(f"broken {link}", link, spot, range(begin, end, 5), chance.choice([None, 90.0]))
+        ahead = chance.choice([None, 90.0])
+        own = standing(f"broken {link}", link, spot, range(begin, end, 5), ahead)
         rows += [row for row in own if chance.random() > 0.1]
         for place in range(1, chance.randrange(4)):
             queued = range(begin + 10 * place, end + 5 * place, 5)
-            rows += standing(f"behind {link} {place}", link, spot - 10 * place, queued, spacing=10.0)
+            rows += standing(f"behind {link} {place}", link, spot - 10 * place, queued, 10.0)
     added = frame(spark, "raw_positions", [(-n, moment(0), *row) for n, row in enumerate(rows)])
 
     before = {row[5] for row in rows_of(find_incidents(raw, roads, nodes))}

@@ -74,10 +74,14 @@ def test_congestion_is_labelled_by_the_next_minute_and_predicted_without_it(spar
     stats, roads = read_tables(spark, data, "link_stats", "road_links")
     starts = as_pandas(chances).minute_start.sort_values()
     until = starts.iloc[len(starts) // 2].to_pydatetime()
-    altered = stats.withColumn("vspeed", F.when(parse_time("time") < until, F.col("vspeed")).otherwise(0))
+    standing_later = F.when(parse_time("time") < until, F.col("vspeed")).otherwise(0)
+    altered = stats.withColumn("vspeed", standing_later)
     again = link_forecasts.congestion_chances(altered, roads, link_forecasts.DEFAULT_CUTOFF)
-    earlier = (it.where(F.col("minute_start") < until).drop("congested_next") for it in (again, chances))
-    assert_same_rows(next(earlier), rows_of(next(earlier)))
+    is_earlier = F.col("minute_start") < until
+    assert_same_rows(
+        again.where(is_earlier).drop("congested_next"),
+        rows_of(chances.where(is_earlier).drop("congested_next")),
+    )
 
 
 def test_the_usual_speed_of_a_link_covers_all_its_history(spark):

@@ -67,8 +67,8 @@ def generated_texts(count):
 
     for text in (value(2) for _ in range(count)):
         at = chance.choice([chance.randrange(len(text)), len(text)])
-        yield from (text, text[:at] + chance.choice(fragments) + text[at:], text[:at] + text[at + 1 :])
-        yield text.replace("NaN", "Infinity")
+        yield from (text, text.replace("NaN", "Infinity"))
+        yield from (text[:at] + chance.choice(fragments) + text[at:], text[:at] + text[at + 1 :])
 
 
 def plain_parse(text):

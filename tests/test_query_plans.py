@@ -48,7 +48,14 @@ def settings(spark, values: dict[str, str]):
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, small_data, capsys, name):
     plan = plan_of(QUERIES[name](spark, small_data), capsys, "simple")
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    pairings = re.findall("CartesianProduct|BroadcastNestedLoopJoin", plan)
+    # The lag table has a row for every group and partition, and so pairs just those.
+    assert len(pairings) == (name == "consumer_lag") and "EvalPython" not in plan
+
+
+def test_traversals_need_at_most_five_shuffles(spark, small_data, capsys):
+    plan = plan_of(QUERIES["link_traversals"](spark, small_data), capsys, "simple")
+    assert plan.count("Exchange hashpartitioning") <= 5
 
 
 def test_a_snapshot_filters_in_the_scan(spark, small_data, capsys):

@@ -108,7 +108,8 @@ def test_thinning_keeps_positions_recoverable_with_nearly_the_fewest_readings(sp
 @pytest.mark.parametrize("step", [5, 600])
 def test_a_vehicle_parked_for_two_days_keeps_two_readings(spark, step):
     end = 2 * 86_400
-    parked = [("p", 1, "A", "C", t, "AB", 50 + t % 7 / 2, None, 0.0) for t in range(0, end + 1, step)]
+    ticks = range(0, end + 1, step)
+    parked = [("p", 1, "A", "C", t, "AB", 50 + t % 7 / 2, None, 0.0) for t in ticks]
     onward = [("p", 1, "A", "C", end + t, "BC", 2.0 * t, None, 2.0) for t in (5, 10, 15)]
     kept = thin_out(frame(spark, "trajectories", parked + onward), tolerance=10.0)
     assert_same_rows(

@@ -53,7 +53,7 @@ class BloomShape:
 def fill(
     keys: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], shape: BloomShape
 ) -> np.ndarray:
-    """The words of a filter that holds ``keys``. Only these words reach the Spark driver."""
+    """The words of a filter that holds ``keys``. Nothing but these words is collected."""
 
     def set_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes in map(hashes_of, batches):

@@ -6,6 +6,7 @@ the graph reaches.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,19 +28,20 @@ def cheapest_routes(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     has the ``path`` of links beside its ``cost``; ties then go to fewer links, and after that to
     the smaller first differing link.
     """
-    pairs = pairs.select("source", "target").distinct()
-    entered = pairs.join(edges, F.col("target") == F.col("head"), "left_semi")
-    wanted = entered.union(pairs.where("source = target")).where(F.isnotnull("source"))
-    return _routes(_search(edges, wanted)).withColumnRenamed("node", "target")
+    edges = materialize(edges, "edges")
+    entered = pairs.join(edges.select("head").distinct(), F.col("target") == F.col("head"), "left")
+    possible = entered.where("source = target OR source IS NOT NULL AND head IS NOT NULL")
+    return _routes(_search(edges, possible)).withColumnRenamed("node", "target")
 
 
 def reachable_nodes(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that a ``source`` reaches, itself included, with the smallest ``cost``."""
+    offers = _offers(edges, has_targets=False)
 
     def advance(labels: DataFrame, _: int) -> DataFrame:
-        offered = _offers(labels.where("label.open"), edges)
+        offered = offers(labels.where("label.open"))
         for _ in range(_HOPS_PER_PASS - 1):
-            offered = _offers(offered.groupBy("source", "node").agg(_best_label()), edges)
+            offered = offers(offered.groupBy("source", "node").agg(_best_label()))
         known = labels.where("NOT label.open")
         return known.union(offered).groupBy("source", "node").agg(_best_label())
 
@@ -55,30 +57,32 @@ def _search(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     every target that they might lead to are dropped. Of a source without open labels, only the
     targets are kept. While the edges are small enough to broadcast, a whole pass is one shuffle.
     """
-    edges = materialize(edges, "edges")
-    targets = pairs.select("source", F.col("target").alias("node"), _first_label(edges, math.inf))
-    origins = pairs.select("source", F.col("source").alias("node"), _first_label(edges, 0.0))
-    start = targets.withColumn("wanted", F.lit(True)).union(origins.select("*", F.lit(False)))
-    start = materialize(start.withColumn("zone", F.lit(0).cast("long")), "route-ends")
-    crowded, zoned = _CROWDED_LABELS * (start.count() + edges.count()), edges
+
+    def end(node: str, cost: float, wanted: bool) -> Column:
+        state = F.lit(wanted).alias("wanted"), F.lit(0).cast("long").alias("zone")
+        return F.struct(F.col(node).alias("node"), _first_label(edges, cost), *state)
+
+    ends = F.array(end("source", 0.0, wanted=False), end("target", math.inf, wanted=True))
+    start = materialize(pairs.select("source", F.inline(ends)).distinct(), "route-ends")
+    crowded = _CROWDED_LABELS * start.select(F.lit(0)).union(edges.select(F.lit(0))).count()
+    offers = _offers(edges, has_targets=True)
 
     whole = Window.partitionBy("source")
     limit = F.max(F.when(F.col("wanted"), F.col("label.cost"))).over(whole.orderBy("zone"))
     merged = _best_label(), F.bool_or("wanted").alias("wanted"), F.max("zone").alias("zone")
 
     def advance(labels: DataFrame, number: int) -> DataFrame:
-        nonlocal crowded, zoned
+        nonlocal crowded, offers
         if number and (count := labels.count()) > crowded:
             zones, crowded = _zones(edges, seed=number), 2 * count
             labels = lookup(labels.drop("zone"), zones, "node", "left").fillna(0, "zone")
             zoned = lookup(edges, zones.toDF("head", "head_zone"), "head")
-            zoned = materialize(zoned, "edges")
+            offers = _offers(materialize(zoned, "edges"), has_targets=True)
         for _ in range(_HOPS_PER_PASS):
-            offered = _offers(labels, zoned).repartition("source")
-            labels = offered.groupBy("source", "node").agg(*merged).withColumn("limit", limit)
-            labels = labels.where("label.cost <= limit").drop("limit")
+            best = offers(labels).repartition("source").groupBy("source", "node").agg(*merged)
+            labels = best.withColumn("limit", limit).where("label.cost <= limit")
         searching = labels.withColumn("searching", F.bool_or("label.open").over(whole))
-        return searching.where("wanted OR searching").drop("searching")
+        return searching.where("wanted OR searching").drop("searching", "limit")
 
     found = iterate(start, advance, while_any=F.col("label.open"), label="routes")
     return found.where(F.col("label.cost") < math.inf)
@@ -125,23 +129,23 @@ def _first_label(edges: DataFrame, cost: float) -> Column:
     return _label(fields, is_open=cost < math.inf)
 
 
-def _offers(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every label closed, and each that was open also extended along the edges from its node."""
+def _offers(edges: DataFrame, has_targets: bool) -> Callable[[DataFrame], DataFrame]:
+    """One hop: closes every label, and extends each that was open along the edges from its node."""
     extended = {"cost": F.col("label.cost") + F.col("cost")}
     if "link" in edges.columns:
         path = F.concat("label.path", F.array("link"))
         extended |= {"hops": F.col("label.hops") + 1, "path": path}
     stay = [F.col("node"), _label({name: F.col("label")[name] for name in extended}, is_open=False)]
     move = [F.col("head").alias("node"), _label(extended, is_open=True)]
-    if "wanted" in labels.columns:
+    if has_targets:
         zone = F.col("head_zone" if "head_zone" in edges.columns else "zone")
         stay += [F.col("wanted"), F.col("zone")]
         move += [F.lit(False).alias("wanted"), zone.alias("zone")]
     stay, move = F.struct(*stay), F.struct(*move)
-    offers = F.when(F.isnull("head"), F.array(stay)).otherwise(F.array(stay, move))
+    offers = F.inline(F.when(F.isnull("head"), F.array(stay)).otherwise(F.array(stay, move)))
     leaves = (F.col("node") == F.col("tail")) & (F.col("label.open") == F.col("extends"))
-    joined = labels.join(edges.withColumn("extends", F.lit(True)), leaves, "left")
-    return joined.select("source", F.inline(offers))
+    outgoing = edges.withColumn("extends", F.lit(True))
+    return lambda labels: labels.join(outgoing, leaves, "left").select("source", offers)
 
 
 def _routes(labels: DataFrame) -> DataFrame:

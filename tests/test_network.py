@@ -4,6 +4,7 @@ import heapq
 import itertools
 import math
 import random
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -258,6 +259,7 @@ def test_only_the_last_pass_of_an_iteration_is_kept(spark):
     def count_up(state, _):
         return state.withColumn("id", F.col("id") + 1)
 
-    final = workspace.iterate(spark.range(1), count_up, F.col("id") < 3, "counting-up")
+    label = f"counting-{uuid.uuid4().hex}"
+    final = workspace.iterate(spark.range(1), count_up, F.col("id") < 3, label)
     assert rows_of(final) == [(3,)]
-    assert len(matching_paths(spark, f"{workspace.shared_folder(spark)}/counting-up-*")) == 1
+    assert len(matching_paths(spark, f"{workspace.shared_folder(spark)}/{label}-*")) == 1

@@ -44,11 +44,10 @@ def _parse(text: Column, data_type: str) -> Column:
     )
 
     def is_whole(it: Column) -> Column:
-        second, is_sound = F.get(it[_END_MARK], 1), it["faulty"].isNull()
-        if data_type != "STRING":
-            # The parser reads on after a fault in a field, be it of syntax or only of type.
-            second, is_sound = second[_END_FIELD], is_sound | is_json(text)
-        return (F.size(it[_END_MARK]) == 2) & second.contains(_END_MARK) & is_sound
+        second = F.get(it[_END_MARK], 1)
+        mark = second if data_type == "STRING" else second[_END_FIELD]
+        # The parser reads on after a fault inside a field, and only notes that there was one.
+        return (F.size(it[_END_MARK]) == 2) & mark.contains(_END_MARK) & it["faulty"].isNull()
 
     return F.slice(F.get(F.filter(F.array(parsed), is_whole), 0)[_END_MARK], 1, 1)
 
@@ -59,12 +58,20 @@ def _spells_infinity(text: Column) -> Column:
     return suspect & F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
 
 
-def position_object(payload: Column, fields: Sequence[str] = POSITION_FIELDS) -> Column:
+def _allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count in variants; only a session setting can."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def position_object(
+    spark: SparkSession, payload: Column, fields: Sequence[str] = POSITION_FIELDS
+) -> Column:
     """A struct of position fields, or null unless the payload is a JSON object.
 
     The number fields stay variants, so that a quoted ``"NaN"`` or ``"12.5"`` can still be told
     from a number. Read them with :func:`as_float`.
     """
+    _allow_repeated_keys(spark)
     names = (*fields, _END_FIELD)
     typed = (f"{name}: {'VARIANT' if name in NUMBER_FIELDS else 'STRING'}" for name in names)
     parsed = _parse(payload_text(payload), f"STRUCT<{', '.join(typed)}>")
@@ -88,12 +95,8 @@ def is_json(text: Column) -> Column:
 
 
 def any_json(spark: SparkSession, text: Column) -> Column:
-    """Text as a variant, or null unless it is one JSON value.
-
-    Of a repeated key the last value counts. Spark has only a session setting for that, which this
-    turns on.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Text as a variant, or null unless it is one JSON value."""
+    _allow_repeated_keys(spark)
     return F.when(is_json(text), F.from_json(text, "VARIANT"))
 
 

@@ -71,7 +71,8 @@ def encode(positions: DataFrame) -> DataFrame:
 
 def with_payload(messages: DataFrame, fields: Sequence[str] = POSITION_FIELDS) -> DataFrame:
     """Add ``payload``, the parsed struct, which is null unless ``value`` is a JSON object."""
-    return computed_once(messages, "payload", position_object(F.col("value"), fields))
+    payload = position_object(messages.sparkSession, F.col("value"), fields)
+    return computed_once(messages, "payload", payload)
 
 
 def flatten(parsed: DataFrame) -> DataFrame:

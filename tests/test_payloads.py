@@ -44,6 +44,7 @@ OBJECTS = {
     '{"speed": "NaN", "name": "1"}': ("1", None, None),
     '{"speed": true, "name": false}': ("false", None, None),
     '{"speed": {"value": 1}, "name": [1,2]}': ("[1,2]", None, None),
+    '{"speed": {"a": 1, "a": 2}, "name": "1"}': ("1", None, None),
     '{"speed": NaN, "link": ""}': (None, "", NAN),
     '{"speed": 1, "speed": 2, "name": "a", "name": null}': (None, None, 2.0),
     '{"speed": 13.9, "name": "\\u8eca \\"x\\""}': ('車 "x"', None, 13.899999618530273),

@@ -1,5 +1,6 @@
 """Reading the topic as a consumer does: everything, or only what a group has not seen."""
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -11,12 +12,13 @@ from roadbeat.catalog import job
 from roadbeat.functions.payloads import is_json, json_type, object_keys, payload_text
 from roadbeat.operators.columns import computed_once
 from roadbeat.operators.ranges import summarize_ranges
+from roadbeat.operators.sequences import with_running_total
 from roadbeat.schemas import COMMIT_SCHEMA
-from roadbeat.sources.folders import exists
-from roadbeat.sources.stores import save_table
+from roadbeat.sources.folders import exists, is_complete
+from roadbeat.sources.stores import ParquetStore, save_table
 from roadbeat.sources.tables import no_rows, read_table
 from roadbeat.sources.topics import Topic, messages_to_parse, start_offset, stored_topic
-from roadbeat.streaming.batches import start_batches
+from roadbeat.streaming.batches import finish, start_batches
 from roadbeat.workspace import materialize, output_folder
 
 DEFAULT_GROUP = "my-group"
@@ -24,6 +26,8 @@ DEFAULT_GROUP = "my-group"
 # Lag is added up over blocks of 2**16 offsets.
 _BLOCK_BITS = 16
 
+_log = logging.getLogger(__name__)
+
 
 def count_messages(messages: DataFrame) -> DataFrame:
     """One row with the number of messages, readable or not."""
@@ -54,12 +58,11 @@ def group_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def unread_messages(topic: Topic, commits: DataFrame, group: str) -> DataFrame:
-    """The messages that a group has not read, with the ``start_offset`` of their partition.
+def start_offsets(topic: Topic, commits: DataFrame, group: str) -> DataFrame:
+    """The ``start_offset`` of a group in each partition.
 
     A partition is read from its beginning if the group has no commit there, or one that points
-    outside the retained offsets. The start offsets, one for each partition, are handed to the
-    source, so payloads that the group has read are skipped.
+    outside the retained offsets.
     """
     spark = commits.sparkSession
     offsets = topic.read(spark).where(F.isnotnull("msg_partition") & F.isnotnull("msg_offset"))
@@ -69,12 +72,19 @@ def unread_messages(topic: Topic, commits: DataFrame, group: str) -> DataFrame:
     positions = group_positions(commits.where(F.col("group_id") == group))
     committed = F.col("committed_offset")
     valid = committed.between(F.col("lowest"), F.col("highest") + 1)
-    starts = retained.join(positions, "msg_partition", "left").select(
+    return retained.join(positions, "msg_partition", "left").select(
         "msg_partition", F.when(valid, committed).otherwise(F.col("lowest")).alias("start_offset")
     )
-    starts = dict(starts.collect())
-    unread = topic.read(spark, starts).withColumn("start_offset", start_offset(starts))
-    return unread.where(F.isnotnull("start_offset"))
+
+
+def unread_messages(topic: Topic, commits: DataFrame, group: str) -> DataFrame:
+    """The messages that a group has not read, with the ``start_offset`` of their partition.
+
+    The offsets are handed to the source, so payloads that the group has read are skipped.
+    """
+    starts = dict(start_offsets(topic, commits, group).collect())
+    unread = topic.read(commits.sparkSession, starts)
+    return unread.withColumn("start_offset", start_offset(starts)).dropna(subset="start_offset")
 
 
 def consume(
@@ -120,6 +130,38 @@ def follow(
     return start_batches(topic.subscribe(spark), hand_over, checkpoint, interval)
 
 
+def follow_as_group(
+    topic: Topic, group: str, commits: DataFrame, folder: str, interval: float | None = None
+) -> tuple[StreamingQuery, ParquetStore]:
+    """Stream a group's unread messages into a store under ``folder``, each exactly once.
+
+    The stream begins at the group's ``commits``. After each batch it commits its own progress to
+    ``folder``, and logs how many messages it has received in all.
+    """
+    spark, first = commits.sparkSession, f"{folder}/start-offsets"
+    if not is_complete(spark, first):
+        save_table(start_offsets(topic, commits, group), first)
+    starts = dict(spark.read.parquet(first).collect())
+    schema = "msg_offset BIGINT, content STRING, msg_partition BIGINT"
+    delivered = ParquetStore(f"{folder}/messages", schema, divided_by="msg_partition")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        described = describe_messages(batch).select("msg_offset", "content", "msg_partition")
+        delivered.append(described, batch_id)
+        own = delivered.read(spark).where(F.col("batch_id") == batch_id)
+        progress = own.groupBy(F.lit(group).alias("group_id"), "msg_partition").agg(
+            (F.max("msg_offset") + 1).alias("next_offset"),
+            F.current_timestamp().alias("committed_at"),
+            F.count("*").alias("received"),
+        )
+        save_table(progress, f"{folder}/commits/batch_id={batch_id}")
+        (total,) = spark.read.parquet(f"{folder}/commits").agg(F.sum("received")).first()
+        _log.info("Group %s has received %d messages.", group, total or 0)
+
+    stream = topic.subscribe(spark, starts)
+    return start_batches(stream, deliver, f"{folder}/checkpoint", interval), delivered
+
+
 def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How many messages each group has yet to read in each partition, and since when.
 
@@ -194,6 +236,30 @@ def consume_topic_resume(
     )
 
 
+@job
+def follow_topic(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    group: str = DEFAULT_GROUP,
+    interval: float | None = None,
+) -> DataFrame:
+    """Follow the topic from a group's commits; with an interval, until the stream is stopped."""
+    commits = read_table(spark, data_dir, "consumer_commits")
+    folder = output_folder(spark, out_dir, f"follower-{uuid.uuid5(uuid.NAMESPACE_URL, group).hex}")
+    query, delivered = follow_as_group(stored_topic(data_dir), group, commits, folder, interval)
+    if interval:
+        query.awaitTermination()
+    else:
+        finish(query)
+    blocks = F.shiftright("msg_offset", _BLOCK_BITS)
+    rows = with_running_total(
+        delivered.read(spark), ["msg_partition"], ["msg_offset"], blocks, "received_no"
+    )
+    valid = F.isnotnull("content").alias("valid")
+    return rows.select("msg_partition", "msg_offset", "received_no", valid, "content")
+
+
 @job
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far behind each consumer group is in each partition."""

@@ -36,8 +36,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
         """Every message up to the current end; ``starts`` has an offset for every partition."""
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest offset."""
+    def subscribe(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
+        """The messages as a stream, from ``starts`` or else from the earliest offset."""
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,11 @@ class FolderTopic:
         messages = reader.parquet(self.path)
         return messages.where(_at_or_after(starts)) if starts else messages
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
         messages = stream_files(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        if starts:
+            is_new_partition = ~F.col("msg_partition").isin(list(starts))
+            messages = messages.where(_at_or_after(starts) | is_new_partition)
         if fills_all_cores(self.read(spark)):
             return messages
         return messages.repartition(core_count(messages))
@@ -126,8 +129,8 @@ class KafkaTopic:
         options = self.read_options(spark.sparkContext.defaultParallelism, starts)
         return self.as_messages(spark.read.format("kafka").options(**options).load())
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = self.read_options(spark.sparkContext.defaultParallelism)
+    def subscribe(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
+        options = self.read_options(spark.sparkContext.defaultParallelism, starts)
         return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
     @staticmethod

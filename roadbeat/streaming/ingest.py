@@ -10,13 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 from roadbeat.catalog import job
 from roadbeat.functions.times import parse_bound, period_start, utc_date
 from roadbeat.operators.columns import with_event_date
+from roadbeat.operators.extremes import extremes, winners
 from roadbeat.operators.link_stats import link_statistics, merge_statistics
 from roadbeat.operators.partitions import spread
 from roadbeat.operators.positions import decode
 from roadbeat.plans.feed.publishing import DEFAULT_START, publish
-from roadbeat.plans.reports.time_range import SHORT_END, SHORT_START, merged_report
+from roadbeat.plans.reports.time_range import (
+    LONG_END,
+    LONG_START,
+    SHORT_END,
+    SHORT_START,
+    fail_if_empty,
+    in_time_range,
+    merged_report,
+)
 from roadbeat.schemas import POSITION_FIELDS, RAW_STORE_SCHEMA, STATS_STORE_SCHEMA, TICK_SECONDS
-from roadbeat.sources.folders import exists
+from roadbeat.sources.folders import exists, is_complete
 from roadbeat.sources.stores import ParquetStore, Store
 from roadbeat.sources.tables import read_table
 from roadbeat.sources.topics import FolderTopic, Topic, stored_topic
@@ -166,6 +175,42 @@ def trajectories_to_report(
     return publish_ingest_report(trajectories, topic, Destination.under(folder), start, first, last)
 
 
+@job
+def continue_stats_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: str = LONG_START,
+    end: str = LONG_END,
+) -> DataFrame:
+    """Ingest the topic into a copy of an older statistics store, and report on all its rows."""
+    folder = output_folder(spark, out_dir, "continued")
+    store = ParquetStore(f"{folder}/stats", STATS_STORE_SCHEMA)
+    # The old rows keep just their own fields, and so lie where rows without a date do.
+    old_rows = f"{store.path}/batch_id=-1/event_date=__HIVE_DEFAULT_PARTITION__"
+    if not is_complete(spark, old_rows):
+        read_table(spark, data_dir, "link_stats").write.mode("overwrite").parquet(old_rows)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_statistics(batch, store, batch_id)
+
+    positions = decode(stored_topic(data_dir).subscribe(spark), ("time", "link", "speed"))
+    finish(start_batches(positions, append, f"{folder}/checkpoint"))
+
+    is_old, count, mean = F.isnull("speed_n"), F.col("vcount"), F.col("vspeed")
+    speed_sum = F.when(is_old, mean * count).otherwise(F.col("speed_sum"))
+    weight = F.coalesce("speed_n", F.when(mean.isNotNull(), count))
+    groups = in_time_range(store.read(spark), start, end).groupBy("event_time", "link")
+    merged = groups.agg(
+        F.sum(count).alias("vcount"),
+        F.try_divide(F.sum(speed_sum), F.sum(weight)).alias("vspeed"),
+        F.sum(F.when(is_old, count).otherwise(0)).alias("old"),
+    )
+    sides = F.sum("old").alias("old_positions"), F.sum(count - F.col("old")).alias("new_positions")
+    report = fail_if_empty(merged.agg(*extremes(merged), *sides), "candidates")
+    return report.select(*winners(), "old_positions", "new_positions")
+
+
 @job
 def micro_batch_link_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seconds: int = TICK_SECONDS

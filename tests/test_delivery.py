@@ -6,7 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from support import add_rows, as_messages, assert_same_rows, frame, moment, rows_of, sql_rows
 
-from roadbeat.plans.feed.consuming import consume_topic_resume, follow, unread_messages
+from roadbeat.plans.feed.consuming import (
+    consume_topic_resume,
+    follow,
+    follow_topic,
+    unread_messages,
+)
 from roadbeat.plans.feed.publishing import DEFAULT_START, publish_positions
 from roadbeat.plans.stages.publish_stages import topic_publish
 from roadbeat.schemas import STATS_STORE_SCHEMA, WAITING_LINK
@@ -152,6 +157,16 @@ def test_a_follower_gets_new_messages_and_carries_on_after_a_stop(spark, topic,
     assert sorted(offsets) == list(range(78))
 
 
+def test_a_following_group_starts_at_its_commit_and_numbers_what_it_gets(spark, tmp_path):
+    add_rows(tmp_path, "consumer_commits", [("my-group", 0, 3, moment(0))])
+    data_dir = add_rows(tmp_path, "position_messages", as_messages(["0", "1", "2", "NaN", "x"]))
+    first = [(0, 3, 1, True, "NaN"), (0, 4, 2, False, None)]
+    assert_same_rows(follow_topic(spark, data_dir, f"{tmp_path}/out"), first)
+    add_rows(tmp_path, "position_messages", [(0, 9, moment(9), b"{}"), (1, 0, moment(9), None)])
+    later = [(0, 9, 3, True, "{}"), (1, 0, 1, False, None)]
+    assert_same_rows(follow_topic(spark, data_dir, f"{tmp_path}/out"), first + later)
+
+
 def test_a_group_gets_only_what_it_has_not_read(spark, tmp_path):
     far_future = moment(10**9)
     commits = [("my-group", 0, 9, moment(0)), ("my-group", 0, 3, far_future)]

@@ -6,7 +6,7 @@ import pytest
 from support import add_rows, assert_same_rows, moment, rows_of, table_rows, time_text
 
 from roadbeat.plans.reports.batches import link_report_daily
-from roadbeat.plans.stores import upkeep
+from roadbeat.plans.stores import history, upkeep
 from roadbeat.sources.tables import read_table
 
 
@@ -39,6 +39,26 @@ def test_backfill_empties_a_day_without_raw_rows_and_no_other(spark, awkward_dat
     assert_same_rows(spark.read.parquet(store), others)
 
 
+def test_expiring_in_steps_and_after_a_failure_gives_the_same_stores(spark, tmp_path, monkeypatch):
+    fields = ("1", "A", "B", time_text(0), "AB", 1.0, None)
+    rows = [(n, moment(at), *fields, float(n)) for n, at in enumerate([0, 1000, 3000, 4000])]
+    data_dir, out_dir = add_rows(tmp_path, "raw_positions", rows), f"{tmp_path}/out"
+    save = history.save_table
+
+    def fail_to_delete(rows, path):
+        if "stored_day=" in path:
+            raise OSError("The store is down.")
+        return save(rows, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="is down"):
+        patch.setattr(history, "save_table", fail_to_delete)
+        history.expire_raw_store(spark, data_dir, out_dir, time_text(2000))
+    expected = [("history", None, moment(0), "AB", 3, 3, 1.0)]
+    expected += [("raw", 3, moment(0), "AB", 1, 1, 3.0)]
+    for _ in range(2):
+        assert_same_rows(history.expire_raw_store(spark, data_dir, out_dir), expected)
+
+
 def test_daily_reports_replace_only_the_days_that_a_run_covers(spark, tmp_path):
     def run(name: str, *stats: tuple):
         rows = [(n, moment(0), time_text(at), link, 1, 5.0) for n, (at, link) in enumerate(stats)]

@@ -39,7 +39,8 @@ def expand_replies(turns: DataFrame, trained_role: str = ASSISTANT) -> DataFrame
     Each has ``conv_id``, ``n_turns``, ``text``, and the loss mask as ``loss_start`` and
     ``loss_end``, in code points from 0 with the end excluded. ``is_complete`` marks the one that
     holds the whole conversation. If that does not end on a reply, it is an extra example with
-    ``trainable`` false and an empty mask, so that no turn is lost.
+    ``trainable`` false and an empty mask, so that no turn is lost. A conversation is expanded
+    where its turns were gathered, unless it ``is_long`` and is shared among tasks.
 
     Null roles and texts are empty. Rows go by ``turn``, null last, then by role and text, and a
     repeated row is a further turn. Rows without ``conv_id`` form one conversation. As its last
@@ -48,19 +49,15 @@ def expand_replies(turns: DataFrame, trained_role: str = ASSISTANT) -> DataFrame
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     order = F.struct(F.isnull("turn").alias("last"), "turn", role.alias("role"), text.alias("text"))
     conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(order)).alias("turns"))
-    written = conversations.select("conv_id", F.transform("turns", _write_turn).alias("turns"))
-
-    last_block = F.floor((F.size("turns") - 1) / _TURNS_PER_BLOCK).cast("int")
-    blocks = written.select(
-        "conv_id",
-        F.size("turns").alias("total"),
-        "turns",
-        F.explode(F.sequence(F.lit(0), last_block)).alias("block"),
+    is_long = F.size("turns") > _TURNS_PER_BLOCK
+    written = ("conv_id", F.size("turns").alias("total"), F.transform("turns", _write_turn))
+    short, long = (
+        conversations.where(wanted).select(*written).toDF("conv_id", "total", "turns")
+        for wanted in (~is_long, is_long)
     )
-    first = F.col("block") * _TURNS_PER_BLOCK
-    needed = F.slice("turns", 1, first + _TURNS_PER_BLOCK)
-    dealt = blocks.withColumn("turns", needed).repartition("conv_id", "block")
-    ends = dealt.withColumn("n_turns", F.explode(F.sequence(first + 1, F.size("turns"))))
+    whole = short.withColumns({"first": F.lit(1), "is_long": F.lit(False)})
+    blocks = whole.unionByName(_deal_blocks(long).withColumn("is_long", F.lit(True)))
+    ends = blocks.withColumn("n_turns", F.explode(F.sequence("first", F.size("turns"))))
 
     target = F.element_at("turns", F.col("n_turns"))
     marked = ends.withColumns(
@@ -73,6 +70,7 @@ def expand_replies(turns: DataFrame, trained_role: str = ASSISTANT) -> DataFrame
         F.when(F.col("trainable"), target["text_chars"]).otherwise(0).alias("loss_chars"),
         "trainable",
         "is_complete",
+        "is_long",
     )
     loss_end = F.length("text") - len(TURN_END)
     return examples.select(
@@ -83,9 +81,18 @@ def expand_replies(turns: DataFrame, trained_role: str = ASSISTANT) -> DataFrame
         loss_end.alias("loss_end"),
         "trainable",
         "is_complete",
+        "is_long",
     )
 
 
+def _deal_blocks(conversations: DataFrame) -> DataFrame:
+    """A row for each block of turns, from its ``first``, with all ``turns`` up to its end."""
+    first = F.explode(F.sequence(F.lit(1), "total", F.lit(_TURNS_PER_BLOCK)))
+    needed = F.slice("turns", 1, F.col("first") + _TURNS_PER_BLOCK - 1)
+    blocks = conversations.withColumn("first", first).withColumn("turns", needed)
+    return blocks.repartition("conv_id", "first")
+
+
 def _write_turn(turn: Column) -> Column:
     role = F.replace(escape(turn["role"]), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
     text = escape(turn["text"])
@@ -115,6 +122,11 @@ def digest_examples(examples: DataFrame) -> DataFrame:
     ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the masks, in order.
     ``formatted_chars`` is the length of all ``n_examples`` together.
     """
+    # Taken by themselves, short conversations are still in one task each and need no shuffle.
+    return _digest(examples.where("NOT is_long")).union(_digest(examples.where("is_long")))
+
+
+def _digest(examples: DataFrame) -> DataFrame:
     masked = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
     parts = examples.select(
         "conv_id",

@@ -52,3 +52,18 @@ def test_odd_conversations_are_read_back_whole(spark):
         loss = "".join(text or "" for _, role, text in turns if role == "assistant")
         assert found[number] == (len(turns), sha256(lines), len(loss), sha256(loss))
     assert digest_examples(expand_replies(table.limit(0))).count() == 0
+
+
+def test_conversations_around_the_block_size_give_each_reply_once(spark):
+    lengths = (31, 32, 33, 64, 65)
+    rows = [(length, n, "assistant", str(n), "") for length in lengths for n in range(length)]
+    examples = expand_replies(spark.createDataFrame(rows, TURNS)).collect()
+    replies = [(row.conv_id, int(row.text[row.loss_start : row.loss_end])) for row in examples]
+    assert sorted(replies) == [row[:2] for row in rows]
+    assert {row.conv_id for row in examples if row.is_long} == {33, 64, 65}
+
+
+def test_short_conversations_are_shuffled_once(spark):
+    turns = spark.createDataFrame([(1, 0, "assistant", "Yes", "")], TURNS)
+    short = digest_examples(expand_replies(turns).where("NOT is_long"))
+    assert short._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -61,6 +61,11 @@ class ProductCodes:
             raise ValueError(f"Filters cannot find pairs with a cosine as low as {min_cosine}.")
         return replace(code, count=math.ceil(math.log(miss_rate, 1 - found)))
 
+    @property
+    def filters_per_vector(self) -> int:
+        """How many filters a vector passes on average, over all codes."""
+        return self.count * _FILTERS_PER_CODE
+
     @cached_property
     def threshold(self) -> float:
         """What the products with a filter's words must add up to, by the area of its cap."""

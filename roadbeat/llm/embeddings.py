@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ MISS_RATE = 1e-4
 TILE_SIZE = 256
 
 _LINKS_AT_ONCE = 1_000_000
+_PASSINGS_PER_SHARE = 500_000
 
 
 def near_duplicate_vectors(
@@ -61,7 +63,7 @@ def near_duplicate_vectors(
     count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     codes = ProductCodes.for_corpus(count, longest or 1, min_cosine, miss_rate)
     verify = partial(_verify_tiles, min_cosine=min_cosine)
-    pairs = _tile_pairs(distinct, _shared_filters(distinct, codes), tile_size)
+    pairs = _tile_pairs(distinct, _shared_filters(distinct, codes, count), tile_size)
     found = materialize(pairs.mapInArrow(verify, "a BIGINT, b BIGINT, links BIGINT"), "verified")
 
     degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
@@ -83,8 +85,13 @@ def _unit_rows(values: np.ndarray, count: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _shared_filters(distinct: DataFrame, codes: ProductCodes) -> DataFrame:
-    """Each ``node`` with each ``filter`` that others pass too, and the ``crowd`` that does."""
+def _shared_filters(distinct: DataFrame, codes: ProductCodes, vectors: int) -> DataFrame:
+    """Each ``node`` with each ``filter`` that others pass too, at times twice.
+
+    Nearly all filters are passed by one vector or none. So passings travel in arrays to shares of
+    bounded size, and only those that meet another there become rows.
+    """
+    shares = max(math.ceil(vectors * codes.filters_per_vector / _PASSINGS_PER_SHARE), 1)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,22 +99,60 @@ def _shared_filters(distinct: DataFrame, codes: ProductCodes) -> DataFrame:
             for length in np.unique(lengths):
                 alike = batch.filter(pa.array(lengths == length))
                 units = _unit_rows(alike["embedding"].flatten().to_numpy(), len(alike))
-                rows, filters = codes.passed_filters(units)
-                dimensions = np.full(len(rows), length, np.int32)
-                yield pa.record_batch(
-                    {"node": alike["node"].take(rows), "dimensions": dimensions, "number": filters}
+                dealt = _deal_passings(
+                    alike["node"].to_numpy(), *codes.passed_filters(units), shares
                 )
+                yield dealt.append_column("dimensions", pa.repeat(np.int32(length), len(dealt)))
+
+    def meet(share: pa.Table) -> pa.Table:
+        nodes, numbers = (pc.list_flatten(share[name]).to_numpy() for name in ("nodes", "numbers"))
+        order = np.argsort(numbers)
+        met = order[_is_repeated(numbers[order])]
+        dimensions = pa.repeat(share["dimensions"][0], len(met))
+        return pa.table({"node": nodes[met], "dimensions": dimensions, "number": numbers[met]})
+
+    schema = "share BIGINT, nodes ARRAY<BIGINT>, numbers ARRAY<BIGINT>, dimensions INT"
+    passings = distinct.select("node", "embedding").mapInArrow(decode, schema)
+    shared = passings.groupBy("dimensions", "share").applyInArrow(
+        meet, "node BIGINT, dimensions INT, number BIGINT"
+    )
+    named = shared.select("node", F.xxhash64("dimensions", "number").alias("filter"))
+    return materialize(named, "shared-filters")
+
+
+def _deal_passings(
+    nodes: np.ndarray, rows: np.ndarray, numbers: np.ndarray, shares: int
+) -> pa.RecordBatch:
+    """The ``nodes`` at ``rows`` of one batch and the filter ``numbers`` they pass, by ``share``.
+
+    A filter's share gets only its first passing, so a crowded filter makes no share large. All
+    passings of the filters that the batch repeats go to a share of its own, with a negative number.
+    """
+    order = np.lexsort((numbers, numbers % shares))
+    rows, numbers = rows[order], numbers[order]
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    common, starts = np.unique(numbers[firsts] % shares, return_index=True)
+    sent = np.concatenate([firsts, np.flatnonzero(_is_repeated(numbers))])
+    bounds = pa.array([*starts, len(firsts), len(sent)], pa.int32())
+    return pa.record_batch(
+        {
+            "share": np.append(common, ~nodes[0]),
+            "nodes": pa.ListArray.from_arrays(bounds, nodes[rows[sent]]),
+            "numbers": pa.ListArray.from_arrays(bounds, numbers[sent]),
+        }
+    )
+
 
-    schema = "node BIGINT, dimensions INT, number BIGINT"
-    passed = materialize(distinct.select("node", "embedding").mapInArrow(decode, schema), "filters")
-    passed = passed.select("node", F.xxhash64("dimensions", "number").alias("filter"))
-    crowds = passed.groupBy("filter").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return materialize(lookup(passed, crowds, "filter"), "shared-filters")
+def _is_repeated(numbers: np.ndarray) -> np.ndarray:
+    """Whether each of these numbers, none negative, equals a neighbour."""
+    return (np.diff(numbers, prepend=-1) == 0) | (np.diff(numbers, append=-1) == 0)
 
 
 def _tile_pairs(distinct: DataFrame, shared: DataFrame, tile_size: int) -> DataFrame:
     """The members ``left`` and ``right`` of tiles that share a filter; null for a tile alone."""
-    homes = shared.groupBy("node").agg(F.max(F.struct("crowd", "filter"))["filter"].alias("home"))
+    crowds = materialize(shared.groupBy("filter").agg(F.count("*").alias("crowd")), "crowds")
+    most_crowded = F.max(F.struct("crowd", "filter"))["filter"].alias("home")
+    homes = materialize(lookup(shared, crowds, "filter").groupBy("node").agg(most_crowded), "homes")
     parts = homes.groupBy("home").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("tile")
     placed = materialize(lookup(homes, parts, "home").select("node", tile), "placed")

@@ -8,7 +8,7 @@ import xxhash
 
 from roadbeat.llm.cap_filters import ProductCodes
 from roadbeat.llm.components import with_smallest_reachable
-from roadbeat.llm.embeddings import near_duplicate_vectors
+from roadbeat.llm.embeddings import _deal_passings, near_duplicate_vectors
 from roadbeat.llm.jobs import simhash_groups
 from roadbeat.llm.simhash import (
     drop_near_duplicates,
@@ -119,6 +119,18 @@ def test_pairs_at_the_threshold_share_a_filter(dimensions):
     assert len({pair for pair, _ in shared}) >= 995
 
 
+def test_a_crowded_filter_reaches_its_share_once_for_each_batch():
+    nodes = np.arange(100, 150)
+    rows, numbers = np.array([*range(50), 3, 4]), np.array([7] * 50 + [0, 4])
+    dealt = {row.pop("share"): row for row in _deal_passings(nodes, rows, numbers, 3).to_pylist()}
+    assert dealt == {
+        0: {"nodes": [103], "numbers": [0]},
+        1: {"nodes": [104, 100], "numbers": [4, 7]},
+        -101: {"nodes": nodes.tolist(), "numbers": [7] * 50},
+    }
+    assert _deal_passings(nodes, rows[:0], numbers[:0], 3)["nodes"].to_pylist() == [[]]
+
+
 def test_embedding_groups_equal_brute_force(spark):
     chance = np.random.default_rng(3)
     strangers = chance.normal(size=(150, 32))

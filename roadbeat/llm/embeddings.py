@@ -6,6 +6,10 @@ So vectors are packed into tiles of bounded size, by the most crowded filter tha
 it is the tiles that are joined. Two tiles that share a filter are compared by one matrix product,
 which yields only counts and a spanning forest. Every pair of vectors lies in a single pair of
 tiles, so no link is counted twice.
+
+Vectors are by far the widest thing here, so they move as little as they can. Equal ones are known
+by a 128-bit digest, and tiles that share a filter only by chance are told apart by sign sketches
+before any vector is fetched.
 """
 
 import math
@@ -18,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadbeat.llm import sign_sketches
 from roadbeat.llm.cap_filters import ProductCodes
 from roadbeat.llm.components import local_roots, with_smallest_reachable
 from roadbeat.operators.joins import lookup
@@ -29,6 +34,8 @@ TILE_SIZE = 256
 
 _LINKS_AT_ONCE = 1_000_000
 _PASSINGS_PER_SHARE = 500_000
+# What the sketches may add to the miss rate of the filters, as a share of it.
+_SKETCH_MISSES = 0.01
 
 
 def near_duplicate_vectors(
@@ -49,13 +56,20 @@ def near_duplicate_vectors(
     smallest, and is never kept.
     """
     vector = F.col("embedding")
-    is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    is_usable = F.coalesce(is_finite & F.exists(vector, lambda x: x != 0), F.lit(False))
-    rows = embeddings.select("vec_id", "embedding")
+    peak = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # The search for NaN gives null, and not false, if it passes a null value.
+    is_whole = ~F.array_contains(vector, math.nan)
+    is_usable = F.coalesce(is_whole & (peak > 0) & (peak < math.inf), F.lit(False))
+    digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+    rows = embeddings.select("vec_id", "embedding", digest.alias("digest"))
     distinct = (
         rows.where(is_usable)
-        .groupBy("embedding")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        .groupBy("digest")
+        .agg(
+            F.min("vec_id").alias("id"),
+            F.count("*").alias("copies"),
+            F.first(vector).alias("embedding"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     distinct = materialize(distinct, "vectors")
@@ -63,14 +77,17 @@ def near_duplicate_vectors(
     count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     codes = ProductCodes.for_corpus(count, longest or 1, min_cosine, miss_rate)
     verify = partial(_verify_tiles, min_cosine=min_cosine)
-    pairs = _tile_pairs(distinct, _shared_filters(distinct, codes, count), tile_size)
+    shared = _shared_filters(distinct, codes, count)
+    placed = _place_in_tiles(distinct, shared, tile_size)
+    bits = sign_sketches.most_differing_bits(min_cosine, miss_rate * _SKETCH_MISSES)
+    pairs = _with_members(_tile_pairs(placed, shared, bits), placed, distinct)
     found = materialize(pairs.mapInArrow(verify, "a BIGINT, b BIGINT, links BIGINT"), "verified")
 
     degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     grouped = with_smallest_reachable(distinct.select("node", "id"), found.where("a <> b"))
     described = distinct.join(grouped.drop("id"), "node").join(degrees, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    usable = lookup(rows.where(is_usable), described, "embedding").select(
+    usable = lookup(rows.where(is_usable), described, "digest").select(
         "vec_id", n_links.alias("n_links"), "component_id"
     )
     alone = rows.where(~is_usable).select("vec_id", F.lit(0), "vec_id")
@@ -85,6 +102,16 @@ def _unit_rows(values: np.ndarray, count: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The nodes and unit vectors of each batch, one length of vector at a time."""
+    for batch in batches:
+        lengths = batch["embedding"].value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            alike = batch.filter(pa.array(lengths == length))
+            values = alike["embedding"].flatten().to_numpy()
+            yield alike["node"].to_numpy(), _unit_rows(values, len(alike))
+
+
 def _shared_filters(distinct: DataFrame, codes: ProductCodes, vectors: int) -> DataFrame:
     """Each ``node`` with each ``filter`` that others pass too, at times twice.
 
@@ -94,15 +121,9 @@ def _shared_filters(distinct: DataFrame, codes: ProductCodes, vectors: int) -> D
     shares = max(math.ceil(vectors * codes.filters_per_vector / _PASSINGS_PER_SHARE), 1)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            for length in np.unique(lengths):
-                alike = batch.filter(pa.array(lengths == length))
-                units = _unit_rows(alike["embedding"].flatten().to_numpy(), len(alike))
-                dealt = _deal_passings(
-                    alike["node"].to_numpy(), *codes.passed_filters(units), shares
-                )
-                yield dealt.append_column("dimensions", pa.repeat(np.int32(length), len(dealt)))
+        for nodes, units in _by_length(batches):
+            dealt = _deal_passings(nodes, *codes.passed_filters(units), shares)
+            yield dealt.append_column("dimensions", pa.repeat(np.int32(units.shape[1]), len(dealt)))
 
     def meet(share: pa.Table) -> pa.Table:
         nodes, numbers = (pc.list_flatten(share[name]).to_numpy() for name in ("nodes", "numbers"))
@@ -148,23 +169,54 @@ def _is_repeated(numbers: np.ndarray) -> np.ndarray:
     return (np.diff(numbers, prepend=-1) == 0) | (np.diff(numbers, append=-1) == 0)
 
 
-def _tile_pairs(distinct: DataFrame, shared: DataFrame, tile_size: int) -> DataFrame:
-    """The members ``left`` and ``right`` of tiles that share a filter; null for a tile alone."""
+def _place_in_tiles(distinct: DataFrame, shared: DataFrame, tile_size: int) -> DataFrame:
+    """The ``tile`` and the ``sketch`` of each ``node`` that shares a filter."""
+
+    def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, units in _by_length(batches):
+            words = sign_sketches.sketch(units)
+            bounds = pa.array(np.arange(len(nodes) + 1) * sign_sketches.WORDS, pa.int32())
+            yield pa.record_batch(
+                {"node": nodes, "sketch": pa.ListArray.from_arrays(bounds, words.ravel())}
+            )
+
     crowds = materialize(shared.groupBy("filter").agg(F.count("*").alias("crowd")), "crowds")
     most_crowded = F.max(F.struct("crowd", "filter"))["filter"].alias("home")
     homes = materialize(lookup(shared, crowds, "filter").groupBy("node").agg(most_crowded), "homes")
     parts = homes.groupBy("home").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("tile")
-    placed = materialize(lookup(homes, parts, "home").select("node", tile), "placed")
-    member = F.struct("node", "copies", "embedding")
-    tiles = placed.join(distinct, "node").groupBy("tile").agg(F.collect_list(member).alias("left"))
-    tiles = materialize(tiles, "tiles")
+    sketched = distinct.select("node", "embedding").mapInArrow(
+        sketches, "node BIGINT, sketch ARRAY<BIGINT>"
+    )
+    placed = lookup(homes, parts, "home").select("node", tile)
+    return materialize(placed.join(sketched, "node"), "placed")
+
 
+def _tile_pairs(placed: DataFrame, shared: DataFrame, bits: int) -> DataFrame:
+    """Each ``tile`` and ``other`` that share a filter and have sketches within so many ``bits``.
+
+    A tile of several members is also listed with null, to be compared with itself.
+    """
     passed = shared.join(placed, "node").select("filter", "tile").distinct()
     meetings = lookup(passed, passed.withColumnRenamed("tile", "other"), "filter")
     pairs = meetings.where("tile < other").select("tile", "other").distinct()
-    others = tiles.select(F.col("tile").alias("other"), F.col("left").alias("right"))
-    between = lookup(lookup(pairs, tiles, "tile"), others, "other").select("left", "right")
+    tiles = placed.groupBy("tile").agg(F.collect_list("sketch").alias("left"))
+    tiles = materialize(tiles, "sketches")
+    sketched = lookup(lookup(pairs, tiles, "tile"), tiles.toDF("other", "right"), "other")
+    between = sketched.where(sign_sketches.any_within("left", "right", bits))
+    within = tiles.where(F.size("left") > 1).select("tile", F.lit(None))
+    return materialize(between.select("tile", "other").union(within), "tile-pairs")
+
+
+def _with_members(pairs: DataFrame, placed: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The members ``left`` and ``right`` of each pair of tiles; null for a tile alone."""
+    compared = pairs.select(F.explode(F.array("tile", "other")).alias("tile")).distinct()
+    wanted = placed.select("node", "tile").join(compared, "tile", "left_semi")
+    members = F.collect_list(F.struct("node", "copies", "embedding")).alias("left")
+    tiles = materialize(wanted, "wanted").join(distinct, "node").groupBy("tile").agg(members)
+    tiles = materialize(tiles, "tiles")
+    with_left = lookup(pairs.where("other IS NOT NULL"), tiles, "tile")
+    between = lookup(with_left, tiles.toDF("other", "right"), "other").select("left", "right")
     within = tiles.where(F.size("left") > 1).select("left")
     return between.unionByName(within, allowMissingColumns=True)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from roadbeat.llm import sign_sketches
 from roadbeat.llm.cap_filters import ProductCodes
 from roadbeat.llm.components import with_smallest_reachable
 from roadbeat.llm.embeddings import _deal_passings, near_duplicate_vectors
@@ -119,6 +120,27 @@ def test_pairs_at_the_threshold_share_a_filter(dimensions):
     assert len({pair for pair, _ in shared}) >= 995
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 700])
+def test_sketches_keep_pairs_at_the_threshold_and_drop_distant_ones(dimensions):
+    planes = np.linalg.qr(np.random.default_rng(2).normal(size=(2000, dimensions, 2))).Q
+    bits = sign_sketches.most_differing_bits(0.9, miss_rate=1e-6)
+
+    def kept(cosine: float) -> int:
+        first, second = planes @ [1, 0], planes @ [cosine, np.sqrt(1 - cosine**2)]
+        differing = (sign_sketches.sketch(first) ^ sign_sketches.sketch(second)).view(np.uint64)
+        return int((np.bitwise_count(differing).sum(axis=1) <= bits).sum())
+
+    assert kept(0.9) == 2000 and kept(0.2) == 0
+
+
+def test_tiles_are_compared_if_any_two_of_their_sketches_are_close(spark):
+    none, every, sign = [0, 0, 0, 0], [-1, -1, -1, -1], [0, 3, 0, -(2**63)]
+    rows = [([none], [every]), ([every, none], [sign]), ([none], [[1, 3, 0, -(2**63)]])]
+    tiles = spark.createDataFrame(rows, "a ARRAY<ARRAY<BIGINT>>, b ARRAY<ARRAY<BIGINT>>")
+    close = tiles.select(sign_sketches.any_within("a", "b", bits=3))
+    assert [row[0] for row in close.collect()] == [False, True, False]
+
+
 def test_a_crowded_filter_reaches_its_share_once_for_each_batch():
     nodes = np.arange(100, 150)
     rows, numbers = np.array([*range(50), 3, 4]), np.array([7] * 50 + [0, 4])
@@ -150,10 +172,11 @@ def test_embedding_groups_equal_brute_force(spark):
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0]] * 2
+    unusable += [[-inf, 1.0], [None, None]] * 2
     rows = [(n, vector, "") for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 0.0], ""), (20, [1.0, 0.0], ""), (None, [3e38, 1.0], ""), (21, [1.0], "")]
     embeddings = spark.createDataFrame(rows, VECTORS)
-    expected = [(n, 0, n, True) for n in [*range(16), 21]]
+    expected = [(n, 0, n, True) for n in [*range(20), 21]]
     expected += [(20, 2, 20, True), (20, 2, 20, True), (None, 2, 20, False)]
     found = map(tuple, near_duplicate_vectors(embeddings).collect())
     assert sorted(found, key=str) == sorted(expected, key=str)

@@ -25,7 +25,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 * 1024**2
 
 # How byte-level tokenizers cut a text into the pieces that no token reaches across.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # In a vocabulary these bytes stand for themselves; the others are numbered from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _CACHED_PIECES = 400_000
@@ -109,7 +109,7 @@ class Codec:
     def __init__(self, vocabulary: dict[str, Any]):
         self._strings, self._specials = vocabulary["strings"], vocabulary["specials"]
         self._cache = _PieceCache(vocabulary)
-        self._pieces = regex.compile(_PIECES)
+        self._pieces = regex.compile(PIECE_PATTERN)
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.llm import toxicity
-from roadbeat.llm.bpe import encode_documents
+from roadbeat.llm.alignment import align_documents, with_link_support
+from roadbeat.llm.bpe import DEFAULT_VOCABULARY, encode_documents
 from roadbeat.llm.decontamination import flag_contaminated
 from roadbeat.llm.embeddings import near_duplicate_vectors
+from roadbeat.llm.encoders import tokenizer_path
 from roadbeat.llm.language_model import score_documents
 from roadbeat.llm.license_texts import BASE_PHRASES, TEMPLATES
 from roadbeat.llm.licenses import scan_licenses
+from roadbeat.llm.packing import cut_documents, pack_pieces
 from roadbeat.llm.pii import replace_personal_data
 from roadbeat.llm.simhash import near_duplicate_groups
 from roadbeat.llm.url_filters import BLOCKED_WORDS, judge_urls, rule_table
@@ -20,6 +23,10 @@ SURROGATE_KEY_SETTING = "spark.roadbeat.surrogate.secret"
 # Surrogates made with this key are repeatable, but anyone can test guesses against them.
 PUBLIC_SURROGATE_KEY = "roadbeat"
 
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT_ID = 2
+
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -147,3 +154,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each embedding its number of near duplicates and its group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def alignment_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and sum up groups and links."""
+    paths = map(tokenizer_path, (DEFAULT_VOCABULARY, PIECE_VOCABULARY))
+    digests = align_documents(_documents(spark, data_dir), *paths).select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        F.coalesce(F.array_max("a_groups") + 1, F.lit(0)).cast("long").alias("n_groups"),
+        F.when(F.col("notation") == "", "").otherwise(F.sha2("notation", 256)).alias("digest"),
+        "links",
+    )
+    return with_link_support(digests).withColumn("groups_sha256", F.col("digest")).drop("digest")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences, and give each piece's place and checksum."""
+    docs, path = _documents(spark, data_dir), tokenizer_path(DEFAULT_VOCABULARY)
+    pieces = cut_documents(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    checked = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return pack_pieces(checked, SEQUENCE_TOKENS)

@@ -39,6 +39,11 @@ class Words:
         return np.bincount(self.owners, values, minlength=len(self.bounds) - 1).astype(np.float64)
 
 
+def exact_words(texts: pa.Array) -> Words:
+    """Runs of anything but ASCII white space, as they are written."""
+    return _split(texts)
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """Runs of anything but ASCII white space, with A-Z in lower case."""
     return _split(pc.ascii_lower(texts))
@@ -71,15 +76,36 @@ def positions_in(values: pa.Array, table: pa.Array) -> np.ndarray:
     return pc.index_in(values, table.cast(values.type)).fill_null(-1).to_numpy()
 
 
-def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of about ``CHUNK_BYTES`` each; a longer text stays whole."""
+def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Arrow lists, of which list ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of texts without nulls, and all their bytes in a row. Nothing is copied."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def cut_bytes(bounds: np.ndarray, data: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The reverse of :func:`raw_bytes`, as strings or binary values."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
+def chunk_ranges(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of about ``size`` bytes each; a longer text stays whole."""
     starts = running_bounds(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES, prepend=-1)).tolist()
+    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches``, in chunks by the size of their ``text``, which is never null."""
     for batch in batches:
-        for rows in chunk_ranges(batch["text"]):
+        for rows in chunk_ranges(batch["text"], size):
             yield batch[rows]

@@ -99,7 +99,8 @@ class _Aligner:
         self._id_count = max(len(a.token_bytes), len(b.token_bytes))
         if self._id_count > 1 << _ID_BITS:
             raise ValueError(f"A vocabulary can have at most {1 << _ID_BITS} tokens.")
-        self._written = pa.array([f"{n}{end}" for end in _SEPARATORS for n in range(self._id_count)])
+        ids = range(self._id_count)
+        self._written = pa.array([f"{id_}{end}" for end in _SEPARATORS for id_ in ids])
 
     def align(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts = docs["text"]
@@ -112,7 +113,8 @@ class _Aligner:
             yield pa.record_batch({"doc_id": docs["doc_id"][rows], **columns})
 
     def _columns(self, a: _Tokens, b: _Tokens) -> dict[str, pa.Array]:
-        a_to_b, b_to_a = farthest_overlaps(a.widths, b.widths), farthest_overlaps(b.widths, a.widths)
+        a_to_b = farthest_overlaps(a.widths, b.widths)
+        b_to_a = farthest_overlaps(b.widths, a.widths)
         a_groups, b_groups = label_groups(a_to_b, b_to_a)
         first_groups = np.append(a_groups, np.int32(0))[a.bounds[:-1]]
         return {

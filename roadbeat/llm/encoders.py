@@ -116,8 +116,8 @@ def _read_sentencepiece(path: str) -> tuple[bytes, list[bytes]]:
     file = Path(path).read_bytes()
     model = sentencepiece.SentencePieceProcessor(model_proto=file)
     strings = [
-        bytes.fromhex(piece[3:5]) if model.is_byte(id_) else piece.replace(_SPACE_MARK, " ").encode()
-        for id_, piece in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))
+        bytes.fromhex(it[3:5]) if model.is_byte(id_) else it.replace(_SPACE_MARK, " ").encode()
+        for id_, it in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))
     ]
     sample = f"{_LEAD}  A\tﬁ "
     spelled = b"".join(strings[id_] for id_ in model.encode(sample))

@@ -132,8 +132,8 @@ def _describe(
     runs = pa.StructArray.from_arrays([own_start, length, period], ["start", "length", "period"])
 
     size = len(words.ids) + 1
-    edges = np.bincount(start + period, minlength=size) - np.bincount(start + length, minlength=size)
-    kept = np.cumsum(edges[:-1]) == 0
+    begun, ended = (np.bincount(start + words_in, minlength=size) for words_in in (period, length))
+    kept = np.cumsum(begun - ended)[:-1] == 0
     remaining = as_lists(running_bounds(kept)[words.bounds], words.distinct.take(words.ids[kept]))
     return {
         "n_words": words.lengths,

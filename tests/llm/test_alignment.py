@@ -41,7 +41,8 @@ def plain_alignment(text):
         return [], []
     a_ids = A.encode(f" {text}", add_special_tokens=False).ids
     # A byte-level token is spelled with one character for each byte.
-    a_widths, b_widths = [len(A.id_to_token(i)) for i in a_ids], [len(piece_bytes(i)) for i in b_ids]
+    a_widths = [len(A.id_to_token(id_)) for id_ in a_ids]
+    b_widths = [len(piece_bytes(id_)) for id_ in b_ids]
     a_at, b_at = ([n for n, w in enumerate(ws) for _ in range(w)] for ws in (a_widths, b_widths))
     cuts = sorted(set(accumulate(a_widths)) & set(accumulate(b_widths)))
     groups = [

@@ -23,7 +23,8 @@ def plain_pieces(docs, capacity):
         ids = [*LIBRARY.encode(text or "", add_special_tokens=False).ids, 2]
         ends = list(range(len(ids), 0, -capacity))[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            yield doc_id, piece, start, end - start, struct.pack(f"<{end - start}I", *ids[start:end])
+            tokens = struct.pack(f"<{end - start}I", *ids[start:end])
+            yield doc_id, piece, start, end - start, tokens
 
 
 def plain_best_fit(lengths, capacity):

@@ -19,11 +19,9 @@ from roadbeat.workspace import output_folder
 # Keeps rounding errors from carrying an interpolated position past the tolerance.
 _SAFETY_METRES = 1e-7
 
-# Visits are gathered in pieces of this length. A piece with very many readings is thinned with a
-# share of the tolerance before it joins the rest of its visit.
+# Visits are gathered in pieces of this length, which hold at most a reading a second.
 _LONGEST_PIECE_SECONDS = DAY // 4
-_CROWDED_PIECE_READINGS = 1000
-_PIECE_TOLERANCE_SHARE = 0.1
+STRETCH_READINGS = 50_000
 
 
 def draw_vehicles(trajectories: DataFrame, one_in: int, seed: int) -> DataFrame:
@@ -51,60 +49,69 @@ def draw_vehicles(trajectories: DataFrame, one_in: int, seed: int) -> DataFrame:
     )
 
 
-def thin_out(trajectories: DataFrame, tolerance: float) -> DataFrame:
+def thin_out(
+    trajectories: DataFrame, tolerance: float, stretch_readings: int = STRETCH_READINGS
+) -> DataFrame:
     """The fewest readings of each visit from which the others can be interpolated.
 
     No reading left out is more than ``tolerance`` metres off the line between the kept readings
-    on either side. Spark gathers the visits; the choice within each is made in Arrow batches. For
-    a visit with a crowded piece, they are the fewest for nine tenths of the tolerance.
+    on either side. Spark gathers the visits; the choice within each is made in Arrow batches.
+
+    A visit is searched in stretches of about ``stretch_readings``, so that no row holds all of an
+    endless one. If it has several, a second search joins them up: it chooses among their kept
+    readings, and holds each hop against the convex hulls of the others, which bind just as the
+    readings would. A turn that no stretch kept is missed there, so the result can have a few more.
     """
     tolerance = max(tolerance - _SAFETY_METRES, 0.0)
     in_order = Window.partitionBy("name", "slice").orderBy("t")
     entered = F.when(F.col("link") == F.lag("link").over(in_order), 0).otherwise(1)
-    crowded = F.size("readings") > _CROWDED_PIECE_READINGS
+    reading = F.struct("t", "x", F.lit(True).alias("eligible"))
     pieces = (
         place_readings(trajectories)
         .withColumn("slice", slice_of("t", _LONGEST_PIECE_SECONDS))
         .withColumns({"entered": entered, "closes": F.lead("t").over(in_order).isNull()})
         .withColumn("piece", F.sum("entered").over(in_order))
         .groupBy("name", "slice", "piece", "link")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("t", "x"))).alias("readings"),
-            F.bool_or("closes").alias("closes"),
-        )
-        .withColumn("tolerance", F.when(crowded, _PIECE_TOLERANCE_SHARE * tolerance))
+        .agg(F.collect_list(reading).alias("readings"), F.bool_or("closes").alias("closes"))
     )
-    pieces = pieces.mapInArrow(_fewest_readings(), pieces.schema)
 
     # Only the first and the last piece of a slice can belong to a longer visit.
-    opens = F.col("piece") == 1
+    opens, visit = F.col("piece") == 1, ("name", "zone", "visit", "link")
     across = Window.partitionBy("name", "zone").orderBy("slice", "piece")
     continues = opens & (F.col("link") == F.lag("link").over(across))
-    in_turn = F.sort_array(F.collect_list(F.struct("slice", "readings")))
-    visits = (
+    whole, size = Window.partitionBy(*visit), F.size("readings")
+    earlier = F.sum(size).over(whole.orderBy("slice")) - size
+    joined = F.sort_array(F.flatten(F.collect_list("readings"))).alias("readings")
+    stretches = (
         pieces.withColumn("zone", F.when(~(opens | F.col("closes")), F.col("slice")))
         .withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("visit", F.sum("starts").over(across))
-        .groupBy("name", "zone", "visit", "link")
-        .agg(
-            F.flatten(in_turn["readings"]).alias("readings"),
-            (tolerance - F.coalesce(F.max("tolerance"), F.lit(0.0))).alias("tolerance"),
-        )
+        .withColumn("stretch", F.floor(earlier / stretch_readings))
+        .withColumn("is_partial", F.max("stretch").over(whole) > 0)
+        .groupBy(*visit, "stretch", "is_partial")
+        .agg(joined, F.lit(True).alias("is_due"))
+    )
+    thinned = stretches.mapInArrow(_fewest_readings(tolerance), stretches.schema)
+    visits = thinned.groupBy(*visit).agg(
+        joined, F.bool_or("is_partial").alias("is_due"), F.lit(False).alias("is_partial")
     )
-    kept = visits.mapInArrow(_fewest_readings(), visits.schema)
+    kept = visits.mapInArrow(_fewest_readings(tolerance), visits.schema)
     return kept.select("name", "link", F.inline("readings")).select("name", "t", "link", "x")
 
 
-def _fewest_readings() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _fewest_readings(
+    tolerance: float,
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A breadth-first search for the fewest straight hops through the ``readings`` of each row.
 
-    A hop is allowed if its slope passes within the row's ``tolerance`` of every reading it skips;
-    a row without one is left as it is. The function uses nothing from this package, so executors
-    need not have it installed.
+    A hop is allowed if it ends at an ``eligible`` reading, and its slope passes within the
+    tolerance of every reading it skips. A row that ``is_partial`` also keeps the hulls of those,
+    as not eligible; one that is not ``is_due`` stays as it is. The function uses nothing from this
+    package, so executors need not have it installed.
     """
 
     def came_from(
-        t: np.ndarray, x: np.ndarray, slack: np.ndarray, firsts: np.ndarray, last: np.ndarray
+        t: np.ndarray, x: np.ndarray, eligible: np.ndarray, firsts: np.ndarray, last: np.ndarray
     ) -> np.ndarray:
         parent = np.full(len(t), -1)
         frontier = parent[firsts] = firsts
@@ -114,29 +121,48 @@ def _fewest_readings() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             while (going := (to < last[start]) & (low <= high) & (parent[last[start]] < 0)).any():
                 start, to, low, high = start[going], to[going] + 1, low[going], high[going]
                 seconds, metres = t[to] - t[start], x[to] - x[start]
-                new = (parent[to] < 0) & (low <= metres / seconds) & (metres / seconds <= high)
+                fits = (low <= metres / seconds) & (metres / seconds <= high)
+                new = fits & eligible[to] & (parent[to] < 0)
                 parent[to[new]] = start[new]
                 reached.append(to[new])
-                low = np.maximum(low, (metres - slack[to]) / seconds)
-                high = np.minimum(high, (metres + slack[to]) / seconds)
+                low = np.maximum(low, (metres - tolerance) / seconds)
+                high = np.minimum(high, (metres + tolerance) / seconds)
             frontier = np.concatenate(reached)
         return parent
 
+    def upper_hulls(t: list[int], x: list[float], kept: list[bool]) -> list[int]:
+        """The corners of the upper hull of the readings between each two kept ones."""
+        chain = []
+        for new in range(len(t)):
+            while chain and not kept[top := chain[-1]]:
+                t0, x0 = t[chain[-2]], x[chain[-2]]
+                if (x[top] - x0) * (t[new] - t0) > (x[new] - x0) * (t[top] - t0):
+                    break
+                chain.pop()
+            chain.append(new)
+        return chain
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for visits in batches:
-            lists, tolerance = visits["readings"], visits["tolerance"].to_numpy(False)
-            sizes, readings = lists.value_lengths().to_numpy(), lists.flatten()
-            t, x = (field.to_numpy() for field in readings.flatten())
-            visit = np.repeat(np.arange(len(sizes)), sizes)
-            lasts, thinned = np.cumsum(sizes) - 1, ~np.isnan(tolerance)
-            parent = came_from(t, x, tolerance[visit], (lasts - sizes + 1)[thinned], lasts[visit])
-            kept, trail = ~thinned[visit], lasts[thinned]
+        for rows in batches:
+            lists = rows["readings"]
+            searched, partial = (rows[name].to_numpy(False) for name in ("is_due", "is_partial"))
+            sizes = lists.value_lengths().to_numpy()
+            t, x, eligible = (field.to_numpy(False) for field in lists.flatten().flatten())
+            row, lasts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - 1
+            firsts = lasts - sizes + 1
+            parent = came_from(t, x, eligible, firsts[searched], lasts[row])
+            kept, trail = ~searched[row], lasts[searched]
             while len(trail):
                 kept[trail] = True
                 trail = parent[trail][parent[trail] != trail]
-            bounds = np.append(0, np.cumsum(kept)[lasts])
-            fewer = type(lists).from_arrays(bounds, readings.filter(pa.array(kept)), lists.type)
-            yield visits.set_column(visits.schema.get_field_index("readings"), "readings", fewer)
+            stays = kept.copy()
+            for own in map(slice, firsts[partial], lasts[partial] + 1):
+                for side in (x[own], -x[own]):
+                    stays[own][upper_hulls(t[own].tolist(), side.tolist(), kept[own].tolist())] = 1
+            readings = pa.StructArray.from_arrays([t, x, kept], type=lists.type.value_type)
+            bounds = np.append(0, np.cumsum(stays)[lasts])
+            fewer = type(lists).from_arrays(bounds, readings.filter(pa.array(stays)), lists.type)
+            yield rows.set_column(rows.schema.get_field_index("readings"), "readings", fewer)
 
     return choose
 

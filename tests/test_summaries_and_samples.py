@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -115,3 +116,22 @@ def test_a_vehicle_parked_for_two_days_keeps_two_readings(spark, step):
     assert_same_rows(
         kept.select("t", "link"), [(0, "AB"), (end, "AB"), (end + 5, "BC"), (end + 15, "BC")]
     )
+
+
+@pytest.mark.parametrize("count, step", [(999, 5), (1001, 5), (1001, 600)])
+def test_jitter_just_within_the_tolerance_is_dropped_at_any_length(spark, count, step):
+    places = ((number * step, 100 + 9.5 * (number % 2)) for number in range(count))
+    rows = [("p", 1, "A", "C", t, "AB", x, None, 0.0) for t, x in places]
+    kept = thin_out(frame(spark, "trajectories", rows), tolerance=10.0, stretch_readings=100)
+    assert_same_rows(kept.select("t"), [(0,), ((count - 1) * step,)])
+
+
+def test_a_visit_of_several_stretches_keeps_nearly_the_fewest_readings(spark):
+    chance = random.Random(0)
+    metres = itertools.accumulate(chance.gauss(0, 4) for _ in range(600))
+    line = [(600 * number, x) for number, x in enumerate(metres)]
+    rows = [("p", 1, "A", "C", t, "AB", x, None, 0.0) for t, x in line]
+    kept = thin_out(frame(spark, "trajectories", rows), tolerance=10.0, stretch_readings=150)
+    places = sorted(t // 600 for (t,) in rows_of(kept.select("t")))
+    assert (places[0], places[-1]) == (0, 599) and len(places) <= fewest(line) + 3
+    assert all(bridges(line, *hop) for hop in itertools.pairwise(places))

@@ -34,15 +34,23 @@ def run_clock(raw: DataFrame) -> DataFrame:
     return ticked.select("event_time", F.col("run_no").cast("int"), F.col("t").cast("long"))
 
 
-def _minute_totals(raw: DataFrame, *keys: str) -> DataFrame:
-    minute = period_start("event_time", MINUTE).alias("minute_start")
-    return with_event_time(raw).groupBy(*keys, minute, "link").agg(
-        F.count("*").alias("positions"),
-        F.count(finite("speed")).alias("speed_readings"),
-        F.sum(finite("speed")).alias("speed_sum"),
+def _own_totals(raw: DataFrame) -> DataFrame:
+    """What each position adds to the totals of its minute and link."""
+    return with_event_time(raw).select(
+        "doc_id",
+        period_start("event_time", MINUTE).alias("minute_start"),
+        "link",
+        F.lit(1).cast("long").alias("positions"),
+        finite("speed").isNotNull().cast("long").alias("speed_readings"),
+        finite("speed").cast("double").alias("speed_sum"),
     )
 
 
+def _minute_totals(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("positions", "speed_readings", "speed_sum"))
+    return totals.groupBy("minute_start", "link").agg(*sums)
+
+
 def expire(raw: DataFrame, folder: str, cutoff: datetime) -> DataFrame:
     """Fold what was stored before ``cutoff`` into a history; returns the totals of both tiers.
 
@@ -86,12 +94,11 @@ def expire(raw: DataFrame, folder: str, cutoff: datetime) -> DataFrame:
     if latest is not None:
         delete_before(latest)
     if latest is None or second > latest:
-        save_table(_minute_totals(expiring(second)), f"{folder}/history/{second}")
+        save_table(_minute_totals(_own_totals(expiring(second))), f"{folder}/history/{second}")
         delete_before(second)
 
-    sums = (F.sum(name).alias(name) for name in ("positions", "speed_readings", "speed_sum"))
-    history = spark.read.parquet(*parts().values()).groupBy("minute_start", "link").agg(*sums)
-    current = _minute_totals(stored(), "doc_id").withColumn("tier", F.lit("raw"))
+    history = _minute_totals(spark.read.parquet(*parts().values()))
+    current = _own_totals(stored()).withColumn("tier", F.lit("raw"))
     return current.unionByName(history.withColumn("tier", F.lit("history")), True)
 
 

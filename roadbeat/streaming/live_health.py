@@ -8,6 +8,7 @@ from roadbeat.functions.times import MINUTE, period_start
 from roadbeat.plans.feed.validation import judge_messages
 from roadbeat.plans.stores.audits import LATE_SECONDS
 from roadbeat.sources.topics import stored_topic
+from roadbeat.streaming.totals import added_to, hour_of
 from roadbeat.streaming.upsert_table import LiveTable, UpsertTable, keep_table
 from roadbeat.workspace import output_folder
 
@@ -17,21 +18,30 @@ def keep_feed_health(messages: DataFrame, folder: str, interval: float | None =
     table = UpsertTable(
         f"{folder}/health",
         "msg_partition BIGINT, minute_start TIMESTAMP, messages BIGINT, rejected BIGINT, "
-        "late BIGINT, max_delay BIGINT",
+        "late BIGINT, max_delay BIGINT, hour BIGINT",
         ("msg_partition", "minute_start"),
+        divided_by="hour",
     )
-    delay = F.unix_seconds("broker_ts") - F.unix_seconds("event_time")
-    minutes = (
-        judge_messages(messages)
-        .groupBy("msg_partition", period_start("broker_ts", MINUTE).alias("minute_start"))
-        .agg(
+    combine = {"messages": F.sum, "rejected": F.sum, "late": F.sum, "max_delay": F.max}
+    judged = judge_messages(messages).select(
+        "msg_partition",
+        period_start("broker_ts", MINUTE).alias("minute_start"),
+        hour_of("broker_ts"),
+        "reason",
+        (F.unix_seconds("broker_ts") - F.unix_seconds("event_time")).alias("delay"),
+    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy(*table.keys, "hour").agg(
             F.count("*").alias("messages"),
             F.count("reason").alias("rejected"),
-            F.count_if(delay > LATE_SECONDS).alias("late"),
-            F.max(delay).alias("max_delay"),
+            F.count_if(F.col("delay") > LATE_SECONDS).alias("late"),
+            F.max("delay").alias("max_delay"),
         )
-    )
-    return keep_table(minutes, table, table.upsert, folder, interval)
+        with added_to(table, arrived, batch_id, combine) as minutes:
+            table.upsert(minutes, batch_id)
+
+    return keep_table(judged, table, update, folder, interval)
 
 
 @job

@@ -4,7 +4,7 @@ Each function starts a stream that keeps its tables and its checkpoint under ``f
 again with the same folder, it carries on from there.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
@@ -15,11 +15,11 @@ from roadbeat.operators.extremes import extremes, winners
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.link_stats import added_totals, link_moments, mean_speed, stored_totals
 from roadbeat.operators.positions import decode
-from roadbeat.operators.sequences import slice_of
 from roadbeat.operators.trajectories import on_roads
 from roadbeat.sources.tables import read_table, stream_table
 from roadbeat.sources.topics import stored_topic
 from roadbeat.streaming.batches import cached, in_periods_of
+from roadbeat.streaming.totals import added_to, hour_of
 from roadbeat.streaming.upsert_table import LiveTable, UpsertTable, keep_table
 from roadbeat.workspace import materialize, output_folder
 
@@ -27,6 +27,10 @@ from roadbeat.workspace import materialize, output_folder
 _ALERT_READINGS = 5
 _REPORT_SECONDS = 5 * MINUTE
 
+# What a table keeps beside a mean speed, so that later batches can add to it.
+_SPEED_SUMS = {"_speed_sum": F.sum, "_speed_n": F.sum}
+_SUMS_BY_HOUR = "_speed_sum DOUBLE, _speed_n BIGINT, hour BIGINT"
+
 
 def _link_speeds(messages: DataFrame) -> DataFrame:
     """The ``event_time``, ``link`` and ``speed`` of the messages that have the first two."""
@@ -34,12 +38,20 @@ def _link_speeds(messages: DataFrame) -> DataFrame:
     return timed(linked).select("event_time", "link", F.col("speed").cast("double"))
 
 
-def _minute_means(positions: DataFrame, mean: str) -> DataFrame:
+def _speed_sums() -> list[Column]:
+    return [F.sum(finite("speed")).alias("_speed_sum"), F.count(finite("speed")).alias("_speed_n")]
+
+
+def _mean_of_sums() -> Column:
+    return F.try_divide("_speed_sum", "_speed_n")
+
+
+def _minute_sums(positions: DataFrame) -> DataFrame:
     return (
         positions.where(is_usable("speed"))
         .groupBy("link", period_start("event_time", MINUTE).alias("minute_start"))
-        .agg(F.count("*").alias("readings"), F.avg("speed").alias(mean))
-        .withColumn("day", utc_date("minute_start"))
+        .agg(*_speed_sums())
+        .select("*", hour_of("minute_start"))
     )
 
 
@@ -48,47 +60,54 @@ def keep_link_windows(messages: DataFrame, folder: str, interval: float | None =
     table = UpsertTable(
         f"{folder}/windows",
         "link STRING, window_start TIMESTAMP, vcount BIGINT, vspeed DOUBLE, max_speed DOUBLE, "
-        "day DATE",
+        + _SUMS_BY_HOUR,
         ("link", "window_start"),
-        divided_by="day",
+        divided_by="hour",
     )
-    windows = (
-        _link_speeds(messages)
-        .groupBy("link", F.window("event_time", "60 seconds", "30 seconds"))
-        .agg(
-            F.count("*").alias("vcount"),
-            F.avg(finite("speed")).alias("vspeed"),
-            F.max(finite("speed")).alias("max_speed"),
+    combine = {"vcount": F.sum, "max_speed": F.max, **_SPEED_SUMS}
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = (
+            batch.groupBy("link", F.window("event_time", "60 seconds", "30 seconds"))
+            .agg(
+                F.count("*").alias("vcount"),
+                F.max(finite("speed")).alias("max_speed"),
+                *_speed_sums(),
+            )
+            .select("*", F.col("window.start").alias("window_start"), hour_of("window.start"))
         )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("day", utc_date("window_start"))
-    )
-    return keep_table(windows, table, table.upsert, folder, interval)
+        with added_to(table, arrived, batch_id, combine) as windows:
+            table.upsert(windows.withColumn("vspeed", _mean_of_sums()), batch_id)
+
+    return keep_table(_link_speeds(messages), table, update, folder, interval)
 
 
 def keep_congestion_alerts(
     messages: DataFrame, roads: DataFrame, folder: str, interval: float | None = None
 ) -> LiveTable:
     """An alert for each congested link and minute, withdrawn if later messages overturn it."""
-    table = UpsertTable(
+    keys, key_schema = ("link", "minute_start"), "link STRING, minute_start TIMESTAMP"
+    minutes = UpsertTable(f"{folder}/minutes", f"{key_schema}, {_SUMS_BY_HOUR}", keys, "hour")
+    alerts = UpsertTable(
         f"{folder}/alerts",
-        "link STRING, minute_start TIMESTAMP, readings BIGINT, mean_speed DOUBLE, "
-        "speed_ratio DOUBLE, day DATE",
-        ("link", "minute_start"),
-        divided_by="day",
+        f"{key_schema}, readings BIGINT, mean_speed DOUBLE, speed_ratio DOUBLE, hour BIGINT",
+        keys,
+        divided_by="hour",
     )
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        # Readings only grow, so a minute with too few has never had an alert to withdraw.
-        busy = changed.where(F.col("readings") >= _ALERT_READINGS)
-        with cached(on_roads(busy, roads, "free_flow_speed")) as judged:
-            alerts = judged.where(is_congested("mean_speed")).withColumn(
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with added_to(minutes, _minute_sums(batch), batch_id, _SPEED_SUMS) as sums, cached(sums):
+            minutes.upsert(sums, batch_id)
+            means = sums.withColumns({"readings": F.col("_speed_n"), "mean_speed": _mean_of_sums()})
+            # Readings only grow, so a minute with too few has never had an alert to withdraw.
+            busy = means.where(F.col("readings") >= _ALERT_READINGS)
+            judged = on_roads(busy, roads, "free_flow_speed")
+            raised = judged.where(is_congested("mean_speed")).withColumn(
                 "speed_ratio", F.col("mean_speed") / F.col("free_flow_speed")
             )
-            table.upsert(alerts, batch_id, remove=judged.where(~is_congested("mean_speed")))
+            alerts.upsert(raised, batch_id, remove=judged.where(~is_congested("mean_speed")))
 
-    minutes = _minute_means(_link_speeds(messages), "mean_speed")
-    return keep_table(minutes, table, update, folder, interval)
+    return keep_table(_link_speeds(messages), alerts, update, folder, interval)
 
 
 def keep_live_report(messages: DataFrame, folder: str, interval: float | None = None) -> LiveTable:
@@ -100,7 +119,7 @@ def keep_live_report(messages: DataFrame, folder: str, interval: float | None =
     groups = UpsertTable(
         f"{folder}/groups",
         "window_start TIMESTAMP, event_time TIMESTAMP, link STRING, vcount BIGINT, vspeed DOUBLE, "
-        "hour BIGINT",
+        + _SUMS_BY_HOUR,
         ("window_start", "event_time", "link"),
         divided_by="hour",
     )
@@ -110,25 +129,24 @@ def keep_live_report(messages: DataFrame, folder: str, interval: float | None =
         "max_link STRING, max_vspeed DOUBLE",
         ("window_start",),
     )
-    counts = (
-        _link_speeds(messages)
-        .groupBy("event_time", "link")
-        .agg(F.count("*").alias("vcount"), F.avg(finite("speed")).alias("vspeed"))
-        .withColumn("window_start", period_start("event_time", _REPORT_SECONDS))
-        .withColumn("hour", slice_of(F.unix_seconds("event_time")))
-    )
-    spark = messages.sparkSession
+    spark, combine = messages.sparkSession, {"vcount": F.sum, **_SPEED_SUMS}
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            groups.upsert(changed, batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = (
+            batch.groupBy("event_time", "link")
+            .agg(F.count("*").alias("vcount"), *_speed_sums())
+            .withColumn("window_start", period_start("event_time", _REPORT_SECONDS))
+            .select("*", hour_of("event_time"))
+        )
+        with added_to(groups, arrived, batch_id, combine) as changed, cached(changed):
+            groups.upsert(changed.withColumn("vspeed", _mean_of_sums()), batch_id)
             nearby = groups.read(spark).where(in_periods_of(changed, "hour"))
             touched = lookup(nearby, changed.select("window_start").distinct(), "window_start")
             refreshed = touched.groupBy("window_start").agg(*extremes(touched))
             columns = ["window_start", F.col("candidates").alias("group_count"), *winners()]
             reports.upsert(refreshed.select(*columns), batch_id)
 
-    return keep_table(counts, reports, update, folder, interval)
+    return keep_table(_link_speeds(messages), reports, update, folder, interval)
 
 
 def usual_speeds(stats: DataFrame) -> DataFrame:
@@ -164,21 +182,27 @@ def keep_speed_vs_history(
     table = UpsertTable(
         f"{folder}/comparison",
         "link STRING, minute_start TIMESTAMP, readings BIGINT, live_speed DOUBLE, "
-        "usual_speed DOUBLE, speed_ratio DOUBLE, day DATE",
+        f"usual_speed DOUBLE, speed_ratio DOUBLE, {_SUMS_BY_HOUR}",
         ("link", "minute_start"),
-        divided_by="day",
+        divided_by="hour",
     )
     history = materialize(usual_speeds(stats), "usual-speeds")
+    derived = {
+        "readings": F.col("_speed_n"),
+        "live_speed": _mean_of_sums(),
+        "day": utc_date("minute_start"),
+    }
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed) as minutes:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with added_to(table, _minute_sums(batch), batch_id, _SPEED_SUMS) as sums, cached(sums):
+            minutes = sums.withColumns(derived)
             usual = _usual_before(minutes.select("link", "day").distinct(), history)
             compared = lookup(minutes, usual, ["link", "day"], "left")
             ratio = F.try_divide("live_speed", "usual_speed")
             table.upsert(compared.withColumn("speed_ratio", ratio), batch_id)
 
-    minutes = _minute_means(timed(positions.where(F.isnotnull("link"))), "live_speed")
-    return keep_table(minutes, table, update, folder, interval)
+    readings = timed(positions.where(F.isnotnull("link"))).select("event_time", "link", "speed")
+    return keep_table(readings, table, update, folder, interval)
 
 
 def keep_merged_statistics(

@@ -122,8 +122,8 @@ class LiveTable:
     table: UpsertTable
 
     def current(self) -> DataFrame:
-        """The table after the last finished batch."""
-        rows = self.table.read(self.spark)
+        """The table after the last finished batch, without what it keeps only to add to."""
+        rows = self.table.read(self.spark).drop("_speed_sum", "_speed_n")
         return rows.drop(self.table.divided_by) if self.table.divided_by else rows
 
     def final(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -107,6 +108,30 @@ def as_messages(payloads: Iterable[str | bytes | None], first_offset: int = 0) -
     ]
 
 
+def position_payload(second: int, link: str = "A", speed: float | None = 4.0) -> str:
+    """The payload of a position so many seconds after ``EPOCH``."""
+    return json.dumps({"name": "1", "time": time_text(second), "link": link, "speed": speed})
+
+
+def lose_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash would between writing a batch and recording that."""
+    last = max(checkpoint.glob("commits/[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many Spark jobs an action runs, on any thread, and how many records their scans give."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context.statusStore().lastStageAttempt, stages)
+    return len(jobs), sum(attempt.inputRecords() for attempt in attempts)
+
+
 def _run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table, columns in SCHEMAS.items():

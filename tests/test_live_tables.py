@@ -1,7 +1,6 @@
 """Live tables end up the same however the feed is cut into batches, restarted or repeated."""
 
 import json
-from pathlib import Path
 
 import pytest
 from support import (
@@ -10,6 +9,7 @@ from support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    lose_last_commit,
     moment,
     table_rows,
     time_text,
@@ -35,13 +35,6 @@ FEED_OF_JOB = {
 }
 
 
-def lose_last_commit(out_dir: Path) -> None:
-    """Leave the checkpoint as a crash would between writing a batch and recording that."""
-    last = max(out_dir.glob("*/checkpoint/commits/[0-9]*"), key=lambda file: int(file.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", FEED_OF_JOB)
 def test_shuffled_batches_with_restarts_and_a_crash(spark, awkward_data, tmp_path, name):
     job, feed = all_jobs()[name], FEED_OF_JOB[name]
@@ -54,7 +47,9 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, awkward_data, tmp_pat
     job(spark, data_dir, str(out_dir))
     add_rows(data_dir, feed, rows[1500:-15])
     job(spark, data_dir, str(out_dir))
-    lose_last_commit(out_dir)
+    [checkpoint] = out_dir.glob("*/checkpoint")
+    assert not (checkpoint / "state").exists()
+    lose_last_commit(checkpoint)
     job(spark, data_dir, str(out_dir))
     # A few stragglers touch only some vehicles and hours.
     add_rows(data_dir, feed, rows[-15:])
@@ -68,6 +63,7 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, awkward_data, tmp_pat
         "stream_stalled_vehicles",
         "stream_dedupe_positions",
         "upsert_link_stats",
+        "stream_link_windows",
     ],
 )
 def test_a_small_batch_leaves_other_days_alone(spark, tmp_path, name):

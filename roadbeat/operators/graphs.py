@@ -34,6 +34,22 @@ def cheapest_routes(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     return _routes(_search(edges, possible)).withColumnRenamed("node", "target")
 
 
+def cheapest_detours(edges: DataFrame, cases: DataFrame) -> DataFrame:
+    """The smallest ``cost`` from each ``source`` to its ``target`` without the link ``closed``.
+
+    A case without a route gets no row. Cases with the same source and closed link share a search,
+    and none is made for a target that only the closed link enters.
+    """
+    edges = materialize(edges.withColumnRenamed("link", "closable"), "edges")
+    entries = edges.groupBy(F.col("head").alias("target")).agg(
+        F.when(F.min("closable") == F.max("closable"), F.min("closable")).alias("only_entry")
+    )
+    possible = lookup(cases, entries, "target").where("NOT only_entry <=> closed")
+    search = F.struct(F.col("source").alias("node"), "closed").alias("source")
+    found = _routes(_search(edges, possible.select(search, "target"), origin="source.node"))
+    return found.selectExpr("source.node AS source", "node AS target", "source.closed", "cost")
+
+
 def reachable_nodes(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that a ``source`` reaches, itself included, with the smallest ``cost``."""
     offers = _offers(edges, has_targets=False)
@@ -49,7 +65,7 @@ def reachable_nodes(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return _routes(iterate(origins.distinct(), advance, F.col("label.open"), "routes"))
 
 
-def _search(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+def _search(edges: DataFrame, pairs: DataFrame, origin: str = "source") -> DataFrame:
     """Label-correcting search from all sources at once; returns the labels of the targets.
 
     A label is the best known route from a source to a node. It is open until its extensions have
@@ -62,7 +78,7 @@ def _search(edges: DataFrame, pairs: DataFrame) -> DataFrame:
         state = F.lit(wanted).alias("wanted"), F.lit(0).cast("long").alias("zone")
         return F.struct(F.col(node).alias("node"), _first_label(edges, cost), *state)
 
-    ends = F.array(end("source", 0.0, wanted=False), end("target", math.inf, wanted=True))
+    ends = F.array(end(origin, 0.0, wanted=False), end("target", math.inf, wanted=True))
     start = materialize(pairs.select("source", F.inline(ends)).distinct(), "route-ends")
     crowded = _CROWDED_LABELS * start.select(F.lit(0)).union(edges.select(F.lit(0))).count()
     offers = _offers(edges, has_targets=True)
@@ -144,6 +160,8 @@ def _offers(edges: DataFrame, has_targets: bool) -> Callable[[DataFrame], DataFr
     stay, move = F.struct(*stay), F.struct(*move)
     offers = F.inline(F.when(F.isnull("head"), F.array(stay)).otherwise(F.array(stay, move)))
     leaves = (F.col("node") == F.col("tail")) & (F.col("label.open") == F.col("extends"))
+    if "closable" in edges.columns:
+        leaves &= F.col("closable") != F.col("source.closed")
     outgoing = edges.withColumn("extends", F.lit(True))
     return lambda labels: labels.join(outgoing, leaves, "left").select("source", offers)
 

@@ -17,15 +17,20 @@ from roadbeat.workspace import materialize
 _CRAWL_SPEED = 1.0
 
 
-def shortest_paths(pairs: DataFrame, roads: DataFrame, source: str, target: str) -> DataFrame:
-    """The ``path`` and ``path_length`` of the shortest route of each pair that has one."""
-    edges = roads.select(
+def road_edges(roads: DataFrame) -> DataFrame:
+    """The road links as edges that cost their length."""
+    return roads.select(
         F.col("from_node").alias("tail"),
         F.col("to_node").alias("head"),
         F.col("length").alias("cost"),
         "link",
     )
-    routes = cheapest_routes(edges, pairs.select(source, target).toDF("source", "target"))
+
+
+def shortest_paths(pairs: DataFrame, roads: DataFrame, source: str, target: str) -> DataFrame:
+    """The ``path`` and ``path_length`` of the shortest route of each pair that has one."""
+    wanted = pairs.select(source, target).toDF("source", "target")
+    routes = cheapest_routes(road_edges(roads), wanted)
     names = {"source": source, "target": target, "cost": "path_length"}
     return routes.withColumnsRenamed(names)
 

@@ -24,7 +24,7 @@ from support import (
 
 from roadbeat import workspace
 from roadbeat.operators import graphs
-from roadbeat.plans.network import demand_estimation, detours, routing, structure
+from roadbeat.plans.network import closures, demand_estimation, detours, routing, structure
 from roadbeat.sources.folders import matching_paths
 
 # A one-way chain, far longer than one pass of a search reaches.
@@ -99,6 +99,29 @@ def test_fastest_times(spark, network):
     )
 
 
+def test_closure_impacts(spark, network):
+    edges = edges_by(network, "length")
+    planned = """SELECT orig, dest, sum(demand * times.end_t) FROM trip_demands
+        WHERE isfinite(demand) AND times.end_t > 0 GROUP BY ALL"""
+    trips = sql_rows(network, planned)
+
+    def distances(closed: str | None) -> np.ndarray:
+        remaining = [edge for edge in edges if edge[0] != closed]
+        best = {orig: dijkstra(remaining, orig) for orig in {trip[0] for trip in trips}}
+        return np.array([best[orig].get(dest, [math.inf])[0] for orig, dest, _ in trips])
+
+    usual, expected = distances(None), []
+    routed = np.isfinite(usual)
+    vehicles = np.array([trip[2] for trip in trips])[routed]
+    for link, *_ in edges:
+        growth = distances(link)[routed] - usual[routed]
+        cut_off, longer = np.isinf(growth), np.isfinite(growth) & (growth > 0.001)
+        totals = vehicles[cut_off].sum(), vehicles[longer].sum(), vehicles[longer] @ growth[longer]
+        expected.append((link, int(cut_off.sum()), *map(float, totals)))
+    assert any(row[1] for row in expected) and any(row[3] for row in expected)
+    assert_same_rows(closures.link_closure_impact(spark, network), expected)
+
+
 def test_assigned_demand(spark, network):
     edges, vehicles, pairs = edges_by(network, "length"), Counter(), Counter()
     planned = """SELECT orig, dest, sum(demand * times.end_t) FROM trip_demands

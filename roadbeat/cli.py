@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from contextlib import nullcontext
 from types import NoneType
 from typing import get_args
 
@@ -12,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.catalog import Job, all_jobs
 from roadbeat.operators.partitions import spread
-from roadbeat.plans.feed.consuming import DEFAULT_GROUP, consume, describe_messages, follow
+from roadbeat.plans.feed.consuming import describe_messages
 from roadbeat.plans.feed.publishing import publish
 from roadbeat.plans.reports.time_range import fetch_report
 from roadbeat.schemas import RAW_STORE_SCHEMA, RUN_SECONDS, STATS_STORE_SCHEMA, TICK_SECONDS
 from roadbeat.session import build_session
+from roadbeat.sources.send_ids import RESEND_SECONDS
 from roadbeat.sources.stores import ParquetStore, open_store
 from roadbeat.sources.topics import open_topic
 from roadbeat.sources.trajectory_files import read_trajectories
 from roadbeat.streaming.batches import finish
+from roadbeat.streaming.compaction import Compaction
+from roadbeat.streaming.groups import DEFAULT_GROUP, ConsumerGroup
 from roadbeat.streaming.ingest import Destination, start_ingest
 from roadbeat.streaming.replay import start_replay
 
@@ -40,17 +44,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    stores = open_store(args.raw, RAW_STORE_SCHEMA), open_store(args.stats, STATS_STORE_SCHEMA)
+    raw = open_store(args.raw, RAW_STORE_SCHEMA, as_they_come=bool(args.compact))
+    to = Destination(raw, open_store(args.stats, STATS_STORE_SCHEMA), args.checkpoint)
     messages = open_topic(args.topic).subscribe(spark)
-    preview = DataFrame.show if args.preview else None
-    to = Destination(*stores, args.checkpoint)
-    start_ingest(messages, to, args.interval, preview).awaitTermination()
+    options = {"preview": DataFrame.show if args.preview else None, "resend_seconds": args.resends}
+    policy = args.compact and Compaction(every=args.compact, grace_seconds=args.grace)
+    with to.compactor(spark, policy) if policy else nullcontext() as compactor:
+        start_ingest(messages, to, args.interval, compactor=compactor, **options).awaitTermination()
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     topic = open_topic(args.topic)
     if args.progress:
-        messages = consume(spark, topic, args.group, args.progress)
+        messages = ConsumerGroup(spark, topic, args.group, args.progress).consume()
     else:
         messages = topic.read(spark)
     _deliver(describe_messages(messages).drop("total_messages"), args)
@@ -59,9 +65,15 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     def show(messages: DataFrame) -> None:
-        messages.show(args.rows, truncate=False)
+        describe_messages(messages).drop("total_messages").show(args.rows, truncate=False)
 
-    follow(spark, open_topic(args.topic), show, args.checkpoint, args.interval).awaitTermination()
+    def announce(total: int) -> None:
+        print(f"{total} messages in all")
+
+    group = ConsumerGroup(spark, open_topic(args.topic), args.group, args.progress)
+    with group.compactor() as compactor:
+        query = group.follow(args.interval, on_delivery=show, report=announce, compactor=compactor)
+        query.awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,6 +145,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("checkpoint", help="a folder that records the progress")
     command.add_argument("--interval", type=float, help="keep running; seconds between batches")
     command.add_argument("--preview", action="store_true", help="print the head of each batch")
+    command.add_argument("--compact", type=int, metavar="BATCHES", help="compact after so many")
+    command.add_argument(
+        "--grace", type=float, default=Compaction.grace_seconds, help="seconds to keep old files"
+    )
+    command.add_argument(
+        "--resends", type=int, default=RESEND_SECONDS, help="seconds to remember Kafka messages"
+    )
 
     command = commands.add_parser("consume", help="list and count the messages of the topic")
     command.set_defaults(action=_consume)
@@ -144,8 +163,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = commands.add_parser("follow", help="keep listing the messages that arrive")
     command.set_defaults(action=_follow)
     command.add_argument("topic", help=_TOPIC_HELP)
-    command.add_argument("checkpoint", help="a folder that records the progress")
-    command.add_argument("--interval", type=float, default=TICK_SECONDS, help="seconds to wait")
+    command.add_argument("progress", help="the folder of the commits, as for consume")
+    command.add_argument("--group", default=DEFAULT_GROUP)
+    command.add_argument("--interval", type=float, default=TICK_SECONDS, help="0: stop at the end")
     command.add_argument("--rows", type=int, default=20, help="how many of each batch to print")
 
     command = commands.add_parser("report", help="the emptiest and fastest link of a time range")

@@ -6,7 +6,7 @@ A payload is valid if it is exactly one UTF-8 JSON value, where a bare NaN count
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadbeat.functions.readings import finite
@@ -17,6 +17,8 @@ _STRING_MARK = "$"
 
 # What encloses a payload when it is parsed. No payload can know it, and so none can pose as it.
 _END_FIELD, _END_MARK = "_end", f"_{uuid.uuid4().hex[:16]}"
+# Put after a key, this hands the key's value on to one that the parser skips.
+_SIDING = f'true,"{_END_MARK}":'
 
 
 def encode_position() -> Column:
@@ -58,26 +60,40 @@ def _spells_infinity(text: Column) -> Column:
     return suspect & F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
 
 
-def _allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key count in variants; only a session setting can."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _spellings(key: str) -> str:
+    """A pattern for a JSON key, any letter of which may be written as an escape."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
 
 
-def position_object(
-    spark: SparkSession, payload: Column, fields: Sequence[str] = POSITION_FIELDS
-) -> Column:
+def _without_nested_numbers(text: Column) -> Column:
+    """Move an object or array out of each number field, leaving ``true``: no number either.
+
+    A variant refuses an object with a repeated key, unless the whole session is told otherwise.
+    """
+    keys = "|".join(map(_spellings, NUMBER_FIELDS))
+    moved = F.regexp_replace(text, rf'"(?:{keys})"\s*:(?=\s*[{{\[])', f"$0{_SIDING}")
+    return F.when(F.substr(text.cast("binary"), F.lit(2)).contains(b"{"), moved).otherwise(text)
+
+
+def position_object(payload: Column, fields: Sequence[str] = POSITION_FIELDS) -> Column:
     """A struct of position fields, or null unless the payload is a JSON object.
 
     The number fields stay variants, so that a quoted ``"NaN"`` or ``"12.5"`` can still be told
-    from a number. Read them with :func:`as_float`.
+    from a number. Read them with :func:`as_float`, and the others with :func:`as_text`.
     """
-    _allow_repeated_keys(spark)
     names = (*fields, _END_FIELD)
     typed = (f"{name}: {'VARIANT' if name in NUMBER_FIELDS else 'STRING'}" for name in names)
-    parsed = _parse(payload_text(payload), f"STRUCT<{', '.join(typed)}>")
+    # As the argument of a function, the text is worked out once however often it is used.
+    texts = F.transform(F.array(payload_text(payload)), _without_nested_numbers)
+    parsed = F.transform(texts, lambda text: _parse(text, f"STRUCT<{', '.join(typed)}>"))[0]
     return F.get(F.transform(parsed, lambda it: it.dropFields(_END_FIELD)), 0)
 
 
+def as_text(field: Column) -> Column:
+    """A text field; where the payload has something else there, its JSON text."""
+    return F.replace(field, F.lit(_SIDING))
+
+
 def as_float(field: Column) -> Column:
     """A variant as a 32-bit float, or null unless it holds a JSON number."""
     castable_non_number = F.schema_of_variant(field).isin("STRING", "BOOLEAN")
@@ -94,10 +110,41 @@ def is_json(text: Column) -> Column:
     return _parse(text, "STRING").isNotNull()
 
 
-def any_json(spark: SparkSession, text: Column) -> Column:
-    """Text as a variant, or null unless it is one JSON value."""
-    _allow_repeated_keys(spark)
-    return F.when(is_json(text), F.from_json(text, "VARIANT"))
+def any_json(text: Column) -> Column:
+    """Text as a variant, or null unless it is one JSON value. Of a repeated key the last counts."""
+    attempts = (F.from_json(each, "VARIANT") for each in (text, _without_repeated_keys(text)))
+    return F.when(is_json(text), F.coalesce(*attempts))
+
+
+def _without_repeated_keys(text: Column) -> Column:
+    """Valid JSON text without those members, at any depth, whose key comes again in their object.
+
+    The text is cut at braces and keys and gone through backwards, with a stack of open objects.
+    Each has the ``keys`` seen so far, the members ``kept``, and the ``value`` whose key is next.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING_LITERAL}\s*+:?|[{{}}]|[^"{{}}]++'), 0)
+
+    def opened(keys: Column, kept: Column, value: Column) -> Column:
+        return F.array(F.struct(keys.alias("keys"), kept.alias("kept"), value.alias("value")))
+
+    def prepend(stack: Column, part: Column) -> Column:
+        top = opened(stack[0]["keys"], stack[0]["kept"], F.concat(part, stack[0]["value"]))
+        return F.concat(top, F.slice(stack, 2, F.size(stack)))
+
+    def step(stack: Column, token: Column) -> Column:
+        top, below = stack[0], F.slice(stack, 2, F.size(stack))
+        key = F.json_object_keys(F.concat(F.lit("{"), token, F.lit("0}")))
+        member = F.when(~F.arrays_overlap(top["keys"], key), F.concat(token, top["value"]))
+        keyed = opened(F.concat(top["keys"], key), F.concat_ws("", member, top["kept"]), F.lit(""))
+        return (
+            F.when(token == "}", F.concat(empty, stack))
+            .when(token == "{", prepend(below, F.concat(token, top["kept"], F.lit("}"))))
+            .when(token.startswith('"') & token.endswith(":"), F.concat(keyed, below))
+            .otherwise(prepend(stack, token))
+        )
+
+    empty = opened(F.array().cast("ARRAY<STRING>"), F.lit(""), F.lit(""))
+    return F.aggregate(F.reverse(tokens), empty, step)[0]["value"]
 
 
 def object_keys(text: Column) -> Column:

@@ -5,6 +5,9 @@ Nothing here depends on the time zone of the session.
 
 import re
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +52,21 @@ def pad_bound(text: str) -> str:
     return f"{moment:%d/%m}/{moment.year:04} {moment:%H:%M:%S}"
 
 
+def can_be_spelled_between(day: Column | str, first: str, last: str) -> Column:
+    """Whether any readable time text of a date sorts between two texts, both included.
+
+    A date has up to four spellings, and as text the times of a day run from 00:00:00 to 9:9:9.
+    """
+    parts = F.dayofmonth(day), F.month(day), F.year(day)
+    patterns = (f"{days}/{months}/%04d " for days, months in product(("%d", "%02d"), repeat=2))
+
+    def reaches(date: Column) -> Column:
+        earliest, latest = (F.concat(date, F.lit(clock)) for clock in ("00:00:00", "9:9:9"))
+        return (earliest <= last) & (latest >= first)
+
+    return reduce(or_, (reaches(F.format_string(pattern, *parts)) for pattern in patterns))
+
+
 def floor_to(number: Column, step: Column | int) -> Column:
     """The largest multiple of ``step`` not above an integer, also for negative ones."""
     return number - F.pmod(number, step)

@@ -48,7 +48,8 @@ def perhaps_between(rows: DataFrame, name: str, first: date, last: date) -> Data
     """Skip what a stored column rules out; rows that were stored without it have to be read."""
     if name not in rows.columns:
         return rows
-    return rows.where(F.col(name).between(first, last) | F.isnull(name))
+    # Given as text, a bound may lie in any year.
+    return rows.where(F.col(name).between(first.isoformat(), last.isoformat()) | F.isnull(name))
 
 
 def timed(rows: DataFrame) -> DataFrame:

@@ -27,6 +27,15 @@ def link_statistics(positions: DataFrame, *more_keys: Column | str) -> DataFrame
     )
 
 
+def fold_statistics(stats: DataFrame) -> DataFrame:
+    """The rows of an ingest's store with one for each time text and link, and the same columns."""
+    return stats.groupBy("time", "link", "event_time", "event_date").agg(
+        *(F.sum(name).alias(name) for name in ("vcount", "speed_sum", "speed_n")),
+        F.try_divide(F.sum("speed_sum"), F.sum("speed_n")).alias("vspeed"),
+        F.max("stored_at").alias("stored_at"),
+    )[stats.columns]
+
+
 def merge_statistics(stats: DataFrame, *keys: str) -> DataFrame:
     """One ``vcount`` and ``vspeed`` per key from rows that micro-batches split.
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.functions.payloads import as_float, encode_position, position_object
+from roadbeat.functions.payloads import as_float, as_text, encode_position, position_object
 from roadbeat.functions.readings import has_departed
 from roadbeat.functions.times import format_time
 from roadbeat.operators.columns import computed_once, require_columns
@@ -64,15 +64,14 @@ def stamp(positions: DataFrame, start: datetime) -> DataFrame:
     return positions.withColumn("time", format_time(moment))
 
 
-def encode(positions: DataFrame) -> DataFrame:
-    """One keyless message per position."""
-    return positions.select(encode_position().alias("value"))
+def encode(positions: DataFrame, *also: str) -> DataFrame:
+    """One keyless message per position, beside any columns named."""
+    return positions.select(encode_position().alias("value"), *also)
 
 
 def with_payload(messages: DataFrame, fields: Sequence[str] = POSITION_FIELDS) -> DataFrame:
     """Add ``payload``, the parsed struct, which is null unless ``value`` is a JSON object."""
-    payload = position_object(messages.sparkSession, F.col("value"), fields)
-    return computed_once(messages, "payload", payload)
+    return computed_once(messages, "payload", position_object(F.col("value"), fields))
 
 
 def flatten(parsed: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def flatten(parsed: DataFrame) -> DataFrame:
     payload = F.col("payload")
     return parsed.withColumns(
         {
-            name: as_float(payload[name]) if name in NUMBER_FIELDS else payload[name]
+            name: (as_float if name in NUMBER_FIELDS else as_text)(payload[name])
             for name in parsed.schema["payload"].dataType.names
         }
     ).drop("payload")

@@ -1,33 +1,30 @@
 """Reading the topic as a consumer does: everything, or only what a group has not seen."""
 
-import logging
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadbeat.catalog import job
 from roadbeat.functions.payloads import is_json, json_type, object_keys, payload_text
+from roadbeat.functions.times import parse_bound
 from roadbeat.operators.columns import computed_once
 from roadbeat.operators.ranges import summarize_ranges
 from roadbeat.operators.sequences import with_running_total
-from roadbeat.schemas import COMMIT_SCHEMA
-from roadbeat.sources.folders import exists, is_complete
-from roadbeat.sources.stores import ParquetStore, save_table
-from roadbeat.sources.tables import no_rows, read_table
-from roadbeat.sources.topics import Topic, messages_to_parse, start_offset, stored_topic
-from roadbeat.streaming.batches import finish, start_batches
+from roadbeat.sources.offsets import Offsets, offset_of
+from roadbeat.sources.tables import read_table
+from roadbeat.sources.topics import Topic, messages_to_parse, open_topic, stored_topic
+from roadbeat.streaming.batches import start_batches
+from roadbeat.streaming.compaction import Compaction
+from roadbeat.streaming.groups import DEFAULT_GROUP, Commit, ConsumerGroup, group_positions
 from roadbeat.workspace import materialize, output_folder
 
-DEFAULT_GROUP = "my-group"
-
 # Lag is added up over blocks of 2**16 offsets.
 _BLOCK_BITS = 16
 
-_log = logging.getLogger(__name__)
-
 
 def count_messages(messages: DataFrame) -> DataFrame:
     """One row with the number of messages, readable or not."""
@@ -50,66 +47,39 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def group_positions(commits: DataFrame) -> DataFrame:
-    """Where each group stands in each partition: at its latest commit, even after a rewind."""
-    latest = F.max(F.struct("committed_at", "next_offset"))
-    return commits.groupBy("group_id", "msg_partition").agg(
-        latest["next_offset"].alias("committed_offset")
-    )
+def offsets_reached(messages: DataFrame, moments: Sequence[datetime]) -> list[Offsets]:
+    """For each moment, one past each partition's highest offset that had arrived before it."""
+    ends = (F.max(F.when(F.col("broker_ts") < it, F.col("msg_offset"))) + 1 for it in moments)
+    rows = messages.dropna(subset="msg_partition").groupBy("msg_partition").agg(*ends).collect()
+    return [
+        {partition: ends[number] for partition, *ends in rows if ends[number] is not None}
+        for number in range(len(moments))
+    ]
 
 
-def start_offsets(topic: Topic, commits: DataFrame, group: str) -> DataFrame:
-    """The ``start_offset`` of a group in each partition.
-
-    A partition is read from its beginning if the group has no commit there, or one that points
-    outside the retained offsets.
-    """
-    spark = commits.sparkSession
-    offsets = topic.read(spark).where(F.isnotnull("msg_partition") & F.isnotnull("msg_offset"))
-    retained = offsets.groupBy("msg_partition").agg(
-        F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
+def turn_summaries(delivered: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+    """What each turn of a group did in each partition, given the commits before and after each."""
+    turn = sum((F.col("batch_id") >= commit.deliveries).cast("int") for commit in commits)
+    found = (
+        delivered.where(turn > 0)
+        .groupBy("msg_partition", turn.alias("turn"))
+        .agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
     )
-    positions = group_positions(commits.where(F.col("group_id") == group))
-    committed = F.col("committed_offset")
-    valid = committed.between(F.col("lowest"), F.col("highest") + 1)
-    return retained.join(positions, "msg_partition", "left").select(
-        "msg_partition", F.when(valid, committed).otherwise(F.col("lowest")).alias("start_offset")
-    )
-
-
-def unread_messages(topic: Topic, commits: DataFrame, group: str) -> DataFrame:
-    """The messages that a group has not read, with the ``start_offset`` of their partition.
-
-    The offsets are handed to the source, so payloads that the group has read are skipped.
-    """
-    starts = dict(start_offsets(topic, commits, group).collect())
-    unread = topic.read(commits.sparkSession, starts)
-    return unread.withColumn("start_offset", start_offset(starts)).dropna(subset="start_offset")
-
-
-def consume(
-    spark: SparkSession, topic: Topic, group: str, folder: str, commits: DataFrame | None = None
-) -> DataFrame:
-    """Deliver a group's unread messages to a new table under ``folder``, then commit them.
-
-    Progress is logged in ``folder`` and continues from any ``commits`` made elsewhere. A failure
-    between delivery and commit delivers the messages again.
-    """
-    log = f"{folder}/commits"
-    known = no_rows(spark, COMMIT_SCHEMA) if commits is None else commits
-    if exists(spark, log):
-        known = known.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(log))
-    unread = unread_messages(topic, known, group)
-    delivered = save_table(unread, f"{folder}/deliveries/{uuid.uuid4().hex}")
-
-    # The new commits must be the latest even if an earlier consumer's clock ran ahead.
-    last_commit = known.where(F.col("group_id") == group).agg(F.max("committed_at")).scalar()
-    now = F.greatest(F.current_timestamp(), last_commit + F.expr("INTERVAL 1 MICROSECOND"))
-    progress = delivered.groupBy(F.lit(group).alias("group_id"), "msg_partition").agg(
-        (F.max("msg_offset") + 1).alias("next_offset")
+    # A partition that a later turn came upon stood at its beginning until then.
+    beginnings = {key: start for commit in commits[::-1] for key, start in commit.starts.items()}
+    positions = [
+        (key, number, commit.offsets.get(key, beginnings.get(key)), commit.received.get(key, 0))
+        for number, commit in enumerate(commits[1:], 1)
+        for key in commits[-1].offsets
+    ]
+    fields = {"msg_partition": pa.int64(), "turn": pa.int32()}
+    fields |= {"next_offset": pa.int64(), "received_so_far": pa.int64()}
+    table = pa.Table.from_pylist([dict(zip(fields, row)) for row in positions], pa.schema(fields))
+    keys = ["msg_partition", "turn"]
+    turns = delivered.sparkSession.createDataFrame(table).join(found, keys, "left")
+    return turns.fillna(0, "messages").select(
+        *keys, "messages", "first_offset", "next_offset", "received_so_far"
     )
-    progress.withColumn("committed_at", now).write.mode("append").parquet(log)
-    return delivered
 
 
 def follow(
@@ -122,6 +92,7 @@ def follow(
     """Keep passing new messages to ``deliver``, described, carrying on from the checkpoint.
 
     ``total_messages`` counts those of one delivery. After a failure the last one is made again.
+    Unlike a consumer group, this keeps no copy of the messages and shares its position with nobody.
     """
 
     def hand_over(batch: DataFrame, _: int) -> None:
@@ -130,38 +101,6 @@ def follow(
     return start_batches(topic.subscribe(spark), hand_over, checkpoint, interval)
 
 
-def follow_as_group(
-    topic: Topic, group: str, commits: DataFrame, folder: str, interval: float | None = None
-) -> tuple[StreamingQuery, ParquetStore]:
-    """Stream a group's unread messages into a store under ``folder``, each exactly once.
-
-    The stream begins at the group's ``commits``. After each batch it commits its own progress to
-    ``folder``, and logs how many messages it has received in all.
-    """
-    spark, first = commits.sparkSession, f"{folder}/start-offsets"
-    if not is_complete(spark, first):
-        save_table(start_offsets(topic, commits, group), first)
-    starts = dict(spark.read.parquet(first).collect())
-    schema = "msg_offset BIGINT, content STRING, msg_partition BIGINT"
-    delivered = ParquetStore(f"{folder}/messages", schema, divided_by="msg_partition")
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        described = describe_messages(batch).select("msg_offset", "content", "msg_partition")
-        delivered.append(described, batch_id)
-        own = delivered.read(spark).where(F.col("batch_id") == batch_id)
-        progress = own.groupBy(F.lit(group).alias("group_id"), "msg_partition").agg(
-            (F.max("msg_offset") + 1).alias("next_offset"),
-            F.current_timestamp().alias("committed_at"),
-            F.count("*").alias("received"),
-        )
-        save_table(progress, f"{folder}/commits/batch_id={batch_id}")
-        (total,) = spark.read.parquet(f"{folder}/commits").agg(F.sum("received")).first()
-        _log.info("Group %s has received %d messages.", group, total or 0)
-
-    stream = topic.subscribe(spark, starts)
-    return start_batches(stream, deliver, f"{folder}/checkpoint", interval), delivered
-
-
 def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How many messages each group has yet to read in each partition, and since when.
 
@@ -224,15 +163,31 @@ def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_messages(messages_to_parse(spark, data_dir))
 
 
+def _group(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, topic: str | None
+) -> ConsumerGroup:
+    """The group that all jobs with this ``out_dir`` share, begun at the folder's commits."""
+    source = open_topic(topic) if topic else stored_topic(data_dir)
+    group = ConsumerGroup(spark, source, name, output_folder(spark, out_dir, "groups"))
+    group.adopt(read_table(spark, data_dir, "consumer_commits"))
+    return group
+
+
 @job
 def consume_topic_resume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = DEFAULT_GROUP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    group: str = DEFAULT_GROUP,
+    topic: str | None = None,
 ) -> DataFrame:
     """Deliver what a consumer group has not read yet, and commit its new offsets."""
-    commits = read_table(spark, data_dir, "consumer_commits")
-    folder = output_folder(spark, out_dir, "consumer")
-    return consume(spark, stored_topic(data_dir), group, folder, commits).select(
-        "msg_partition", "msg_offset", "start_offset", F.length("value").alias("payload_bytes")
+    consumers = _group(spark, data_dir, out_dir, group, topic)
+    return consumers.consume().select(
+        "msg_partition",
+        "msg_offset",
+        offset_of(consumers.position().starts).alias("start_offset"),
+        F.length("value").alias("payload_bytes"),
     )
 
 
@@ -243,21 +198,44 @@ def follow_topic(
     out_dir: str | None = None,
     group: str = DEFAULT_GROUP,
     interval: float | None = None,
+    topic: str | None = None,
 ) -> DataFrame:
     """Follow the topic from a group's commits; with an interval, until the stream is stopped."""
-    commits = read_table(spark, data_dir, "consumer_commits")
-    folder = output_folder(spark, out_dir, f"follower-{uuid.uuid5(uuid.NAMESPACE_URL, group).hex}")
-    query, delivered = follow_as_group(stored_topic(data_dir), group, commits, folder, interval)
-    if interval:
-        query.awaitTermination()
-    else:
-        finish(query)
+    consumers = _group(spark, data_dir, out_dir, group, topic)
+    with consumers.compactor(Compaction() if interval else Compaction(grace_seconds=0)) as tidy:
+        consumers.follow(interval, compactor=tidy).awaitTermination()
     blocks = F.shiftright("msg_offset", _BLOCK_BITS)
     rows = with_running_total(
-        delivered.read(spark), ["msg_partition"], ["msg_offset"], blocks, "received_no"
+        consumers.delivered(), ["msg_partition"], ["msg_offset"], blocks, "received_no"
     )
-    valid = F.isnotnull("content").alias("valid")
-    return rows.select("msg_partition", "msg_offset", "received_no", valid, "content")
+    content = F.when(F.col("valid"), F.col("value").cast("string")).alias("content")
+    return rows.select("msg_partition", "msg_offset", "received_no", "valid", content)
+
+
+@job
+def hand_over_consumer_group(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    group: str = DEFAULT_GROUP,
+    topic: str | None = None,
+    stream_from: str = "01/02/2024 06:00:00",
+    stream_until: str = "01/02/2024 12:00:00",
+) -> DataFrame:
+    """Let a batch consumer, a stream and a batch consumer again take turns at a group's position.
+
+    The stream gets the messages that reached the topic between the two times.
+    """
+    moments = [parse_bound(stream_from), parse_bound(stream_until)]
+    consumers = _group(spark, data_dir, out_dir, group, topic)
+    first_ends, second_ends = offsets_reached(consumers.unread(), moments)
+    commits = [consumers.position()]
+    consumers.consume(first_ends)
+    commits.append(consumers.position())
+    consumers.follow(ends=second_ends).awaitTermination()
+    commits.append(consumers.position())
+    consumers.consume()
+    return turn_summaries(consumers.delivered(), [*commits, consumers.position()])
 
 
 @job

@@ -35,16 +35,18 @@ def publish(
     """Send one JSON message per row of a vehicle on the network at a tick, all at once.
 
     Messages are stamped ``start`` plus their tick; ``start`` is time text and defaults to now.
-    Every task sends its own rows in tick order, so nothing is shuffled. To send at the pace of
-    the recording, use :mod:`roadbeat.streaming.replay`.
+    Every task sends its own rows in tick order. To send at the pace of the recording, use
+    :mod:`roadbeat.streaming.replay`.
 
-    If ``source`` names the trajectories, a topic folder takes them only once for each ``start``
-    and grid of ticks, so the call can be repeated after a failure.
+    If ``source`` names the trajectories, they count only once for each ``start`` and grid of
+    ticks, so the call can be repeated after a failure: a topic folder takes nothing the second
+    time, and on Kafka the messages come with the same ids, by which the ingest drops them.
     """
     moment = parse_bound(start) if start else datetime.now(UTC)
     positions = publishable(trajectories, step, duration).sortWithinPartitions("time")
     label = source and send_label(source, moment.timestamp(), step, duration)
-    topic.publish(encode(stamp(positions, moment)), label)
+    stamped = stamp(positions.withColumn("tick", F.col("time")), moment)
+    topic.publish(encode(stamped, "tick"), label)
 
 
 def published_positions(messages: DataFrame, *also: Column) -> DataFrame:

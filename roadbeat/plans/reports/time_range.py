@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
-from roadbeat.functions.times import pad_bound, parse_bound
+from roadbeat.functions.times import can_be_spelled_between, pad_bound, parse_bound
 from roadbeat.operators.columns import perhaps_between, require_columns, with_event_time
 from roadbeat.operators.extremes import extremes, winners
 from roadbeat.operators.link_stats import merge_statistics
@@ -34,16 +34,22 @@ def in_time_range(stats: DataFrame, start: str, end: str) -> DataFrame:
     first, last = parse_bound(start), parse_bound(end)
     stats = perhaps_between(stats, "event_date", first.date(), last.date())
     stats = perhaps_between(stats, "event_time", first, last)
-    return with_event_time(stats).where(F.col("event_time").between(first, last))
+    inside = F.col("event_time").between(first.isoformat(), last.isoformat())
+    return with_event_time(stats).where(inside)
 
 
 def in_text_range(stats: DataFrame, start: str, end: str) -> DataFrame:
     """The rows whose ``time`` text sorts between the padded bounds, both included.
 
     Day-first text does not sort by date: 29 January comes after 28 June. This exists for users
-    who need to reproduce reports that were made that way.
+    who need to reproduce reports that were made that way. A store that is divided by ``event_date``
+    is read only for the days that have a spelling in the range, and for the rows without a date.
     """
-    return stats.where(F.col("time").between(pad_bound(start), pad_bound(end)))
+    first, last = pad_bound(start), pad_bound(end)
+    if "event_date" in stats.columns:
+        day = F.col("event_date").cast("date")
+        stats = stats.where(day.isNull() | can_be_spelled_between(day, first, last))
+    return stats.where(F.col("time").between(first, last))
 
 
 def fail_if_empty(summary: DataFrame, count: str) -> DataFrame:

@@ -8,10 +8,12 @@ from roadbeat.functions.payloads import any_json, payload_text
 from roadbeat.operators.columns import computed_once
 from roadbeat.operators.link_stats import link_statistics
 from roadbeat.operators.positions import decode, flatten, with_payload
-from roadbeat.plans.feed.consuming import count_messages, describe_messages
+from roadbeat.plans.feed.consuming import describe_messages
 from roadbeat.schemas import POSITION_FIELDS
 from roadbeat.sources.tables import read_table
 from roadbeat.sources.topics import messages_to_parse, stored_topic
+from roadbeat.streaming.batches import finish
+from roadbeat.streaming.counting import MessageCounter, start_counting
 from roadbeat.streaming.ingest import (
     PREVIEW_ROWS,
     Destination,
@@ -32,9 +34,12 @@ def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages on the topic."""
-    return count_messages(stored_topic(data_dir).read(spark))
+def message_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the messages on the topic as a stream; a rerun reads only those that are new."""
+    checkpoint = output_folder(spark, out_dir, "count")
+    finish(start_counting(stored_topic(data_dir).subscribe(spark), checkpoint))
+    total = MessageCounter(spark, checkpoint).tally().messages
+    return spark.range(total, total + 1, numPartitions=1).toDF("total_messages")
 
 
 @job
@@ -56,7 +61,7 @@ def json_decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_decode_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each message without a schema, and show the shape that it turns out to have."""
     messages = messages_to_parse(spark, data_dir)
-    parsed = computed_once(messages, "parsed", any_json(spark, payload_text(F.col("value"))))
+    parsed = computed_once(messages, "parsed", any_json(payload_text(F.col("value"))))
     return parsed.select(*_MESSAGE_ID, F.schema_of_variant("parsed").alias("shape"))
 
 

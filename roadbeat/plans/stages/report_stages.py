@@ -25,9 +25,22 @@ def _report(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFra
 
 
 @job
-def stats_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the statistics store with all its fields."""
-    return read_table(spark, data_dir, "link_stats")
+def stats_scan(
+    spark: SparkSession,
+    data_dir: str,
+    start: str | None = None,
+    end: str | None = None,
+    link: str | None = None,
+) -> DataFrame:
+    """Read the statistics store with all its fields, whole or for some times or one link.
+
+    Of a store that roadbeat wrote, only the row groups that can hold those are read.
+    """
+    stats = read_table(spark, data_dir, "link_stats")
+    rows = stats if link is None else stats.where(F.col("link") == link)
+    if start or end:
+        rows = in_time_range(rows, start or "1/1/0001 0:0:0", end or "31/12/9999 23:59:59")
+    return rows.select(*stats.columns)
 
 
 @job

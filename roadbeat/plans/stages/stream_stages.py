@@ -72,9 +72,9 @@ def stream_batch_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_fanout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the topic, and show day by day how many positions each of the two stores got."""
     to = Destination.under(output_folder(spark, out_dir, "ingest"))
-    ingest(spark, stored_topic(data_dir), to)
-    raw = to.raw.read(spark).select("event_date", F.lit(1).alias("raw_rows"))
-    stats = to.stats.read(spark).select("event_date", F.col("vcount").alias("counted_rows"))
+    raw, stats = ingest(spark, stored_topic(data_dir), to).read(spark)
+    raw = raw.select("event_date", F.lit(1).alias("raw_rows"))
+    stats = stats.select("event_date", F.col("vcount").alias("counted_rows"))
     return (
         raw.unionByName(stats, allowMissingColumns=True)
         .groupBy("event_date")

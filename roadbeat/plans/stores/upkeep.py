@@ -13,7 +13,7 @@ from roadbeat.operators.columns import perhaps_between, with_event_date, with_ev
 from roadbeat.operators.link_stats import mean_speed, stored_totals
 from roadbeat.schemas import POSITION_FIELDS
 from roadbeat.sources.folders import exists, move_folder
-from roadbeat.sources.stores import save_divided, save_table, write_divided
+from roadbeat.sources.stores import save_clustered, save_table, write_clustered
 from roadbeat.sources.tables import read_table, read_tables
 from roadbeat.workspace import output_folder
 
@@ -72,7 +72,7 @@ def backfill(raw: DataFrame, store: str, first_day: date, last_day: date) -> Non
         .withColumn("rebuilt", F.lit(True))
     )
     spark, aside = raw.sparkSession, f"{store}/_backfill/{uuid.uuid4().hex}"
-    write_divided(rebuilt, f"{aside}/new", "event_date")
+    write_clustered(rebuilt, f"{aside}/new")
     for offset in range((last_day - first_day).days + 1):
         day = f"event_date={first_day + timedelta(days=offset)}"
         live, staged = f"{store}/{day}", f"{aside}/new/{day}"
@@ -84,7 +84,7 @@ def backfill(raw: DataFrame, store: str, first_day: date, last_day: date) -> Non
 
 
 def _save_by_day(rows: DataFrame, path: str) -> DataFrame:
-    return save_divided(with_event_date(rows), path, "event_date").select(*rows.columns)
+    return save_clustered(with_event_date(rows), path).select(*rows.columns)
 
 
 @job
@@ -124,6 +124,6 @@ def backfill_link_stats(
     copy = with_event_date(stats).select(
         "event_time", "link", "vcount", "vspeed", F.lit(False).alias("rebuilt"), "event_date"
     )
-    write_divided(copy, store, "event_date")
+    write_clustered(copy, store)
     backfill(raw, store, date.fromisoformat(first_day), date.fromisoformat(last_day))
     return spark.read.schema(copy.schema).parquet(store).drop("event_date")

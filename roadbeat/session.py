@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +9,7 @@ SETTINGS = {
     # Joins leave it to adaptive execution to split the partitions of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams keep their state without a watermark, so it has to be able to outgrow the heap.
+    # The ids of an hour's messages, by which resends are known, may well outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,3 +27,26 @@ def build_session(
     """Start or reuse a session; without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("roadbeat").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_session(spark: SparkSession, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on the same cluster whose settings start as a copy, and can change on their own."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **(overrides or {})}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions in a block, for what Spark offers no option."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

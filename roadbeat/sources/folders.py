@@ -1,13 +1,26 @@
 """Folders on any file system that Spark can reach."""
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class in the JVM of Spark's driver."""
+    return getattr(spark.sparkContext._jvm, name)
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location."""
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location as any process can find it, whatever its working directory."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -18,7 +31,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob pattern."""
-    return bool(matching_paths(spark, pattern))
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -26,6 +40,39 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a location exists and is a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
+def write_note(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small text file without running a job."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, file: str) -> str | None:
+    """The text of a small file, or None if it is missing or a crash left it without checksums."""
+    file_system, path = _locate(spark, file)
+    if not (file_system.isDirectory(path.getParent()) and file_system.exists(path)):
+        return None
+    with closing(file_system.open(path)) as stream:
+        try:
+            return stream.readAllBytes().decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+    return None
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path on the same file system that does not exist yet."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)

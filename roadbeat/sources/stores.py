@@ -1,16 +1,31 @@
 """Append-only stores for streams, and plain Parquet tables for batch jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from roadbeat.functions.times import HOUR, MINUTE, period_start
+from roadbeat.session import setting
 from roadbeat.sources.folders import exists
+from roadbeat.sources.parts import Part, committed_parts
 from roadbeat.sources.tables import no_rows
 
+ROW_GROUP_BYTES = 16 * 1024**2
+
+# Within a period of this length, the rows of a clustered table are ordered by link.
+_CLUSTER_SECONDS = 15 * MINUTE
+# What tells MongoDB's connector to replace the document with a row's id, or else to insert it.
+_REPLACE_BY_ID = {"operationType": "replace", "idFieldList": "_id", "upsertDocument": "true"}
+_KEY_AS_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 class Store(Protocol):
     """Where a stream appends its micro-batches."""
@@ -27,34 +42,71 @@ class Store(Protocol):
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A store divided by micro-batch and by time. A repeated batch replaces itself."""
+    """A store divided by micro-batch and by time. A repeated batch replaces itself.
+
+    Batches are regrouped into few files. With ``as_they_come``, each task writes its own rows
+    instead, which saves a shuffle and leaves the regrouping to compaction.
+    """
 
     path: str
     schema: str
     divided_by: str = "event_date"
+    as_they_come: bool = False
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_divided(rows, f"{self.path}/batch_id={batch_id}", self.divided_by)
+        if self.as_they_come:
+            _divided_writer(rows, self.divided_by).parquet(self.batch_folder(batch_id))
+        else:
+            self.write_regrouped(rows, self.batch_folder(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = f"{self.schema}, batch_id BIGINT"
-        if not self.holds_batches(spark):
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(self.path)
+        [parts] = committed_parts(spark, self.path)
+        return self.read_parts(spark, parts)
 
     def holds_batches(self, spark: SparkSession) -> bool:
         return exists(spark, f"{self.path}/batch_id=*")
 
+    def batch_folder(self, batch_id: int) -> str:
+        """Where a batch is written."""
+        return f"{self.path}/batch_id={batch_id}"
+
+    def write_regrouped(self, rows: DataFrame, folder: str) -> None:
+        """Write rows of this store to a folder, in few files for each division."""
+        if self.divided_by == "event_date":
+            write_clustered(rows, folder)
+        else:
+            write_divided(rows, folder, self.divided_by)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of a batch that was just appended, without listing any other."""
+        return spark.read.schema(self.schema).parquet(self.batch_folder(batch_id))
+
+    def read_parts(self, spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts, each with the ``batch_id`` of its part's last batch."""
+        if not parts:
+            return no_rows(spark, f"{self.schema}, batch_id BIGINT")
+        reader = spark.read.schema(f"{self.schema}, batch_id STRING").option("basePath", self.path)
+        last = F.regexp_replace("batch_id", r"^-?\d+-", "").cast("long")
+        return reader.parquet(*(part.path for part in parts)).withColumn("batch_id", last)
+
 
 @dataclass(frozen=True)
 class ConnectorStore:
-    """A store behind a Spark connector. A repeated batch repeats its rows."""
+    """A document store behind a Spark connector. A repeated batch replaces its own documents.
+
+    ``key`` tells the rows of one batch apart; by default it is a position's ``doc_id``, or else
+    the time and link of a statistics row. A format that cannot replace by id repeats the rows.
+    """
 
     format: str
     options: Mapping[str, str]
+    key: tuple[str, ...] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.format(self.format).options(**self.options).mode("append").save()
+        # Spark sets this while a stream handles a batch. It lasts as long as the checkpoint.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        writer = self.documents(rows, stream_id or "", batch_id).write.format(self.format)
+        writer.options(**self.write_options()).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).load()
@@ -62,12 +114,32 @@ class ConnectorStore:
     def holds_batches(self, spark: SparkSession) -> bool:
         return False
 
+    def write_options(self) -> dict[str, str]:
+        """The connector options for writing."""
+        return {**_REPLACE_BY_ID, **self.options}
 
-def open_store(address: str, schema: str) -> Store:
+    def documents(self, rows: DataFrame, stream_id: str, batch_id: int) -> DataFrame:
+        """The rows with their stream, their batch, and an ``_id`` made of these and their key.
+
+        A stream with a new checkpoint counts its batches from 0 again, and must not replace the
+        documents of an earlier one.
+        """
+        key = self.key or (("doc_id",) if "doc_id" in rows.columns else ("time", "link"))
+        digest = F.left(F.sha2(F.to_json(F.struct(*key), _KEY_AS_JSON), 256), F.lit(32))
+        return rows.withColumns(
+            {
+                "_id": F.concat(F.lit(f"{stream_id}/{batch_id}/"), digest),
+                "stream_id": F.lit(stream_id),
+                "batch_id": F.lit(batch_id).cast("long"),
+            }
+        )
+
+
+def open_store(address: str, schema: str, as_they_come: bool = False) -> Store:
     """The store at ``mongodb://host/database.collection``, or else in the folder of that name."""
     url = urlsplit(address)
     if not url.scheme.startswith("mongodb"):
-        return ParquetStore(address, schema)
+        return ParquetStore(address, schema, as_they_come=as_they_come)
     database, _, collection = url.path.lstrip("/").partition(".")
     if not (database and collection):
         raise ValueError("A MongoDB address must end in /database.collection.")
@@ -89,8 +161,39 @@ def write_divided(rows: DataFrame, path: str, by: str, *, keep_others: bool = Fa
     With ``keep_others``, only the folders that ``rows`` has values for are replaced. Rebalancing
     gives a quiet day one file and spreads a busy one over many tasks.
     """
-    writer = rows.hint("rebalance", by).write.mode("overwrite").partitionBy(by)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
+    _divided_writer(rows.hint("rebalance", by), by, keep_others).parquet(path)
+
+
+def _divided_writer(rows: DataFrame, by: str, keep_others: bool = False) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").partitionBy(by)
+    return writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+
+
+def write_clustered(rows: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
+    """Write a table by ``event_date``, so that a scan for some times or links skips the rest.
+
+    A task gets the rows of an hour, or a share of a busy one, and orders them by quarter of an
+    hour and ``link``. The row groups then have narrow bounds on both. A Bloom filter rules out
+    those whose bounds take in a link that they do not hold.
+    """
+    hours = rows.withColumn("_hour", period_start("event_time", HOUR))
+    order = "event_date", period_start("event_time", _CLUSTER_SECONDS), "link", "event_time"
+    ordered = hours.hint("rebalance", "_hour").drop("_hour").sortWithinPartitions(*order)
+    layout = {
+        "parquet.block.size": row_group_bytes,
+        "parquet.bloom.filter.enabled#link": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.candidates.number#link": 11,
+    }
+    # Spark's default type for timestamps is one for which Parquet keeps no bounds.
+    with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        _divided_writer(ordered, "event_date").options(**layout).parquet(path)
+
+
+def save_clustered(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_clustered`, and return the table as read back."""
+    write_clustered(rows, path)
+    return _read_back(rows, path)
 
 
 def save_divided(rows: DataFrame, path: str, by: str, *, keep_others: bool = False) -> DataFrame:
@@ -105,8 +208,7 @@ def save_split(rows: DataFrame, path: str, accepted: Column) -> DataFrame:
     Either folder can be read as a table of its own. Returns both as read back.
     """
     rows = rows.withColumn("outcome", F.when(accepted, "accepted").otherwise("rejected"))
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(path)
+    _divided_writer(rows, "outcome").parquet(path)
     return _read_back(rows, path)
 
 

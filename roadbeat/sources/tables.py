@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadbeat.sources.parts import checkpoint_of, committed_parts, list_parts
+
 # A backlog is worked off in micro-batches of about this many bytes of Parquet.
 BYTES_PER_BATCH = 64 * 1024**3
 
@@ -14,12 +16,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with the schema that its files declare."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Several tables, in the order named. The stores of an ingest are read as of one commit."""
+    paths = [table_path(data_dir, name) for name in names]
+    stores = [path for path in paths if checkpoint_of(spark, path)]
+    parts = dict(zip(stores, committed_parts(spark, *stores)))
+
+    def read(path: str) -> DataFrame:
+        if parts.get(path):
+            return spark.read.option("basePath", path).parquet(*(it.path for it in parts[path]))
+        return spark.read.parquet(path).limit(0) if path in parts else spark.read.parquet(path)
+
+    return [read(path) for path in paths]
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -28,14 +39,18 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Follow a Parquet file or folder as a stream, where it lies and without copying it."""
     parent, _, name = path.rstrip("/").rpartition("/")
     limit = (
         {"maxFilesPerTrigger": files_per_batch}
         if files_per_batch
-        else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        else {"maxBytesPerTrigger": bytes_per_batch}
     )
     # The file source accepts a single file only if the path is a pattern.
     pattern = f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
@@ -44,6 +59,11 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as a stream; files added to its folder arrive as further batches."""
-    schema = read_table(spark, data_dir, name).schema
-    return stream_files(spark, table_path(data_dir, name), schema)
+    """One table as a stream; files added to its folder arrive as further batches.
+
+    Raises ``ValueError`` for a store that is being compacted, whose rows would arrive again.
+    """
+    path = table_path(data_dir, name)
+    if any(part.is_folded for part in list_parts(spark, path)):
+        raise ValueError(f"{path} is compacted, and so cannot be followed. Follow the topic.")
+    return stream_files(spark, path, read_table(spark, data_dir, name).schema)

@@ -4,9 +4,8 @@ Both kinds deliver ``msg_partition``, ``msg_offset``, ``broker_ts`` and ``value`
 """
 
 import json
-import math
 import uuid
-from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,16 +14,17 @@ from pyspark.sql import functions as F
 
 from roadbeat.operators.partitions import core_count, fills_all_cores, spread
 from roadbeat.schemas import MESSAGE_SCHEMA, POSITION_TOPIC
-from roadbeat.sources.folders import is_complete, matching_paths
-from roadbeat.sources.tables import stream_files, table_path
+from roadbeat.session import setting
+from roadbeat.sources.folders import is_complete, is_folder, java_class, matching_paths, size_of
+from roadbeat.sources.offsets import Offsets, Span, at_or_after, collect_spans, spans_in_footers
+from roadbeat.sources.send_ids import with_send_ids
+from roadbeat.sources.tables import BYTES_PER_BATCH, stream_files, table_path
+
+SEND_ID_HEADER = "send-id"
 
 # monotonically_increasing_id keeps the row number within a task in this many low bits.
 _ROW_BITS = 33
-
-# Parquet files are skipped by a filter of at most this many terms.
-_MOST_FILTER_TERMS = 64
-
-StartOffsets = Mapping[int, int]
+_KAFKA = "org.apache.kafka"
 
 
 class Topic(Protocol):
@@ -33,11 +33,14 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Append the ``value`` column; ``label`` names this send, should it be repeated."""
 
-    def read(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
-        """Every message up to the current end; ``starts`` has an offset for every partition."""
+    def read(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
+        """Every message up to the current end, from ``starts`` or else from the earliest offset."""
+
+    def subscribe(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
+        """The same messages, and all later ones, as a stream."""
 
-    def subscribe(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
-        """The messages as a stream, from ``starts`` or else from the earliest offset."""
+    def spans(self, spark: SparkSession) -> dict[int, Span] | None:
+        """The offsets that each partition holds, or None if only reading messages could tell."""
 
 
 @dataclass(frozen=True)
@@ -46,61 +49,76 @@ class FolderTopic:
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        spark = messages.sparkSession
-        segment = f"{self.path}/segment-{label or uuid.uuid4().hex}"
-        if is_complete(spark, segment):
+        spark, label = messages.sparkSession, label or uuid.uuid4().hex
+        # Segments that are not divided by partition are named with a hyphen.
+        if is_complete(spark, f"{self.path}/{{segment={label},segment-{label}}}"):
             return
         first_offset = len(matching_paths(spark, f"{self.path}/*/_SUCCESS")) << _ROW_BITS
         row_number = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        messages.select(
+        records = messages.select(
             F.spark_partition_id().cast("long").alias("msg_partition"),
             (row_number + first_offset).alias("msg_offset"),
             F.current_timestamp().alias("broker_ts"),
             "value",
-        ).write.mode("overwrite").parquet(segment)
+            F.spark_partition_id().alias("partition"),
+        )
+        # A task writes to one folder only, so there is no need to sort its rows by folder.
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+            writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("partition").parquet(f"{self.path}/segment={label}")
 
-    def read(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         messages = reader.parquet(self.path)
-        return messages.where(_at_or_after(starts)) if starts else messages
+        return messages.where(at_or_after(starts)) if starts else messages
 
-    def subscribe(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
-        messages = stream_files(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+    def subscribe(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
+        limits = self.files_per_batch, self.bytes_per_batch
+        messages = stream_files(spark, self.path, MESSAGE_SCHEMA, *limits)
         if starts:
-            is_new_partition = ~F.col("msg_partition").isin(list(starts))
-            messages = messages.where(_at_or_after(starts) | is_new_partition)
+            messages = messages.where(at_or_after(starts))
         if fills_all_cores(self.read(spark)):
             return messages
         return messages.repartition(core_count(messages))
 
+    def spans(self, spark: SparkSession) -> dict[int, Span] | None:
+        # A footer has bounds for its whole file, and other writers mix partitions in one.
+        entries = (path.rpartition("/")[2] for path in matching_paths(spark, f"{self.path}/[^_.]*"))
+        if {entry.partition("=")[0] for entry in entries} != {"segment"}:
+            return None
+        levels = "segment", "partition"
+        return collect_spans(spans_in_footers(spark, self.path, MESSAGE_SCHEMA, *levels))
+
+    def in_batches(self, spark: SparkSession, batches: int, spare_folder: str) -> "FolderTopic":
+        """The same messages, as a topic whose backlog takes at least about so many batches.
+
+        A stream cannot stop inside a file, so a topic that is one file is cut up first, by the
+        time of arrival, into ``spare_folder``.
+        """
+        if is_folder(spark, self.path):
+            share = min(size_of(spark, self.path) // batches + 1, self.bytes_per_batch)
+            return FolderTopic(self.path, bytes_per_batch=share)
+        if not is_complete(spark, spare_folder):
+            cut = self.read(spark).repartitionByRange(batches, "broker_ts", "msg_offset")
+            cut.write.mode("overwrite").parquet(spare_folder)
+        return FolderTopic(spare_folder, files_per_batch=1)
+
     @staticmethod
     def segment_number() -> Column:
         """Which send, counted from 0, added a message."""
         return F.shiftright("msg_offset", _ROW_BITS)
 
 
-def _at_or_after(starts: StartOffsets) -> Column:
-    """A filter on offsets. Beside the exact test, it has plain bounds that reach the scan."""
-    partition, offset = F.col("msg_partition"), F.col("msg_offset")
-    by_start, bounds = sorted(starts, key=starts.get), F.lit(False)
-    size = math.ceil(len(starts) / _MOST_FILTER_TERMS)
-    for first in range(0, len(starts), size):
-        group = by_start[first : first + size]
-        bounds |= partition.isin(group) & (offset >= starts[group[0]])
-    return bounds & (offset >= start_offset(starts))
-
-
-def start_offset(starts: StartOffsets) -> Column:
-    """The offset that ``starts`` gives for a message's partition."""
-    table = F.from_json(F.lit(json.dumps(starts)), "MAP<STRING, BIGINT>")
-    return F.try_element_at(table, F.col("msg_partition").cast("string"))
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, reached through Spark's Kafka connector. A repeated send repeats messages."""
+    """A Kafka topic, reached through Spark's Kafka connector.
+
+    A repeated send repeats its messages, but with the ``send_id`` that they had the first time.
+    That travels in a header, so messages stay keyless and their payloads are unchanged.
+    """
 
     servers: str
     name: str = POSITION_TOPIC
@@ -110,38 +128,63 @@ class KafkaTopic:
         """The connector options for sending."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def read_options(self, tasks: int, starts: StartOffsets | None = None) -> dict[str, str]:
+    def read_options(self, tasks: int, starts: Offsets | None = None) -> dict[str, str]:
         """The connector options for reading in at least so many tasks, however few partitions."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": json.dumps({self.name: starts}) if starts else "earliest",
             "minPartitions": str(tasks),
+            "includeHeaders": "true",
         }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return options
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        messages.select("value").write.format("kafka").options(**self.write_options()).save()
+        records = self.as_records(messages, label or uuid.uuid4().hex)
+        records.write.format("kafka").options(**self.write_options()).save()
 
-    def read(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
         options = self.read_options(spark.sparkContext.defaultParallelism, starts)
         return self.as_messages(spark.read.format("kafka").options(**options).load())
 
-    def subscribe(self, spark: SparkSession, starts: StartOffsets | None = None) -> DataFrame:
+    def subscribe(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
         options = self.read_options(spark.sparkContext.defaultParallelism, starts)
         return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
+    def spans(self, spark: SparkSession) -> dict[int, Span]:
+        # The connector has no call for this, but it brings Kafka's own client along.
+        as_bytes = f"{_KAFKA}.common.serialization.ByteArrayDeserializer"
+        settings = {"bootstrap.servers": self.servers}
+        settings |= {"key.deserializer": as_bytes, "value.deserializer": as_bytes}
+        connect = java_class(spark, f"{_KAFKA}.clients.consumer.KafkaConsumer")
+        address = java_class(spark, f"{_KAFKA}.common.TopicPartition")
+        with closing(connect(settings)) as client:
+            numbers = [partition.partition() for partition in client.partitionsFor(self.name)]
+            partitions = [address(self.name, number) for number in numbers]
+            firsts, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+        return {number: Span(firsts[it], ends[it]) for number, it in zip(numbers, partitions)}
+
+    @staticmethod
+    def as_records(messages: DataFrame, label: str) -> DataFrame:
+        """The ``value`` and ``headers`` that the connector is to send."""
+        header = F.struct(F.lit(SEND_ID_HEADER).alias("key"), F.col("send_id").alias("value"))
+        return with_send_ids(messages, label).select("value", F.array(header).alias("headers"))
+
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
-        """The connector's records under the column names that all topics share."""
-        return records.select(
+        """The connector's records under the names that all topics share, with any ``send_id``."""
+        columns = [
             F.col("partition").cast("long").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("broker_ts"),
-            "value",
-        )
+            F.col("value"),
+        ]
+        if "headers" in records.columns:
+            ids = F.filter("headers", lambda header: header["key"] == SEND_ID_HEADER)
+            columns.append(F.get(ids, 0)["value"].alias("send_id"))
+        return records.select(*columns)
 
 
 def stored_topic(data_dir: str) -> FolderTopic:

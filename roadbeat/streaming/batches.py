@@ -13,7 +13,11 @@ _MOST_LISTED_PERIODS = 1000
 
 
 def start_batches(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: float | None = None
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    interval: float | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``; of an aggregation, the rows that changed.
 
@@ -26,7 +30,7 @@ def start_batches(
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
+        .start(queryName=name)
     )
 
 

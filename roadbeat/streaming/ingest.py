@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from roadbeat.catalog import job
 from roadbeat.functions.times import parse_bound, period_start, utc_date
 from roadbeat.operators.columns import with_event_date
 from roadbeat.operators.extremes import extremes, winners
-from roadbeat.operators.link_stats import link_statistics, merge_statistics
+from roadbeat.operators.link_stats import fold_statistics, link_statistics, merge_statistics
 from roadbeat.operators.partitions import spread
 from roadbeat.operators.positions import decode
 from roadbeat.plans.feed.publishing import DEFAULT_START, publish
@@ -26,14 +27,21 @@ from roadbeat.plans.reports.time_range import (
 )
 from roadbeat.schemas import POSITION_FIELDS, RAW_STORE_SCHEMA, STATS_STORE_SCHEMA, TICK_SECONDS
 from roadbeat.sources.folders import exists, is_complete
+from roadbeat.sources.parts import committed_parts, last_commit, stream_id, tie_to_checkpoint
+from roadbeat.sources.send_ids import RESEND_SECONDS, drop_resends
 from roadbeat.sources.stores import ParquetStore, Store
 from roadbeat.sources.tables import read_table
 from roadbeat.sources.topics import FolderTopic, Topic, stored_topic
 from roadbeat.streaming.batches import cached, finish, start_batches
+from roadbeat.streaming.compaction import Compaction, Compactor, Horizon
+from roadbeat.streaming.counting import MessageCounter, Report, log_total, start_reporting
 from roadbeat.workspace import output_folder
 
 PREVIEW_ROWS = 20
 
+# The folder in which Spark puts the rows that have no date.
+_NO_DATE = "event_date=__HIVE_DEFAULT_PARTITION__"
+
 _ARRIVAL_SCHEMA = (
     "batch_start TIMESTAMP, time STRING, link STRING, vcount BIGINT, vspeed DOUBLE, "
     "speed_sum DOUBLE, speed_n BIGINT, batch_date DATE"
@@ -52,11 +60,54 @@ class Destination:
     def under(cls, folder: str) -> "Destination":
         """Parquet stores and a checkpoint side by side in one folder."""
         return cls(
-            ParquetStore(f"{folder}/raw", RAW_STORE_SCHEMA),
+            ParquetStore(f"{folder}/raw", RAW_STORE_SCHEMA, as_they_come=True),
             ParquetStore(f"{folder}/stats", STATS_STORE_SCHEMA),
             f"{folder}/checkpoint",
         )
 
+    @property
+    def folders(self) -> list[ParquetStore]:
+        """Those of the two stores that are Parquet folders."""
+        return [store for store in (self.raw, self.stats) if isinstance(store, ParquetStore)]
+
+    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The raw rows and the statistics as of one commit, so that they agree at any moment.
+
+        A batch that is being written, or that failed between its two writes, shows in neither.
+        """
+        if len(self.folders) == 2:
+            raw, stats = committed_parts(spark, self.raw.path, self.stats.path)
+            return self.raw.read_parts(spark, raw), self.stats.read_parts(spark, stats)
+        is_later = F.col("batch_id") > last_commit(spark, self.checkpoint)
+        is_ours = F.col("stream_id").eqNullSafe(stream_id(spark, self.checkpoint) or "")
+
+        def committed(store: Store) -> DataFrame:
+            rows = store.read(spark)
+            if "stream_id" in rows.columns:
+                return rows.where(~(is_ours & is_later))
+            return rows.where(~is_later) if "batch_id" in rows.columns else rows
+
+        return committed(self.raw), committed(self.stats)
+
+    def open_day(self, spark: SparkSession) -> date:
+        """The UTC date of the latest arrival. Earlier days, and rows without a date, are closed."""
+        second = MessageCounter(spark, self.checkpoint).tally().latest_arrival
+        return date.min if second is None else datetime.fromtimestamp(second, UTC).date()
+
+    def compactor(self, spark: SparkSession, policy: Compaction = Compaction()) -> Compactor:
+        """What keeps both stores in few files, if it is passed to :func:`start_ingest`.
+
+        A closed day ends up as one folder in each, with one statistics row per time and link.
+        """
+        if len(self.folders) < 2:
+            raise ValueError("Only an ingest into two folders can be compacted.")
+
+        def horizon() -> Horizon:
+            through, today = last_commit(spark, self.checkpoint), self.open_day(spark)
+            return Horizon(through, lambda day: day == _NO_DATE or day < f"event_date={today}")
+
+        return Compactor(spark, {self.raw: None, self.stats: fold_statistics}, horizon, policy)
+
 
 def positions_of(messages: DataFrame) -> DataFrame:
     """One position per message; a message that is no JSON object gives an all-null one.
@@ -89,11 +140,16 @@ def start_ingest(
     to: Destination,
     interval: float | None = None,
     preview: Callable[[DataFrame], None] | None = None,
+    *,
+    compactor: Compactor | None = None,
+    report: Report = log_total,
+    resend_seconds: int = RESEND_SECONDS,
 ) -> StreamingQuery:
     """Start appending a stream of messages to both stores, or carry on from the checkpoint.
 
-    Parquet stores get each message exactly once. ``preview``, such as ``DataFrame.show``, is
-    called with the first rows of each batch.
+    The stores get each message exactly once, and one with a ``send_id`` counts once however often
+    it comes within ``resend_seconds``. ``preview``, such as ``DataFrame.show``, is called with the
+    first rows of each batch, and ``report`` with the number of positions stored in all.
     """
     spark = messages.sparkSession
     is_new = not exists(spark, f"{to.checkpoint}/offsets/[0-9]*")
@@ -103,14 +159,22 @@ def start_ingest(
             "would overwrite them; use the one they were written with, or new stores."
         )
 
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as positions:
+    counter, untied = MessageCounter(spark, to.checkpoint), to.folders
+
+    def fan_out(batch: DataFrame, batch_id: int) -> int:
+        while untied:
+            tie_to_checkpoint(spark, untied.pop().path, to.checkpoint)
+        if compactor:
+            compactor.note_batch(batch_id)
+        with cached(batch), counter.counting(batch, batch_id, "doc_id.broker_ts") as counted:
             if preview:
-                preview(preview_of(positions))
-            append_raw(positions, to.raw, batch_id)
-            append_statistics(positions, to.stats, batch_id)
+                preview(preview_of(batch))
+            append_raw(counted, to.raw, batch_id)
+            append_statistics(batch, to.stats, batch_id)
+        return counter.tally().messages
 
-    return start_batches(positions_of(messages), fan_out, to.checkpoint, interval)
+    positions = positions_of(drop_resends(messages, resend_seconds))
+    return start_reporting(positions, fan_out, to.checkpoint, interval, report)
 
 
 def ingest(spark: SparkSession, topic: Topic, to: Destination) -> Destination:
@@ -119,6 +183,22 @@ def ingest(spark: SparkSession, topic: Topic, to: Destination) -> Destination:
     return to
 
 
+def day_totals(raw: DataFrame, stats: DataFrame, open_day: date) -> DataFrame:
+    """What the two stores hold for each day and link; for closed days, in how many statistics."""
+    sums = ("vcount", "speed_sum", "speed_n")
+    both = raw.select("event_date", "link", F.lit(1).alias("raw_rows")).unionByName(
+        stats.select("event_date", "link", *sums), allowMissingColumns=True
+    )
+    closed = F.coalesce(F.col("event_date") < open_day.isoformat(), F.lit(True))
+    return both.groupBy("event_date", "link").agg(
+        closed.alias("closed"),
+        F.count("raw_rows").alias("raw_rows"),
+        F.sum("vcount").alias("vcount"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speed_n")).alias("vspeed"),
+        F.when(closed, F.count("vcount")).alias("stats_rows"),
+    )
+
+
 def publish_ingest_report(
     trajectories: DataFrame, topic: Topic, to: Destination, start: str, first: str, last: str
 ) -> DataFrame:
@@ -159,6 +239,27 @@ def ingest_positions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return merge_statistics(to.stats.read(spark), "time", "link")
 
 
+@job
+def compact_live_stores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 4,
+    every: int = 2,
+    grace_seconds: float = 0.0,
+) -> DataFrame:
+    """Ingest the topic while compacting both stores, and show what they hold by day and link.
+
+    The topic is read in about so many ``batches``. Give a grace if others read the stores.
+    """
+    folder = output_folder(spark, out_dir, "compacted-ingest")
+    topic = stored_topic(data_dir).in_batches(spark, batches, f"{folder}/topic")
+    to = Destination.under(folder)
+    with to.compactor(spark, Compaction(every, grace_seconds=grace_seconds)) as compactor:
+        finish(start_ingest(topic.subscribe(spark), to, compactor=compactor))
+    return day_totals(*to.read(spark), to.open_day(spark))
+
+
 @job
 def trajectories_to_report(
     spark: SparkSession,
@@ -187,7 +288,7 @@ def continue_stats_store(
     folder = output_folder(spark, out_dir, "continued")
     store = ParquetStore(f"{folder}/stats", STATS_STORE_SCHEMA)
     # The old rows keep just their own fields, and so lie where rows without a date do.
-    old_rows = f"{store.path}/batch_id=-1/event_date=__HIVE_DEFAULT_PARTITION__"
+    old_rows = f"{store.batch_folder(-1)}/{_NO_DATE}"
     if not is_complete(spark, old_rows):
         read_table(spark, data_dir, "link_stats").write.mode("overwrite").parquet(old_rows)
 

@@ -70,7 +70,7 @@ class _ReadingLog:
         """File a batch, and return it as read back."""
         rows = batch.select("name", "second", "doc_id", *self._fields)
         self._store.append(rows.withColumn("slice", slice_of("second")), batch_id)
-        return self._store.read(batch.sparkSession).where(F.col("batch_id") == batch_id)
+        return self._store.read_batch(batch.sparkSession, batch_id)
 
     def last_versions(self, cells: _Cells) -> DataFrame:
         """Per vehicle and second in the cells, the reading that was stored last."""

@@ -6,18 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from support import add_rows, as_messages, assert_same_rows, frame, moment, rows_of, sql_rows
 
-from roadbeat.plans.feed.consuming import (
-    consume_topic_resume,
-    follow,
-    follow_topic,
-    unread_messages,
-)
+from roadbeat.plans.feed.consuming import consume_topic_resume, follow, follow_topic
 from roadbeat.plans.feed.publishing import DEFAULT_START, publish_positions
 from roadbeat.plans.stages.publish_stages import topic_publish
 from roadbeat.schemas import STATS_STORE_SCHEMA, WAITING_LINK
 from roadbeat.sources.stores import ConnectorStore, ParquetStore, open_store
 from roadbeat.sources.topics import FolderTopic, KafkaTopic, open_topic
 from roadbeat.streaming.batches import finish
+from roadbeat.streaming.groups import ConsumerGroup
 from roadbeat.streaming.ingest import (
     Destination,
     ingest,
@@ -60,7 +56,7 @@ def test_a_failure_between_the_two_writes_loses_and_repeats_nothing(spark, topic
     failing = StoreThatFailsLater(to.stats.path, STATS_STORE_SCHEMA)
     with pytest.raises(StreamingQueryException, match="store is down"):
         ingest(spark, topic, replace(to, stats=failing))
-    assert stored(spark, to) == (50, 25)
+    assert spark.read.parquet(to.raw.path).count() == 50 and stored(spark, to) == (25, 25)
     finished = {file for file in to.raw.read(spark).inputFiles() if "batch_id=0" in file}
     assert stored(spark, ingest(spark, topic, to)) == (75, 75)
     files = set(to.raw.read(spark).inputFiles())
@@ -132,9 +128,10 @@ def test_a_retry_after_a_failed_ingest_gives_the_same_report(spark, small_data,
     assert_same_rows(trajectories_to_report(spark, small_data, str(tmp_path)), expected)
 
 
-def test_start_offsets_reach_the_source(spark, topic, capsys):
-    commits = frame(spark, "consumer_commits", [("readers", 0, 60, moment(0))])
-    unread = unread_messages(topic, commits, "readers")
+def test_start_offsets_reach_the_source(spark, topic, tmp_path, capsys):
+    group = ConsumerGroup(spark, topic, "readers", f"{tmp_path}/groups")
+    group.adopt(frame(spark, "consumer_commits", [("readers", 0, 60, moment(0))]))
+    unread = group.unread()
     unread.explain("formatted")
     assert "GreaterThanOrEqual(msg_offset,60)" in capsys.readouterr().out and unread.count() == 15
     options = KafkaTopic("a:9092", "moves").read_options(8, {0: 60, 1: 7})

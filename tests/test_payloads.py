@@ -84,7 +84,7 @@ def test_the_decoders_agree_with_a_plain_parser(spark):
     texts = list(generated_texts(1000))
     text = payload_text(F.col("value"))
     decoded = with_payload(messages_of(spark, texts))
-    checks = is_json(text), any_json(spark, text).isNotNull(), F.isnotnull("payload")
+    checks = is_json(text), any_json(text).isNotNull(), F.isnotnull("payload")
     for source, found in zip(texts, in_order(decoded, *checks), strict=True):
         parsed = plain_parse(source)
         assert found == (bool(parsed), bool(parsed), [*map(type, parsed)] == [dict]), source
@@ -171,3 +171,31 @@ def test_quarantine_and_accepted_table_make_up_the_topic(spark, tmp_path):
     )
     assert in_order(accepted, "msg_offset", "event_time") == [(0, moment(3600)), (2, moment(3600))]
     assert in_order(rejected, "value", "reason") == [(b"\xff", "malformed")]
+
+
+def test_the_last_of_repeated_keys_counts_at_any_depth(spark):
+    texts = [text for text in generated_texts(600) if plain_parse(text) and "NaN" not in text]
+    texts += ['{"a": 1, "\\u0061" : {"b": "}{:", "b": [{"c": 1, "c": 2}, "b:"]}, "": 1, "": 2}']
+    decoded = F.to_json(any_json(payload_text(F.col("value"))))
+    for text, (found,) in zip(texts, in_order(messages_of(spark, texts), decoded), strict=True):
+        assert json.loads(found) == json.loads(text), text
+
+
+def test_objects_in_number_fields_leave_the_other_fields_as_they_are(spark):
+    nested = '{"speed":{"a":1,"a":2}}'
+    payloads = [f'{{"sp\\u0065ed" : [{nested}], "name": {nested}, "link": {json.dumps(nested)}}}']
+    decoded = decode(messages_of(spark, payloads))
+    assert in_order(decoded, "name", "link", "speed") == [(nested, nested, None)]
+    assert in_order(judge_messages(messages_of(spark, payloads)), "reason") == [("wrong_type",)]
+
+
+def test_decoding_leaves_the_settings_of_the_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    payloads = ['{"speed": {"a": 1, "a": "x"}, "link": "A"}']
+    data_dir = add_rows(tmp_path, "position_messages", as_messages(payloads))
+    shape = "OBJECT<link: STRING, speed: OBJECT<a: STRING>>"
+    assert in_order(json_decode_dynamic(session, data_dir), "shape") == [(shape,)]
+    messages = session.read.parquet(f"{data_dir}/position_messages.parquet")
+    assert in_order(decode(messages), "link") == [("A",)]
+    assert session.conf.getAll == settings

@@ -10,6 +10,12 @@ JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 # The other jobs meet the awkward rows in the tests of their own subject.
 SUBJECTS = (".plans.links", ".plans.reports", ".plans.stores", ".plans.traffic", ".plans.trips")
 ANALYSES = [name for name, job in JOBS.items() if any(part in job.__module__ for part in SUBJECTS)]
+CONSUMERS = [
+    "consumer_lag",
+    "consume_topic_resume",
+    "hand_over_consumer_group",
+    "compact_live_stores",
+]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -17,6 +23,6 @@ def test_on_recorded_traffic(spark, data, name):
     assert_matches_sql(JOBS[name](spark, data), expected_sql(JOBS[name]), data)
 
 
-@pytest.mark.parametrize("name", [*ANALYSES, "consumer_lag", "consume_topic_resume"])
+@pytest.mark.parametrize("name", [*ANALYSES, *CONSUMERS])
 def test_on_awkward_rows(spark, awkward_data, name):
     assert_matches_sql(JOBS[name](spark, awkward_data), expected_sql(JOBS[name]), awkward_data)

@@ -7,7 +7,8 @@ costs a task and not the job.
 import itertools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from roadbeat.sources.folders import remove_scratch_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that were handed out since ``run_in_turn`` began, while it runs.
+_handed_out: ContextVar[list[str]] = ContextVar("handed_out")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -30,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _handed_out.get([]).append(folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -55,6 +61,30 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def run_in_turn(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Pass rows through named steps, writing each result, and leave only the last one behind.
+
+    Once a result is complete, the one before it is deleted, with all that the step itself put
+    into the shared folder. If a step fails, nothing is left.
+    """
+    spark, folders = rows.sparkSession, []
+    token = _handed_out.set(folders)
+    try:
+        for name, step in steps:
+            rows = materialize(step(rows), name)
+            while len(folders) > 1:
+                remove_scratch_folder(spark, folders.pop(0))
+        return rows
+    except Exception:
+        for folder in folders:
+            remove_scratch_folder(spark, folder)
+        raise
+    finally:
+        _handed_out.reset(token)
+
+
 def iterate(
     state: DataFrame, advance: Callable[[DataFrame, int], DataFrame], while_any: Column, label: str
 ) -> DataFrame:

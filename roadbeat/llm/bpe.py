@@ -6,20 +6,20 @@ matched exactly. Both directions work row by row, without a shuffle.
 
 import json
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from roadbeat.llm.documents import whole_text
-from roadbeat.llm.words import running_bounds, text_chunks
+from roadbeat.llm.segments import SegmentCache, Segmenter
+from roadbeat.llm.words import text_chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 * 1024**2
@@ -28,8 +28,6 @@ MAX_VOCABULARY_BYTES = 64 * 1024**2
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # In a vocabulary these bytes stand for themselves; the others are numbered from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_CACHED_PIECES = 400_000
-_LONGEST_CACHED_PIECE = 64
 _GONE = -1
 
 
@@ -87,20 +85,21 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
-class _PieceCache(dict):
-    """The packed token ids of pieces of text, worked out when first asked for."""
+class _StandIns(dict):
+    """For each code point, an ASCII character of the same class for cutting a text into pieces.
 
-    def __init__(self, vocabulary: dict[str, Any]):
-        self._byte_ids, self._merges = vocabulary["byte_ids"], vocabulary["merges"]
+    Which characters are letters or digits changes with every version of Unicode, so the
+    ``tokenizers`` library is asked, once for each character that turns up.
+    """
 
-    def __missing__(self, piece: str) -> bytes:
-        symbols = [self._byte_ids[byte] for byte in piece.encode()]
-        packed = array("i", merge_symbols(symbols, self._merges)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = packed
-        return packed
+    def __init__(self):
+        super().__init__((code, chr(code)) for code in range(128))
+        classes = {r"\p{L}": "a", r"\p{N}": "0", r"\s": "\t", r"[^a0\t]": "!"}
+        steps = [normalizers.Replace(Regex(pattern), new) for pattern, new in classes.items()]
+        self._classify = normalizers.Sequence(steps).normalize_str
+
+    def __missing__(self, code: int) -> str:
+        return self.setdefault(code, self._classify(chr(code)))
 
 
 class Codec:
@@ -108,23 +107,34 @@ class Codec:
 
     def __init__(self, vocabulary: dict[str, Any]):
         self._strings, self._specials = vocabulary["strings"], vocabulary["specials"]
-        self._cache = _PieceCache(vocabulary)
-        self._pieces = regex.compile(PIECE_PATTERN)
+        self._byte_ids, self._merges = vocabulary["byte_ids"], vocabulary["merges"]
+        self._stand_ins, self._piece = _StandIns(), regex.compile(PIECE_PATTERN)
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        segmenter = Segmenter(specials=map(str.encode, self._specials))
+        self._cache = SegmentCache(segmenter, lambda new: list(map(self._encode_segment, new)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. The string of a special token becomes that token."""
-        packed = [b"".join(self._encode_parts(text)) for text in texts.to_pylist()]
-        offsets = running_bounds(np.array([len(ids) // 4 for ids in packed])).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-
-    def _encode_parts(self, text: str) -> Iterator[bytes]:
-        for number, part in enumerate(self._special.split(text)):
+        return self._cache.encode(texts)
+
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text without special tokens that no token reaches across."""
+        if text.isascii():
+            return self._piece.findall(text)
+        found = self._piece.finditer(text.translate(self._stand_ins))
+        return [text[slice(*piece.span())] for piece in found]
+
+    def _encode_segment(self, segment: str) -> list[int]:
+        ids = []
+        for number, part in enumerate(self._special.split(segment)):
             if number % 2:
-                yield array("i", [self._specials[part]]).tobytes()
-            else:
-                yield b"".join(map(self._cache.__getitem__, self._pieces.findall(part)))
+                ids.append(self._specials[part])
+                continue
+            for piece in self.pieces(part):
+                symbols = [self._byte_ids[byte] for byte in piece.encode()]
+                ids += merge_symbols(symbols, self._merges)
+        return ids
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The strings of each row's tokens, joined, with U+FFFD for bytes that are not UTF-8."""
@@ -138,7 +148,8 @@ def encode_documents(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, and if asked the text ``decoded`` from them.
 
-    Texts are encoded whole, and nothing is added or padded. A null or empty text has no tokens.
+    Texts are encoded whole, and nothing is added or padded. A null or empty text has no tokens,
+    repeated rows stay repeated, and an empty table gives an empty one.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 

@@ -44,6 +44,18 @@ def test_awkward_texts_get_the_same_ids(library):
     assert codec.decode(encoded).to_pylist() == texts
 
 
+def test_every_code_point_is_cut_as_in_the_library(library):
+    codec = Codec(read_vocabulary())
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    text = "".join(characters)
+    # Neighbours share a piece just if they are of one class; its spelling has a letter per byte.
+    expected = [len(piece) for piece, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+    pieces = codec.pieces(text)
+    assert [len(piece.encode()) for piece in pieces] == expected
+    probes = [f"a{end}1{end} {end}'s" for it in [*pieces, "\u0558"] for end in it[0] + it[-1]]
+    assert codec.encode(pa.array(probes)).to_pylist() == [ids_of(library, it) for it in probes]
+
+
 def test_digests_of_the_supplied_documents(spark, small_data, library):
     expected = []
     for doc in read_table(spark, small_data, "documents").collect():

@@ -85,7 +85,8 @@ def test_the_supplied_documents(spark, small_data):
 
 
 def test_odd_rows(spark):
-    texts = [None, "", " \t\n", "a a a", "a a a", "é\x0bé\x0cé\ré  é\né", "a\xa0a\xa0a a\x1fa a a a"]
+    texts = [None, "", " \t\n", "a a a", "a a a", "é\x0bé\x0cé\ré  é\né"]
+    texts.append("a\xa0a\xa0a a\x1fa a a a")
     rows = [(len(text) if text else None, text, 0, 0) for text in texts]
     docs = spark.createDataFrame(rows, "doc_id INT, text STRING, runs INT, collapsed INT")
     for parts in (docs.coalesce(1), docs.limit(1), docs.limit(0)):

@@ -9,15 +9,19 @@ Jaccard similarity has a lower bound, from which follows how many hash functions
 Every single hash value is a band. Windows and items that agree on one are candidates, whose
 containment is then computed exactly on the words of the whole document. A Bloom filter of bounded
 size holds the items' values, so that documents without any are never shuffled.
+
+Items made from one template share bands, and would all be candidates for any document with that
+phrase. Such crowded bands give way to the item's rarest shingles, as many as a document that
+contains the item cannot all lack.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -30,6 +34,7 @@ from roadbeat.workspace import materialize
 # The filter is kept sparse, so that its first probe already rejects nearly every value.
 _FILTER_BITS_PER_BAND = 256
 _FILTER_PROBES = 4
+_MOST_ITEMS_PER_BAND = 8
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,10 @@ class Search:
         jaccard = shared / (item + window - shared)
         return odd_multipliers(math.ceil(math.log(self.miss_rate, 1 - jaccard)), seed=1)
 
+    def narrowed(self, words: int) -> "Search":
+        """The search for an item of so many words; a short one is a single shingle."""
+        return replace(self, shingle_words=min(self.shingle_words, words))
+
     def shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the shingles of several texts, and how many each text has."""
         distinct = np.fromiter(map(xxh64_intdigest, words.distinct.to_pylist()), np.uint64)
@@ -66,35 +75,52 @@ class Search:
 def find_test_items(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """A row of ``key``, ``item_id`` and ``containment`` for each item that a document contains.
 
-    ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored. Null texts, and texts
-    with fewer words than a shingle, match nothing on either side. Repeated rows are reported once,
-    and an id with several texts by the one that fits best. ``search.miss_rate`` holds for an item
-    whose shingles stand together; one that is strewn over a document is found less surely.
+    ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored, and texts of any
+    length are searched whole. An item with fewer words than a shingle must occur as it is. Texts
+    without words, null ones included, match nothing, and so do empty tables. Repeated rows are
+    reported once, and an id with several texts by the one that fits best. ``search.miss_rate``
+    holds for an item whose shingles stand together; one that is strewn about is found less surely.
     """
     items = items.select("item_id", whole_text().alias("item")).distinct()
-    signatures = materialize(_item_signatures(items, search), "signatures")
-    item_bands = signatures.select("item_key", F.explode("bands").alias("band"))
-    suspects = materialize(_suspects(docs, signatures, search), "suspects")
-
-    suspect_bands = suspects.select("key", F.explode("bands").alias("band"))
-    candidates = lookup(suspect_bands, item_bands, "band").select("key", "item_key").distinct()
-    item_texts = items.withColumn("item_key", F.xxhash64("item"))
-    texts = suspects.select("key", "text").distinct()
-    pairs = lookup(lookup(candidates, item_texts, "item_key"), texts, "key")
+    suspects, candidates = find_candidates(docs, items, search)
+    wanted = (
+        lookup(candidates, items.withColumn("item_key", F.xxhash64("item")), "item_key")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("item_id", "item")).alias("items"))
+    )
+    # A text travels once, with the items that it may contain: a few for each of its bands.
+    listed = lookup(suspects.select("key", "text"), wanted, "key")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            shares = pa.array(_containments(chunk["item"], chunk["text"], search), pa.float64())
-            yield chunk.select(["key", "item_id"]).append_column("containment", shares)
-
-    schema = pairs.select("key", "item_id", F.lit(0.0).alias("containment")).schema
-    verified = pairs.mapInArrow(verify, schema).where(
+            item_ids, item_texts = chunk["items"].flatten().flatten()
+            owners = np.repeat(np.arange(len(chunk)), chunk["items"].value_lengths().to_numpy())
+            shares = _containments(item_texts, chunk["text"], owners, search)
+            columns = {"key": chunk["key"].take(owners), "item_id": item_ids}
+            yield pa.record_batch(columns | {"containment": pa.array(shares, pa.float64())})
+
+    schema = listed.selectExpr("key", "items[0].item_id AS item_id", "0D AS containment").schema
+    verified = listed.mapInArrow(verify, schema).where(
         F.col("containment") >= search.min_containment
     )
     best = verified.groupBy("key", "item_id").agg(F.max("containment").alias("containment"))
     return materialize(best, "contained")
 
 
+def find_candidates(
+    docs: DataFrame, items: DataFrame, search: Search
+) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` and ``text`` of the documents that may hold an ``item``, and the pairs to verify.
+
+    A pair is a ``key`` and an ``item_key``, the hash of the item.
+    """
+    signatures = materialize(_item_signatures(items, search), "signatures")
+    item_bands = materialize(_selective_bands(signatures, search), "item-bands")
+    suspects = materialize(_suspects(docs, item_bands, search), "suspects")
+    suspect_bands = suspects.select("key", F.explode("bands").alias("band"))
+    return suspects, lookup(suspect_bands, item_bands, "band").select("key", "item_key").distinct()
+
+
 def flag_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, ``n_items`` and top ``containment``.
 
@@ -117,27 +143,59 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search
 
 
 def _item_signatures(items: DataFrame, search: Search) -> DataFrame:
-    """The ``size``, a power of two, and the ``bands`` of each item text that has a shingle."""
+    """Each item text's ``shingles``, their ``width``, its ``size`` partition and its ``bands``."""
     permutations = search.permutations()
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(keys: pa.Array, words: Words, width: int) -> pa.RecordBatch:
+        hashes, counts = search.narrowed(width).shingle_hashes(words)
+        rows = np.flatnonzero(np.minimum(words.lengths, search.shingle_words) == width)
+        bounds = running_bounds(counts)
+        shingled = [np.unique(hashes[bounds[row] : bounds[row + 1]]) for row in rows]
+        sizes = [1 << (len(own) - 1).bit_length() for own in shingled]
+        minima = ((own[:, None] * permutations).min(axis=0) for own in shingled)
+        return pa.record_batch(
+            {
+                "item_key": keys.take(rows),
+                "width": np.full(len(rows), width),
+                "size": sizes,
+                "bands": [own.view(np.int64) for own in map(_bands, minima, sizes)],
+                "shingles": [own.view(np.int64) for own in shingled],
+            }
+        )
+
+    def sign_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            hashes, counts = search.shingle_hashes(plain_words(chunk["text"]))
-            shingled = [np.unique(own) for own in np.split(hashes, np.cumsum(counts)[:-1])]
-            rows = np.flatnonzero(counts)
-            sizes = [1 << (len(shingled[row]) - 1).bit_length() for row in rows]
-            minima = ((shingled[row][:, None] * permutations).min(axis=0) for row in rows)
-            bands = [_bands(own, size).view(np.int64) for own, size in zip(minima, sizes)]
-            yield pa.record_batch(
-                {
-                    "item_key": chunk["item_key"].take(rows),
-                    "size": pa.array(sizes, pa.int64()),
-                    "bands": pa.array(bands, pa.list_(pa.int64())),
-                }
-            )
+            words = plain_words(chunk["text"])
+            widths = set(np.minimum(words.lengths, search.shingle_words).tolist()) - {0}
+            yield from (sign(chunk["item_key"], words, width) for width in widths)
 
     texts = items.select(F.xxhash64("item").alias("item_key"), F.col("item").alias("text"))
-    return texts.mapInArrow(sign, "item_key BIGINT, size BIGINT, bands ARRAY<BIGINT>")
+    schema = """item_key BIGINT, width BIGINT, size BIGINT,
+        bands ARRAY<BIGINT>, shingles ARRAY<BIGINT>"""
+    return texts.distinct().mapInArrow(sign_all, schema)
+
+
+def _selective_bands(signatures: DataFrame, search: Search) -> DataFrame:
+    """The ``item_key``, ``width``, ``size`` and ``band`` of everything that items are joined on.
+
+    Where the size is 0, the band is the hash of a shingle, to be looked for anywhere in a text.
+    That is also all that an item of a single shingle needs.
+    """
+
+    def with_sharers(rows: DataFrame) -> DataFrame:
+        return lookup(rows, rows.groupBy("band").agg(F.count("*").alias("sharers")), "band")
+
+    bands = signatures.select("item_key", "width", "size", F.explode("bands").alias("band"))
+    bands = with_sharers(bands)
+    is_selective = (F.col("sharers") <= _MOST_ITEMS_PER_BAND) & (F.col("size") > 1)
+    rest = signatures.join(bands.where(~is_selective).select("item_key"), "item_key", "left_semi")
+    may_lack = F.round(F.size("shingles") * (1 - search.min_containment), 6).alias("may_lack")
+    shingles = rest.select("item_key", "width", may_lack, F.explode("shingles").alias("band"))
+    rarity = F.row_number().over(Window.partitionBy("item_key").orderBy("sharers", "band"))
+    rarest = with_sharers(shingles).withColumn("rarity", rarity).where("rarity <= may_lack + 1")
+    columns = "item_key", "width", "size", "band"
+    anchors = rarest.withColumn("size", F.lit(0)).select(*columns)
+    return bands.where(is_selective).select(*columns).union(anchors)
 
 
 def _bands(minima: np.ndarray, size: int) -> np.ndarray:
@@ -145,20 +203,28 @@ def _bands(minima: np.ndarray, size: int) -> np.ndarray:
     return minima + np.uint64(size)
 
 
-def _suspects(docs: DataFrame, signatures: DataFrame, search: Search) -> DataFrame:
+def _suspects(docs: DataFrame, item_bands: DataFrame, search: Search) -> DataFrame:
     """The documents with a window that may agree with an item, and the ``bands`` in question."""
-    items_by_size = dict(signatures.groupBy("size").count().collect())
-    sizes, permutations = sorted(items_by_size), search.permutations()
-    band_count = sum(items_by_size.values()) * len(permutations)
+    partitions = item_bands.groupBy("width", "size").count().collect()
+    sizes, permutations = sorted(size for _, size, _ in partitions if size), search.permutations()
+    exact_widths = {width for width, size, _ in partitions if not size}
+    band_count = sum(count for *_, count in partitions)
     shape = BloomShape.of(band_count * _FILTER_BITS_PER_BAND, _FILTER_PROBES)
-    words = fill(signatures, lambda rows: rows["bands"].flatten().to_numpy().view(np.uint64), shape)
-    known = docs.sparkSession.sparkContext.broadcast(words)
+    bits = fill(item_bands, lambda rows: rows["band"].to_numpy().view(np.uint64), shape)
+    known = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def all_bands(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for width in exact_widths | {search.shingle_words}:
+            hashes, counts = search.narrowed(width).shingle_hashes(words)
+            if width in exact_widths:
+                yield np.repeat(np.arange(len(counts)), counts), hashes
+            if width == search.shingle_words:
+                yield from _window_bands(hashes, counts, sizes, permutations)
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            hashes, counts = search.shingle_hashes(plain_words(chunk["text"]))
             found: dict[int, set[int]] = {}
-            for owners, bands in _window_bands(hashes, counts, sizes, permutations):
+            for owners, bands in all_bands(plain_words(chunk["text"])):
                 passed = shape.passing(known.value, bands)
                 for row, band in zip(owners[passed].tolist(), bands[passed].view(np.int64)):
                     found.setdefault(row, set()).add(band)
@@ -200,12 +266,22 @@ def _places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
-def _containments(items: pa.Array, texts: pa.Array, search: Search) -> list[float]:
-    """The share of each item's shingles that the text beside it has."""
+def _containments(
+    items: pa.Array, texts: pa.Array, owners: np.ndarray, search: Search
+) -> list[float]:
+    """The share of each item's shingles that its owner among the texts has."""
     both = pa.concat_arrays([items, texts]).dictionary_encode()
-    words = plain_words(both.dictionary)
-    shingles = [search.shingles(ids) for ids in np.split(words.ids, words.bounds[1:-1])]
-    return [
-        len(shingles[item] & shingles[text]) / max(len(shingles[item]), 1)
-        for item, text in both.indices.to_numpy().reshape(2, -1).T
-    ]
+    words, entries = plain_words(both.dictionary), both.indices.to_numpy()
+    widths, shingles = np.minimum(words.lengths, search.shingle_words), {}
+
+    def shingles_of(entry: int, width: int) -> set[tuple[int, ...]]:
+        if (entry, width) not in shingles:
+            ids = words.ids[words.bounds[entry] : words.bounds[entry + 1]]
+            shingles[entry, width] = search.narrowed(width).shingles(ids)
+        return shingles[entry, width]
+
+    def share(item: int, text: int) -> float:
+        wanted = shingles_of(item, widths[item])
+        return len(wanted & shingles_of(text, widths[item])) / max(len(wanted), 1)
+
+    return list(map(share, entries[: len(items)], entries[len(items) + owners]))

@@ -2,25 +2,37 @@
 
 import random
 import re
-
-from roadbeat.llm.decontamination import drop_contaminated, find_test_items, flag_contaminated
+from functools import cache
+
+from roadbeat.llm.decontamination import (
+    Search,
+    drop_contaminated,
+    find_candidates,
+    find_test_items,
+    flag_contaminated,
+)
 from roadbeat.sources.tables import read_tables
 
 DOCS, ITEMS = "doc_id BIGINT, text STRING, key STRING", "item_id BIGINT, text STRING"
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(*(words[shift:] for shift in range(5))))
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+@cache
+def shingles(text, width):
+    words = words_of(text)
+    return set(zip(*(words[shift:] for shift in range(width))))
 
 
 def assert_equals_brute_force(docs, items):
-    wanted = [(item.item_id, shingles(item.text)) for item in items.collect()]
+    wanted = [(it.item_id, it.text, min(len(words_of(it.text)), 5)) for it in items.collect()]
     expected = {
         (doc.doc_id, item_id, share)
         for doc in docs.collect()
-        for own in [shingles(doc.text)]
-        for item_id, item in wanted
+        for item_id, text, width in wanted
+        for item, own in [(shingles(text, width), shingles(doc.text, width))]
         if item and (share := len(item & own) / len(item)) >= 0.8
     }
     found = find_test_items(docs, items).select("key.doc_id", "item_id", "containment").collect()
@@ -37,7 +49,7 @@ def test_items_of_any_size_are_found_in_long_documents_even_in_part(spark):
     def words(count):
         return [f"w{chance.randrange(5000)}" for _ in range(count)]
 
-    items = [words(count) for count in (5, 6, 9, 13, 21, 37, 69, 140, 700)]
+    items = [words(count) for count in (2, 3, 4, 5, 6, 9, 13, 21, 37, 69, 140, 700)]
     texts = [
         words(chance.choice([0, 7, 3000])) + item[: round(share * len(item))] + words(after)
         for item in items
@@ -48,11 +60,26 @@ def test_items_of_any_size_are_found_in_long_documents_even_in_part(spark):
     assert_equals_brute_force(docs, table)
 
 
+def test_items_of_one_template_are_not_paired_with_all_that_quote_it(spark):
+    chance, template = random.Random(0), "which of the following is the best answer"
+
+    def words(count):
+        return " ".join(f"w{chance.randrange(5000)}" for _ in range(count))
+
+    items = [f"{template} {words(number % 20 + 2)}" for number in range(1000)]
+    texts = [f"{words(40)} {template} {words(40)}" for _ in range(500)]
+    texts += [f"{words(9)} {item}" for item in items[:40]] + [it[:-1] for it in items[40:80]]
+    docs = spark.createDataFrame([(n, text, "") for n, text in enumerate(texts)], DOCS)
+    table = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    assert find_candidates(docs, table.toDF("item_id", "item"), Search())[1].count() < 500
+    assert_equals_brute_force(docs, table)
+
+
 def test_odd_rows(spark):
     question = "Which is the largest city of España today?"
-    items = spark.createDataFrame([(1, question)] * 2 + [(2, None), (3, "too short")], ITEMS)
+    items = spark.createDataFrame([(1, question)] * 2 + [(2, None), (3, "?!")], ITEMS)
     leak = "So: WHICH is the largest—city of ESPAÑA, today"
-    rows = [(1, leak, "a"), (1, leak, "b"), (1, "too short", "c"), (None, leak, "d")]
+    rows = [(1, leak, "a"), (1, leak, "b"), (1, "?!", "c"), (None, leak, "d")]
     docs = spark.createDataFrame([*rows, (None, None, "e"), (2, "", "f")], DOCS)
 
     assert sorted(row.key for row in drop_contaminated(docs, items).collect()) == ["c", "e", "f"]

@@ -27,11 +27,8 @@ from roadbeat.workspace import materialize
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-MAX_VOCABULARY = 50_000
-MAX_BIGRAMS = 500_000
 
 _STEM_LENGTHS = (6, 5, 4)
-_LONGEST_WORD = 64
 # A word is kept apart if it is this many times as common in toxic text, by this many deviations.
 _MIN_ODDS_RATIO = 3.0
 _DEVIATIONS = 3.0
@@ -79,9 +76,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) knows about.
 
-    At most ``max_examples`` ids are used, chosen by hash, each with one whole text. Null ids and
-    labels are ignored, copies of a text count once, and toxic wins where labels disagree. Without
-    examples of both kinds nothing tells texts apart, and all score about the share of toxic ones.
+    At most ``max_examples`` ids are used, chosen by hash, each with one whole text; nothing else
+    bounds the model. Null ids and labels are ignored, copies of a text count once, and toxic wins
+    where labels disagree. Without examples of both kinds nothing tells texts apart, and all score
+    about the share of toxic ones.
     """
     known = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = (
@@ -105,7 +103,7 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
     """The chance, from 0 to 1, that a whole text is toxic.
 
     Case and punctuation are ignored. Null and empty texts score like those with nothing
-    remarkable in them.
+    remarkable in them. Repeated rows get the same score.
     """
     logit = model.slope * _evidence(model.likelihoods, whole_text(text)) + model.intercept
     return 1 / (1 + F.exp(-logit))
@@ -167,17 +165,16 @@ def _fit_likelihoods(examples: DataFrame) -> Likelihoods:
             )
 
     schema = "toxic BIGINT, ordinary BIGINT, key BIGINT"
-    symbols, *contexts = _largest_totals(by_word.mapInArrow(by_symbol, schema), size)
-    bigrams, *counts = _largest_totals(examples.mapInArrow(by_bigram, schema), MAX_BIGRAMS)
+    symbols, *contexts = _totals(by_word.mapInArrow(by_symbol, schema))
+    bigrams, *counts = _totals(examples.mapInArrow(by_bigram, schema))
     continuations = [np.bincount(symbols, own, minlength=size) for own in contexts]
     return Likelihoods(vocabulary, *fit_classes(bigrams, counts, continuations))
 
 
-def _largest_totals(counts: DataFrame, limit: int) -> list[np.ndarray]:
-    """The commonest values of ``key``, and their toxic and their ordinary totals."""
+def _totals(counts: DataFrame) -> list[np.ndarray]:
+    """The values of ``key``, and their toxic and their ordinary totals."""
     totals = counts.groupBy("key").agg(*(F.sum(n).alias(n) for n in ("toxic", "ordinary")))
-    largest = totals.orderBy((F.col("toxic") + F.col("ordinary")).desc(), "key").limit(limit)
-    return [column.to_numpy() for column in largest.toArrow().columns]
+    return [column.to_numpy() for column in totals.toArrow().columns]
 
 
 def _words_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, Words]]:
@@ -210,27 +207,24 @@ def _continuation_counts(examples: DataFrame) -> DataFrame:
 
 
 def _telling_vocabulary(by_word: DataFrame) -> pa.Array:
-    """The words and stems whose toxic share of contexts is surely high, the surest first."""
+    """The words and stems whose toxic share of contexts is surely high."""
     toxic, ordinary = by_word.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not (toxic and ordinary):
         return pa.array([], pa.string())
 
-    whole = F.when(F.length("word") <= _LONGEST_WORD, F.col("word"))
     stems = (
         F.when(F.length("word") > length, F.concat(F.substring("word", 1, length), F.lit("*")))
         for length in _STEM_LENGTHS
     )
-    units = by_word.withColumn("unit", F.explode(F.array_compact(F.array(whole, *stems))))
+    units = by_word.withColumn("unit", F.explode(F.array_compact(F.array("word", *stems))))
     least_share = _lower_bound(F.sum("toxic"), F.sum("toxic") + F.sum("ordinary"))
     needed_odds = _MIN_ODDS_RATIO * toxic / ordinary
     telling = (
         units.groupBy("unit")
         .agg(least_share.alias("least_share"))
         .where(F.col("least_share") >= needed_odds / (1 + needed_odds))
-        .orderBy(F.desc("least_share"), "unit")
-        .limit(MAX_VOCABULARY)
     )
-    return pa.array([row.unit for row in telling.collect()], pa.string())
+    return pa.array(sorted(row.unit for row in telling.collect()), pa.string())
 
 
 def _lower_bound(hits: Column, trials: Column) -> Column:

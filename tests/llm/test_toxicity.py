@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from roadbeat.llm.jobs import toxicity_scores
+from roadbeat.llm.jobs import in_fold, toxicity_scores
 from roadbeat.llm.kneser_ney import fit_classes
 from roadbeat.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
 from roadbeat.sources.tables import read_table
@@ -67,3 +68,23 @@ def test_without_examples_nothing_is_rejected(spark):
     untrained = fit_toxicity(docs.limit(0), spark.createDataFrame([], LABELS))
     scores = {row[0] for row in docs.select(toxicity_score(untrained)).collect()}
     assert len(scores) == 1 and 0 < scores.pop() < 0.3
+
+
+def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
+    labels = read_table(spark, small_data, "labels")
+    flipped = F.when(in_fold(2, 4), 1 - labels.toxic).otherwise(labels.toxic)
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, small_data, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    folders = small_data, str(tmp_path)
+    first, second = (sorted(toxicity_scores(spark, folder).collect()) for folder in folders)
+    assert [row.score for row in first] == pytest.approx([row.score for row in second], abs=1e-9)
+
+
+def test_toxic_wins_a_dispute_and_only_the_examples_bound_the_model(spark):
+    insult = "x" * 100
+    texts = [f"w{n} {insult}" if n < 30 else f"w{n} v{n} u{n}" for n in range(300)]
+    docs = spark.createDataFrame([(n, text, "") for n, text in enumerate(texts)], DOCS)
+    labels = [(n, 0) for n in range(300)] + [(n, 1) for n in range(30)]
+    whole, few = (fit_toxicity(docs, spark.createDataFrame(labels, LABELS), n) for n in (300, 3))
+    assert insult in whole.likelihoods.vocabulary.to_pylist()
+    assert len(few.likelihoods.vocabulary) == 0

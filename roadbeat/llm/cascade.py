@@ -9,26 +9,54 @@ universe. For keys outside the universe the answer may be wrong.
 """
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from roadbeat.llm.bloom import BloomShape, fill
 from roadbeat.llm.words import running_bounds
 from roadbeat.workspace import materialize
 
-# The cascade is broadcast. This is room for some fifty million listed keys.
-MAX_BYTES = 512 * 1024**2
+# A cascade is broadcast. With this many listed keys it stays under about a hundred megabytes.
+KEYS_PER_CASCADE = 10_000_000
 
 _LOOSEST_ERROR_RATE = 1 / 16
 
 Level = tuple[int, int, np.ndarray]
 
 
+def sift_keys(
+    rows: DataFrame, listed: DataFrame, keys_per_cascade: int = KEYS_PER_CASCADE
+) -> DataFrame:
+    """Reduce each row's array ``keys`` to those in the column ``key`` of a list of any length.
+
+    The keys are divided by hash into shards of about ``keys_per_cascade`` listed ones. Each shard
+    has a cascade and a pass of its own, so no task ever needs more than one.
+    """
+    listed = materialize(listed.select("key").distinct(), "listed")
+    shards = max(math.ceil(listed.count() / keys_per_cascade), 1)
+
+    def sift_shard(rows: DataFrame, shard: int) -> DataFrame:
+        def is_own(key: Column) -> Column:
+            return F.pmod(F.xxhash64(key), F.lit(shards)) == shard
+
+        others = F.filter("keys", lambda key: ~is_own(key))
+        split = rows.withColumns({"keys": F.filter("keys", is_own), "other_keys": others})
+        universe = split.select(F.explode("keys").alias("key"))
+        sifted = keep_listed(split, build_cascade(listed.where(is_own(F.col("key"))), universe))
+        return sifted.withColumn("keys", F.concat("keys", "other_keys")).drop("other_keys")
+
+    for shard in range(1, shards):
+        rows = materialize(sift_shard(rows, shard), "sifted")
+    return sift_shard(rows, 0)
+
+
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
     """The filters for two tables of non-null strings called ``key``, which may repeat.
 
@@ -41,8 +69,6 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
         # Letting about as many keys pass as the filter holds keeps the whole cascade smallest.
         error_rate = min(held_count / max(other_count, 1) / 2, _LOOSEST_ERROR_RATE)
         shape, depth = BloomShape.for_error_rate(held_count, error_rate), len(levels)
-        if sum(words.nbytes for *_, words in levels) + 2**shape.log_bits // 8 > MAX_BYTES:
-            raise ValueError("The list is too long for one cascade; apply it in several parts.")
         words = fill(held, partial(_hash_batch, depth=depth), shape)
         levels.append((shape.log_bits, shape.probes, words))
         mistakes = _passing(others, levels[-1], depth).distinct()

@@ -1,8 +1,9 @@
 """Allowing and blocking pages by their URLs, against lists of any length and without joins.
 
-Each URL is spelled out as all the keys under which it could be listed: its host and parent
-domains with the beginnings of its path, and the words of its host. Those keys of all pages are the
-universe over which a cascade of Bloom filters answers exactly.
+Each URL is spelled out as the keys under which it could be listed, and those keys of all pages are
+the universe over which a cascade of Bloom filters answers exactly. This happens twice: first for
+the host, its parent domains and its words, and then, only under the domains that have rules, for
+the beginnings of the path. So a URL on an unlisted host costs a few keys, whatever the rules are.
 """
 
 import string
@@ -11,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.llm.cascade import build_cascade, keep_listed
+from roadbeat.llm.cascade import KEYS_PER_CASCADE, sift_keys
+from roadbeat.workspace import materialize
 
 # Words in host names that mark gambling, drug and adult sites.
 BLOCKED_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
-MAX_RULE_CHARS = 4096
 
 # A key is its sort, a line break, and what is listed.
-_ALLOW, _BLOCK, _WORD = "allow", "block", "word"
+_ALLOW, _BLOCK, _DOMAIN, _WORD = "allow", "block", "domain", "word"
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -37,7 +38,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS
+    pages: DataFrame,
+    rules: DataFrame,
+    blocked_words: Sequence[str] = BLOCKED_WORDS,
+    keys_per_cascade: int = KEYS_PER_CASCADE,
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_word``.
 
@@ -45,7 +49,8 @@ def judge_urls(
     subdomains if the URL's path starts with its own. The longest rule wins, then block over allow,
     then the alphabetically last. Where none fits, ``rule`` is null and the page is allowed unless
     a run of letters in its host is a blocked word. Rules without a host or a known verdict are
-    ignored, and a null path fits all. Repeated rows stay repeated.
+    ignored, and a null path fits all. Repeated rows stay repeated, other columns are ignored, and
+    no pages give no rows. Neither the number of rules nor their length is limited.
     """
     spark = pages.sparkSession
     rules = rules.where(F.col("verdict").isin(_ALLOW, _BLOCK) & (F.col("host") != "")).select(
@@ -53,24 +58,28 @@ def judge_urls(
         _lower_a_to_z(F.col("host")).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"),
     )
-    if not rules.where(F.length(F.concat("host", "path")) > MAX_RULE_CHARS).isEmpty():
-        raise ValueError(f"A rule may have at most {MAX_RULE_CHARS} characters.")
+    # There are few different lengths: n of them take n * n / 2 characters of rules.
     path_lengths, most_labels = rules.agg(
         F.collect_set(F.length("path")), F.max(F.size(F.split("host", r"\.")))
     ).first()
 
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    keyed = urls.withColumn("keys", _possible_keys(path_lengths, most_labels or 1))
     words = F.explode(F.lit([f"{_WORD}\n{word}" for word in blocked_words]).cast("ARRAY<STRING>"))
-    listed = rules.select(_key(F.col("verdict"), F.concat("host", "path")).alias("key")).union(
-        spark.range(1).select(words)
-    )
-    cascade = build_cascade(listed, keyed.select(F.explode("keys").alias("key")))
+    hosts = rules.select(_key(_DOMAIN, F.col("host"))).union(spark.range(1).select(words))
+    keyed = urls.withColumn("keys", _host_keys(most_labels or 1))
+    by_host = sift_keys(keyed, hosts.toDF("key"), keys_per_cascade)
+    by_host = materialize(by_host.withColumn("keys", F.transform("keys", _read_key)), "urls")
+
+    def listed(sort: str) -> Column:
+        return F.filter("keys", lambda hit: hit["sort"] == sort)["listed"]
 
-    found = keep_listed(keyed, cascade).withColumn("hits", F.transform("keys", _read_key))
-    best = F.array_max(F.filter("hits", lambda hit: hit["sort"] != _WORD))
-    word = F.array_max(F.filter("hits", lambda hit: hit["sort"] == _WORD))["listed"]
+    keyed = by_host.withColumns(
+        {"word": F.array_max(listed(_WORD)), "keys": _rule_keys(listed(_DOMAIN), path_lengths)}
+    )
+    whole_rules = rules.select(_key(F.col("verdict"), F.concat("host", "path")).alias("key"))
+    found = sift_keys(keyed, whole_rules, keys_per_cascade)
+    best, word = F.array_max(F.transform("keys", _read_key)), F.col("word")
     return found.select(
         "page_id",
         "host",
@@ -85,8 +94,8 @@ def _lower_a_to_z(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _key(sort: Column, listed: Column) -> Column:
-    return F.concat(sort, F.lit("\n"), listed)
+def _key(sort: Column | str, listed: Column) -> Column:
+    return F.concat(F.lit(sort), F.lit("\n"), listed)
 
 
 def _read_key(key: Column) -> Column:
@@ -95,12 +104,19 @@ def _read_key(key: Column) -> Column:
     return F.struct(F.length(listed).alias("length"), sort.alias("sort"), listed.alias("listed"))
 
 
-def _possible_keys(path_lengths: list[int], most_labels: int) -> Column:
-    """The keys of ``host`` and ``path``, leaving out those of a shape that no rule has."""
+def _host_keys(most_labels: int) -> Column:
+    """The keys of the words in ``host``, and of its domains up to as many labels as rules have."""
     counts = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
-    domains = F.transform(
-        counts, lambda count: F.call_function("substring_index", "host", F.lit("."), -count)
-    )
+
+    def domain(count: Column) -> Column:
+        return _key(_DOMAIN, F.call_function("substring_index", "host", F.lit("."), -count))
+
+    words = F.regexp_extract_all("host", F.lit("[a-z]+"), 0)
+    return F.concat(F.transform(counts, domain), F.transform(words, lambda word: _key(_WORD, word)))
+
+
+def _rule_keys(domains: Column, path_lengths: list[int]) -> Column:
+    """The keys of ``path`` under each domain, at the lengths that the paths of rules have."""
     lengths = F.filter(F.lit(path_lengths).cast("ARRAY<INT>"), lambda n: n <= F.length("path"))
     beginnings = F.transform(lengths, lambda length: F.left("path", length))
 
@@ -110,6 +126,4 @@ def _possible_keys(path_lengths: list[int], most_labels: int) -> Column:
     def both_verdicts(rule: Column) -> Column:
         return F.array(_key(F.lit(_ALLOW), rule), _key(F.lit(_BLOCK), rule))
 
-    rule_keys = F.flatten(F.transform(F.flatten(F.transform(domains, under)), both_verdicts))
-    words = F.regexp_extract_all("host", F.lit("[a-z]+"), 0)
-    return F.concat(rule_keys, F.transform(words, lambda word: _key(F.lit(_WORD), word)))
+    return F.flatten(F.transform(F.flatten(F.transform(domains, under)), both_verdicts))

@@ -1,5 +1,8 @@
 """URL verdicts against their SQL and against plain matching, and the exactness of the cascade."""
 
+import random
+from collections import defaultdict
+
 import duckdb
 from pyspark.sql import functions as F
 
@@ -50,6 +53,35 @@ def test_the_cascade_is_exact_over_its_universe(spark):
     assert "Join" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_list_too_long_for_one_cascade_equals_plain_matching(spark):
+    chance = random.Random(0)
+
+    def host():
+        return chance.choice(["", "www.", "a.b."]) + f"s{chance.randrange(40_000)}.net"
+
+    def path(most):
+        return "/" + "".join(chance.choices("ab", k=chance.randrange(chance.choice([3, most]))))
+
+    rules = [(chance.choice(["allow", "block"]), host(), path(100)) for _ in range(100_000)]
+    rules.append(("block", "long.net", "/" + "a" * 5000))
+    urls = [(host(), path(120)) for _ in range(1500)] + [("long.net", "/" + "a" * 6000)]
+    by_host = defaultdict(list)
+    for rule in rules:
+        by_host[rule[1]].append(rule)
+
+    def plain_match(name, rest):
+        domains = (name.split(".", dots)[-1] for dots in range(name.count(".") + 1))
+        fitting = (it for domain in domains for it in by_host[domain] if rest.startswith(it[2]))
+        ranked = ((len(site + start), verdict, site + start) for verdict, site, start in fitting)
+        return max(ranked, default=(0, "allow", None))[1:]
+
+    rows = [(number, f"http://{name}{rest}", "") for number, (name, rest) in enumerate(urls)]
+    pages = spark.createDataFrame(rows, PAGES)
+    judged = judge_urls(pages, rule_table(spark, rules), keys_per_cascade=60_000)
+    found = judged.orderBy("page_id").select("verdict", "rule").collect()
+    assert found == [plain_match(*url) for url in urls] and len(set(found)) > 300
+
+
 def test_odd_rules_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.net/x", ""), (2, "http://b.net", "")], PAGES)
     rules = [("allow", "a.net", "/"), ("block", "A.net", "/"), ("block", "b.net", None)]

@@ -11,7 +11,7 @@ learn from their own share of the texts and their weights are averaged.
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,7 @@ def score_documents(
     held_out: Column,
     architecture: Architecture = Architecture(),
     max_common_words: int = MAX_COMMON_WORDS,
+    learning_rates: Sequence[float] = LEARNING_RATES,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score all rows.
 
@@ -53,7 +54,7 @@ def score_documents(
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (the log10 probability
     by word counts alone) and ``score`` (that by the model). Repeated rows count and are returned
     repeatedly, and where ``held_out`` is null the row is held out. With nothing to learn from, all
-    symbols are equally likely.
+    symbols are equally likely. Training has one round for each of the ``learning_rates``.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -68,7 +69,8 @@ def score_documents(
     )
     lexicon = _lexicon(counts, is_common, architecture.symbols)
     encoded = materialize(_encode(texts, lexicon), "symbols")
-    weights = _train(encoded.where("NOT held_out"), tokens, architecture, lexicon["masses"])
+    training = encoded.where("NOT held_out")
+    weights = _train(training, tokens, architecture, lexicon["masses"], learning_rates)
 
     rare = encoded.select("row", F.explode("rare_words").alias("word"))
     rare_totals = (
@@ -174,17 +176,23 @@ def _stream(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _train(
-    encoded: DataFrame, tokens: int, architecture: Architecture, masses: np.ndarray
+    encoded: DataFrame,
+    tokens: int,
+    architecture: Architecture,
+    masses: np.ndarray,
+    learning_rates: Sequence[float],
 ) -> np.ndarray:
-    """The weights after a round for each of the ``LEARNING_RATES``."""
-    rounds = len(LEARNING_RATES)
+    """The weights after a round for each learning rate."""
+    rounds = len(learning_rates)
     tasks = max(math.ceil(tokens / rounds / _TOKENS_PER_TASK), 1)
     lanes = int(np.clip(tokens / rounds / tasks / WINDOW / _UPDATES_PER_TASK, *_LANES))
     weights = architecture.initial_weights(masses)
-    for number, rate in enumerate(LEARNING_RATES):
+    for number, rate in enumerate(learning_rates):
         share = encoded.where(F.pmod(F.xxhash64("doc_id", "log_counts"), F.lit(rounds)) == number)
         # Mixing the texts keeps a source or a group of copies from steering a task of its own.
-        mixed = share.select("symbols").repartition(tasks)
+        # Dealt and ordered by hash, they train the same model however the input is partitioned.
+        ticketed = share.select("symbols", F.xxhash64("symbols", "doc_id").alias("ticket"))
+        mixed = ticketed.repartition(tasks, "ticket").sortWithinPartitions("ticket")
         weights = _train_round(mixed, architecture, weights, lanes, rate)
     return weights
 

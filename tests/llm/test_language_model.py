@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadbeat.llm.gru import END, Architecture, Network
 from roadbeat.llm.jobs import language_model_scores
 from roadbeat.llm.language_model import score_documents
+from roadbeat.sources.tables import read_table
 
 TINY = Architecture(hidden=3, classes=3, class_size=4)
 DOCS = "doc_id BIGINT, text STRING, row STRING"
@@ -72,6 +73,15 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, data):
     assert (rows.score.sum() - rows.base_score.sum()) / rows.n_tokens.sum() > 0.3
 
 
+def test_scores_do_not_depend_on_the_partitioning(spark, small_data):
+    docs = read_table(spark, small_data, "documents")
+    first, second = (
+        [row.score for row in sorted(score_documents(dealt, F.col("doc_id") % 5 == 0).collect())]
+        for dealt in (docs.repartition(2), docs.repartition(5))
+    )
+    assert first == pytest.approx(second, rel=1e-6)
+
+
 def test_with_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "two words", "")], DOCS)
     (row,) = score_documents(docs, F.lit(True), TINY).collect()

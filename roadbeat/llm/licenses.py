@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.documents import document_key
 from roadbeat.llm.license_texts import TEMPLATES, Template
+from roadbeat.operators.columns import computed_once
 
 GRAM_WORDS = 3
 # Templates are broadcast, and the texts of all common licenses together stay far below this.
@@ -26,10 +27,9 @@ MAX_WORDS_IN_TEMPLATE = 20_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_A_TO_Z = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-# For the edit distance, each word of a template is spelled as one character from here on.
-_FIRST_LETTER = 0x4E00
-_TEMPLATE_SCHEMA = """ARRAY<STRUCT<template: INT, label: STRING, pattern: ARRAY<STRING>,
-    max_edits: INT, letters: MAP<STRING, STRING>, spelled: STRING>>"""
+_TEMPLATE_SCHEMA = (
+    "ARRAY<STRUCT<template: INT, label: STRING, pattern: ARRAY<STRING>, max_edits: INT>>"
+)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -38,8 +38,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     A match has ``start`` and ``end`` in words from 0, the end excluded; the index of its
     ``template``; the ``label``; and its ``similarity``. Words are runs of a-z, digits and non-ASCII
     characters, after A-Z are lower-cased. A template that allows no edits is found at every place
-    where it stands, overlapping ones included. Null and empty texts have no words and no matches,
-    and repeated rows stay repeated.
+    where it stands, overlapping ones included. Texts of any length are scanned whole; null and
+    empty ones have no words and no matches. Repeated rows stay repeated, and no rows give none.
     """
     table = _template_table(docs.sparkSession, templates)
     runs = _merge_diagonals(_votes(docs, table))
@@ -48,9 +48,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     length, edits = F.size("pattern"), F.col("max_edits")
     # Every edit spoils at most GRAM_WORDS of a template's grams.
     has_votes = F.col("votes") >= length - GRAM_WORDS + 1 - GRAM_WORDS * edits
-    strongest = F.col("strongest.diagonal")
-    merged = _span(F.col("first.diagonal"), F.col("last.diagonal") + length)
-    best = F.when(has_votes, F.least(_span(strongest, strongest + length), merged))
+    around = computed_once(spans, "around", F.when(has_votes, F.split("strongest.context", " ")))
     span = F.col("span")
     match = F.struct(
         span["start"].alias("start"),
@@ -60,7 +58,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         (1 - span["edits"] / length).alias("similarity"),
     )
     scanned = (
-        spans.withColumn("span", best)
+        computed_once(around, "span", F.when(has_votes, _best_span()))
         .groupBy("key")
         .agg(
             F.max("n_words").alias("n_words"),
@@ -78,15 +76,12 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         words = re.findall(_WORD, text.translate(_LOWER_A_TO_Z))
         if not GRAM_WORDS <= len(words) <= MAX_WORDS_IN_TEMPLATE:
             raise ValueError(f"A template needs {GRAM_WORDS} to {MAX_WORDS_IN_TEMPLATE} words.")
-        letters = {word: chr(_FIRST_LETTER + n) for n, word in enumerate(dict.fromkeys(words))}
         rows.append(
             {
                 "template": number,
                 "label": label,
                 "pattern": words,
                 "max_edits": int(round((1 - min_similarity) * len(words), 9)),
-                "letters": letters,
-                "spelled": "".join(map(letters.get, words)),
             }
         )
     if sum(len(row["pattern"]) for row in rows) > MAX_TEMPLATE_WORDS:
@@ -132,11 +127,7 @@ def _votes(docs: DataFrame, table: DataFrame) -> DataFrame:
         diagonal.alias("diagonal"),
         context_start.alias("context_start"),
         F.array_join(context, " ").alias("context"),
-    ).agg(
-        F.count("*").alias("votes"),
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
-    )
+    ).agg(F.count("*").alias("votes"))
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
@@ -147,20 +138,40 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     numbered = opens.withColumn("run", F.count_if("opens").over(in_order))
     return numbered.groupBy("key", "n_words", "template", "max_edits", "run").agg(
         F.sum("votes").alias("votes"),
-        F.min(F.struct("first_place", "diagonal")).alias("first"),
-        F.max(F.struct("last_place", "diagonal")).alias("last"),
         F.max(F.struct("votes", "diagonal", "context_start", "context")).alias("strongest"),
     )
 
 
-def _span(start: Column, end: Column) -> Column:
-    """The ``edits`` between a template and the words from ``start`` to ``end``, and those two."""
-    context, offset = F.split("strongest.context", " "), F.col("strongest.context_start")
-    start = F.greatest(start, offset)
-    end = F.greatest(F.least(end, offset + F.size(context)), start)
-    letters = F.transform(
-        F.slice(context, start - offset + 1, end - start),
-        lambda word: F.coalesce(F.try_element_at("letters", word), F.lit("?")),
-    )
-    edits = F.levenshtein(F.array_join(letters, ""), "spelled")
-    return F.struct(edits.alias("edits"), start.alias("start"), end.alias("end"))
+def _best_span() -> Column:
+    """The fewest ``edits`` that turn any span of the words ``around`` a hit into its template.
+
+    An alignment within the allowed edits keeps that close to its strongest diagonal, so only this
+    band of the table of edit distances is filled, one anti-diagonal after the other. The band's
+    diagonals take turns at moving on by a word. A cell holds its edits times the width of the
+    band, plus the diagonal that its alignment began on, which gives the ``start`` of the span.
+    """
+    length, width = F.size("pattern"), 2 * F.col("max_edits") + 1
+    lowest = F.col("strongest.diagonal") - F.col("max_edits")
+    offset = F.col("strongest.context_start")
+
+    def advance(cells: Column, time: Column) -> Column:
+        def move_on(cell: Column, diagonal: Column) -> Column:
+            place = F.shiftright(time - diagonal, 1)
+            word = F.get("around", lowest + diagonal + place - offset)
+            aligned = F.when(word == F.get("pattern", place), cell).otherwise(cell + width)
+            skipped = F.least(F.get(cells, diagonal - 1), F.get(cells, diagonal + 1)) + width
+            is_due = ((time - diagonal) % 2 == 0) & place.between(0, length - 1)
+            return F.when(is_due, F.least(aligned, skipped)).otherwise(cell)
+
+        return F.transform(cells, move_on)
+
+    def span(cell: Column, diagonal: Column) -> Column:
+        return F.struct(
+            F.floor(cell / width).alias("edits"),
+            F.greatest(lowest + cell % width, F.lit(0)).alias("start"),
+            F.least(lowest + diagonal + length, offset + F.size("around")).alias("end"),
+        )
+
+    times = F.sequence(F.lit(0), 2 * length + width - 3)
+    final = F.aggregate(times, F.sequence(F.lit(0), width - 1), advance)
+    return F.array_min(F.transform(final, span))

@@ -61,6 +61,38 @@ def test_an_edited_notice_is_one_match_and_a_jumbled_one_is_none(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def fewest_edits(pattern, words):
+    """The edit distance between a pattern and the span of the words that is closest to it."""
+    row = [0] * (len(words) + 1)
+    for wanted in pattern:
+        above, row = row, [row[0] + 1]
+        for place, word in enumerate(words):
+            row.append(min(above[place] + (word != wanted), above[place + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_randomly_edited_notices_equal_a_plain_search(spark):
+    chance, texts, expected = random.Random(0), [], []
+    for number in range(600):
+        template = NOTICES[number % len(NOTICES)]
+        notice = words_of(template.text)
+        words = list(notice)
+        for _ in range(chance.randrange(len(notice) // 3)):
+            place, dropped = chance.randrange(len(words)), chance.randrange(2)
+            words[place : place + dropped] = chance.choices([b"x", b"the"], k=chance.randrange(2))
+        words = [b"the"] * chance.choice([0, 30]) + words + [b"of"] * chance.choice([0, 30])
+        texts.append(b" ".join(words).decode())
+        similarity = round(1 - fewest_edits(notice, words) / len(notice), 9)
+        expected.append(similarity if similarity >= template.min_similarity else None)
+    docs = spark.createDataFrame([(n, text, "") for n, text in enumerate(texts)], DOCS)
+    found = [
+        max((round(it.similarity, 9) for it in own), default=None)
+        for row in scan_licenses(docs, NOTICES).orderBy("doc_id").collect()
+        for own in [[it for it in row.matches if it.template == row.doc_id % len(NOTICES)]]
+    ]
+    assert found == expected and 10 < expected.count(None) < 200
+
+
 def test_a_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(ValueError, match="needs 3"):
         scan_licenses(spark.createDataFrame([], DOCS), [Template("mit", "MIT license")])

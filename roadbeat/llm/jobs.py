@@ -1,5 +1,7 @@
 """The operators applied to the tables of a data folder, with their production settings."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,8 @@ SELECT page_id, host, path, rule,
 FROM fitted
 """
 
+_log = logging.getLogger(__name__)
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
@@ -62,8 +66,10 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The key that the session names for surrogates, or else the public one."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    """The key that the session names for surrogates, or else, with a warning, the public one."""
+    if not (key := spark.conf.get(SURROGATE_KEY_SETTING, None)):
+        _log.warning("%s is not set, so surrogates use a public key.", SURROGATE_KEY_SETTING)
+    return key or PUBLIC_SURROGATE_KEY
 
 
 def fit_toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:

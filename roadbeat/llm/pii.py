@@ -9,7 +9,17 @@ different entities get different ones. Documents without personal data are never
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadbeat.llm.pii_patterns import END, IDENTIFIER, IDENTIFIER_HINT, PERSON, RULES, START
+from roadbeat.llm.pii_patterns import (
+    ADDRESSED_AS,
+    END,
+    HAN_NAME,
+    IDENTIFIER,
+    IDENTIFIER_HINT,
+    NAME_WORD,
+    PERSON,
+    RULES,
+    START,
+)
 from roadbeat.llm.surrogates import assign_surrogates
 from roadbeat.operators.joins import lookup
 from roadbeat.workspace import materialize
@@ -25,15 +35,17 @@ def replace_personal_data(
     """All rows and columns of ``docs``, with surrogates in ``text``.
 
     ``key`` decides the surrogates and must stay secret; it appears in query plans. A name is
-    recognised by a title or a known given name, and its words are then replaced throughout that
-    document. Texts without personal data, null and empty ones included, stay exactly as they are,
-    and repeated rows stay repeated.
+    recognised by a title or a common given or family name. Its words are then replaced throughout
+    that document, also in capitals, and in lower case where two of them stand together. Texts of
+    any length are searched whole. Those without personal data, null and empty ones included, stay
+    exactly as they are. Repeated rows stay repeated, and an empty table stays empty.
 
     ``spans_column`` is set to the ``start``, ``end`` and ``kind`` of the surrogates, in code points
     from 0. ``length_column`` is set to the new length where the text has changed.
     """
     fits = docs["text"].rlike
-    has_entity = F.coalesce(fits(IDENTIFIER_HINT) & fits(IDENTIFIER) | fits(PERSON), F.lit(False))
+    has_name = fits(PERSON) | fits(HAN_NAME)
+    has_entity = F.coalesce(fits(IDENTIFIER_HINT) & fits(IDENTIFIER) | has_name, F.lit(False))
     affected = materialize(_cut_at_mentions(docs.where(has_entity)), "personal-data")
     mentions = affected.select("number", F.posexplode("mentions").alias("place", "mention"))
     mentions = mentions.select("number", "place", "mention.*")
@@ -57,22 +69,38 @@ def replace_personal_data(
     return untouched.union(affected.join(edits, "number").select(*columns))
 
 
+def _name_spellings(words: Column) -> Column:
+    """A pattern for each way in which the words of a document's names count as mentions."""
+
+    def in_lower_case(word: Column, following: Column) -> Column:
+        first, second = F.lower(word), F.lower(following)
+        pair = F.format_string(f"%1$s(?= %2$s{END})|(?<={START}%1$s )%2$s", first, second)
+        return F.when(following.isNotNull(), pair)
+
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), in_lower_case)
+    return F.array_distinct(F.concat(words, F.transform(words, lambda it: F.upper(it)), pairs))
+
+
 def _cut_at_mentions(docs: DataFrame) -> DataFrame:
     """Each ``row`` with a ``number``, its ``mentions``, and the text to be ``kept`` around them."""
-    people = F.array_join(F.regexp_extract_all("text", F.lit(PERSON), 1), " ")
-    names = F.array_join(F.array_distinct(F.split(people, "[ -]")), "|")
-    rows = docs.select(
-        F.struct("*").withField("text", F.lit("")).alias("row"), "text", names.alias("names")
-    )
-    with_names = F.concat(F.lit(f"{IDENTIFIER}|{START}(?:"), "names", F.lit(f"){END}"))
-    pattern = F.when(F.col("names") == "", IDENTIFIER).otherwise(with_names)
+    people = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(PERSON), 1)), " ")
+    words = F.regexp_extract_all(people, F.lit(NAME_WORD), 0).alias("words")
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text", words)
+    has_people, anywhere = F.size("words") > 0, f"{IDENTIFIER}|{HAN_NAME}"
+    names = F.array_join(_name_spellings(F.col("words")), "|")
+    with_names = F.concat(F.lit(f"{anywhere}|{START}(?:"), names, F.lit(f"){END}"))
+    pattern = F.when(has_people, with_names).otherwise(anywhere)
     cut = rows.select(
         "row",
         F.split("text", pattern).alias("gaps"),
         F.transform(F.regexp_extract_all("text", pattern, 0), _classify).alias("found"),
+        *(
+            F.when(has_people, F.regexp_extract_all("text", F.lit(addressed), 1)).alias(gender)
+            for gender, addressed in ADDRESSED_AS.items()
+        ),
     )
     kept = F.zip_with("gaps", F.col("found.lead"), lambda gap, lead: F.concat_ws("", gap, lead))
-    return cut.select("row", "found", kept.alias("kept")).select(
+    return cut.withColumn("kept", kept).select(
         F.monotonically_increasing_id().alias("number"),
         "row",
         "kept",
@@ -103,8 +131,10 @@ def _mention(found: Column, kept_before: Column) -> Column:
         .when(kind == "secret", spelled)
         .otherwise(F.lower(spelled))
     )
+    genders = (F.when(F.array_contains(gender, spelled), gender) for gender in ADDRESSED_AS)
     return F.struct(
         kind.alias("kind"),
+        F.coalesce(*genders).alias("gender"),
         spelled.alias("spelled"),
         value.alias("value"),
         F.length(kept_before).alias("before"),

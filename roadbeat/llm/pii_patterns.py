@@ -18,6 +18,8 @@ START, END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _HAS_DIGIT = r"(?=[^\s\"']{0,200}\d)"
+# Prose puts spaces around an equals sign, and no quotes after it.
+_IS_ASSIGNED = r"(?<=\S=|[\"'])"
 _NO_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
 
 # Where two rules fit at one place, the earlier one wins.
@@ -31,18 +33,24 @@ RULES = (
         "secret",
         r"(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?key)"
         r"[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?",
-        _HAS_DIGIT + r"[\w+/-][\w+/.!@#$%^&*=-]{6,}[A-Za-z0-9=]",
+        rf"(?:{_HAS_DIGIT}|{_IS_ASSIGNED})[\w+/-][\w+/.!@#$%^&*=-]{{6,}}[A-Za-z0-9=]",
     ),
     Rule(
         "secret",
         "AKIA|ASIA|AIza|gh[pousr]_|sk-|sk_live_|xox[abps]-",
         _HAS_DIGIT + r"[\w-]{15,}[A-Za-z0-9]",
     ),
-    Rule("iban", "", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){1,6}(?: ?\d{1,3})?"),
+    Rule(
+        "iban",
+        "",
+        r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){1,6}"
+        r"(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?",
+    ),
     Rule("card", "", _NO_YEARS + r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Rule("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Rule("ipv4", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Rule("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
+    Rule("ipv6", "", rf"(?:200[12]|(?i:fe80|f[cdf][0-9a-f]\d)):(?::{_HEXTET}){{1,6}}"),
     Rule("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"),
     Rule("phone", r"\+(?:\d{1,3}[ .-]|1|\d\d)", r"\(?\d(?:\)?[ .-]?\(?\d){6,11}"),
     Rule("phone", "0", r"\d{2,4}[ /-]\d{3,4} ?\d{3,4}|[1-9](?:[ .]\d\d){4}"),
@@ -50,30 +58,77 @@ RULES = (
 
 # Common given names by script and gender, without those that are also everyday words.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily "
-    "Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lucía Maria Marie Mary "
-    "Monika Olivia Patricia Petra Sabine Sarah Sophie Susan",
-    ("latin", "male"): "Ahmed Andreas Antonio Carlos Charles Daniel David François Hans Jacques "
-    "James Javier John José Joseph Juan Klaus Louis Luis Manuel Michael Miguel Nicolas Paul Peter "
-    "Pierre Richard Robert Stefan Thomas William Wolfgang",
+    ("latin", "female"): "Aisha Alice Amanda Angela Anna Barbara Camille Carmen Catherine "
+    "Charlotte Claire Claudia Deborah Elena Elizabeth Emily Emma Fatima Giulia Hannah Helen Ingrid "
+    "Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria Marie Mary "
+    "Melissa Michelle Monika Nancy Nicole Olivia Patricia Petra Priya Rachel Rebecca Sabine Sandra "
+    "Sarah Sophie Stephanie Susan Ursula",
+    ("latin", "male"): "Ahmed Alexander Andreas Andrew Anthony Antonio Brian Carlos Charles "
+    "Christopher Daniel David Diego Edward François George Giuseppe Hans Hiroshi Jacques James "
+    "Jason Javier John José Joseph Joshua Juan Kenneth Kevin Klaus Louis Luis Manuel Matthew "
+    "Michael Miguel Mohammed Nicolas Omar Pablo Paul Pedro Peter Pierre Rahul Richard Robert Ryan "
+    "Stefan Steven Thomas William Wolfgang",
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Пётр Сергей",
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία",
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος",
 }
+# Common family names, without those that are also everyday words.
+FAMILY_NAMES = (
+    "Anderson Chen Davis Dubois Fernández García González Hernández Jackson Johnson Jones Khan Kim "
+    "Kumar Lefebvre López Martínez Moreau Müller Nguyen Patel Pérez Robinson Rodríguez Rossi "
+    "Sánchez Schmidt Schneider Sharma Silva Singh Smith Suzuki Taylor Thompson Wang Williams Wilson"
+)
+# The commonest Chinese family names, and characters of women's and of men's given names.
+HAN_FAMILY, HAN_FEMALE, HAN_MALE = "王李张刘陈杨赵吴徐孙", "芳娜敏静丽娟艳玲婷霞秀", "伟强磊军勇杰涛超刚鹏浩"
 # Forms of address in English, German, French and Spanish.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Madame Mme Mlle Monsieur Señor Señora Sr Sra"
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra",
+    "male": "Mr Herr Monsieur Señor Sr",
+    None: "Dr Prof",
+}
+# Small words that join the parts of a name.
+PARTICLES = "al bin da de del della den der di dos du la las le los van von"
+# Function words of those languages, which are capitalised only for where they stand.
+FUNCTION_WORDS = (
+    "About After All Also An And Are As At But By For From Has Have He Her Here His How If In Is "
+    "It Its My No Not Now Of On Or Our Please She So Thank Thanks That The Their Then There These "
+    "They This To Was We Were What When Where Which Who Why With Yes You Your Aber Auch Das Dem "
+    "Der Die Ein Eine Er Es Ich Im Ist Mit Nicht Sie Und Wir Avec Ce Dans Elle Est Et Il Je Les "
+    "Mais Nous Pour Un Une Vous Con Ella En Para Pero Por Que Una"
+)
 
-_NAME = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?"
-_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_TITLE = "|".join(TITLES.split())
 
-# Group 1 is a name: up to three capitalised words after a title, or from a known given name on.
+def _any_of(*lists: str) -> str:
+    return f"(?:{'|'.join(' '.join(lists).split())})"
+
+
+# A word of a name that gets a surrogate. Initials, particles and the O' of O'Brien stay.
+NAME_WORD = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?"
+HAN_NAME = f"[{HAN_FAMILY}][{HAN_FEMALE}{HAN_MALE}]{{1,2}}"
+
+_TITLE = _any_of(*TITLES.values())
+_NAME = rf"(?!{_any_of(FUNCTION_WORDS, *TITLES.values())}{END})(?:[OD]['’])?{NAME_WORD}{END}"
+_JOINT = rf"(?:-| (?:\p{{Lu}}\. ?)*+(?:{_any_of(PARTICLES)} )*+)"
+# Most capitalised words are not followed by another, which spares trying the lists on them.
+_GOES_ON = rf"(?=\p{{L}}++\.?{_JOINT}\p{{Lu}})"
+_BEGINNINGS = (
+    rf"(?:{_TITLE}\.? )++(?:\p{{Lu}}\. ?)*+",
+    rf"(?={_any_of(*GIVEN_NAMES.values())}{_JOINT}{_NAME})",
+    rf"(?<=[\p{{Ll}},] )(?={NAME_WORD}{_JOINT}{_any_of(FAMILY_NAMES)}{END})",
+)
+
+# Group 1 is a name: all capitalised words after a title, from a known given name on, or in the
+# middle of a sentence from the word before a known family name.
 PERSON = (
-    rf"{START}(?=\p{{Lu}})(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?=(?:{_GIVEN})[ -]{_NAME}))"
-    rf"({_NAME}(?:[ -]{_NAME}){{0,2}}){END}"
+    rf"(?=\p{{Lu}}){START}{_GOES_ON}(?:{'|'.join(_BEGINNINGS)})({_NAME}(?:{_JOINT}{_NAME})*+)"
 )
+# Group 1 is a given name whose bearer's gender the title tells.
+ADDRESSED_AS = {
+    gender: rf"{START}{_any_of(TITLES[gender])}\.? (?:{_TITLE}\.? )*+({_NAME}) {_NAME}"
+    for gender in ("female", "male")
+}
 _ALTERNATIVES = "|".join(f"(?:{lead})(?:{value})" for _, lead, value in RULES)
 IDENTIFIER = f"{START}(?:{_ALTERNATIVES}){END}"
 # Every identifier has one of these characters, which are far quicker to look for.
-IDENTIFIER_HINT = "[0-9@:]"
+IDENTIFIER_HINT = "[0-9@:=]"

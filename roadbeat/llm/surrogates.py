@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.llm.pii_patterns import GIVEN_NAMES
+from roadbeat.llm.pii_patterns import GIVEN_NAMES, HAN_FAMILY, HAN_FEMALE, HAN_MALE
 from roadbeat.workspace import iterate
 
 # When a format has run out of unused values, it grows by a character every so many attempts.
@@ -31,9 +31,12 @@ _ALPHABETS = (
     (r"\p{IsHiragana}", "あいうえおかきくけこさしすせそたちつてと"),
     (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソタチツテト"),
     (r"\p{IsHangul}", "강김나민박서수영윤은이정준지최현"),
+    *((f"[{characters}]", characters) for characters in (HAN_FAMILY, HAN_FEMALE, HAN_MALE)),
     (r"\p{IsHan}", "丁中伟刘华吴周孙张文明李林王芳赵陈黄"),
     (r"\p{L}", string.ascii_lowercase),
 )
+# A consonant and a vowel of each script in which made-up names alternate between the two.
+_SOUNDS = {r"\p{IsLatin}": "ba", r"\p{IsCyrillic}": "ба", r"\p{IsGreek}": "βα"}
 # Endings of Russian and Greek family names that tell the bearer's gender.
 _GENDERED_ENDING = "(?<=..)(ова|ева|ина|ская|ов|ев|ин|ский|ος|ης|ας|ου|η)$"
 
@@ -43,11 +46,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     No two values of a kind get the same one, and none gets a value that occurs itself. Whoever
     draws a taken surrogate, or shares a draw with a smaller value, draws again in the next pass.
-    Known given names are the exception: they are permuted within their script and gender.
+    Known given names are the exception: they are permuted within their script and gender. Other
+    names get one that can be spoken, with an ending for the ``gender`` that they mostly have.
     """
     given_names = _given_name_permutation(key)
     permuted = F.create_map(*(F.lit(name) for pair in given_names.items() for name in pair))
-    is_name = F.col("kind") == "name"
+    is_name, known = F.col("kind") == "name", ("kind", "value", "gender")
 
     def advance(state: DataFrame, attempt: int) -> DataFrame:
         seed = F.concat_ws("\n", F.lit(key), "kind", F.lit(str(attempt)), "value")
@@ -64,10 +68,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             .where((F.col("uses") == 0) & ~is_given_name)
         )
         settled = F.coalesce("surrogate", "claimed").alias("surrogate")
-        return state.join(granted, ["kind", "value"], "left").select("kind", "value", settled)
+        return state.join(granted, ["kind", "value"], "left").select(*known, settled)
 
     fixed = F.when(is_name, F.try_element_at(permuted, F.col("value"))).alias("surrogate")
-    start = entities.select("kind", "value").distinct().select("kind", "value", fixed)
+    balance = F.sum(F.when(F.col("gender") == "female", 1).when(F.col("gender") == "male", -1))
+    gender = F.when(balance > 0, "female").when(balance < 0, "male").alias("gender")
+    start = entities.groupBy("kind", "value").agg(gender).select(*known, fixed)
     return iterate(start, advance, while_any=F.isnull("surrogate"), label="surrogates")
 
 
@@ -85,13 +91,17 @@ def _draw(extra_characters: int) -> Column:
     """A candidate for the columns ``kind`` and ``value``, with ``digest`` as source of chance."""
     kind, value = F.col("kind"), F.col("value")
     is_hex = kind.isin("secret", "ipv6") & value.rlike(r"\A[0-9a-fA-F:]+\z")
+    is_latin = value.rlike(r"\A\p{IsLatin}")
     kept_ending = (
         F.when(kind == "email", F.regexp_extract(value, r"(\.[^.]+)\z", 1))
+        .when(is_latin & (F.col("gender") == "female"), "a")
+        .when(is_latin & (F.col("gender") == "male"), "o")
         .when(kind == "name", F.regexp_extract(value, _GENDERED_ENDING, 1))
         .otherwise("")
     )
     padded = F.concat(F.repeat(F.left(value, F.lit(1)), extra_characters), value)
     stem = F.left(padded, F.length(padded) - F.length(kept_ending))
+    stem = F.when(kind == "name", _speakable(stem)).otherwise(stem)
     scrambled = F.concat(_scramble(stem, is_hex), kept_ending)
     return (
         F.when(kind == "ipv4", _address(padded))
@@ -105,6 +115,16 @@ def _number(place: Column, below: Column | int) -> Column:
     return F.pmod(F.xxhash64("digest", place), below).cast("int")
 
 
+def _speakable(stem: Column) -> Column:
+    """As many letters of the same script, consonants and vowels in turn, ending in a consonant."""
+
+    def sound(character: Column, place: Column) -> Column:
+        pairs = (F.when(character.rlike(script), pair) for script, pair in _SOUNDS.items())
+        return F.coalesce(F.substr(F.coalesce(*pairs), place % 2 + 1, F.lit(1)), character)
+
+    return F.array_join(F.reverse(F.transform(F.reverse(F.split(stem, "")), sound)), "")
+
+
 def _scramble(text: Column, is_hex: Column) -> Column:
     """Digits for digits and letters for letters, keeping case, script, vowels and punctuation."""
 

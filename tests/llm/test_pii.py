@@ -6,7 +6,7 @@ import re
 import pytest
 
 from roadbeat.llm.pii import replace_personal_data
-from roadbeat.llm.pii_patterns import GIVEN_NAMES
+from roadbeat.llm.pii_patterns import GIVEN_NAMES, HAN_FAMILY, HAN_FEMALE, HAN_MALE
 
 DOCS = "doc_id BIGINT, text STRING, n_chars BIGINT, row STRING"
 
@@ -26,8 +26,17 @@ SAMPLES = [
     ('my_token = "04dbebab91ab85687d33" ok', {"04dbebab91ab85687d33": "secret"}),
     ("Anna Brandt met Dr. Okafor.", {"Anna": "name", "Brandt": "name", "Okafor": "name"}),
     ("Это Ольга Петрова и Иван Петров", dict.fromkeys(RUSSIANS, "name")),
+    ("To FR14 2004 1010 0505 0001 3M02 606 NOW", {"FR14 2004 1010 0505 0001 3M02 606": "iban"}),
+    ("At fe80::1ff:fe23:4567:890a.", {"fe80::1ff:fe23:4567:890a": "ipv6"}),
+    ("password=correcthorsebattery", {"correcthorsebattery": "secret"}),
+    ("John F. Kenwood and Dr. O'Brien", dict.fromkeys(["John", "Kenwood", "Brien"], "name")),
+    ("Maria de la Cruz met Oluwa Smith", dict.fromkeys("Maria Cruz Oluwa Smith".split(), "name")),
+    ("By Juan Pablo Ruiz Soto Vega.", dict.fromkeys("Juan Pablo Ruiz Soto Vega".split(), "name")),
+    ("Mrs. Ngozi Eze and Mr. Tariq Noor", dict.fromkeys("Ngozi Eze Tariq Noor".split(), "name")),
+    ("我和王伟，李娜去", dict.fromkeys(["王伟", "李娜"], "name")),
 ]
 CLEAN = [None, "", "On 01.02.2024 at 12:30:45, version 1.2.3.4.5 cost 1999 2000 2001 2002 euros."]
+CLEAN += ["Thank you John The end. The cat sat.", "Yesterday Smith took x[1::2] and std::abs"]
 CLEAN += ["The token = expired. Anna left. New York", "word " * 200_000, "a." * 50_000 + "@"]
 
 
@@ -91,6 +100,26 @@ def test_names_keep_their_gender_and_script(surrogate):
     assert re.fullmatch("[A-Z][a-z]{5}", surrogate["Okafor"])
 
 
+def test_unlisted_names_can_be_spoken_and_fit_their_title(surrogate):
+    syllables = "[aeiou]?([^aeiou][aeiou])*[^aeiou]"
+    for name, ending in {"Ngozi": "a", "Tariq": "o", "Kenwood": "", "Brandt": ""}.items():
+        assert re.fullmatch(syllables + ending, surrogate[name].lower())
+    assert re.fullmatch(f"[{HAN_FAMILY}][{HAN_MALE}]", surrogate["王伟"])
+    assert re.fullmatch(f"[{HAN_FAMILY}][{HAN_FEMALE}]", surrogate["李娜"])
+
+
+def test_a_name_goes_in_any_case_also_from_long_repeated_rows_without_an_id(spark):
+    text = "{0} {1} signed. {2} {3}, director. Ask {4} {5} about the brown dog." + " on" * 100_000
+
+    def written(*name):
+        return text.format(*name, *map(str.upper, name), *map(str.lower, name))
+
+    docs = spark.createDataFrame([(None, written("Anna", "Brown"), 0, "x")] * 2, DOCS)
+    first, second = replace_personal_data(docs, "k", "spans").collect()
+    name = entities(first)[:2]
+    assert first == second and first.text == written(*name) and not {"Anna", "Brown"} & set(name)
+
+
 def test_a_crowded_format_stays_free_of_collisions_and_depends_on_the_key(spark, surrogate):
     addresses = [f"1.{a}.{b}.{c}" for a in range(1, 7) for b in range(1, 10) for c in range(1, 10)]
     *found, other = replaced(spark, [*addresses, addresses[0], "10.200.3.44"], key="another")

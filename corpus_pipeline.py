@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymise and encode.
 
 Each stage takes ``(spark, docs, data_dir)``, and all but the last return the columns of ``docs``.
-What becomes of null, empty and repeated rows is stated by the operator that a stage calls.
+Texts of any length are handled whole, and an empty table gives an empty one. What becomes of null,
+empty and repeated rows is stated by the operator that a stage calls.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from roadbeat.llm.simhash import drop_near_duplicates
 from roadbeat.llm.toxicity import drop_toxic
 from roadbeat.operators.partitions import spread
 from roadbeat.sources.tables import read_table
-from roadbeat.workspace import materialize
+from roadbeat.workspace import run_in_turn
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,8 +58,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, writing each result to the shared folder."""
-    docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
-    return docs
+    """Take the folder's documents through all stages, writing each result to the shared folder.
+
+    Only the last result stays there, so no text with its real personal data is left behind.
+    """
+    steps = ((name, partial(stage, spark, data_dir=data_dir)) for name, stage in STAGES)
+    return run_in_turn(read_table(spark, data_dir, "documents"), steps)

@@ -7,8 +7,9 @@ import corpus_pipeline
 from roadbeat.llm.chat import expand_replies
 from roadbeat.llm.licenses import scan_licenses
 from roadbeat.llm.pii import replace_personal_data
+from roadbeat.sources.folders import matching_paths
 from roadbeat.sources.tables import read_table
-from roadbeat.workspace import materialize
+from roadbeat.workspace import materialize, shared_folder
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, data):
@@ -23,6 +24,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data):
         (-5, "Write to someone@example.com for more of this"),
         (-6, None),
         (-6, None),
+        (10**12, " ".join(f"long{n}" for n in range(100_000))),
         (None, "a document that has no id at all"),
     ]
     odd = spark.createDataFrame(planted, "doc_id BIGINT, text STRING")
@@ -39,13 +41,17 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data):
     texts = {row.doc_id: row.decoded for row in docs.collect()}
     assert (texts[-3], texts[-6], texts[None]) == (filler, "", planted[-1][1])
     assert "@" in texts[-5] and "someone" not in texts[-5]
+    assert texts[10**12] == planted[-2][1]
     assert 700 < len(texts) < 900
 
 
-def test_an_empty_corpus_gives_an_empty_result(spark, small_data, tmp_path):
+def test_an_empty_corpus_gives_an_empty_result_and_no_other_table(spark, small_data, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, small_data, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    earlier = matching_paths(spark, f"{shared_folder(spark)}/*")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    [left] = set(matching_paths(spark, f"{shared_folder(spark)}/*")) - set(earlier)
+    assert "/bpe-" in left
 
 
 @pytest.mark.parametrize(

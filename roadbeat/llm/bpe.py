@@ -19,7 +19,7 @@ from tokenizers import Regex, normalizers
 
 from roadbeat.llm.documents import whole_text
 from roadbeat.llm.segments import SegmentCache, Segmenter
-from roadbeat.llm.words import text_chunks
+from roadbeat.llm.words import lean_chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 * 1024**2
@@ -155,7 +155,7 @@ def encode_documents(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary.value)
-        for chunk in text_chunks(batches):
+        for chunk in lean_chunks(batches):
             columns = {"doc_id": chunk["doc_id"], "token_ids": codec.encode(chunk["text"])}
             if with_decoded:
                 columns["decoded"] = codec.decode(columns["token_ids"])

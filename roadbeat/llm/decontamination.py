@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 
 from roadbeat.llm.bloom import BloomShape, fill, odd_multipliers
 from roadbeat.llm.documents import document_key, whole_text, without
-from roadbeat.llm.words import Words, plain_words, running_bounds, text_chunks
+from roadbeat.llm.words import Words, lean_chunks, plain_words, running_bounds
 from roadbeat.operators.joins import lookup
 from roadbeat.workspace import materialize
 
@@ -92,7 +92,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, search: Search = Search()
     listed = lookup(suspects.select("key", "text"), wanted, "key")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in lean_chunks(batches):
             item_ids, item_texts = chunk["items"].flatten().flatten()
             owners = np.repeat(np.arange(len(chunk)), chunk["items"].value_lengths().to_numpy())
             shares = _containments(item_texts, chunk["text"], owners, search)
@@ -164,7 +164,7 @@ def _item_signatures(items: DataFrame, search: Search) -> DataFrame:
         )
 
     def sign_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in lean_chunks(batches):
             words = plain_words(chunk["text"])
             widths = set(np.minimum(words.lengths, search.shingle_words).tolist()) - {0}
             yield from (sign(chunk["item_key"], words, width) for width in widths)
@@ -222,7 +222,7 @@ def _suspects(docs: DataFrame, item_bands: DataFrame, search: Search) -> DataFra
                 yield from _window_bands(hashes, counts, sizes, permutations)
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in lean_chunks(batches):
             found: dict[int, set[int]] = {}
             for owners, bands in all_bands(plain_words(chunk["text"])):
                 passed = shape.passing(known.value, bands)

@@ -66,7 +66,10 @@ class SegmentCache:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         segments = self._segmenter.split(texts)
-        entries = positions_in(segments.distinct, self._known).copy()
+        # Asked this way round, the hash table holds one batch's segments and not the whole cache.
+        wanted = positions_in(self._known, segments.distinct)
+        entries = np.full(len(segments.distinct), -1)
+        entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         is_new = entries < 0
         new = segments.distinct.filter(pa.array(is_new))
         entries[is_new] = len(self._known) + np.arange(len(new))

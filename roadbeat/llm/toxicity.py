@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from roadbeat.llm.documents import whole_text
 from roadbeat.llm.kneser_ney import OTHER, KneserNey, fit_classes
-from roadbeat.llm.words import Words, chunk_ranges, plain_words, positions_in, text_chunks
+from roadbeat.llm.words import Words, lean_chunks, lean_ranges, plain_words, positions_in
 from roadbeat.workspace import materialize
 
 THRESHOLD = 0.3
@@ -117,7 +117,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _evidence(likelihoods: Likelihoods, text: Column) -> Column:
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
-        parts = [likelihoods.evidence(texts[rows]) for rows in chunk_ranges(texts)]
+        parts = [likelihoods.evidence(texts[rows]) for rows in lean_ranges(texts)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return evidence(text)
@@ -178,7 +178,7 @@ def _totals(counts: DataFrame) -> list[np.ndarray]:
 
 
 def _words_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, Words]]:
-    for chunk in text_chunks(batches):
+    for chunk in lean_chunks(batches):
         yield True, plain_words(chunk["text"].filter(chunk["toxic"]))
         yield False, plain_words(chunk["text"].filter(pc.invert(chunk["toxic"])))
 

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 # Working arrays take some twenty times the size of the text, so texts are handled in chunks.
 CHUNK_BYTES = 2 * 1024**2
+LEAN_CHUNK_BYTES = 512 * 1024
 
 _ASCII_SEPARATORS_TO_SPACE = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)
@@ -102,8 +103,23 @@ def chunk_ranges(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
 
+def lean_ranges(texts: pa.Array) -> Iterator[slice]:
+    """Small ranges, before and after which Arrow hands back the memory that it no longer uses.
+
+    A Python worker outlives its task, and would otherwise keep the peak of all that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    yield from chunk_ranges(texts, LEAN_CHUNK_BYTES)
+    pa.default_memory_pool().release_unused()
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches``, in chunks by the size of their ``text``, which is never null."""
     for batch in batches:
         for rows in chunk_ranges(batch["text"]):
             yield batch[rows]
+
+
+def lean_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same in :func:`lean_ranges`, for work that gains little from large chunks."""
+    return (batch[rows] for batch in batches for rows in lean_ranges(batch["text"]))

@@ -44,7 +44,8 @@ def expand_replies(turns: DataFrame, trained_role: str = ASSISTANT) -> DataFrame
 
     Null roles and texts are empty. Rows go by ``turn``, null last, then by role and text, and a
     repeated row is a further turn. Rows without ``conv_id`` form one conversation. As its last
-    example holds all of it, a conversation has to fit into one string.
+    example holds all of it, a conversation has to fit into one string. Other columns are ignored,
+    whatever their names, and no rows give no examples.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     order = F.struct(F.isnull("turn").alias("last"), "turn", role.alias("role"), text.alias("text"))

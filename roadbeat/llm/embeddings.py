@@ -49,7 +49,8 @@ def near_duplicate_vectors(
     Rows are linked if the cosine of their ``embedding``, in double precision, reaches
     ``min_cosine``. No link is false, and a pair at just that cosine is missed with about
     ``miss_rate``; closer ones far more seldom. ``component_id`` is the smallest id that a row
-    reaches, its own included, and a row is kept if that is its own.
+    reaches, its own included, and a row is kept if that is its own. Other columns are ignored,
+    whatever their names, and an empty table gives an empty one.
 
     Vectors that are null, empty or zero, or hold null or non-finite values, link with nothing, and
     nor do vectors of different lengths. A repeated row is another vector. A null id is never the

@@ -64,7 +64,8 @@ def near_duplicate_groups(
 
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest id
     that a document reaches, its own included. Null and blank texts all have the fingerprint zero
-    and link like any other. Repeated rows stay repeated; a null id is never the smallest.
+    and link like any other. Repeated rows stay repeated; a null id is never the smallest. Texts of
+    any length are hashed whole, and an empty table gives an empty one.
     """
 
     def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,9 +7,8 @@ import corpus_pipeline
 from roadbeat.llm.chat import expand_replies
 from roadbeat.llm.licenses import scan_licenses
 from roadbeat.llm.pii import replace_personal_data
-from roadbeat.sources.folders import matching_paths
 from roadbeat.sources.tables import read_table
-from roadbeat.workspace import materialize, shared_folder
+from roadbeat.workspace import materialize
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, data):
@@ -45,13 +44,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data):
     assert 700 < len(texts) < 900
 
 
-def test_an_empty_corpus_gives_an_empty_result_and_no_other_table(spark, small_data, tmp_path):
+def test_an_empty_corpus_leaves_only_an_empty_result(spark, small_data, tmp_path, monkeypatch):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, small_data, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    earlier = matching_paths(spark, f"{shared_folder(spark)}/*")
+    monkeypatch.setattr("roadbeat.workspace.shared_folder", lambda _: f"{tmp_path}/shared")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
-    [left] = set(matching_paths(spark, f"{shared_folder(spark)}/*")) - set(earlier)
-    assert "/bpe-" in left
+    assert [folder.name.split("-")[0] for folder in tmp_path.glob("shared/*")] == ["bpe"]
 
 
 @pytest.mark.parametrize(

@@ -202,8 +202,11 @@ def follow_topic(
 ) -> DataFrame:
     """Follow the topic from a group's commits; with an interval, until the stream is stopped."""
     consumers = _group(spark, data_dir, out_dir, group, topic)
-    with consumers.compactor(Compaction() if interval else Compaction(grace_seconds=0)) as tidy:
-        consumers.follow(interval, compactor=tidy).awaitTermination()
+    if interval:
+        with consumers.compactor(Compaction(grace_seconds=interval)) as compactor:
+            consumers.follow(interval, compactor=compactor).awaitTermination()
+    else:
+        consumers.follow().awaitTermination()
     blocks = F.shiftright("msg_offset", _BLOCK_BITS)
     rows = with_running_total(
         consumers.delivered(), ["msg_partition"], ["msg_offset"], blocks, "received_no"

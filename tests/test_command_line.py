@@ -46,6 +46,19 @@ def test_publish_consume_ingest_and_report(command, tmp_path):
         command("report", stats, "1/3/2024 0:00:00", "2/3/2024 0:00:00")
 
 
+def test_follow_shares_its_commits_and_a_compacted_ingest_reports_alike(command, tmp_path):
+    run, topic, stats = tmp_path / "run.csv", tmp_path / "topic", tmp_path / "stats"
+    run.write_text(RUN)
+    command("publish", run, topic, "--format", "csv", "--start", "1/2/2024 8:00:00")
+    assert "08:00:05" in command("follow", topic, tmp_path / "progress", "--interval", 0)
+    assert "\n0 messages\n" in command("consume", topic, "--progress", tmp_path / "progress")
+    stores = tmp_path / "raw", stats, tmp_path / "ingest"
+    command("ingest", topic, *stores, "--compact", 12, "--grace", 0)
+    assert [folder.name for folder in tmp_path.glob("*/batch_id=*")] == ["batch_id=0-0"] * 2
+    report = command("report", stats, "1/2/2024 0:00:00", "2/2/2024 0:00:00", "--as-text")
+    assert json.loads(report)["max_vspeed_edge"] == {"link": "EW", "vspeed": 15.0}
+
+
 def test_a_missing_table_is_reported_in_one_line(command, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         command("run", "link_report", tmp_path)

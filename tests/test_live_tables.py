@@ -48,7 +48,8 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, awkward_data, tmp_pat
     add_rows(data_dir, feed, rows[1500:-15])
     job(spark, data_dir, str(out_dir))
     [checkpoint] = out_dir.glob("*/checkpoint")
-    assert not (checkpoint / "state").exists()
+    # Only a state of one row per vehicle, which does not grow with time, is left to Spark.
+    assert (checkpoint / "state").exists() == (name == "stream_latest_positions")
     lose_last_commit(checkpoint)
     job(spark, data_dir, str(out_dir))
     # A few stragglers touch only some vehicles and hours.

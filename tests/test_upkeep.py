@@ -3,11 +3,22 @@
 from datetime import date
 
 import pytest
-from support import add_rows, assert_same_rows, moment, rows_of, table_rows, time_text
+from pyspark.errors import SparkRuntimeException
+from support import (
+    add_rows,
+    as_messages,
+    assert_same_rows,
+    moment,
+    position_payload,
+    rows_of,
+    table_rows,
+    time_text,
+)
 
 from roadbeat.plans.reports.batches import link_report_daily
 from roadbeat.plans.stores import history, upkeep
 from roadbeat.sources.tables import read_table
+from roadbeat.streaming.ingest import continue_stats_store
 
 
 @pytest.mark.parametrize(
@@ -70,3 +81,36 @@ def test_daily_reports_replace_only_the_days_that_a_run_covers(spark, tmp_path):
     assert_same_rows(
         run("second", (3600, "new")), [(date(2024, 1, 31), "old"), (date(2024, 2, 1), "new")]
     )
+
+
+def test_a_continued_store_keeps_its_files_and_a_rerun_adds_none(spark, tmp_path):
+    add_rows(tmp_path, "link_stats", [(0, moment(0), time_text(0), "A", 3, 8.0)])
+    data_dir = add_rows(tmp_path, "position_messages", as_messages([position_payload(0)]))
+    out_dir = tmp_path / "out"
+
+    def run(**bounds):
+        report = continue_stats_store(spark, data_dir, str(out_dir), **bounds).collect()
+        return report, {file: file.stat().st_mtime_ns for file in out_dir.rglob("*.parquet")}
+
+    report, files = run()
+    assert report == [("A", 4, "A", 7.0, 3, 1)] and run() == (report, files)
+    add_rows(tmp_path, "position_messages", as_messages([position_payload(5, "B", 9.0)], 1))
+    report, more_files = run()
+    assert report == [("B", 1, "B", 9.0, 3, 2)] and files.items() < more_files.items()
+    with pytest.raises(SparkRuntimeException, match="holds no link statistics"):
+        run(start="1/3/2024 0:00:00")
+
+
+def test_recovered_runs_are_listed_and_nameless_rows_put_aside(spark, tmp_path):
+    stamps = [("a", 0), ("b", 0), ("a", 6), (None, 11), ("a", 9000), ("c", None)]
+    rows = [
+        (n, moment(0), name, "A", "B", None if at is None else time_text(at), "AB", 1.0, 1.0, 1.0)
+        for n, (name, at) in enumerate(stamps)
+    ]
+    runs = history.recover_runs(spark, add_rows(tmp_path, "raw_positions", rows), str(tmp_path))
+    ticks = [(1, "a", 0), (1, "b", 0), (1, "a", 5), (2, "a", 0)]
+    assert_same_rows(runs.select("run_no", "name", "t"), ticks)
+    listed = [(1, moment(0), moment(11), 2), (2, moment(9000), moment(9000), 1)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/runs/list"), listed)
+    put_aside = spark.read.parquet(f"{tmp_path}/runs/quarantine")
+    assert_same_rows(put_aside.select("doc_id"), [(3,), (5,)])

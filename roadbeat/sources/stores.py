@@ -16,6 +16,7 @@ from roadbeat.sources.tables import no_rows
 
 ROW_GROUP_BYTES = 16 * 1024**2
 
+_OPEN_FILES = 8
 # Within a period of this length, the rows of a clustered table are ordered by link.
 _CLUSTER_SECONDS = 15 * MINUTE
 # What tells MongoDB's connector to replace the document with a row's id, or else to insert it.
@@ -55,7 +56,7 @@ class ParquetStore:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if self.as_they_come:
-            _divided_writer(rows, self.divided_by).parquet(self.batch_folder(batch_id))
+            write_unsorted(rows, self.batch_folder(batch_id), self.divided_by)
         else:
             self.write_regrouped(rows, self.batch_folder(batch_id))
 
@@ -169,6 +170,15 @@ def _divided_writer(rows: DataFrame, by: str, keep_others: bool = False) -> Data
     return writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
 
 
+def write_unsorted(rows: DataFrame, path: str, by: str) -> None:
+    """Write a folder per value of ``by`` without a shuffle.
+
+    A task keeps a file open for each of its first few values, and sorts only if it has more.
+    """
+    with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+        _divided_writer(rows, by).parquet(path)
+
+
 def write_clustered(rows: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
     """Write a table by ``event_date``, so that a scan for some times or links skips the rest.
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from roadbeat.operators.partitions import core_count, fills_all_cores, spread
 from roadbeat.schemas import MESSAGE_SCHEMA, POSITION_TOPIC
-from roadbeat.session import setting
 from roadbeat.sources.folders import is_complete, is_folder, java_class, matching_paths, size_of
 from roadbeat.sources.offsets import Offsets, Span, at_or_after, collect_spans, spans_in_footers
 from roadbeat.sources.send_ids import with_send_ids
+from roadbeat.sources.stores import write_unsorted
 from roadbeat.sources.tables import BYTES_PER_BATCH, stream_files, table_path
 
 SEND_ID_HEADER = "send-id"
@@ -65,10 +65,7 @@ class FolderTopic:
             "value",
             F.spark_partition_id().alias("partition"),
         )
-        # A task writes to one folder only, so there is no need to sort its rows by folder.
-        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
-            writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("partition").parquet(f"{self.path}/segment={label}")
+        write_unsorted(records, f"{self.path}/segment={label}", "partition")
 
     def read(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)

@@ -192,7 +192,8 @@ def _train(
         # Mixing the texts keeps a source or a group of copies from steering a task of its own.
         # Dealt and ordered by hash, they train the same model however the input is partitioned.
         ticketed = share.select("symbols", F.xxhash64("symbols", "doc_id").alias("ticket"))
-        mixed = ticketed.repartition(tasks, "ticket").sortWithinPartitions("ticket")
+        task = F.pmod("ticket", F.lit(tasks)).cast("int")
+        mixed = ticketed.repartitionById(tasks, task).sortWithinPartitions("ticket")
         weights = _train_round(mixed, architecture, weights, lanes, rate)
     return weights
 

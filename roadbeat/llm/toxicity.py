@@ -4,14 +4,17 @@ A text's evidence is the difference of its log-likelihoods under the two, divide
 logistic curve, fitted on examples that the models have not seen, turns that into a probability.
 
 Toxic text is mostly made of the same words as any other, and with few toxic examples the chance
-differences among those would drown the evidence. So the models keep apart only the words, and for
-rare words the stems, that are clearly more common in toxic text. All other words are one symbol,
-within which both classes share a distribution that cancels out. Words are judged by their
-continuation counts, the number of different words they follow, which copying cannot inflate.
+differences among those would drown the evidence. So the models keep apart only the units that are
+clearly more common in toxic text: words, the stems of rare words, and phrases of two words that are
+harmless alone. All other words are one symbol, within which both classes share a distribution that
+cancels out. Units are judged by their continuation counts, the number of different words they
+follow, which copying cannot inflate.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ _STEM_LENGTHS = (6, 5, 4)
 # A word is kept apart if it is this many times as common in toxic text, by this many deviations.
 _MIN_ODDS_RATIO = 3.0
 _DEVIATIONS = 3.0
+# There are far more phrases than words, and so more of them stand out by chance.
+_PHRASE_DEVIATIONS = 4.0
 # Each text is lengthened by so many unremarkable words, which steadies very short ones.
 _PADDING_WORDS = 30
 # The curve that examples are needed to move away from: as if each text had this many words.
@@ -39,9 +44,21 @@ _PRIOR_SLOPE = 100.0
 _CALIBRATION_FOLDS = 4
 
 
+class _Occurrences(NamedTuple):
+    """Which of the ``units`` is ``found`` at each of the word numbers ``starts``."""
+
+    units: pa.Array
+    found: np.ndarray
+    starts: np.ndarray | slice = slice(None)
+
+
 @dataclass(frozen=True)
 class Likelihoods:
-    """The two language models. Symbol ``i + 1`` is ``vocabulary[i]``: a word, or a stem and *."""
+    """The two language models.
+
+    Symbol ``i + 1`` is ``vocabulary[i]``: a word, a stem and *, or a phrase, which stands for its
+    second word wherever that follows its first.
+    """
 
     vocabulary: pa.Array
     toxic: KneserNey
@@ -135,10 +152,24 @@ def _symbols(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
 
 def _bigrams(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The symbol before each word, and its own."""
-    symbols = _symbols(words.distinct, vocabulary)[words.ids]
+    phrases = _phrases_ended(words, vocabulary)
+    symbols = np.where(phrases < 0, _symbols(words.distinct, vocabulary)[words.ids], phrases + 1)
     return _preceding(symbols, words, OTHER), symbols
 
 
+def _phrases_ended(words: Words, units: pa.Array) -> np.ndarray:
+    """For each word, the index in ``units`` of the phrase that it ends, or -1."""
+    places = np.flatnonzero(pc.match_substring(units, " ").to_numpy(False))
+    if not len(places):
+        return np.full(len(words.ids), -1)
+    halves = positions_in(pc.split_pattern(units.take(places), " ").flatten(), words.distinct)
+    first, second = halves.astype(np.int64).reshape(-1, 2).T
+    possible, size = (first >= 0) & (second >= 0), len(words.distinct)
+    pairs = _preceding(words.ids.astype(np.int64), words, -1) * size + words.ids
+    found = positions_in(pa.array(pairs), pa.array((first * size + second)[possible]))
+    return np.append(places[possible], -1)[found]
+
+
 def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
     """The value of the word before each word."""
     shifted = np.roll(values, 1)
@@ -147,13 +178,17 @@ def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
 
 
 def _fit_likelihoods(examples: DataFrame) -> Likelihoods:
-    by_word = materialize(_continuation_counts(examples), "continuations")
-    vocabulary = _telling_vocabulary(by_word)
+    by_word = _continuation_counts(examples, lambda words: _Occurrences(words.distinct, words.ids))
+    by_word = materialize(by_word, "continuations")
+    share = _needed_share(by_word)
+    telling_words = _units(_with_stems(by_word).where(_least_toxic_share(_DEVIATIONS) >= share))
+    by_phrase = materialize(_telling_phrases(examples, telling_words, share), "phrases")
+    vocabulary = pa.concat_arrays([telling_words, _units(by_phrase)])
     size = len(vocabulary) + 1
 
     def by_symbol(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols = pa.array(_symbols(batch["word"], vocabulary))
+            symbols = pa.array(_symbols(batch["unit"], vocabulary))
             yield batch.select(["toxic", "ordinary"]).append_column("key", symbols)
 
     def by_bigram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +200,7 @@ def _fit_likelihoods(examples: DataFrame) -> Likelihoods:
             )
 
     schema = "toxic BIGINT, ordinary BIGINT, key BIGINT"
-    symbols, *contexts = _totals(by_word.mapInArrow(by_symbol, schema))
+    symbols, *contexts = _totals(by_word.union(by_phrase).mapInArrow(by_symbol, schema))
     bigrams, *counts = _totals(examples.mapInArrow(by_bigram, schema))
     continuations = [np.bincount(symbols, own, minlength=size) for own in contexts]
     return Likelihoods(vocabulary, *fit_classes(bigrams, counts, continuations))
@@ -183,54 +218,82 @@ def _words_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, W
         yield False, plain_words(chunk["text"].filter(pc.invert(chunk["toxic"])))
 
 
-def _continuation_counts(examples: DataFrame) -> DataFrame:
-    """How many different words each ``word`` follows in ``toxic`` and in ``ordinary`` text."""
+def _continuation_counts(examples: DataFrame, find: Callable[[Words], _Occurrences]) -> DataFrame:
+    """How many different words each ``unit`` follows in ``toxic`` and in ``ordinary`` text."""
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, words in _words_by_class(batches):
-            size = len(words.distinct) + 1
-            ids = words.ids.astype(np.int64)
-            previous, own = np.divmod(np.unique(_preceding(ids + 1, words, 0) * size + ids), size)
+            units, found, starts = find(words)
+            size, before = len(units) + 1, _preceding(words.ids.astype(np.int64) + 1, words, 0)
+            previous, own = np.divmod(np.unique(before[starts] * size + found), size)
             hashes = np.fromiter(map(xxh64_intdigest, ["", *words.distinct.to_pylist()]), np.uint64)
             yield pa.record_batch(
                 {
-                    "word": words.distinct.take(own).cast(pa.string()),
+                    "unit": units.take(own).cast(pa.string()),
                     "context": hashes[previous].view(np.int64),
                     "toxic": np.full(len(own), toxic),
                 }
             )
 
-    seen = examples.mapInArrow(contexts, "word STRING, context BIGINT, toxic BOOLEAN").distinct()
-    return seen.groupBy("word").agg(
+    seen = examples.mapInArrow(contexts, "unit STRING, context BIGINT, toxic BOOLEAN").distinct()
+    return seen.groupBy("unit").agg(
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")
     )
 
 
-def _telling_vocabulary(by_word: DataFrame) -> pa.Array:
-    """The words and stems whose toxic share of contexts is surely high."""
+def _needed_share(by_word: DataFrame) -> float:
+    """The toxic share of its contexts that makes a unit telling. With one class, none does."""
     toxic, ordinary = by_word.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not (toxic and ordinary):
-        return pa.array([], pa.string())
+        return math.inf
+    return _MIN_ODDS_RATIO * toxic / (_MIN_ODDS_RATIO * toxic + ordinary)
+
 
+def _with_stems(by_word: DataFrame) -> DataFrame:
+    """The counts of the words, and those of each stem over all its words."""
     stems = (
-        F.when(F.length("word") > length, F.concat(F.substring("word", 1, length), F.lit("*")))
+        F.when(F.length("unit") > length, F.concat(F.substring("unit", 1, length), F.lit("*")))
         for length in _STEM_LENGTHS
     )
-    units = by_word.withColumn("unit", F.explode(F.array_compact(F.array("word", *stems))))
-    least_share = _lower_bound(F.sum("toxic"), F.sum("toxic") + F.sum("ordinary"))
-    needed_odds = _MIN_ODDS_RATIO * toxic / ordinary
-    telling = (
-        units.groupBy("unit")
-        .agg(least_share.alias("least_share"))
-        .where(F.col("least_share") >= needed_odds / (1 + needed_odds))
-    )
-    return pa.array(sorted(row.unit for row in telling.collect()), pa.string())
+    units = by_word.withColumn("unit", F.explode(F.array_compact(F.array("unit", *stems))))
+    return units.groupBy("unit").agg(*(F.sum(name).alias(name) for name in ("toxic", "ordinary")))
+
+
+def _telling_phrases(examples: DataFrame, telling_words: pa.Array, share: float) -> DataFrame:
+    """The continuation counts of the telling pairs of words of which neither is telling alone.
+
+    Pairs are first counted in the toxic examples. Ordinary text can only count against a pair, so
+    the far larger rest is searched for just those that would be telling if it had none of them.
+    """
+
+    def plain_pairs(words: Words) -> _Occurrences:
+        is_plain = _symbols(words.distinct, telling_words)[words.ids] == OTHER
+        ends = np.flatnonzero(is_plain & _preceding(is_plain, words, False))
+        halves = (words.distinct.take(words.ids[places]) for places in (ends - 1, ends))
+        pairs = pc.binary_join_element_wise(*halves, pa.scalar(" ", words.distinct.type))
+        pairs = pairs.dictionary_encode()
+        return _Occurrences(pairs.dictionary, pairs.indices.to_numpy(), ends - 1)
+
+    is_telling = _least_toxic_share(_PHRASE_DEVIATIONS) >= share
+    suspects = _units(_continuation_counts(examples.where("toxic"), plain_pairs).where(is_telling))
+
+    def suspect_pairs(words: Words) -> _Occurrences:
+        ended = _phrases_ended(words, suspects)
+        ends = np.flatnonzero(ended >= 0)
+        return _Occurrences(suspects, ended[ends], ends - 1)
+
+    return _continuation_counts(examples, suspect_pairs).where(is_telling)
+
+
+def _units(counts: DataFrame) -> pa.Array:
+    return pa.array(sorted(row.unit for row in counts.select("unit").collect()), pa.string())
 
 
-def _lower_bound(hits: Column, trials: Column) -> Column:
-    """The lower end of Wilson's interval for a share."""
-    spread = F.sqrt(hits / trials * (trials - hits) + _DEVIATIONS**2 / 4)
-    return (hits + _DEVIATIONS**2 / 2 - _DEVIATIONS * spread) / (trials + _DEVIATIONS**2)
+def _least_toxic_share(deviations: float) -> Column:
+    """The lower end of Wilson's interval for the toxic share of a unit's contexts."""
+    hits, trials = F.col("toxic"), F.col("toxic") + F.col("ordinary")
+    spread = F.sqrt(hits / trials * (trials - hits) + deviations**2 / 4)
+    return (hits + deviations**2 / 2 - deviations * spread) / (trials + deviations**2)
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -1,8 +1,12 @@
 """The toxicity model on held-out labels, and its language models as distributions."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +92,66 @@ def test_toxic_wins_a_dispute_and_only_the_examples_bound_the_model(spark):
     whole, few = (fit_toxicity(docs, spark.createDataFrame(labels, LABELS), n) for n in (300, 3))
     assert insult in whole.likelihoods.vocabulary.to_pylist()
     assert len(few.likelihoods.vocabulary) == 0
+
+
+@pytest.fixture(scope="module")
+def phrased(spark):
+    """Made up for the test: all texts say "get" and "lost" equally often, rude ones in a row."""
+    chance, plain = random.Random(1), [f"w{n}" for n in range(200)]
+
+    def text(is_rude):
+        words = chance.choices(plain, k=60) + (["get lost"] if is_rude else ["get up", "lost"]) * 3
+        words += [f"numbskull{chance.randrange(99)}"] * (is_rude and chance.random() < 0.5)
+        return " ".join(chance.sample(words, len(words)))
+
+    examples = [(text(n % 8 == 0), int(n % 8 == 0)) for n in range(400)]
+    docs = spark.createDataFrame([(n, text, "") for n, (text, _) in enumerate(examples)], DOCS)
+    labels = spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(examples)], LABELS)
+    return examples, fit_toxicity(docs, labels)
+
+
+def test_a_phrase_of_harmless_words_is_caught(spark, phrased):
+    filler = "w1 w2 w3 w4 w5 " * 6
+    clean = [None, "", "get", "lost", f"{filler} get", f"lost get w7 lost {filler} get up"]
+    rude = ["Get lost!", f"get lost {filler} GET, LOST"]
+    docs = spark.createDataFrame([(1, text, "") for text in clean + rude], DOCS).coalesce(1)
+    assert [row.text for row in drop_toxic(docs, phrased[1]).collect()] == clean
+
+
+def test_the_evidence_equals_that_of_plainly_written_models(phrased):
+    examples, likelihoods = phrased[0], phrased[1].likelihoods
+    vocabulary = set(likelihoods.vocabulary.to_pylist())
+    assert {"get lost", "numbsk*"} <= vocabulary and not {"get", "lost"} & vocabulary
+
+    def symbol(before, word):
+        units = [f"{before} {word}", word, *(f"{word[:n]}*" for n in (6, 5, 4) if len(word) > n)]
+        return next((unit for unit in units if unit in vocabulary), "")
+
+    def bigrams_of(text):
+        return list(pairwise(["", *(symbol(*pair) for pair in pairwise(["", *text.split()]))]))
+
+    def smoothed(counts, unit, lower):
+        if not counts:
+            return lower
+        return (max(counts[unit] - 0.75, 0) + 0.75 * len(counts) * lower) / counts.total()
+
+    bigrams, contexts = [Counter(), Counter()], [set(), set()]
+    for text, toxic in examples:
+        words = ["", *text.split()]
+        phrases = zip(words, map(" ".join, pairwise(words[1:])))
+        bigrams[toxic].update(bigrams_of(text))
+        contexts[toxic].update(pairwise(words), (it for it in phrases if it[1] in vocabulary))
+    continuations = [Counter(symbol("", unit) for _, unit in own) for own in contexts]
+    shared = Counter(unit for _, unit in bigrams[0] | bigrams[1])
+
+    def chance(toxic, previous, unit):
+        lowest = smoothed(shared, unit, 1 / (len(vocabulary) + 1))
+        followers = Counter({b: n for (a, b), n in bigrams[toxic].items() if a and a == previous})
+        return smoothed(followers, unit, smoothed(continuations[toxic], unit, lowest))
+
+    def evidence(text):
+        padded = bigrams_of(text) + [("", "")] * 30
+        return sum(math.log(chance(1, *pair) / chance(0, *pair)) for pair in padded) / len(padded)
+
+    texts = ["", "unseen", "get lost numbskullery numbskull7", *(text for text, _ in examples[:40])]
+    assert likelihoods.evidence(pa.array(texts)) == pytest.approx([evidence(it) for it in texts])

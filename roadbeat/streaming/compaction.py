@@ -96,7 +96,7 @@ class Compactor:
 
         Raises what an earlier pass failed with, rather than let the stores grow unnoticed.
         """
-        self._made.update((store, f"batch_id={batch_id}") for store in self._stores)
+        self._note_made(batch_id)
         if self._running is None or self._running.done():
             self._raise_if_failed()
             if self._batches_since_pass >= self._policy.every:
@@ -104,6 +104,16 @@ class Compactor:
                 self._batches_since_pass = 0
         self._batches_since_pass += 1
 
+    def compact_before(self, batch_id: int) -> None:
+        """Like :meth:`note_batch`, but a due pass runs at once, with no thread or ``with`` block.
+
+        This suits a store that only its own stream reads. Passes go by the batch's number, so they
+        also come round if every run handles just a few batches.
+        """
+        self._note_made(batch_id)
+        if batch_id > 0 and batch_id % self._policy.every == 0:
+            self.run_pass(self._policy.quiet_batches)
+
     def run_pass(self, quiet_batches: int) -> None:
         """Fold what is due in every store, and clear away what has been replaced long enough."""
         horizon = self._horizon()
@@ -118,6 +128,9 @@ class Compactor:
                 self._fold(store, merge, folds)
             self._tidy(store, horizon.through)
 
+    def _note_made(self, batch_id: int) -> None:
+        self._made.update((store, f"batch_id={batch_id}") for store in self._stores)
+
     def _raise_if_failed(self) -> None:
         if self._running:
             self._running.result()

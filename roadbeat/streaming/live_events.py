@@ -2,12 +2,14 @@
 
 A late or corrected reading can create or undo an event at any point in the past, so the state of
 a vehicle is its readings. They are filed by hour. A batch works out anew only the cells, pairs of
-a vehicle and an hour, that it touches, and replaces the results of those.
+a vehicle and an hour, that it touches, and replaces the results of those. Readings and results are
+folded every few batches, so an hour ends as one folder however many batches have added to it.
 """
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from roadbeat.operators.trajectories import on_roads, with_junction
 from roadbeat.sources.stores import ParquetStore
 from roadbeat.sources.tables import read_table, stream_table
 from roadbeat.streaming.batches import cached, in_periods_of
+from roadbeat.streaming.compaction import Compaction, Compactor, Horizon
 from roadbeat.streaming.live_vehicles import TRIP_BREAK_SECONDS, identified
 from roadbeat.streaming.upsert_table import LiveTable, UpsertTable, keep_table
 from roadbeat.workspace import output_folder
@@ -58,41 +61,61 @@ def _cells_around(
 
 
 class _ReadingLog:
-    """Every reading that a stream has delivered, with the given fields."""
+    """The readings that a stream has delivered, with the given fields.
 
-    def __init__(self, folder: str, readings: DataFrame, *fields: str) -> None:
+    Folding keeps only the last version of each, which is all that any event depends on.
+    """
+
+    def __init__(self, folder: str, readings: DataFrame, *fields: str, fold_every: int) -> None:
         declared = ", ".join(f"{name} {type_of(readings, name)}" for name in ("doc_id", *fields))
         schema = f"name STRING, second BIGINT, {declared}, slice BIGINT"
         self._store = ParquetStore(f"{folder}/readings", schema, divided_by="slice")
-        self._fields = fields
+        self._fields, self._committed = fields, -1
+        # No hour is safe from late readings, so any counts as closed once it has gone quiet.
+        self._compactor = Compactor(
+            readings.sparkSession,
+            {self._store: self._last_stored},
+            lambda: Horizon(self._committed, lambda hour: True),
+            Compaction(fold_every, quiet_batches=fold_every, grace_seconds=0),
+        )
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """File a batch, and return it as read back."""
+        self._committed = batch_id - 1
+        self._compactor.compact_before(batch_id)
         rows = batch.select("name", "second", "doc_id", *self._fields)
         self._store.append(rows.withColumn("slice", slice_of("second")), batch_id)
         return self._store.read_batch(batch.sparkSession, batch_id)
 
     def last_versions(self, cells: _Cells) -> DataFrame:
         """Per vehicle and second in the cells, the reading that was stored last."""
+        readings = cells.select_from(self._store.read(cells.pairs.sparkSession))
+        return self._last_stored(readings).drop("slice")
+
+    def _last_stored(self, readings: DataFrame) -> DataFrame:
         return (
-            cells.select_from(self._store.read(cells.pairs.sparkSession))
-            .groupBy("name", "second")
+            readings.groupBy("name", "second")
             .agg(F.max(F.struct("doc_id", *self._fields)).alias("last"))
-            .select("name", "second", "last.*")
+            .select("name", "second", "last.*", slice_of("second").alias("slice"))
         )
 
 
 def keep_link_changes(
-    positions: DataFrame, roads: DataFrame, folder: str, interval: float | None = None
+    positions: DataFrame,
+    roads: DataFrame,
+    folder: str,
+    interval: float | None = None,
+    fold_every: int = Compaction.every,
 ) -> LiveTable:
     """An event for each move of a vehicle to another road link within one trip."""
-    log = _ReadingLog(folder, positions, "link")
+    log = _ReadingLog(folder, positions, "link", fold_every=fold_every)
     events = UpsertTable(
         f"{folder}/changes",
         "name STRING, event_time TIMESTAMP, previous_time TIMESTAMP, from_link STRING, "
         "to_link STRING, connected BOOLEAN, slice BIGINT",
         ("name", "event_time"),
         divided_by="slice",
+        snapshot_every=fold_every,
     )
     spark = positions.sparkSession
     reach = TRIP_BREAK_SECONDS - 1
@@ -124,7 +147,12 @@ def _link_changes(readings: DataFrame, roads: DataFrame, reach: int) -> DataFram
     return with_junction(changes, roads).withColumn("connected", connected)
 
 
-def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None) -> LiveTable:
+def keep_stalls(
+    positions: DataFrame,
+    folder: str,
+    interval: float | None = None,
+    fold_every: int = Compaction.every,
+) -> LiveTable:
     """An alert for each time a vehicle stands on one link for a minute or more, ongoing or not.
 
     A stall can span many hours. Its piece in each cell is kept, and its extent is filed under each
@@ -133,26 +161,24 @@ def keep_stalls(positions: DataFrame, folder: str, interval: float | None = None
     """
     measured = identified(positions.where(F.isnotnull("link") & is_usable("speed")))
     measured = measured.withColumn("standing", F.col("speed") < STANDING_SPEED)
-    log = _ReadingLog(folder, measured, "link", "position", "standing")
-    pieces = UpsertTable(
+    log = _ReadingLog(folder, measured, "link", "position", "standing", fold_every=fold_every)
+    hourly_table = partial(UpsertTable, divided_by="slice", snapshot_every=fold_every)
+    pieces = hourly_table(
         f"{folder}/pieces",
         "name STRING, slice BIGINT, first BIGINT, last BIGINT, link STRING, readings BIGINT, "
         "place STRUCT<second: BIGINT, position: FLOAT>, opens BOOLEAN, closes BOOLEAN",
         ("name", "first"),
-        divided_by="slice",
     )
-    extents = UpsertTable(
+    extents = hourly_table(
         f"{folder}/extents",
         "name STRING, first BIGINT, last BIGINT, slice BIGINT",
         ("name", "first"),
-        divided_by="slice",
     )
-    stalls = UpsertTable(
+    stalls = hourly_table(
         f"{folder}/stalls",
         "name STRING, start_time TIMESTAMP, end_time TIMESTAMP, link STRING, readings BIGINT, "
         "position FLOAT, slice BIGINT",
         ("name", "start_time"),
-        divided_by="slice",
     )
     spark = positions.sparkSession
     rule = {"max_gap": _STALL_GAP_SECONDS, "measures": {"place": F.min}}

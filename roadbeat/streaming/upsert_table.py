@@ -1,14 +1,14 @@
 """A Parquet table with one row per key that a stream updates batch by batch."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadbeat.sources.folders import matching_paths
+from roadbeat.sources.folders import matching_paths, remove_scratch_folder
 from roadbeat.sources.stores import write_divided
 from roadbeat.sources.tables import no_rows
 from roadbeat.streaming.batches import BatchHandler, finish, start_batches
@@ -33,13 +33,17 @@ class UpsertTable:
     ``divided_by`` names a time column that follows from the key; filters on it skip folders.
     Every ``snapshot_every`` batches, the divisions that have changed are written whole. A read
     starts from each division's latest snapshot and never needs the changes before that.
+
+    What a snapshot replaces is deleted at the next one, so the folders do not grow with the
+    batches, and a query has that long to finish. Folders of earlier runs are left where they are.
     """
 
     path: str
     schema: str
     keys: tuple[str, ...]
     divided_by: str | None = None
-    snapshot_every: int = 100
+    snapshot_every: int = 12
+    _written: set[tuple[int, str]] = field(default_factory=set, init=False, compare=False)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> None:
         """Delete the keys in ``remove``, then insert or replace ``rows``."""
@@ -68,15 +72,20 @@ class UpsertTable:
     def _identity(self) -> list[str]:
         return [*self.keys, *([self.divided_by] if self.divided_by else [])]
 
+    def _folder(self, batch_id: int, kind: str, division: str = "") -> str:
+        return f"{self.path}/kind={kind}/batch_id={batch_id}/{division}"
+
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        folder = f"{self.path}/kind={kind}/batch_id={batch_id}"
+        folder = self._folder(batch_id, kind)
         if self.divided_by:
             write_divided(rows, folder, self.divided_by)
         else:
             rows.write.mode("overwrite").parquet(folder)
+        self._written.add((batch_id, kind))
 
     def _take_snapshot(self, spark: SparkSession, before: int) -> None:
         parts = self._live_parts(spark, before)
+        self._delete_replaced(spark, parts, before)
         changed = {part.division for part in parts if part.kind == _CHANGES}
         if changed:
             newest = self._newest(spark, [part for part in parts if part.division in changed])
@@ -84,6 +93,16 @@ class UpsertTable:
             kept = newest.where(F.col("present") | (F.col("kind") == _CHANGES))
             self._write(kept.drop("kind", "batch_id"), _SNAPSHOT, before - 1)
 
+    def _delete_replaced(self, spark: SparkSession, live: list[_Part], before: int) -> None:
+        own = {write for write in self._written if write[0] < before}
+        for write in own - {part[:2] for part in live}:
+            remove_scratch_folder(spark, self._folder(*write))
+            self._written.remove(write)
+        if self.divided_by:
+            for part in set(self._parts(spark, f"{self.divided_by}=*")).difference(live):
+                if part[:2] in own:
+                    remove_scratch_folder(spark, self._folder(*part))
+
     def _parts(self, spark: SparkSession, entry: str) -> list[_Part]:
         paths = matching_paths(spark, f"{self.path}/kind=*/batch_id=*/{entry}")
         found = map(_FOLDER.search, paths)
@@ -102,7 +121,7 @@ class UpsertTable:
 
     def _newest(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
         """The last version of each key in these parts, be it a deletion."""
-        folders = [f"{self.path}/kind={p.kind}/batch_id={p.batch_id}/{p.division}" for p in parts]
+        folders = [self._folder(*part) for part in parts]
         reader = spark.read.schema(f"{self.schema}, present BOOLEAN, kind STRING, batch_id BIGINT")
         versions = reader.option("basePath", self.path).parquet(*folders)
         if len({part[:2] for part in parts}) == 1:

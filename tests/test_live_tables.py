@@ -1,6 +1,7 @@
 """Live tables end up the same however the feed is cut into batches, restarted or repeated."""
 
 import json
+import random
 
 import pytest
 from support import (
@@ -11,11 +12,14 @@ from support import (
     frame,
     lose_last_commit,
     moment,
+    road,
     table_rows,
     time_text,
 )
 
 from roadbeat.catalog import all_jobs, expected_sql
+from roadbeat.sources.tables import read_table
+from roadbeat.streaming import live_events
 from roadbeat.streaming.upsert_table import UpsertTable
 
 FEED_OF_JOB = {
@@ -137,3 +141,64 @@ def test_upsert_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path, di
     assert_same_rows(table.read(spark, before=2).drop("hour"), [("a", None), (None, 1)])
     assert_same_rows(table.read(spark).drop("hour"), [("a", None), ("b", 4), ("c", 3)])
     assert not any("batch_id=0" in file for file in table.read(spark).inputFiles())
+
+
+@pytest.mark.parametrize("divided_by", [None, "hour"])
+def test_a_tables_folders_do_not_grow_with_its_batches(spark, tmp_path, divided_by):
+    schema, draw, expected, folders = "key INT, amount INT, hour BIGINT", random.Random(0), {}, []
+
+    def run(batch_ids):
+        table = UpsertTable(str(tmp_path), schema, ("key",), divided_by, snapshot_every=2)
+        for batch_id in batch_ids:
+            gone, *changed = [(key, batch_id, key % 2) for key in draw.sample(range(6), 4)]
+            # Only the very first batch has a row for the last hour.
+            changed += [(9, 0, 9)] * (batch_id == 0)
+            table.upsert(frame(spark, schema, changed), batch_id, frame(spark, schema, [gone]))
+            expected.pop(gone[0], None)
+            expected.update((row[0], row) for row in changed)
+            folders.append(len({file.parent for file in tmp_path.rglob("*.parquet")}))
+        assert_same_rows(table.read(spark), expected.values())
+
+    run(range(3))
+    of_first_run = list(tmp_path.rglob("*.parquet"))
+    run(range(3, 14))
+    assert folders[13] == folders[9] == folders[7]
+    assert all(file.exists() for file in of_first_run)
+
+
+@pytest.mark.parametrize("name", ["stream_link_changes", "stream_stalled_vehicles"])
+def test_folded_readings_still_take_late_corrections(spark, tmp_path, name):
+    data_dir, out = add_rows(tmp_path / "data", "road_links", [road(*"AB"), road(*"BC")]), tmp_path
+    feed, sent = f"{data_dir}/raw_positions.parquet", []
+
+    def send(seconds, link, speed=0.0):
+        fields = [("1", "A", "C", time_text(second), link, 5.0, None, speed) for second in seconds]
+        rows = [(number, moment(0), *row) for number, row in enumerate(fields, len(sent))]
+        add_rows(data_dir, "raw_positions", rows)
+        sent.extend(rows)
+
+    def catch_up():
+        reader = spark.readStream.schema(spark.read.parquet(feed).schema)
+        inputs = [reader.option("maxFilesPerTrigger", 1).parquet(feed)]
+        if name == "stream_link_changes":
+            inputs.append(read_table(spark, data_dir, "road_links"))
+        keep = live_events.keep_link_changes if len(inputs) == 2 else live_events.keep_stalls
+        result = keep(*inputs, str(out), fold_every=2).final()
+        assert_matches_sql(result, expected_sql(all_jobs()[name]), data_dir)
+        return result.count()
+
+    send(range(0, 200, 10), "AB")
+    send(range(100, 300, 10), "BC")
+    for start in (4000, 4100, 4200):
+        send(range(start, start + 100, 10), "AB")
+    before = catch_up()
+    assert {path.name for path in out.glob("readings/batch_id=*")} == {
+        f"batch_id={batches}" for batches in ("0-1", "2-3", 2, 3, 4)
+    }
+    assert spark.read.parquet(f"{out}/readings/batch_id=0-1").count() == 30
+
+    # The batch that folded is repeated, and then a correction reaches into the folded hour.
+    lose_last_commit(out / "checkpoint")
+    assert catch_up() == before
+    send([200], "AB", speed=9.0)
+    assert catch_up() > before

@@ -138,20 +138,31 @@ def _best_label() -> Column:
     return F.min("label").alias("label")
 
 
+def _no_path() -> Column:
+    return F.array().cast("ARRAY<STRING>")
+
+
 def _first_label(edges: DataFrame, cost: float) -> Column:
     fields = {"cost": F.lit(cost)}
     if "link" in edges.columns:
-        fields |= {"hops": F.lit(0), "path": F.array().cast("ARRAY<STRING>")}
+        fields |= {"hops": F.lit(0), "path": _no_path()}
     return _label(fields, is_open=cost < math.inf)
 
 
 def _offers(edges: DataFrame, has_targets: bool) -> Callable[[DataFrame], DataFrame]:
-    """One hop: closes every label, and extends each that was open along the edges from its node."""
-    extended = {"cost": F.col("label.cost") + F.col("cost")}
+    """One hop: closes every label, and extends each that was open along the edges from its node.
+
+    Only open labels and those of targets keep their path. A path breaks ties among routes of
+    equally many links, and all those arrive in the same hop, before the label is closed.
+    """
+    closed, extended = {"cost": F.col("label.cost")}, {"cost": F.col("label.cost") + F.col("cost")}
     if "link" in edges.columns:
         path = F.concat("label.path", F.array("link"))
         extended |= {"hops": F.col("label.hops") + 1, "path": path}
-    stay = [F.col("node"), _label({name: F.col("label")[name] for name in extended}, is_open=False)]
+        is_result = F.col("wanted") if has_targets else F.lit(True)
+        kept = F.when(is_result, F.col("label.path")).otherwise(_no_path())
+        closed |= {"hops": F.col("label.hops"), "path": kept}
+    stay = [F.col("node"), _label(closed, is_open=False)]
     move = [F.col("head").alias("node"), _label(extended, is_open=True)]
     if has_targets:
         zone = F.col("head_zone" if "head_zone" in edges.columns else "zone")

@@ -1,6 +1,6 @@
 """Estimating who travels from where to where when only link statistics are available."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
@@ -23,9 +23,13 @@ _FEWEST_PASSAGES = 0.01
 SEED_WEIGHT = 0.005
 TOLERANCE = 0.01
 
+MAX_BROADCAST_LINKS = 200_000
+
+_USES_PER_TASK = 500_000
 _STEPS_PER_PASS = 10
-# Momentum saves most of the steps, but only steps without it are sure to converge.
 _PASSES_WITH_MOMENTUM = 30
+# An upper bound, with a margin, on how much a change of the pulls changes the gaps.
+_FASTEST_RATE = 1.2
 
 
 def link_passages(stats: DataFrame, roads: DataFrame) -> DataFrame:
@@ -41,7 +45,12 @@ def link_passages(stats: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
-def fit_to_counts(routes: DataFrame, counts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def fit_to_counts(
+    routes: DataFrame,
+    counts: DataFrame,
+    tolerance: float = TOLERANCE,
+    max_broadcast_links: int = MAX_BROADCAST_LINKS,
+) -> DataFrame:
     """Scale the ``seed`` trips of each pair until their ``path`` adds up to the ``passages``.
 
     Counts cannot settle all pairs and may contradict each other. So this minimises the relative
@@ -52,51 +61,68 @@ def fit_to_counts(routes: DataFrame, counts: DataFrame, tolerance: float = TOLER
     mean pull. At the optimum, each link misses its count by ``SEED_WEIGHT`` times its pull, in
     logarithms. What is left of that difference, over ``SEED_WEIGHT``, bounds the error of the
     trips. Only links in ``counts`` take part, which allows for uncounted ones.
+
+    The routes are divided among tasks once. The pulls are broadcast to them if there are at most
+    ``max_broadcast_links``, and a step then shuffles only each task's loads. Beyond that they are
+    joined, and adaptive execution splits a busy link.
     """
     uses = routes.select("orig", "dest", "seed", F.explode("path").alias("link"))
     uses = materialize(lookup(uses, counts, "link"), "route-links")
     loads = uses.groupBy("link", "passages").agg(F.sum("seed").alias("load"))
-    scale = loads.agg(F.try_divide(F.sum("passages"), F.sum("load"))).first()[0]
-    uses = uses.withColumn("seed", F.col("seed") * (scale or 1.0))
-    trips = F.col("seed") * F.exp(F.avg("pull"))
-    miss = F.log(F.max("passages") / F.sum("trips"))
-    link = F.struct("link", "passages", "pull", "settled")
-
-    def per_pair(pulls: DataFrame) -> DataFrame:
-        return (
-            lookup(uses, pulls.select("link", "pull", "settled"), "link")
-            .groupBy("orig", "dest", "seed")
-            .agg(trips.alias("trips"), F.collect_list(link).alias("links"))
-        )
-
-    def per_link(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.select("trips", F.inline("links"))
-            .groupBy("link")
-            .agg(*(F.max(name).alias(name) for name in ("pull", "settled")), miss.alias("miss"))
-        )
-
+    scale, links = loads.agg(F.try_divide(F.sum("passages"), F.sum("load")), F.count("*")).first()
+    uses = (
+        uses.withColumn("seed", F.col("seed") * (scale or 1.0))
+        .repartition(uses.count() // _USES_PER_TASK + 1, "orig", "dest")
+        .sortWithinPartitions("orig", "dest")
+    )
+    trips = F.col("seed") * F.exp(F.avg("pull").over(Window.partitionBy("orig", "dest")))
+    miss = F.log(F.max("passages") / F.sum("trips")).alias("miss")
+    per_link = F.max("pull").alias("pull"), F.max("move").alias("move"), miss
     gap = F.col("miss") - SEED_WEIGHT * F.col("pull")
-    settled = F.col("pull") + gap / (1 + SEED_WEIGHT)
-    root = (1 + 1 / SEED_WEIGHT) ** 0.5
+
+    def with_trips(pulls: DataFrame) -> DataFrame:
+        pulls = pulls.select("link", "pull", "move")
+        pulls = F.broadcast(pulls) if links <= max_broadcast_links else pulls
+        return lookup(uses, pulls, "link").withColumn("trips", trips)
 
     def advance(pulls: DataFrame, number: int) -> DataFrame:
-        momentum = (root - 1) / (root + 1) if number < _PASSES_WITH_MOMENTUM else 0.0
-        ahead = settled + momentum * (settled - F.col("settled"))
-        step = {"pull": ahead, "settled": settled, "gap": gap}
+        stride, momentum = step_sizes(number)
+        move = stride * gap + momentum * F.col("move")
+        step = {"pull": F.col("pull") + move, "move": move, "gap": gap}
         for _ in range(_STEPS_PER_PASS):
-            pulls = per_link(per_pair(pulls)).withColumns(step)
+            pulls = with_trips(pulls).groupBy("link").agg(*per_link).withColumns(step)
         return pulls
 
-    start = counts.select("link", F.lit(0.0).alias("pull"), F.lit(0.0).alias("settled"))
-    pulls = iterate(start, advance, F.abs("gap") > SEED_WEIGHT * tolerance, "link-pulls")
-    fitted = per_pair(pulls)
-    misses = (
-        lookup(uses, per_link(fitted).select("link", "miss"), "link")
-        .groupBy("orig", "dest")
-        .agg(F.exp(F.max(F.abs("miss"))).alias("worst_count_ratio"))
+    start = loads.select("link", F.lit(0.0).alias("pull"), F.lit(0.0).alias("move"))
+    uses.persist()
+    try:
+        pulls = iterate(start, advance, F.abs("gap") > SEED_WEIGHT * tolerance, "link-pulls")
+    finally:
+        uses.unpersist()
+    # The gap was measured before the last move, so that move is taken back.
+    measured = pulls.withColumn("pull", F.col("pull") - F.col("move"))
+    return (
+        lookup(uses, measured.select("link", "pull", "miss"), "link")
+        .groupBy("orig", "dest", "seed")
+        .agg(
+            (F.col("seed") * F.exp(F.avg("pull"))).alias("trips"),
+            F.exp(F.max(F.abs("miss"))).alias("worst_count_ratio"),
+        )
+        .drop("seed")
     )
-    return fitted.select("orig", "dest", "trips").join(misses, ["orig", "dest"])
+
+
+def step_sizes(number: int) -> tuple[float, float]:
+    """By what a pass multiplies each link's gap, and its last move, to get the next move.
+
+    Gaps answer to pulls at rates from ``SEED_WEIGHT`` to just over 1 on any network, so Polyak's
+    heavy ball needs no line search. Plain steps, which are sure to converge, make the first pass
+    and any that the heavy ball should not have needed.
+    """
+    if not 0 < number <= _PASSES_WITH_MOMENTUM:
+        return 1 / (1 + SEED_WEIGHT), 0.0
+    slowest, fastest = SEED_WEIGHT**0.5, _FASTEST_RATE**0.5
+    return 4 / (fastest + slowest) ** 2, ((fastest - slowest) / (fastest + slowest)) ** 2
 
 
 def estimate_trips(stats: DataFrame, roads: DataFrame, demands: DataFrame) -> DataFrame:

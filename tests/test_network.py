@@ -232,13 +232,14 @@ def test_demand_is_recovered_from_counts_that_determine_it(spark):
     assert found == pytest.approx(trips, rel=0.02)
 
 
-def test_contradictory_counts_have_one_optimum_that_more_steps_do_not_move(spark):
+@pytest.mark.parametrize("broadcast_links", [3, 2])
+def test_contradictory_counts_have_one_optimum_that_more_steps_do_not_move(spark, broadcast_links):
     paths = {"ac": ["ab", "bc"], "bd": ["bc", "cd"], "ad": ["ab", "bc", "cd"], "cd": ["cd"]}
     rows = [(*pair, 10.0, path) for pair, path in paths.items()]
     routes = frame(spark, "orig STRING, dest STRING, seed DOUBLE, path ARRAY<STRING>", rows)
     counts = {"ab": 100.0, "bc": 90.0, "cd": 300.0}
     table = frame(spark, "link STRING, passages DOUBLE", counts.items())
-    fitted = demand_estimation.fit_to_counts(routes, table)
+    fitted = demand_estimation.fit_to_counts(routes, table, max_broadcast_links=broadcast_links)
 
     uses = np.array([[link in path for path in paths.values()] for link in counts], float)
     passages, pulls = np.array(list(counts.values())), np.zeros(len(counts))
@@ -249,6 +250,45 @@ def test_contradictory_counts_have_one_optimum_that_more_steps_do_not_move(spark
     assert found == pytest.approx(dict(zip(paths, trips)), rel=0.01)
 
 
+@pytest.mark.parametrize(("links", "pairs"), [(1, 1), (5, 3), (5, 40), (60, 20), (60, 200)])
+def test_the_fit_settles_in_few_steps_on_wildly_contradictory_counts(links, pairs):
+    weight, draw = demand_estimation.SEED_WEIGHT, np.random.default_rng(0)
+    for _ in range(40):
+        uses = draw.random((links, pairs)) < draw.uniform(0.02, 0.5)
+        # The first link is a trunk that every pair uses.
+        uses[0] = True
+        uses = uses[uses.any(axis=1)].astype(float)
+        passages, seeds = 10 ** draw.uniform(-2, 4, len(uses)), 10 ** draw.uniform(0, 3, pairs)
+        pulls = moves = np.zeros(len(uses))
+        for step in range(200):
+            trips = seeds * np.exp(pulls @ uses / uses.sum(axis=0))
+            gaps = np.log(passages / (uses @ trips)) - weight * pulls
+            stride, momentum = demand_estimation.step_sizes(step // 10)
+            moves = stride * gaps + momentum * moves
+            pulls = pulls + moves
+        assert np.abs(gaps).max() <= weight * demand_estimation.TOLERANCE
+
+
+def test_only_the_frontier_and_the_targets_of_a_search_carry_paths(spark, monkeypatch):
+    edges, carried = [(a + b, a, b, 1.0) for a, b in itertools.pairwise(CHAIN)], []
+
+    def watched(state, advance, while_any, label):
+        def look(rows, number):
+            carried.append({row.node for row in rows.where("size(label.path) > 0").collect()})
+            return advance(rows, number)
+
+        return workspace.iterate(state, look, while_any, label)
+
+    monkeypatch.setattr(graphs, "iterate", watched)
+    routes = graphs.cheapest_routes(
+        frame(spark, "link STRING, tail STRING, head STRING, cost DOUBLE", edges),
+        frame(spark, "source STRING, target STRING", [(CHAIN[0], CHAIN[3]), (CHAIN[0], CHAIN[12])]),
+    )
+    links = [edge[0] for edge in edges]
+    assert sorted(row.path for row in routes.collect()) == [links[:3], links[:12]]
+    assert carried == [set(), {CHAIN[3], CHAIN[8]}]
+
+
 @pytest.mark.parametrize(("approach", "most_labels_per_pair"), [([], 1), ([("X", "Y", 1.0)], 75)])
 def test_an_unreachable_target_does_not_make_a_search_cover_the_network(
     spark, monkeypatch, approach, most_labels_per_pair

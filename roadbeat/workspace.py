@@ -67,15 +67,16 @@ def run_in_turn(
     """Pass rows through named steps, writing each result, and leave only the last one behind.
 
     Once a result is complete, the one before it is deleted, with all that the step itself put
-    into the shared folder. If a step fails, nothing is left.
+    into the shared folder. If a step fails, nothing is left. A step may itself run steps in turn.
     """
-    spark, folders = rows.sparkSession, []
+    spark, folders, enclosing = rows.sparkSession, [], _handed_out.get([])
     token = _handed_out.set(folders)
     try:
         for name, step in steps:
             rows = materialize(step(rows), name)
             while len(folders) > 1:
                 remove_scratch_folder(spark, folders.pop(0))
+        enclosing.extend(folders)
         return rows
     except Exception:
         for folder in folders:

@@ -6,6 +6,8 @@ whole corpus one entity always gets the same surrogate, however it is spaced or
 different entities get different ones. Documents without personal data are never shuffled.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from roadbeat.llm.pii_patterns import (
 )
 from roadbeat.llm.surrogates import assign_surrogates
 from roadbeat.operators.joins import lookup
-from roadbeat.workspace import materialize
+from roadbeat.workspace import materialize, run_in_turn
 
 # Numbers that are the same however they are grouped.
 _GROUPED_KINDS = ("phone", "card", "iban", "ssn")
@@ -34,7 +36,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with surrogates in ``text``.
 
-    ``key`` decides the surrogates and must stay secret; it appears in query plans. A name is
+    ``key`` decides the surrogates and must stay secret; no query plan shows it. A name is
     recognised by a title or a common given or family name. Its words are then replaced throughout
     that document, also in capitals, and in lower case where two of them stand together. Texts of
     any length are searched whole. Those without personal data, null and empty ones included, stay
@@ -42,11 +44,30 @@ def replace_personal_data(
 
     ``spans_column`` is set to the ``start``, ``end`` and ``kind`` of the surrogates, in code points
     from 0. ``length_column`` is set to the new length where the text has changed.
+
+    Only the rewritten documents stay in the shared folder. The tables that hold real values are
+    deleted before this returns, also if it fails.
     """
     fits = docs["text"].rlike
     has_name = fits(PERSON) | fits(HAN_NAME)
     has_entity = F.coalesce(fits(IDENTIFIER_HINT) & fits(IDENTIFIER) | has_name, F.lit(False))
-    affected = materialize(_cut_at_mentions(docs.where(has_entity)), "personal-data")
+    untouched = docs.where(~has_entity)
+    if spans_column:
+        untouched = untouched.withColumn(spans_column, F.array().cast(_SPANS))
+
+    pieces = F.zip_with("kept", F.col("edits.new"), lambda kept, new: F.concat_ws("", kept, new))
+    text = F.array_join(pieces, "")
+    changes = {"text": text} | ({length_column: F.length(text)} if length_column else {})
+    if spans_column:
+        changes[spans_column] = F.transform("edits", lambda each: each.dropFields("new"))
+    columns = [changes.get(name, F.col("row")[name]).alias(name) for name in untouched.columns]
+    rewrite = partial(_rewrite, key=key, columns=columns)
+    return untouched.union(run_in_turn(docs.where(has_entity), [("pseudonymised", rewrite)]))
+
+
+def _rewrite(docs: DataFrame, key: str, columns: list[Column]) -> DataFrame:
+    """The ``columns`` of each document's ``row``, its ``kept`` text and its ``edits`` in order."""
+    affected = materialize(_cut_at_mentions(docs), "personal-data")
     mentions = affected.select("number", F.posexplode("mentions").alias("place", "mention"))
     mentions = mentions.select("number", "place", "mention.*")
     replaced = lookup(mentions, assign_surrogates(mentions, key), ["kind", "value"])
@@ -57,16 +78,7 @@ def replace_personal_data(
     placed = written.withColumn("end", end).withColumn("start", F.col("end") - F.length("new"))
     edit = F.struct("start", "end", "kind", "new")
     edits = placed.groupBy("number").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
-
-    pieces = F.zip_with("kept", F.col("edits.new"), lambda kept, new: F.concat_ws("", kept, new))
-    text = F.array_join(pieces, "")
-    changes = {"text": text} | ({length_column: F.length(text)} if length_column else {})
-    untouched = docs.where(~has_entity)
-    if spans_column:
-        changes[spans_column] = F.transform("edits", lambda each: each.dropFields("new"))
-        untouched = untouched.withColumn(spans_column, F.array().cast(_SPANS))
-    columns = (changes.get(name, F.col("row")[name]).alias(name) for name in untouched.columns)
-    return untouched.union(affected.join(edits, "number").select(*columns))
+    return affected.join(edits, "number").select(*columns)
 
 
 def _name_spellings(words: Column) -> Column:

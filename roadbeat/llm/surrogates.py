@@ -1,13 +1,15 @@
 """Keyed stand-ins for personal data, as DataFrame expressions.
 
 A surrogate depends only on the key, the kind and value of an entity, and the number of the attempt,
-so it is the same in every task and cannot be traced back without the key.
+so it is the same in every task and cannot be traced back without the key. Query plans end up in
+logs, so the key and what follows from it enter them as the rows of small tables, never as literals.
 """
 
 import hmac
 import string
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.llm.pii_patterns import GIVEN_NAMES, HAN_FAMILY, HAN_FEMALE, HAN_MALE
@@ -49,12 +51,14 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     Known given names are the exception: they are permuted within their script and gender. Other
     names get one that can be spoken, with an ending for the ``gender`` that they mostly have.
     """
-    given_names = _given_name_permutation(key)
-    permuted = F.create_map(*(F.lit(name) for pair in given_names.items() for name in pair))
+    spark, given_names = entities.sparkSession, _given_name_permutation(key)
+    secret = _unprinted_table(spark, [(key,)], "key")
+    permuted = (("name", *pair) for pair in given_names.items())
+    permuted = _unprinted_table(spark, permuted, "kind", "value", "surrogate")
     is_name, known = F.col("kind") == "name", ("kind", "value", "gender")
 
     def advance(state: DataFrame, attempt: int) -> DataFrame:
-        seed = F.concat_ws("\n", F.lit(key), "kind", F.lit(str(attempt)), "value")
+        seed = F.concat_ws("\n", secret.scalar(), "kind", F.lit(str(attempt)), "value")
         pending = state.where("surrogate IS NULL").withColumn("digest", F.sha2(seed, 256))
         draw = _draw(attempt // ATTEMPTS_PER_LENGTH).alias("claimed")
         # A claim without a claimant stands for a value that is in use, and beats all others.
@@ -70,13 +74,19 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         settled = F.coalesce("surrogate", "claimed").alias("surrogate")
         return state.join(granted, ["kind", "value"], "left").select(*known, settled)
 
-    fixed = F.when(is_name, F.try_element_at(permuted, F.col("value"))).alias("surrogate")
     balance = F.sum(F.when(F.col("gender") == "female", 1).when(F.col("gender") == "male", -1))
     gender = F.when(balance > 0, "female").when(balance < 0, "male").alias("gender")
-    start = entities.groupBy("kind", "value").agg(gender).select(*known, fixed)
+    distinct = entities.groupBy("kind", "value").agg(gender)
+    start = distinct.join(F.broadcast(permuted), ["kind", "value"], "left")
     return iterate(start, advance, while_any=F.isnull("surrogate"), label="surrogates")
 
 
+def _unprinted_table(spark: SparkSession, rows: Iterable[Sequence[str]], *names: str) -> DataFrame:
+    """A few rows of texts as an inline table, of which plans show only the column names."""
+    cells = (", ".join(f"string(X'{text.encode().hex()}')" for text in row) for row in rows)
+    return spark.sql("VALUES " + ", ".join(f"({row})" for row in cells)).toDF(*names)
+
+
 def _given_name_permutation(key: str) -> dict[str, str]:
     """Each name goes to the next of its script and gender, in an order that the key decides."""
     mapping = {}

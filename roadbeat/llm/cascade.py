@@ -6,18 +6,17 @@ makes no mistake. A key is listed if the number of filters that it passes in a r
 
 The size is some dozens of bits for each listed key, and grows only with the logarithm of the
 universe. For keys outside the universe the answer may be wrong.
+
+Keys are hashed in the JVM and probed as whole arrays, so none ever becomes a Python object.
 """
 
-import itertools
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from roadbeat.llm.bloom import BloomShape, fill
 from roadbeat.llm.words import running_bounds
@@ -69,7 +68,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
         # Letting about as many keys pass as the filter holds keeps the whole cascade smallest.
         error_rate = min(held_count / max(other_count, 1) / 2, _LOOSEST_ERROR_RATE)
         shape, depth = BloomShape.for_error_rate(held_count, error_rate), len(levels)
-        words = fill(held, partial(_hash_batch, depth=depth), shape)
+        words = fill(_hashed(held, depth).drop("key"), _hashes_of, shape)
         levels.append((shape.log_bits, shape.probes, words))
         mistakes = _passing(others, levels[-1], depth).distinct()
         if depth == 0:
@@ -83,39 +82,53 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
 def keep_listed(rows: DataFrame, cascade: list[Level]) -> DataFrame:
     """Reduce each row's array ``keys`` to those that are listed. Needs no join."""
     levels = rows.sparkSession.sparkContext.broadcast(cascade)
+    width = len(rows.columns)
+
+    def hashes(depth: int) -> Column:
+        return F.transform("keys", lambda key: _hash(key, depth)).alias(f"_hashes_{depth}")
 
     def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists, keys = batch["keys"], batch["keys"].flatten()
             alive, is_listed = np.arange(len(keys)), np.zeros(len(keys), bool)
             for depth, level in enumerate(levels.value):
-                alive = alive[_probe(keys.take(alive), level, depth)]
+                alive = alive[_probe(_unsigned(batch[width + depth].flatten())[alive], level)]
                 is_listed[alive] = depth % 2 == 0
             bounds = running_bounds(is_listed)[running_bounds(lists.value_lengths().to_numpy())]
             kept = type(lists).from_arrays(bounds, keys.filter(pa.array(is_listed)), lists.type)
-            yield batch.set_column(batch.schema.get_field_index("keys"), "keys", kept)
+            own = batch.select(range(width))
+            yield own.set_column(own.schema.get_field_index("keys"), "keys", kept)
 
-    return rows.mapInArrow(sift, rows.schema)
+    return rows.select("*", *map(hashes, range(len(cascade)))).mapInArrow(sift, rows.schema)
 
 
-def _hash(keys: pa.Array, depth: int) -> np.ndarray:
+def _hash(key: Column, depth: int) -> Column:
     """Every level hashes anew, so that no two keys stay indistinguishable."""
-    encoded = keys.cast(pa.binary()).to_pylist()
-    return np.fromiter(map(xxh64_intdigest, encoded, itertools.repeat(depth)), np.uint64)
+    return F.xxhash64(F.lit(depth), key)
+
+
+def _hashed(keys: DataFrame, depth: int) -> DataFrame:
+    return keys.select("key", _hash(F.col("key"), depth).alias("hash"))
+
 
+def _unsigned(hashes: pa.Array) -> np.ndarray:
+    return hashes.to_numpy().view(np.uint64)
 
-def _hash_batch(batch: pa.RecordBatch, depth: int) -> np.ndarray:
-    return _hash(batch["key"], depth)
 
+def _hashes_of(batch: pa.RecordBatch) -> np.ndarray:
+    return _unsigned(batch["hash"])
 
-def _probe(keys: pa.Array, level: Level, depth: int) -> np.ndarray:
+
+def _probe(hashes: np.ndarray, level: Level) -> np.ndarray:
     log_bits, probes, words = level
-    return BloomShape(log_bits, probes).passing(words, _hash(keys, depth))
+    return BloomShape(log_bits, probes).passing(words, hashes)
 
 
 def _passing(keys: DataFrame, level: Level, depth: int) -> DataFrame:
     shared = keys.sparkSession.sparkContext.broadcast(level)
-    return keys.mapInArrow(
-        lambda batches: (each.take(_probe(each["key"], shared.value, depth)) for each in batches),
-        "key STRING",
-    )
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["key"]).take(_probe(_hashes_of(batch), shared.value))
+
+    return _hashed(keys, depth).mapInArrow(probe, "key STRING")

@@ -17,8 +17,15 @@ from roadbeat.llm.licenses import scan_licenses
 from roadbeat.llm.packing import cut_documents, pack_pieces
 from roadbeat.llm.pii import replace_personal_data
 from roadbeat.llm.simhash import near_duplicate_groups
-from roadbeat.llm.url_filters import BLOCKED_WORDS, judge_urls, rule_table
+from roadbeat.llm.url_filters import (
+    BLOCKED_WORDS,
+    judge_urls,
+    read_block_list,
+    rule_table,
+    word_list,
+)
 from roadbeat.operators.partitions import spread
+from roadbeat.sources.folders import exists
 from roadbeat.sources.tables import read_table
 
 SURROGATE_KEY_SETTING = "spark.roadbeat.surrogate.secret"
@@ -29,6 +36,7 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 
+BLOCK_LIST_FOLDER = "block_lists"
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -37,7 +45,7 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
-# What url_verdicts returns, in DuckDB's SQL.
+# What url_verdicts returns for a folder without block lists, in DuckDB's SQL.
 URL_VERDICTS_SQL = f"""
 WITH rules(verdict, domain, prefix) AS (VALUES {", ".join(map(repr, URL_RULES))}),
 urls AS (
@@ -48,12 +56,14 @@ urls AS (
     FROM pages
 ), fitted AS (
     SELECT page_id, host, path, domain || prefix AS rule, verdict,
-        list_max(list_intersect(regexp_extract_all(host, '[a-z]+'), {list(BLOCKED_WORDS)})) AS word
+        list_intersect(regexp_extract_all(host, '[a-z]+'), {list(BLOCKED_WORDS)}) AS words,
+        list_max([struct_pack(size := length(word), word) FOR word IN words]).word AS longest
     FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY number ORDER BY length(domain || prefix) DESC) = 1
 )
 SELECT page_id, host, path, rule,
-    coalesce(verdict, if(word IS NULL, 'allow', 'block')) AS verdict, word AS blocked_word
+    coalesce(verdict, if(longest IS NULL, 'allow', 'block')) AS verdict,
+    'word:' || longest AS listed_as
 FROM fitted
 """
 
@@ -141,8 +151,15 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by its URL, and name the rule that decided."""
-    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    """Allow or block each page by its URL, and name the rule or list entry that decided.
+
+    The text files in the data folder's ``block_lists``, if it has any, add to the blocked words.
+    """
+    block_list, files = word_list(spark), f"{data_dir}/{BLOCK_LIST_FOLDER}"
+    if exists(spark, files):
+        block_list = block_list.union(read_block_list(spark, files))
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, rule_table(spark, URL_RULES), block_list)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

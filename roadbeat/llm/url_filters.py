@@ -2,8 +2,12 @@
 
 Each URL is spelled out as the keys under which it could be listed, and those keys of all pages are
 the universe over which a cascade of Bloom filters answers exactly. This happens twice: first for
-the host, its parent domains and its words, and then, only under the domains that have rules, for
-the beginnings of the path. So a URL on an unlisted host costs a few keys, whatever the rules are.
+the host, its parent domains, its words and the page itself, and then, only under the domains that
+have rules, for the beginnings of the path. So a URL on an unlisted host costs a few keys, whatever
+the rules are.
+
+Rules are the exceptions that a team makes itself. Where none fits, a block list decides: a table of
+domains, pages and words, such as the public lists of adult, gambling and malware sites.
 """
 
 import string
@@ -19,7 +23,8 @@ from roadbeat.workspace import materialize
 BLOCKED_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
 
 # A key is its sort, a line break, and what is listed.
-_ALLOW, _BLOCK, _DOMAIN, _WORD = "allow", "block", "domain", "word"
+_ALLOW, _BLOCK, _RULED = "allow", "block", "ruled"
+_DOMAIN, _PAGE, _WORD = "domain", "page", "word"
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -27,6 +32,30 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return spark.createDataFrame(rules, "verdict STRING, host STRING, path STRING")
 
 
+def word_list(spark: SparkSession, words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+    """A block list of words in host names."""
+    entries = F.explode(F.lit(list(words)).cast("ARRAY<STRING>"))
+    return spark.range(1).select(F.lit(_WORD).alias("kind"), entries.alias("entry"))
+
+
+def read_block_list(spark: SparkSession, path: str) -> DataFrame:
+    """The ``kind`` and ``entry`` of each line of text files, as block lists are published.
+
+    A line is a domain, a hosts-file entry (``0.0.0.0 domain ...``), an ad blocker's ``||domain^``,
+    or a page's URL with or without its scheme. Comments and all other lines are left out, and so
+    are URLs with a query, since blocking their whole page would block too much.
+    """
+    line = F.trim(F.regexp_replace(F.regexp_replace("value", r"(^|\s)#.*", ""), r"\s+", " "))
+    hosts = F.regexp_extract(line, r"^(?:0\.0\.0\.0|127\.0\.0\.1) (.+)", 1)
+    names = F.when(hosts != "", F.split(hosts, " ")).otherwise(F.array(line))
+    named = spark.read.text(path).select(F.explode(names).alias("name"))
+    name = F.regexp_replace("name", r"^\|\|([^/]+)\^$", "$1")
+    address = r"^(?:\w+://)?((?:[\p{L}\p{N}_-]+\.)+[\p{L}\p{N}-]+(?:/[^ ?#]*)?)(?:#[^#@?$]*)?$"
+    entries = named.select(F.regexp_extract(name, address, 1).alias("entry")).where("entry <> ''")
+    kind = F.when(F.col("entry").contains("/"), _PAGE).otherwise(_DOMAIN)
+    return entries.select(kind.alias("kind"), "entry")
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, and then up to ``?`` or ``#``.
 
@@ -40,19 +69,25 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
-    blocked_words: Sequence[str] = BLOCKED_WORDS,
+    block_list: DataFrame | None = None,
     keys_per_cascade: int = KEYS_PER_CASCADE,
 ) -> DataFrame:
-    """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_word``.
+    """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``listed_as``.
 
     ``rules`` has ``verdict`` (allow or block), ``host`` and ``path``. A rule fits its host and all
     subdomains if the URL's path starts with its own. The longest rule wins, then block over allow,
-    then the alphabetically last. Where none fits, ``rule`` is null and the page is allowed unless
-    a run of letters in its host is a blocked word. Rules without a host or a known verdict are
-    ignored, and a null path fits all. Repeated rows stay repeated, other columns are ignored, and
-    no pages give no rows. Neither the number of rules nor their length is limited.
+    then the alphabetically last. Rules without a host or a known verdict are ignored, and a null
+    path fits all.
+
+    Where none fits, ``rule`` is null and the page is allowed unless it is on ``block_list``, which
+    is ``word_list`` by default. An ``entry`` there is of the ``kind`` domain (with its subdomains),
+    page (host and path) or word (a run of letters in the host); others and empty ones are ignored.
+    ``listed_as`` is the longest entry that fits, as ``kind:entry``, also where a rule overrides it.
+
+    Repeated rows stay repeated, other columns are ignored, and no pages give no rows. Neither the
+    number of rules and entries nor their length is limited.
     """
-    spark = pages.sparkSession
+    entries = _tidy_entries(word_list(pages.sparkSession) if block_list is None else block_list)
     rules = rules.where(F.col("verdict").isin(_ALLOW, _BLOCK) & (F.col("host") != "")).select(
         "verdict",
         _lower_a_to_z(F.col("host")).alias("host"),
@@ -60,36 +95,48 @@ def judge_urls(
     )
     # There are few different lengths: n of them take n * n / 2 characters of rules.
     path_lengths, most_labels = rules.agg(
-        F.collect_set(F.length("path")), F.max(F.size(F.split("host", r"\.")))
+        F.collect_set(F.length("path")), F.max(_labels("host"))
     ).first()
+    labels_by_kind = dict(entries.groupBy("kind").agg(F.max(_labels("entry"))).collect())
 
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    words = F.explode(F.lit([f"{_WORD}\n{word}" for word in blocked_words]).cast("ARRAY<STRING>"))
-    hosts = rules.select(_key(_DOMAIN, F.col("host"))).union(spark.range(1).select(words))
-    keyed = urls.withColumn("keys", _host_keys(most_labels or 1))
+    hosts = rules.select(_key(_RULED, F.col("host")))
+    hosts = hosts.union(entries.select(_key(F.col("kind"), F.col("entry"))))
+    keyed = urls.withColumn("keys", _host_keys({_RULED: most_labels or 1} | labels_by_kind))
     by_host = sift_keys(keyed, hosts.toDF("key"), keys_per_cascade)
     by_host = materialize(by_host.withColumn("keys", F.transform("keys", _read_key)), "urls")
 
-    def listed(sort: str) -> Column:
-        return F.filter("keys", lambda hit: hit["sort"] == sort)["listed"]
-
-    keyed = by_host.withColumns(
-        {"word": F.array_max(listed(_WORD)), "keys": _rule_keys(listed(_DOMAIN), path_lengths)}
-    )
+    ruled = F.filter("keys", lambda hit: hit["sort"] == _RULED)["listed"]
+    entry = F.array_max(F.filter("keys", lambda hit: hit["sort"] != _RULED))
+    listed_as = F.concat(entry["sort"], F.lit(":"), entry["listed"])
+    keyed = by_host.withColumns({"listed_as": listed_as, "keys": _rule_keys(ruled, path_lengths)})
     whole_rules = rules.select(_key(F.col("verdict"), F.concat("host", "path")).alias("key"))
     found = sift_keys(keyed, whole_rules, keys_per_cascade)
-    best, word = F.array_max(F.transform("keys", _read_key)), F.col("word")
+    best = F.array_max(F.transform("keys", _read_key))
+    by_list = F.when(F.isnull("listed_as"), _ALLOW).otherwise(_BLOCK)
     return found.select(
         "page_id",
         "host",
         "path",
         best["listed"].alias("rule"),
-        F.coalesce(best["sort"], F.when(F.isnull(word), _ALLOW).otherwise(_BLOCK)).alias("verdict"),
-        word.alias("blocked_word"),
+        F.coalesce(best["sort"], by_list).alias("verdict"),
+        "listed_as",
     )
 
 
+def _tidy_entries(block_list: DataFrame) -> DataFrame:
+    """The usable entries, with A-Z lower-cased up to the path."""
+    host = F.substring_index("entry", "/", 1)
+    entry = F.concat(_lower_a_to_z(host), F.substr("entry", F.length(host) + 1))
+    usable = block_list.where(F.col("kind").isin(_DOMAIN, _PAGE, _WORD) & (F.col("entry") != ""))
+    return usable.select("kind", entry.alias("entry"))
+
+
+def _labels(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _lower_a_to_z(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -104,15 +151,23 @@ def _read_key(key: Column) -> Column:
     return F.struct(F.length(listed).alias("length"), sort.alias("sort"), listed.alias("listed"))
 
 
-def _host_keys(most_labels: int) -> Column:
-    """The keys of the words in ``host``, and of its domains up to as many labels as rules have."""
-    counts = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
+def _host_keys(most_labels: dict[str, int]) -> Column:
+    """A URL's keys of each sort that is listed, with domains up to as many labels as are listed."""
 
     def domain(count: Column) -> Column:
-        return _key(_DOMAIN, F.call_function("substring_index", "host", F.lit("."), -count))
-
-    words = F.regexp_extract_all("host", F.lit("[a-z]+"), 0)
-    return F.concat(F.transform(counts, domain), F.transform(words, lambda word: _key(_WORD, word)))
+        return F.call_function("substring_index", "host", F.lit("."), -count)
+
+    def keys(sort: str) -> Column:
+        if sort == _WORD:
+            names = F.regexp_extract_all("host", F.lit("[a-z]+"), 0)
+        elif sort == _PAGE:
+            names = F.array(F.concat("host", "path"))
+        else:
+            longest = F.least(_labels("host"), F.lit(most_labels[sort]))
+            names = F.transform(F.sequence(F.lit(1), longest), domain)
+        return F.transform(names, lambda name: _key(sort, name))
+
+    return F.concat(*map(keys, most_labels))
 
 
 def _rule_keys(domains: Column, path_lengths: list[int]) -> Column:

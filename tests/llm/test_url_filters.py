@@ -1,6 +1,7 @@
 """URL verdicts against their SQL and against plain matching, and the exactness of the cascade."""
 
 import random
+import re
 from collections import defaultdict
 
 import duckdb
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.cascade import build_cascade, keep_listed
 from roadbeat.llm.jobs import URL_VERDICTS_SQL, url_verdicts
-from roadbeat.llm.url_filters import judge_urls, rule_table
+from roadbeat.llm.url_filters import judge_urls, read_block_list, rule_table, word_list
 from roadbeat.sources.tables import read_table
 
 PAGES = "page_id BIGINT, url STRING, host STRING"
@@ -82,11 +83,59 @@ def test_a_list_too_long_for_one_cascade_equals_plain_matching(spark):
     assert found == [plain_match(*url) for url in urls] and len(set(found)) > 300
 
 
+def test_a_long_block_list_equals_plain_matching(spark):
+    chance = random.Random(1)
+
+    def host():
+        word = "".join(chance.choices("abc", k=3))
+        return chance.choice(["", "www.", f"{word}-1."]) + f"s{chance.randrange(150_000)}.net"
+
+    urls = [(host(), chance.choice(["", "/a", "/A", "/a/b"])) for _ in range(2000)]
+    entries = {("domain", host()) for _ in range(100_000)} | {("word", "abc"), ("word", "cab")}
+    entries |= {("page", f"{name}/a") for name, _ in urls[::2]}
+
+    def plain_match(name, rest):
+        keys = [("domain", name.split(".", dots)[-1]) for dots in range(name.count(".") + 1)]
+        keys += [("page", name + rest), *(("word", it) for it in re.findall("[a-z]+", name))]
+        hit = max(entries.intersection(keys), key=lambda it: (len(it[1]), it), default=None)
+        return "block" if hit and rest != "/a/b" else "allow", hit and ":".join(hit)
+
+    odd = [("domain", None), ("domain", ""), (None, "net"), ("unknown", "net")]
+    listed = [(kind, entry.replace(".net", ".NET")) for kind, entry in entries] + odd
+    rows = [(number, f"http://{name}{rest}?q", "") for number, (name, rest) in enumerate(urls)]
+    judged = judge_urls(
+        spark.createDataFrame(rows, PAGES),
+        rule_table(spark, [("allow", "net", "/a/b")]),
+        spark.createDataFrame(listed, "kind STRING, entry STRING"),
+    )
+    found = judged.orderBy("page_id").select("verdict", "listed_as").collect()
+    assert found == [plain_match(*url) for url in urls]
+    assert {entry.split(":")[0] for _, entry in found if entry} == {"domain", "page", "word"}
+
+
+def test_published_block_lists_in_the_data_folder_decide(spark, tmp_path):
+    # The lists and their sites are made up for this test.
+    lines = ["# a.test", "! b.test", "", "127.0.0.1 localhost", "0.0.0.0\tc.test d.test # ads"]
+    lines += ["||e.test^", "@@||f.test^", "f.test##.banner", " G.test ", "https://h.test/x#top"]
+    lines += ["h.test/y?id=1", "not a domain"]
+    (tmp_path / "block_lists").mkdir()
+    (tmp_path / "block_lists" / "mixed.txt").write_text("\n".join(lines))
+    entries = read_block_list(spark, str(tmp_path / "block_lists")).collect()
+    assert entries == [*(("domain", f"{name}.test") for name in "cdeG"), ("page", "h.test/x")]
+
+    urls = ["www.d.test/", "g.test", "h.test/x?y", "h.test/xy", "h.test/y", "f.test/", "a.test"]
+    rows = [(number, f"http://{url}", "") for number, url in enumerate(urls)]
+    spark.createDataFrame(rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row.verdict for row in judged] == ["block"] * 3 + ["allow"] * 4
+
+
 def test_odd_rules_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.net/x", ""), (2, "http://b.net", "")], PAGES)
     rules = [("allow", "a.net", "/"), ("block", "A.net", "/"), ("block", "b.net", None)]
     rules = rule_table(spark, [*rules, ("block", None, "/"), (None, "net", "/x")])
     judged = judge_urls(pages, rules).orderBy("page_id").select("rule", "verdict")
     assert judged.collect() == [("a.net/", "block"), ("b.net", "block")]
-    assert {row.verdict for row in judge_urls(pages, rules.limit(0), ()).collect()} == {"allow"}
+    unlisted = judge_urls(pages, rules.limit(0), word_list(spark, ()))
+    assert {row.verdict for row in unlisted.collect()} == {"allow"}
     assert judge_urls(pages.limit(0), rules).count() == 0

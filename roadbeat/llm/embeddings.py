@@ -2,10 +2,11 @@
 
 Equal vectors are merged first, and the others are joined on the filters that they pass. A large
 group of near copies shares many filters, and listing its pairs filter by filter would be ruinous.
-So vectors are packed into tiles of bounded size, by the most crowded filter that each passes, and
-it is the tiles that are joined. Two tiles that share a filter are compared by one matrix product,
-which yields only counts and a spanning forest. Every pair of vectors lies in a single pair of
-tiles, so no link is counted twice.
+So vectors are packed into tiles of bounded size, by the most crowded filter near them, and it is
+the tiles that are joined. Two tiles that share a filter are compared by one matrix product, which
+yields only counts and a spanning forest. Every pair of vectors lies in a single pair of tiles, so
+no link is counted twice. Filters cannot tell apart the members of a tight topic: there, each
+vector is still fetched once for every tile of its topic.
 
 Vectors are by far the widest thing here, so they move as little as they can. Equal ones are known
 by a 128-bit digest, and tiles that share a filter only by chance are told apart by sign sketches
@@ -30,8 +31,12 @@ from roadbeat.workspace import materialize
 
 MIN_COSINE = 0.9
 MISS_RATE = 1e-4
-TILE_SIZE = 256
 
+# A tile holds about this many numbers, but no fewer and no more vectors than these.
+_VALUES_PER_TILE = 2**16
+_TILE_SIZES = (256, 1024)
+# Between two tiles of more members than this, a matrix product costs less than trying all sketches.
+_MOST_SKETCHES_TRIED = 32
 _LINKS_AT_ONCE = 1_000_000
 _PASSINGS_PER_SHARE = 500_000
 # What the sketches may add to the miss rate of the filters, as a share of it.
@@ -42,7 +47,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
     miss_rate: float = MISS_RATE,
-    tile_size: int = TILE_SIZE,
+    tile_size: int | None = None,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -54,7 +59,7 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or hold null or non-finite values, link with nothing, and
     nor do vectors of different lengths. A repeated row is another vector. A null id is never the
-    smallest, and is never kept.
+    smallest, and is never kept. By default, ``tile_size`` follows from the length of the vectors.
     """
     vector = F.col("embedding")
     peak = F.greatest(F.array_max(vector), -F.array_min(vector))
@@ -77,6 +82,7 @@ def near_duplicate_vectors(
 
     count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     codes = ProductCodes.for_corpus(count, longest or 1, min_cosine, miss_rate)
+    tile_size = tile_size or int(np.clip(_VALUES_PER_TILE // (longest or 1), *_TILE_SIZES))
     verify = partial(_verify_tiles, min_cosine=min_cosine)
     shared = _shared_filters(distinct, codes, count)
     placed = _place_in_tiles(distinct, shared, tile_size)
@@ -170,6 +176,27 @@ def _is_repeated(numbers: np.ndarray) -> np.ndarray:
     return (np.diff(numbers, prepend=-1) == 0) | (np.diff(numbers, append=-1) == 0)
 
 
+def _homes(shared: DataFrame) -> DataFrame:
+    """Each ``node`` with a filter as its ``home``, the same for nearly all nodes of a cluster.
+
+    A node starts at the most crowded filter that it passes. A loose cluster has hundreds of those,
+    whose small tiles would all meet. So the node climbs on, twice, to the most crowded start of any
+    node that passes its filter. Homes decide only what the comparisons cost.
+    """
+    # The fraction makes all nodes break ties between equally crowded filters alike.
+    size = F.count("*") + F.pmod("filter", F.lit(2**20)) / 2**20
+    crowds = materialize(shared.groupBy("filter").agg(size.alias("crowd")), "crowds")
+    most_crowded = F.max_by("filter", "crowd").alias("home"), F.max("crowd").alias("crowd")
+    starts = lookup(shared, crowds, "filter").groupBy("node").agg(*most_crowded)
+    starts = materialize(starts, "starts")
+    passers = shared.join(starts, "node").groupBy("filter")
+    steps = materialize(passers.agg(F.max_by("home", "crowd")).toDF("home", "above"), "steps")
+    homes = starts
+    for _ in range(2):
+        homes = lookup(homes, steps, "home").select("node", F.col("above").alias("home"))
+    return materialize(homes, "homes")
+
+
 def _place_in_tiles(distinct: DataFrame, shared: DataFrame, tile_size: int) -> DataFrame:
     """The ``tile`` and the ``sketch`` of each ``node`` that shares a filter."""
 
@@ -181,9 +208,7 @@ def _place_in_tiles(distinct: DataFrame, shared: DataFrame, tile_size: int) -> D
                 {"node": nodes, "sketch": pa.ListArray.from_arrays(bounds, words.ravel())}
             )
 
-    crowds = materialize(shared.groupBy("filter").agg(F.count("*").alias("crowd")), "crowds")
-    most_crowded = F.max(F.struct("crowd", "filter"))["filter"].alias("home")
-    homes = materialize(lookup(shared, crowds, "filter").groupBy("node").agg(most_crowded), "homes")
+    homes = _homes(shared)
     parts = homes.groupBy("home").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("tile")
     sketched = distinct.select("node", "embedding").mapInArrow(
@@ -196,7 +221,8 @@ def _place_in_tiles(distinct: DataFrame, shared: DataFrame, tile_size: int) -> D
 def _tile_pairs(placed: DataFrame, shared: DataFrame, bits: int) -> DataFrame:
     """Each ``tile`` and ``other`` that share a filter and have sketches within so many ``bits``.
 
-    A tile of several members is also listed with null, to be compared with itself.
+    Two large tiles need only share a filter. A tile of several members is also listed with null, to
+    be compared with itself.
     """
     passed = shared.join(placed, "node").select("filter", "tile").distinct()
     meetings = lookup(passed, passed.withColumnRenamed("tile", "other"), "filter")
@@ -204,7 +230,8 @@ def _tile_pairs(placed: DataFrame, shared: DataFrame, bits: int) -> DataFrame:
     tiles = placed.groupBy("tile").agg(F.collect_list("sketch").alias("left"))
     tiles = materialize(tiles, "sketches")
     sketched = lookup(lookup(pairs, tiles, "tile"), tiles.toDF("other", "right"), "other")
-    between = sketched.where(sign_sketches.any_within("left", "right", bits))
+    are_large = F.least(F.size("left"), F.size("right")) > _MOST_SKETCHES_TRIED
+    between = sketched.where(are_large | sign_sketches.any_within("left", "right", bits))
     within = tiles.where(F.size("left") > 1).select("tile", F.lit(None))
     return materialize(between.select("tile", "other").union(within), "tile-pairs")
 
@@ -242,9 +269,12 @@ def _verify_tiles(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Itera
         for left, right in zip(_members(batch["left"]), _members(batch["right"])):
             (nodes, copies, units), (other_nodes, other_copies, other_units) = left, right or left
             close = units @ other_units.T >= min_cosine
+            close = close if right else np.triu(close, 1)
             if close.any():
-                i, j = np.nonzero(close if right else np.triu(close, 1))
-                found.append((nodes[i], other_nodes[j], copies[i], other_copies[j]))
+                i, j = _connecting_links(close)
+                counts = np.concatenate([close @ other_copies, copies @ close])
+                ends = np.concatenate([nodes, other_nodes])[counts > 0]
+                found.append((nodes[i], other_nodes[j], ends, counts[counts > 0]))
                 size += len(i)
             if size >= _LINKS_AT_ONCE:
                 yield _summarise(found)
@@ -253,10 +283,22 @@ def _verify_tiles(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Itera
             yield _summarise(found)
 
 
+def _connecting_links(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of enough links to connect all that ``close`` connects.
+
+    Every row and column keeps its first link. Another link is left out if its row has the same
+    first column as its column's first row has, for those three links already join its ends.
+    """
+    rows, columns = map(np.arange, close.shape)
+    first_column, first_row = close.argmax(axis=1), close.argmax(axis=0)
+    needed = first_column[:, None] != first_column[first_row]
+    needed[rows, first_column] = needed[first_row, columns] = True
+    return np.nonzero(close & needed)
+
+
 def _summarise(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    a, b, copies_of_a, copies_of_b = map(np.concatenate, zip(*found))
+    a, b, ends, counts = map(np.concatenate, zip(*found))
     nodes, roots = local_roots(a, b)
     links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, np.searchsorted(nodes, a), copies_of_b)
-    np.add.at(links, np.searchsorted(nodes, b), copies_of_a)
+    np.add.at(links, np.searchsorted(nodes, ends), counts)
     return pa.record_batch({"a": nodes, "b": roots, "links": links})

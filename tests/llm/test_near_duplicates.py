@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 import xxhash
 
-from roadbeat.llm import sign_sketches
+from roadbeat.llm import embeddings, sign_sketches
 from roadbeat.llm.cap_filters import ProductCodes
-from roadbeat.llm.components import with_smallest_reachable
-from roadbeat.llm.embeddings import _deal_passings, near_duplicate_vectors
+from roadbeat.llm.components import local_roots, with_smallest_reachable
+from roadbeat.llm.embeddings import _connecting_links, _deal_passings, near_duplicate_vectors
 from roadbeat.llm.jobs import simhash_groups
 from roadbeat.llm.simhash import (
     drop_near_duplicates,
@@ -169,15 +169,46 @@ def test_embedding_groups_equal_brute_force(spark):
     assert sorted(found.collect()) == list(expected)
 
 
+@pytest.mark.parametrize("density", [0.01, 0.04, 0.2, 1])
+def test_thinned_links_connect_what_all_links_connect(density):
+    for close in np.random.default_rng(4).random((50, 40, 30)) < density:
+        (i, j), (rows, columns) = _connecting_links(close), np.nonzero(close)
+        assert np.array_equal(local_roots(i, j + 40), local_roots(rows, columns + 40))
+    assert len(_connecting_links(np.ones((40, 30), bool))[0]) == 69
+
+
+def test_a_topic_fills_few_tiles_and_its_links_are_all_found(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    # Members have a mean cosine of 0.64, and 300 of them a partner at about the threshold.
+    topic = np.full(64, 0.1) + 0.075 * chance.normal(size=(7700, 64))
+    vectors = np.vstack([topic, topic[:300] + 0.06 * chance.normal(size=(300, 64))]).astype("f4")
+    with_members, fetched = embeddings._with_members, []
+
+    def count_members(*tables):
+        pairs = with_members(*tables)
+        sizes = "sum(array_size(left) + coalesce(array_size(right), 0))"
+        fetched.append(pairs.selectExpr(sizes).first()[0])
+        return pairs
+
+    monkeypatch.setattr(embeddings, "_with_members", count_members)
+    rows = [(n, vector.tolist(), "") for n, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).orderBy("vec_id")
+
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = np.hstack([(part @ units.T >= 0.9).sum(axis=1) - 1 for part in np.split(units, 16)])
+    assert [row.n_links for row in found.collect()] == links.tolist() and links.sum() > 200
+    assert fetched[0] <= 12 * len(vectors)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0]] * 2
     unusable += [[-inf, 1.0], [None, None]] * 2
     rows = [(n, vector, "") for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 0.0], ""), (20, [1.0, 0.0], ""), (None, [3e38, 1.0], ""), (21, [1.0], "")]
-    embeddings = spark.createDataFrame(rows, VECTORS)
+    vectors = spark.createDataFrame(rows, VECTORS)
     expected = [(n, 0, n, True) for n in [*range(20), 21]]
     expected += [(20, 2, 20, True), (20, 2, 20, True), (None, 2, 20, False)]
-    found = map(tuple, near_duplicate_vectors(embeddings).collect())
+    found = map(tuple, near_duplicate_vectors(vectors).collect())
     assert sorted(found, key=str) == sorted(expected, key=str)
-    assert near_duplicate_vectors(embeddings.limit(0)).count() == 0
+    assert near_duplicate_vectors(vectors.limit(0)).count() == 0

@@ -26,7 +26,11 @@ def full_path(spark: SparkSession, location: str) -> str:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    if not (found := file_system.globStatus(path)):
+        return []
+    # Joined in the JVM, since fetching them one by one takes three calls for each.
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:

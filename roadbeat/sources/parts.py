@@ -10,12 +10,17 @@ import math
 import re
 from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadbeat.sources.folders import full_path, matching_paths, read_note, write_note
 
 _PART = re.compile(r"/batch_id=(?P<first>-?\d+)(?:-(?P<last>\d+))?/(?P<division>[^/]+)$")
+# What Spark calls null in the name of a folder.
+_NULL_DIVISION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Part(NamedTuple):
@@ -47,6 +52,28 @@ def current_parts(parts: Iterable[Part], through: float) -> list[Part]:
     return current
 
 
+def divisions_within(
+    spark: SparkSession, schema: str, divisions: Iterable[str], condition: Column
+) -> set[str]:
+    """Those folder names ``column=value`` of one table whose value meets a condition.
+
+    Spark lists the files of every folder that it is given before it prunes any. Choosing by name
+    first spares a batch that work for all the hours that it does not touch, and runs no job.
+    """
+    if not (names := sorted(set(divisions))):
+        return set()
+
+    def row(number: int, name: str) -> str:
+        text = unquote(name.partition("=")[2])
+        value = "NULL" if text == _NULL_DIVISION else f"X'{text.encode().hex()}'"
+        return f"({number}, {value})"
+
+    field = StructType.fromDDL(schema)[names[0].partition("=")[0]]
+    listed = spark.sql("VALUES " + ", ".join(row(*each) for each in enumerate(names)))
+    values = listed.withColumn(field.name, F.col("col2").cast("string").cast(field.dataType))
+    return {names[number] for (number,) in values.where(condition).select("col1").collect()}
+
+
 def tie_to_checkpoint(spark: SparkSession, store: str, checkpoint: str) -> None:
     """From now on, hide those batches of a store that this checkpoint has not committed."""
     if checkpoint_of(spark, store) != (location := full_path(spark, checkpoint)):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.times import HOUR, MINUTE, period_start
 from roadbeat.session import setting
 from roadbeat.sources.folders import exists
-from roadbeat.sources.parts import Part, committed_parts
+from roadbeat.sources.parts import Part, committed_parts, divisions_within
 from roadbeat.sources.tables import no_rows
 
 ROW_GROUP_BYTES = 16 * 1024**2
@@ -67,6 +67,12 @@ class ParquetStore:
     def holds_batches(self, spark: SparkSession) -> bool:
         return exists(spark, f"{self.path}/batch_id=*")
 
+    def read_within(self, spark: SparkSession, periods: Column) -> DataFrame:
+        """The rows that meet a condition on ``divided_by``, without opening any other folder."""
+        [parts] = committed_parts(spark, self.path)
+        wanted = divisions_within(spark, self.schema, (part.division for part in parts), periods)
+        return self.read_parts(spark, [part for part in parts if part.division in wanted])
+
     def batch_folder(self, batch_id: int) -> str:
         """Where a batch is written."""
         return f"{self.path}/batch_id={batch_id}"

@@ -44,6 +44,9 @@ class _Cells:
     def select_from(self, rows: DataFrame) -> DataFrame:
         return lookup(rows.where(self.hours), self.pairs, ["name", "slice"], "left_semi")
 
+    def read(self, table: UpsertTable, before: int | None = None) -> DataFrame:
+        return self.select_from(table.read(self.pairs.sparkSession, before, within=self.hours))
+
 
 @contextmanager
 def _cells(rows: DataFrame, first: Column, last: Column) -> Iterator[_Cells]:
@@ -89,7 +92,7 @@ class _ReadingLog:
 
     def last_versions(self, cells: _Cells) -> DataFrame:
         """Per vehicle and second in the cells, the reading that was stored last."""
-        readings = cells.select_from(self._store.read(cells.pairs.sparkSession))
+        readings = cells.select_from(self._store.read_within(cells.pairs.sparkSession, cells.hours))
         return self._last_stored(readings).drop("slice")
 
     def _last_stored(self, readings: DataFrame) -> DataFrame:
@@ -117,7 +120,6 @@ def keep_link_changes(
         divided_by="slice",
         snapshot_every=fold_every,
     )
-    spark = positions.sparkSession
     reach = TRIP_BREAK_SECONDS - 1
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +129,7 @@ def keep_link_changes(
             hour_starts = touched.pairs.withColumn("second", F.col("slice") * SLICE_WIDTH)
             with _cells_around(hour_starts, before=reach) as with_lead_in:
                 changes = _link_changes(log.last_versions(with_lead_in), roads, reach)
-                outdated = touched.select_from(events.read(spark, before=batch_id))
+                outdated = touched.read(events, before=batch_id)
                 events.upsert(touched.select_from(changes), batch_id, remove=outdated)
 
     return keep_table(identified(positions), events, update, folder, interval)
@@ -180,7 +182,6 @@ def keep_stalls(
         "position FLOAT, slice BIGINT",
         ("name", "start_time"),
     )
-    spark = positions.sparkSession
     rule = {"max_gap": _STALL_GAP_SECONDS, "measures": {"place": F.min}}
     long_enough = F.col("last") - F.col("first") >= _STALL_SECONDS
     near_a_cut = slice_of(F.col("first") - _STALL_GAP_SECONDS) != slice_of(
@@ -195,14 +196,14 @@ def keep_stalls(
             pieces.upsert(
                 found.where(F.col("standing") & (long_enough | near_a_cut)),
                 batch_id,
-                remove=touched.select_from(pieces.read(spark, before=batch_id)),
+                remove=touched.read(pieces, before=batch_id),
             )
             with _cells(touched.pairs, F.col("slice") - 1, F.col("slice") + 1) as beside:
-                nearby = beside.select_from(extents.read(spark, before=batch_id))
+                nearby = beside.read(extents, before=batch_id)
                 nearby = nearby.select("name", "first", "last").distinct()
                 hours = beside.pairs.unionByName(_in_each_hour(nearby).select("name", "slice"))
                 with _cells(hours, F.col("slice"), F.col("slice")) as needed:
-                    theirs = needed.select_from(pieces.read(spark))
+                    theirs = needed.read(pieces)
                     whole = join_pieces(theirs, ["name"], same=["link"], **rule).where(long_enough)
                     replace(_bordering(whole, touched), _bordering(nearby, touched), batch_id)
 

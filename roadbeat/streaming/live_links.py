@@ -140,7 +140,7 @@ def keep_live_report(messages: DataFrame, folder: str, interval: float | None =
         )
         with added_to(groups, arrived, batch_id, combine) as changed, cached(changed):
             groups.upsert(changed.withColumn("vspeed", _mean_of_sums()), batch_id)
-            nearby = groups.read(spark).where(in_periods_of(changed, "hour"))
+            nearby = groups.read(spark, within=in_periods_of(changed, "hour"))
             touched = lookup(nearby, changed.select("window_start").distinct(), "window_start")
             refreshed = touched.groupBy("window_start").agg(*extremes(touched))
             columns = ["window_start", F.col("candidates").alias("group_count"), *winners()]
@@ -234,7 +234,7 @@ def keep_merged_statistics(
         )
         with cached(arrived):
             same_days = in_periods_of(arrived, "event_date")
-            before = table.read(spark, before=batch_id).where(same_days)
+            before = table.read(spark, before=batch_id, within=same_days)
             existing = before.join(arrived, list(table.keys), "left_semi")
             was_stored = F.bool_or(F.col("change") != "inserted")
             change = F.when(was_stored, "updated").otherwise("inserted")

@@ -52,8 +52,8 @@ def keep_first_arrivals(
     def update(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy(slice_of("second").alias("hour"), *table.keys)
         with cached(firsts.agg(F.min(arrival).alias("first"))) as arrived:
-            stored = table.read(batch.sparkSession, before=batch_id)
-            same_hours = stored.where(in_periods_of(arrived, "hour"))
+            hours = in_periods_of(arrived, "hour")
+            same_hours = table.read(batch.sparkSession, before=batch_id, within=hours)
             rivals = same_hours.select(*keys, arrival.alias("old"))
             earlier = arrived.join(rivals, keys, "left").where("old IS NULL OR first < old")
             table.upsert(earlier.select(*keys, "first.*"), batch_id)
@@ -108,12 +108,11 @@ def keep_trip_sessions(
         ("name", "start_time"),
         divided_by="day",
     )
-    spark = positions.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with (
             cached(_short_legs(batch)) as arrived,
-            cached(_legs_near(legs.read(spark, before=batch_id), arrived)) as earlier,
+            cached(_legs_near(legs, arrived, batch_id)) as earlier,
             cached(_joined_legs(earlier.unionByName(arrived))) as joined,
         ):
             legs.upsert(_on_each_day(joined), batch_id, remove=_on_each_day(earlier))
@@ -143,7 +142,7 @@ def _on_each_day(spans: DataFrame) -> DataFrame:
     return spans.withColumn("day", F.explode(days))
 
 
-def _legs_near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _legs_near(legs: UpsertTable, arrived: DataFrame, batch_id: int) -> DataFrame:
     """The stored legs of the trips that reach into a day's span of their vehicle's new rows."""
     reach = {
         "first": F.col("first") - TRIP_BREAK_SECONDS,
@@ -154,7 +153,8 @@ def _legs_near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         .groupBy("name", "day")
         .agg(F.min("first").alias("after"), F.max("last").alias("before"))
     )
-    near = lookup(stored.where(in_periods_of(spans, "day")), spans, ["name", "day"])
+    stored = legs.read(spans.sparkSession, before=batch_id, within=in_periods_of(spans, "day"))
+    near = lookup(stored, spans, ["name", "day"])
     return near.where("last > after AND first < before").drop("day", "after", "before").distinct()
 
 

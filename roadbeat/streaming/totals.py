@@ -34,7 +34,7 @@ def added_to(
     """
     identity = [*table.keys, table.divided_by]
     with cached(arrived.select(*identity, *combine)) as own:
-        before = table.read(own.sparkSession, before=batch_id)
-        nearby = before.where(in_periods_of(own, table.divided_by)).select(*own.columns)
+        periods = in_periods_of(own, table.divided_by)
+        nearby = table.read(own.sparkSession, before=batch_id, within=periods).select(*own.columns)
         both = lookup(nearby, own.select(*identity), identity, "left_semi").union(own)
         yield both.groupBy(*identity).agg(*(how(name).alias(name) for name, how in combine.items()))

@@ -4,11 +4,12 @@ import re
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadbeat.sources.folders import matching_paths, remove_scratch_folder
+from roadbeat.sources.parts import divisions_within
 from roadbeat.sources.stores import write_divided
 from roadbeat.sources.tables import no_rows
 from roadbeat.streaming.batches import BatchHandler, finish, start_batches
@@ -57,9 +58,17 @@ class UpsertTable:
             self._take_snapshot(spark, before=batch_id)
         self._write(changes, _CHANGES, batch_id)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
+    def read(
+        self, spark: SparkSession, before: int | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The table as it is, or as it was before a batch.
+
+        With a condition on ``divided_by``, only the divisions ``within`` it are opened.
+        """
         empty, parts = no_rows(spark, self.schema), self._live_parts(spark, before)
+        if within is not None:
+            wanted = divisions_within(spark, self.schema, (part.division for part in parts), within)
+            parts = [part for part in parts if part.division in wanted]
         if not parts:
             return empty
         return self._newest(spark, parts).where("present").select(*empty.columns)

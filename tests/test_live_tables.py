@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from support import (
     add_rows,
     as_messages,
@@ -18,8 +19,10 @@ from support import (
 )
 
 from roadbeat.catalog import all_jobs, expected_sql
+from roadbeat.sources.stores import ParquetStore
 from roadbeat.sources.tables import read_table
 from roadbeat.streaming import live_events
+from roadbeat.streaming.batches import in_periods_of
 from roadbeat.streaming.upsert_table import UpsertTable
 
 FEED_OF_JOB = {
@@ -166,6 +169,23 @@ def test_a_tables_folders_do_not_grow_with_its_batches(spark, tmp_path, divided_
     assert all(file.exists() for file in of_first_run)
 
 
+@pytest.mark.parametrize(
+    "period", ["key - 2", "date_from_unix_date(int(key))", "timestamp_seconds(key * 3600)"]
+)
+def test_a_batch_opens_only_the_folders_of_its_own_periods(spark, tmp_path, period):
+    rows = spark.range(40).toDF("key").withColumn("period", F.expr(f"if(key = 0, NULL, {period})"))
+    schema = ", ".join(map(" ".join, rows.dtypes))
+    table = UpsertTable(f"{tmp_path}/table", schema, ("key",), "period")
+    store = ParquetStore(f"{tmp_path}/store", schema, "period")
+    table.upsert(rows, 0)
+    store.append(rows, 0)
+    touched = in_periods_of(rows.where("key IN (1, 30)"), "period")
+    for periods, keys in [(touched, [1, 30]), (F.isnull("period"), [0]), (F.lit(False), [])]:
+        for read in (table.read(spark, within=periods), store.read_within(spark, periods)):
+            assert sorted(row.key for row in read.collect()) == keys
+            assert len(read.inputFiles()) == len(keys)
+
+
 @pytest.mark.parametrize("name", ["stream_link_changes", "stream_stalled_vehicles"])
 def test_folded_readings_still_take_late_corrections(spark, tmp_path, name):
     data_dir, out = add_rows(tmp_path / "data", "road_links", [road(*"AB"), road(*"BC")]), tmp_path

@@ -1,6 +1,5 @@
 """Properties of the physical plans that decide whether a job survives a large input."""
 
-import inspect
 import re
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -18,14 +17,13 @@ from roadbeat.plans.stores.upkeep import compact_link_stats
 from roadbeat.plans.traffic.maps import locate_positions
 from roadbeat.sources.tables import read_table
 from roadbeat.streaming.ingest import positions_of
-from roadbeat.workspace import shared_folder
+from roadbeat.workspace import materialize, run_in_turn, shared_folder
 
-# Jobs that are a single query; the others write tables or repeat until they converge.
+# All jobs but those that repeat until they converge.
 QUERIES = {
     name: job
     for name, job in all_jobs().items()
-    if "out_dir" not in inspect.signature(job).parameters
-    and not re.search(r"\.(models|network)\.", job.__module__)
+    if not re.search(r"\.(models|network)\.", job.__module__)
 }
 
 
@@ -45,6 +43,20 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(name)
 
 
+@pytest.fixture
+def explained_writes(spark, monkeypatch):
+    """Prints the plan of every table that is written, also by a stream's batches."""
+    table = type(spark.range(0))
+    writer_of = table.write.fget
+
+    def explain_and_write(rows):
+        rows.explain()
+        return writer_of(rows)
+
+    monkeypatch.setattr(table, "write", property(explain_and_write))
+
+
+@pytest.mark.usefixtures("explained_writes")
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, small_data, capsys, name):
     plan = plan_of(QUERIES[name](spark, small_data), capsys, "simple")
@@ -113,6 +125,15 @@ def test_a_hot_link_is_split_when_the_roads_are_too_many_to_broadcast(spark, cap
     assert "skew=true" in plan_of(result, capsys, "simple")
 
 
+def test_steps_within_steps_leave_only_the_last_result(spark, tmp_path, monkeypatch):
+    def outer(rows):
+        return run_in_turn(rows, [("inner", lambda rows: materialize(rows, "scratch"))])
+
+    monkeypatch.setattr("roadbeat.workspace.shared_folder", lambda _: str(tmp_path))
+    assert run_in_turn(spark.range(3), [("outer", outer)]).count() == 3
+    assert [folder.name.split("-")[0] for folder in tmp_path.iterdir()] == ["outer"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(configured: dict[str, str]):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -18,6 +18,8 @@ from roadbeat.workspace import iterate
 # When a format has run out of unused values, it grows by a character every so many attempts.
 ATTEMPTS_PER_LENGTH = 8
 
+_ENTITIES_PER_FILE = 500_000
+
 # A character is replaced by one of the first alphabet whose pattern it fits.
 _ALPHABETS = (
     ("[aeiou]", "aeiou"),
@@ -56,6 +58,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     permuted = (("name", *pair) for pair in given_names.items())
     permuted = _unprinted_table(spark, permuted, "kind", "value", "surrogate")
     is_name, known = F.col("kind") == "name", ("kind", "value", "gender")
+    files = entities.count() // _ENTITIES_PER_FILE + 1
 
     def advance(state: DataFrame, attempt: int) -> DataFrame:
         seed = F.concat_ws("\n", secret.scalar(), "kind", F.lit(str(attempt)), "value")
@@ -72,7 +75,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             .where((F.col("uses") == 0) & ~is_given_name)
         )
         settled = F.coalesce("surrogate", "claimed").alias("surrogate")
-        return state.join(granted, ["kind", "value"], "left").select(*known, settled)
+        decided = state.join(granted, ["kind", "value"], "left")
+        return decided.select(*known, settled).coalesce(files)
 
     balance = F.sum(F.when(F.col("gender") == "female", 1).when(F.col("gender") == "male", -1))
     gender = F.when(balance > 0, "female").when(balance < 0, "male").alias("gender")

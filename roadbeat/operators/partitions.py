@@ -1,7 +1,15 @@
-"""Keeping all cores busy when the input comes in too few pieces."""
+"""Dividing work so that all cores are busy and no task holds more as the input grows."""
+
+import math
 
 from pyspark.sql import DataFrame
 
+# So many readings can be sorted in about a hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+# An idle core is only given a task of at least this share of a full one.
+_SMALLEST_SHARE = 1 / 32
+
 
 def core_count(rows: DataFrame) -> int:
     """How many tasks the session of ``rows`` can run at once."""
@@ -19,3 +27,13 @@ def spread(scan: DataFrame) -> DataFrame:
     This pays before turning rows into text or back, which costs far more than moving them.
     """
     return scan if fills_all_cores(scan) else scan.repartition(core_count(scan))
+
+
+def tasks_for(rows: DataFrame, weight: float = 1, count: int | None = None) -> int:
+    """Among how many tasks to shuffle ``rows``, if each takes the memory of ``weight`` readings.
+
+    Adaptive execution goes by compressed bytes and aims at one task per core, so it lets the sorts
+    and aggregations of a task grow with the input. Runs a job unless ``count`` is given.
+    """
+    full_tasks = weight * (rows.count() if count is None else count) / ROWS_PER_TASK
+    return math.ceil(max(1, full_tasks, min(core_count(rows), full_tasks / _SMALLEST_SHARE)))

@@ -94,24 +94,33 @@ def look_around(
     *,
     back: int,
     ahead: int = 0,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look only so far ``back`` and ``ahead``, in a single shuffle.
 
     Rows near the ends of a slice are copied into the slice beyond, so a window sees every row
-    within reach. It may or may not see rows further off.
+    within reach. It may or may not see rows further off. ``tasks`` fixes how many share the work.
     """
     width = max(SLICE_WIDTH, back, ahead)
     served = F.sequence(slice_of(F.col(order) - ahead, width), slice_of(F.col(order) + back, width))
+    sliced = rows.withColumn("_slice", F.explode(served))
+    if tasks:
+        sliced = sliced.repartition(tasks, *keys, "_slice")
     return (
-        rows.withColumn("_slice", F.explode(served))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_slice").orderBy(order))))
+        sliced.withColumns(dict(columns(Window.partitionBy(*keys, "_slice").orderBy(order))))
         .where(F.col("_slice") == slice_of(order, width))
         .drop("_slice")
     )
 
 
 def with_recent(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], *, reach: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    *,
+    reach: int,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Like :func:`with_previous` but cheaper: a row more than ``reach`` before does not count."""
 
@@ -119,7 +128,7 @@ def with_recent(
         is_recent = F.col(order) - F.lag(order).over(window) <= reach
         return {"previous": F.when(is_recent, F.lag(F.struct(*columns)).over(window))}
 
-    return look_around(rows, keys, order, previous, back=reach)
+    return look_around(rows, keys, order, previous, back=reach, tasks=tasks)
 
 
 def with_running_total(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.readings import has_departed, is_finite, is_usable
 from roadbeat.operators.joins import lookup
+from roadbeat.operators.partitions import tasks_for
 from roadbeat.operators.sequences import with_previous
 from roadbeat.schemas import TICK_SECONDS, TRAJECTORY_COLUMNS
 
@@ -17,8 +18,10 @@ def on_roads(rows: DataFrame, roads: DataFrame, *road_columns: str) -> DataFrame
 def sole_readings(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per vehicle and ``t``, leaving out those whose rows disagree in ``columns``."""
     reading = F.struct(*columns)
+    # Structs are aggregated by sorting. Ahead of the shuffle, that would sort a whole file split.
     return (
-        rows.groupBy("name", "t")
+        rows.repartition(tasks_for(rows), "name", "t")
+        .groupBy("name", "t")
         .agg(F.min(reading).alias("_lowest"), F.max(reading).alias("_highest"))
         .where(F.col("_lowest") == F.col("_highest"))
         .select("name", "t", "_lowest.*")

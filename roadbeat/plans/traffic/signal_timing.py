@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadbeat.catalog import job
 from roadbeat.functions.readings import is_finite
 from roadbeat.functions.times import floor_to
+from roadbeat.operators.partitions import tasks_for
 from roadbeat.operators.sequences import with_recent
 from roadbeat.operators.trajectories import on_roads, sole_readings
 from roadbeat.schemas import TICK_SECONDS
@@ -25,6 +26,8 @@ _UNUSUAL_HANDICAP = 4
 # The spectrum is averaged over stretches of so many ticks, padded to this multiple.
 _SPECTRUM_TICKS = 2048
 _SPECTRUM_PADDING = 8
+# Folded onto all candidate cycles, a vote takes about the memory of so many readings.
+_VOTE_WEIGHT = 10
 
 # A plan that fits fewer of its junction's votes, or has fewer for a group, is unresolved.
 _RESOLVED_AGREEMENT = 0.9
@@ -45,7 +48,7 @@ def stop_line_events(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     crossed = ~stayed & (F.col("from_node") == before["to_node"])
     held = stayed & (F.abs(F.col("length") - F.col("x")) <= _STOP_LINE_METRES)
     return (
-        with_recent(places, ["name"], "t", carried, reach=TICK_SECONDS)
+        with_recent(places, ["name"], "t", carried, reach=TICK_SECONDS, tasks=tasks_for(trajectories))
         .where(before["signal_group"].isNotNull() & (F.col("t") - before["t"] == TICK_SECONDS))
         .where(crossed | held)
         .groupBy(
@@ -104,7 +107,11 @@ def _cycles_in_rhythm(tick: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _best_greens(votes: DataFrame) -> DataFrame:
-    """For each candidate cycle, the one stretch of it in which a group's votes add up highest."""
+    """For each candidate cycle, the one stretch of it in which a group's votes add up highest.
+
+    Junctions are dealt out before their votes are multiplied by the cycles. All later steps stay
+    within a junction, so the multiplied rows are never shuffled.
+    """
     tallies = [F.sum(name).alias(name) for name in ("for", "against")]
     rhythms = (
         votes.withColumn("net", F.col("for") - F.col("against"))
@@ -112,7 +119,8 @@ def _best_greens(votes: DataFrame) -> DataFrame:
         .applyInArrow(_cycles_in_rhythm(TICK_SECONDS), "node STRING, cycles ARRAY<INT>")
     )
     folded = (
-        votes.join(rhythms, "node")
+        votes.join(materialize(rhythms, "signal-rhythms"), "node")
+        .repartition(tasks_for(votes, _VOTE_WEIGHT), "node")
         .withColumn("cycle", F.explode(F.array_union("cycles", F.lit(list(_USUAL_CYCLES)))))
         .groupBy("node", "cycle", "signal_group", F.pmod("t", "cycle").alias("phase"))
         .agg(*tallies)

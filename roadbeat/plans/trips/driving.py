@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadbeat.catalog import job
 from roadbeat.functions.readings import STANDING_SPEED, has_departed, is_finite, is_usable
 from roadbeat.operators.joins import lookup
+from roadbeat.operators.partitions import tasks_for
 from roadbeat.operators.sequences import (
     magnitude_slice,
     runs,
@@ -74,7 +75,8 @@ def risky_driving(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     """How often each vehicle speeds, brakes hard and follows closely."""
     measured = on_roads(trajectories.where(is_usable("v")), roads, "free_flow_speed")
     readings = sole_readings(measured, "link", "s", "v", "free_flow_speed")
-    readings = with_recent(readings, ["name"], "t", ["v"], reach=TICK_SECONDS)
+    tasks = tasks_for(trajectories)
+    readings = with_recent(readings, ["name"], "t", ["v"], reach=TICK_SECONDS, tasks=tasks)
     speed, earlier_speed = F.col("v"), F.col("previous.v")
     braked = (earlier_speed >= _BRAKING_FROM_SPEED) & (speed < earlier_speed / 2)
     too_close = is_usable("s") & (F.col("s") < _SAFE_HEADWAY_SECONDS * speed)

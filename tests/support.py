@@ -132,6 +132,19 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int
     return len(jobs), sum(attempt.inputRecords() for attempt in attempts)
 
 
+def largest_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one task of an action reads from a shuffle."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    lists = (context.statusStore().taskList(stage, 0, 10_000) for stage in stages)
+    metrics = (tasks.apply(place).taskMetrics() for tasks in lists for place in range(tasks.size()))
+    return max(it.get().shuffleReadMetrics().recordsRead() for it in metrics if it.isDefined())
+
+
 def _run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table, columns in SCHEMAS.items():

@@ -3,8 +3,19 @@
 import random
 
 import pytest
-from support import NAN, assert_same_rows, frame, moment, road, rows_of, sql_rows, time_text
-
+from support import (
+    NAN,
+    assert_same_rows,
+    frame,
+    largest_task,
+    moment,
+    road,
+    rows_of,
+    sql_rows,
+    time_text,
+)
+
+from roadbeat.operators import partitions
 from roadbeat.plans.traffic.incidents import detect_incidents, find_incidents
 from roadbeat.plans.traffic.signal_timing import infer_plans, infer_signal_timing
 from roadbeat.sources.tables import read_tables
@@ -139,3 +150,18 @@ def test_inferred_plans_match_the_records_that_they_never_saw(spark, data):
         if seen >= 60
     ]
     assert len(exact) >= 20 and sum(exact) >= 0.85 * len(exact)
+
+
+def test_no_task_holds_the_votes_of_all_junctions_times_the_cycles(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2_000, raising=False)
+    nodes, ticks, roads, rows = [f"S{number}" for number in range(20)], range(0, 300, 5), [], []
+    for node in nodes:
+        roads += [road("A", node, signal_group=0), road(node, "Z")]
+        for t in ticks:
+            vehicle = (f"{node} {t}", 1, "A", "Z")
+            then = (f"{node}Z", 20.0) if t % 60 < 30 else (f"A{node}", 500.0)
+            rows += [(*vehicle, t, f"A{node}", 490.0, None, 9.0), (*vehicle, t + 5, *then, None, 0)]
+    tables, plans = (frame(spark, "trajectories", rows), frame(spark, "road_links", roads)), []
+    most_rows = largest_task(spark, lambda: plans.extend(rows_of(infer_plans(*tables))))
+    assert most_rows <= len(nodes) * len(ticks)
+    assert_same_rows(plans, [(node, 0, 60, 0, 30, len(ticks), 1.0, True) for node in nodes])

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.operators.joins import lookup
+from roadbeat.operators.partitions import tasks_for
 from roadbeat.workspace import iterate, materialize
 
 _HOPS_PER_PASS = 8
 # Zones are drawn once a search holds so many labels for each pair and edge, and anew whenever the
 # labels have doubled since.
 _CROWDED_LABELS = 8
+# Every hop of a pass sorts a task's labels, which so take the memory of several readings each.
+_LABEL_WEIGHT = 5
 _WALK_STEPS_PER_PASS = 10
 
 
@@ -72,6 +75,7 @@ def _search(edges: DataFrame, pairs: DataFrame, origin: str = "source") -> DataF
     been tried. Targets start at infinite cost, and after each hop the labels that cost more than
     every target that they might lead to are dropped. Of a source without open labels, only the
     targets are kept. While the edges are small enough to broadcast, a whole pass is one shuffle.
+    The number of tasks follows the number of labels.
     """
 
     def end(node: str, cost: float, wanted: bool) -> Column:
@@ -89,13 +93,17 @@ def _search(edges: DataFrame, pairs: DataFrame, origin: str = "source") -> DataF
 
     def advance(labels: DataFrame, number: int) -> DataFrame:
         nonlocal crowded, offers
-        if number and (count := labels.count()) > crowded:
+        count = labels.count()
+        # The first pass starts from the bare ends, and adds about a label to each in every hop.
+        tasks = tasks_for(labels, _LABEL_WEIGHT, count if number else count * _HOPS_PER_PASS)
+        if number and count > crowded:
             zones, crowded = _zones(edges, seed=number), 2 * count
             labels = lookup(labels.drop("zone"), zones, "node", "left").fillna(0, "zone")
             zoned = lookup(edges, zones.toDF("head", "head_zone"), "head")
             offers = _offers(materialize(zoned, "edges"), has_targets=True)
         for _ in range(_HOPS_PER_PASS):
-            best = offers(labels).repartition("source").groupBy("source", "node").agg(*merged)
+            offered = offers(labels).repartition(tasks, "source")
+            best = offered.groupBy("source", "node").agg(*merged)
             labels = best.withColumn("limit", limit).where("label.cost <= limit")
         searching = labels.withColumn("searching", F.bool_or("label.open").over(whole))
         return searching.where("wanted OR searching").drop("searching", "limit")

@@ -8,6 +8,7 @@ from roadbeat.functions.readings import is_congested, is_finite, usable
 from roadbeat.functions.times import MINUTE
 from roadbeat.operators.joins import lookup
 from roadbeat.operators.link_stats import link_moments, mean_speed, road_minutes, road_observations
+from roadbeat.operators.partitions import tasks_for
 from roadbeat.operators.quantiles import histogram, median
 from roadbeat.operators.sequences import look_around, runs
 from roadbeat.sources.tables import read_table, read_tables
@@ -27,7 +28,8 @@ def trailing_speed(stats: DataFrame, seconds: int) -> DataFrame:
 
     moments = link_moments(stats, usable("vspeed"))
     moments = moments.withColumn("second", F.unix_seconds("event_time"))
-    return look_around(moments, ["link"], "second", trailing, back=seconds).select(
+    tasks = tasks_for(stats)
+    return look_around(moments, ["link"], "second", trailing, back=seconds, tasks=tasks).select(
         "link", "event_time", "vcount", "rolling_count", "rolling_speed"
     )
 

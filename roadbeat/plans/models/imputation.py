@@ -7,6 +7,7 @@ from roadbeat.catalog import job
 from roadbeat.functions.readings import usable
 from roadbeat.functions.times import parse_bound
 from roadbeat.operators.columns import timed
+from roadbeat.operators.partitions import tasks_for
 from roadbeat.operators.sequences import look_around
 from roadbeat.operators.trajectories import on_roads
 from roadbeat.plans.models.fitting import Features, fit_line
@@ -20,8 +21,11 @@ _REACH_SECONDS = 20
 # A speed above this multiple of free flow comes from a faulty reading.
 _TOP_RATIO = 1.5
 
+# A reading is sorted in both directions, the second time along with its neighbours.
+_READING_WEIGHT = 2
 
-def _with_motion(readings: DataFrame) -> DataFrame:
+
+def _with_motion(readings: DataFrame, tasks: int) -> DataFrame:
     """Add the ``inbound`` and ``outbound`` speed of each reading's vehicle, in one shuffle.
 
     Of the readings with a place that a vehicle has in one second, the one stored last counts.
@@ -47,7 +51,8 @@ def _with_motion(readings: DataFrame) -> DataFrame:
     # Readings without a name have no neighbours, and need not meet in one task.
     keyed = readings.withColumn("loner", F.when(F.isnull("name"), F.col("doc_id")))
     reach = {"back": _REACH_SECONDS, "ahead": _REACH_SECONDS}
-    return look_around(keyed, ["name", "loner"], "second", neighbours, **reach).withColumns(
+    placed = look_around(keyed, ["name", "loner"], "second", neighbours, **reach, tasks=tasks)
+    return placed.withColumns(
         {
             "inbound": _speed_between(F.col("before"), F.col("here")),
             "outbound": _speed_between(F.col("here"), F.col("after")),
@@ -94,8 +99,9 @@ def fill_speeds(raw: DataFrame, roads: DataFrame, cutoff: str) -> DataFrame:
     readings = timed(on_roads(raw, roads, "from_node", "to_node", "length", "free_flow_speed"))
     readings = readings.withColumn("second", F.unix_seconds("event_time"))
     second, boundary = F.col("second"), int(parse_bound(cutoff).timestamp())
-    training = _with_motion(readings.where(second < boundary + _REACH_SECONDS))
-    later = _with_motion(readings.where(second >= boundary - _REACH_SECONDS))
+    tasks = tasks_for(raw, _READING_WEIGHT)
+    training = _with_motion(readings.where(second < boundary + _REACH_SECONDS), tasks)
+    later = _with_motion(readings.where(second >= boundary - _REACH_SECONDS), tasks)
 
     speed = usable("speed").cast("double")
     plausible = speed <= _TOP_RATIO * F.col("free_flow_speed")

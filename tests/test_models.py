@@ -7,9 +7,19 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same_rows, frame, moment, road, rows_of, sql_rows, time_text
+from support import (
+    assert_same_rows,
+    frame,
+    largest_task,
+    moment,
+    road,
+    rows_of,
+    sql_rows,
+    time_text,
+)
 
 from roadbeat.functions.times import parse_bound, parse_time
+from roadbeat.operators import partitions
 from roadbeat.plans.models import fitting, imputation, link_forecasts, link_kinds, trip_times
 from roadbeat.sources.tables import read_tables
 
@@ -208,3 +218,19 @@ def test_every_link_lies_nearest_to_its_own_kind(spark, data):
     assert list(centres.index) == [0, 1, 2, 3] and centres.speed_ratio.is_monotonic_increasing
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert (distances[found.index, found.cluster] <= distances.min(axis=1) + 0.02).all()
+
+
+def test_imputing_gives_no_task_more_than_its_share_of_the_readings(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1_000, raising=False)
+    fields = [
+        (str(name), "A", "B", time_text(start + 5 * step), "AB", 50.0 * step, None, 10.0)
+        for name, start, step in itertools.product(range(200), (100, 4000), range(10))
+    ]
+    raw = frame(spark, "raw_positions", [(n, moment(0), *row) for n, row in enumerate(fields)])
+    roads, estimates = frame(spark, "road_links", [road("A", "B")]), []
+
+    def impute():
+        estimates.extend(imputation.fill_speeds(raw, roads, imputation.DEFAULT_CUTOFF).collect())
+
+    assert largest_task(spark, impute) <= 1_000
+    assert [row.estimate for row in estimates] == pytest.approx([10.0] * 2_000)

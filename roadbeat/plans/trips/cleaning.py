@@ -7,8 +7,9 @@ from roadbeat.catalog import job
 from roadbeat.functions.readings import finite, is_usable
 from roadbeat.functions.times import MINUTE, floor_to
 from roadbeat.operators.joins import lookup
+from roadbeat.operators.partitions import tasks_for
 from roadbeat.operators.positions import on_network
-from roadbeat.operators.sequences import with_previous, with_recent
+from roadbeat.operators.sequences import slice_of, with_previous, with_recent
 from roadbeat.operators.trajectories import place_readings
 from roadbeat.schemas import TICK_SECONDS
 from roadbeat.sources.tables import read_table, read_tables
@@ -22,11 +23,14 @@ def find_faults(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     """
     road_columns = ("link", "from_node", "to_node", "length", "free_flow_speed")
     rows = lookup(on_network(trajectories), roads.select(*road_columns), "link", "left")
+    # One shuffle serves both the ticks and their order, and nothing is sorted ahead of it.
+    rows = rows.withColumn("slice", slice_of("t"))
+    rows = rows.repartition(tasks_for(trajectories), "name", "slice")
     content = F.struct("dn", "orig", "dest", "link", "x", "s", "v")
     x, on_road = finite("x"), F.isnotnull("length")
     bad_speed = F.isnull("v") | ~is_usable("v") | (F.col("v") > 2 * F.col("free_flow_speed"))
     ticks = (
-        rows.groupBy("name", "t")
+        rows.groupBy("name", "slice", "t")
         .agg(
             (F.min(content) != F.max(content)).alias("conflict"),
             F.bool_or(~on_road).alias("unknown_link"),
@@ -42,7 +46,8 @@ def find_faults(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     faults["backwards"] = F.col("trusted") & same_link & (here["x"] < before["x"])
     faults["jump"] = F.col("trusted") & ~same_link & (here["from_node"] != before["to_node"])
     has_fault = F.greatest(*faults.values())
-    faulty = with_previous(ticks, ["name", "trusted"], "t", ["place"], keep=has_fault)
+    keys = ["name", "trusted"]
+    faulty = with_previous(ticks, keys, "t", ["place"], keep=has_fault, slices=F.col("slice"))
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items())))
     return faulty.select("name", "t", F.explode(found).alias("fault"))
 
@@ -51,8 +56,8 @@ def fill_gaps(
     trajectories: DataFrame, max_gap: int = MINUTE, step: int = TICK_SECONDS
 ) -> DataFrame:
     """Each vehicle's place on the tick grid, interpolated where it missed ticks on one link."""
-    places = place_readings(trajectories)
-    readings = with_recent(places, ["name"], "t", ["t", "link", "x"], reach=max_gap)
+    places, tasks = place_readings(trajectories), tasks_for(trajectories)
+    readings = with_recent(places, ["name"], "t", ["t", "link", "x"], reach=max_gap, tasks=tasks)
     t, earlier_t, earlier_x = F.col("t"), F.col("previous.t"), F.col("previous.x")
     bridged = F.col("link") == F.col("previous.link")
     # Every reading supplies the ticks after the one before it, up to and including its own.

@@ -7,9 +7,11 @@ from roadbeat.catalog import job
 from roadbeat.functions.readings import is_usable
 from roadbeat.operators.demand import planned_vehicles
 from roadbeat.operators.joins import lookup
+from roadbeat.operators.partitions import tasks_for
 from roadbeat.operators.trajectories import on_roads
 from roadbeat.plans.network.routing import shortest_paths
 from roadbeat.schemas import TICK_SECONDS
+from roadbeat.session import setting
 from roadbeat.sources.tables import read_tables
 from roadbeat.workspace import iterate, materialize
 
@@ -23,9 +25,12 @@ _FEWEST_PASSAGES = 0.01
 SEED_WEIGHT = 0.005
 TOLERANCE = 0.01
 
-MAX_BROADCAST_LINKS = 200_000
+# Every step broadcasts anew, and a fit takes over a hundred steps.
+MAX_BROADCAST_LINKS = 5_000
+
+# With this off, a join on block and link accepts tables that are divided by block alone.
+_JOIN_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
-_USES_PER_TASK = 500_000
 _STEPS_PER_PASS = 10
 _PASSES_WITH_MOMENTUM = 30
 # An upper bound, with a margin, on how much a change of the pulls changes the gaps.
@@ -62,47 +67,58 @@ def fit_to_counts(
     logarithms. What is left of that difference, over ``SEED_WEIGHT``, bounds the error of the
     trips. Only links in ``counts`` take part, which allows for uncounted ones.
 
-    The routes are divided among tasks once. The pulls are broadcast to them if there are at most
-    ``max_broadcast_links``, and a step then shuffles only each task's loads. Beyond that they are
-    joined, and adaptive execution splits a busy link.
+    The routes are divided into blocks once, and stay where they are. Each block has its own copy of
+    the pulls of its links, so a step shuffles one row per block and link, however busy the link.
+    Only up to ``max_broadcast_links`` are the pulls broadcast, and so pass through Spark's driver.
     """
     uses = routes.select("orig", "dest", "seed", F.explode("path").alias("link"))
-    uses = materialize(lookup(uses, counts, "link"), "route-links")
+    uses = materialize(lookup(uses, counts.hint("shuffle_hash"), "link"), "route-links")
     loads = uses.groupBy("link", "passages").agg(F.sum("seed").alias("load"))
     scale, links = loads.agg(F.try_divide(F.sum("passages"), F.sum("load")), F.count("*")).first()
-    uses = (
-        uses.withColumn("seed", F.col("seed") * (scale or 1.0))
-        .repartition(uses.count() // _USES_PER_TASK + 1, "orig", "dest")
-        .sortWithinPartitions("orig", "dest")
+    tasks = tasks_for(uses)
+    # The routes of an origin share many links, which then need few copies.
+    blocks = uses.repartitionByRange(tasks, "orig", "dest").withColumns(
+        {"block": F.spark_partition_id(), "seed": F.col("seed") * (scale or 1.0)}
     )
-    trips = F.col("seed") * F.exp(F.avg("pull").over(Window.partitionBy("orig", "dest")))
-    miss = F.log(F.max("passages") / F.sum("trips")).alias("miss")
-    per_link = F.max("pull").alias("pull"), F.max("move").alias("move"), miss
+    blocks, pair = materialize(blocks, "route-blocks"), ("block", "orig", "dest")
+    uses = blocks.repartition(tasks, "block").sortWithinPartitions(*pair)
+    trips = F.col("seed") * F.exp(F.avg("pull").over(Window.partitionBy(*pair)))
+    per_copy = [F.max(name).alias(name) for name in ("pull", "move", "passages")]
+    miss = F.log(F.col("passages") / F.sum("load").over(Window.partitionBy("link")))
     gap = F.col("miss") - SEED_WEIGHT * F.col("pull")
 
-    def with_trips(pulls: DataFrame) -> DataFrame:
-        pulls = pulls.select("link", "pull", "move")
-        pulls = F.broadcast(pulls) if links <= max_broadcast_links else pulls
-        return lookup(uses, pulls, "link").withColumn("trips", trips)
+    def with_pulls(rows: DataFrame, pulls: DataFrame, *columns: str) -> DataFrame:
+        pulls = pulls.selectExpr("block AS _block", "link AS _link", *columns)
+        if links <= max_broadcast_links:
+            pulls = F.broadcast(pulls)
+        else:
+            # Without the hint, Spark would broadcast in every step while one step's pulls fit.
+            pulls = pulls.repartition(tasks, "_block").hint("shuffle_hash")
+        return rows.join(pulls, F.expr("block = _block AND link <=> _link"))
 
     def advance(pulls: DataFrame, number: int) -> DataFrame:
         stride, momentum = step_sizes(number)
         move = stride * gap + momentum * F.col("move")
         step = {"pull": F.col("pull") + move, "move": move, "gap": gap}
         for _ in range(_STEPS_PER_PASS):
-            pulls = with_trips(pulls).groupBy("link").agg(*per_link).withColumns(step)
+            loaded = with_pulls(uses, pulls, "pull", "move").withColumn("trips", trips)
+            copies = loaded.groupBy("block", "link").agg(*per_copy, F.sum("trips").alias("load"))
+            pulls = copies.withColumn("miss", miss).withColumns(step)
         return pulls
 
-    start = loads.select("link", F.lit(0.0).alias("pull"), F.lit(0.0).alias("move"))
-    uses.persist()
+    at_rest = dict.fromkeys(("pull", "move"), F.lit(0.0))
+    start = blocks.select("block", "link").distinct().withColumns(at_rest)
     try:
-        pulls = iterate(start, advance, F.abs("gap") > SEED_WEIGHT * tolerance, "link-pulls")
+        # Spark knows how a cached table is divided only once it is filled.
+        uses.persist().count()
+        with setting(uses.sparkSession, _JOIN_BY_ALL_KEYS, "false"):
+            pulls = iterate(start, advance, F.abs("gap") > SEED_WEIGHT * tolerance, "link-pulls")
     finally:
         uses.unpersist()
     # The gap was measured before the last move, so that move is taken back.
     measured = pulls.withColumn("pull", F.col("pull") - F.col("move"))
     return (
-        lookup(uses, measured.select("link", "pull", "miss"), "link")
+        with_pulls(blocks, measured, "pull", "miss")
         .groupBy("orig", "dest", "seed")
         .agg(
             (F.col("seed") * F.exp(F.avg("pull"))).alias("trips"),

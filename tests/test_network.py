@@ -250,6 +250,28 @@ def test_contradictory_counts_have_one_optimum_that_more_steps_do_not_move(spark
     assert found == pytest.approx(dict(zip(paths, trips)), rel=0.01)
 
 
+def test_the_steps_of_a_fit_on_a_large_network_broadcast_nothing(spark, monkeypatch, capsys):
+    names = F.col("id").cast("string")
+    pairs = spark.range(6_000).select(names.alias("orig"), names.alias("dest"))
+    routes = pairs.withColumns({"seed": F.lit(1.0), "path": F.array("orig")})
+    counts = spark.range(6_000).select(names.alias("link"), F.lit(3.0).alias("passages"))
+
+    def explained(state, advance, while_any, label):
+        def run(rows, number):
+            pulls = advance(rows, number)
+            pulls.collect()
+            pulls.explain()
+            return pulls
+
+        return workspace.iterate(state, run, while_any, label)
+
+    monkeypatch.setattr(demand_estimation, "iterate", explained)
+    fitted = demand_estimation.fit_to_counts(routes, counts)
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
+    assert [row.trips for row in fitted.collect()] == pytest.approx([3.0] * 6_000)
+
+
 @pytest.mark.parametrize(("links", "pairs"), [(1, 1), (5, 3), (5, 40), (60, 20), (60, 200)])
 def test_the_fit_settles_in_few_steps_on_wildly_contradictory_counts(links, pairs):
     weight, draw = demand_estimation.SEED_WEIGHT, np.random.default_rng(0)

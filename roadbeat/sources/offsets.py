@@ -34,9 +34,19 @@ class Span(NamedTuple):
 
 
 def offset_of(offsets: Offsets) -> Column:
-    """The offset given for a message's partition, or null."""
-    table = F.from_json(F.lit(json.dumps(offsets)), "MAP<STRING, BIGINT>")
-    return F.try_element_at(table, F.col("msg_partition").cast("string"))
+    """The offset given for a message's partition, or null.
+
+    Spark searches a map entry by entry, so the partitions are put into buckets of about one.
+    """
+    buckets = [[] for _ in range(len(offsets) or 1)]
+    for entry in offsets.items():
+        buckets[entry[0] % len(buckets)].append(entry)
+    table = F.from_json(F.lit(json.dumps(buckets)), "ARRAY<ARRAY<ARRAY<BIGINT>>>")
+    partition = F.col("msg_partition")
+    bucket = F.get(table, F.pmod(partition, len(buckets)).cast("int"))
+    # The lambda also keeps the filters below out of whole-stage code, where their many bounds
+    # would make one method too long for the JVM to compile.
+    return F.get(F.filter(bucket, lambda entry: entry[0] == partition), 0)[1]
 
 
 def _by_offset(offsets: Offsets) -> Iterator[list[int]]:

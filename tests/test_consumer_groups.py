@@ -1,6 +1,7 @@
 """Batch and streaming consumers of a group share one position, at a steady cost."""
 
 import queue
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -21,7 +22,14 @@ from roadbeat.plans.feed.consuming import (
     hand_over_consumer_group,
 )
 from roadbeat.sources import topics
-from roadbeat.sources.offsets import Span, at_or_after, before, collect_spans, spans_in_rows
+from roadbeat.sources.offsets import (
+    Span,
+    at_or_after,
+    before,
+    collect_spans,
+    offset_of,
+    spans_in_rows,
+)
 from roadbeat.sources.progress import ProgressLog
 from roadbeat.sources.topics import FolderTopic, KafkaTopic
 from roadbeat.streaming.batches import finish
@@ -198,3 +206,27 @@ def test_a_torn_record_leaves_the_one_before_it(spark, tmp_path, rest):
         log.add({"number": number})
     (tmp_path / "0.json").write_bytes(rest)
     assert log.latest() == {"number": 3}
+
+
+def test_offsets_are_found_for_partitions_with_any_numbers(spark):
+    offsets = {0: 7, 4: 2**40, -4: -1, 2**35: 0}
+    numbers = [(number,) for number in (*offsets, 8, 1, None)]
+    messages = spark.createDataFrame(numbers, "msg_partition BIGINT")
+    found = messages.select("msg_partition", offset_of(offsets), offset_of({})).collect()
+    assert found == [(number, offsets.get(number), None) for (number,) in numbers]
+
+
+def test_filters_on_many_partitions_reach_the_scan_in_code_that_the_jvm_compiles(
+    spark, tmp_path, capsys
+):
+    rows = spark.range(1_200).selectExpr("id % 120 AS msg_partition", "id AS msg_offset")
+    rows.write.parquet(f"{tmp_path}/topic")
+    starts, ends = ({number: first + number for number in range(120)} for first in (120, 600))
+    unread = spark.read.parquet(f"{tmp_path}/topic").where(at_or_after(starts) & before(ends))
+    unread.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # HotSpot leaves a longer method to its interpreter.
+    assert max(map(int, sizes)) <= 8_000
+    unread.explain("formatted")
+    assert "GreaterThanOrEqual(msg_offset,120)" in capsys.readouterr().out
+    assert sorted(row.msg_offset for row in unread.collect()) == list(range(120, 600))

@@ -20,6 +20,12 @@ _END_FIELD, _END_MARK = "_end", f"_{uuid.uuid4().hex[:16]}"
 # Put after a key, this hands the key's value on to one that the parser skips.
 _SIDING = f'true,"{_END_MARK}":'
 
+# Values that can be read as they stand: texts without escapes, and decimals without an exponent.
+# A text is captured with its opening quote, which tells an empty one from null.
+_PLAIN_TEXT = r'(?:("[^"\\\x00-\x1f]*+)"|null)'
+_PLAIN_NUMBER = r"(?:(-?(?:0|[1-9][0-9]{0,14}+)(?:\.[0-9]{1,20}+)?)|null)"
+_BLANKS = r"[ \t\r\n]*+"
+
 
 def encode_position() -> Column:
     """The eight position fields of a row as a JSON object in UTF-8, nulls included."""
@@ -100,6 +106,37 @@ def as_float(field: Column) -> Column:
     return F.when(~castable_non_number, F.try_variant_get(field, "$", "float"))
 
 
+def plain_values(payload: Column) -> Column:
+    """The values of a payload that holds just the position fields, in order and plainly written.
+
+    One pattern checks and cuts up such a payload, at a fraction of the cost of
+    :func:`position_object`. Test the result with :func:`is_plain` and read it with
+    :func:`plain_field`.
+    """
+    members = f",{_BLANKS}".join(
+        f'"{name}":{_BLANKS}{_PLAIN_NUMBER if name in NUMBER_FIELDS else _PLAIN_TEXT}'
+        for name in POSITION_FIELDS
+    )
+    # The closing brace is captured last, and so only if all before it matched.
+    pattern = rf"(?s)\A(?:\{{{members}(\}}{_BLANKS}\z)|.*)"
+    groups = "\x01".join(f"${number + 1}" for number in range(len(POSITION_FIELDS) + 1))
+    return F.split(F.regexp_replace(payload_text(payload), pattern, groups), "\x01")
+
+
+def is_plain(values: Column) -> Column:
+    """Whether :func:`plain_values` could read the payload."""
+    return F.coalesce(values[len(POSITION_FIELDS)] != "", F.lit(False))
+
+
+def plain_field(values: Column, name: str) -> Column:
+    """One of the plain values, just as :func:`as_text` or :func:`as_float` would give it."""
+    value = values[POSITION_FIELDS.index(name)]
+    if name not in NUMBER_FIELDS:
+        return F.when(value != "", F.substr(value, F.lit(2)))
+    # Adding zero takes the sign off a negative zero, which a decimal does not have.
+    return F.when(value != "", value.cast("float") + F.lit(0).cast("float"))
+
+
 def holds_value(field: Column) -> Column:
     """Whether a variant is present and is not JSON null."""
     return field.isNotNull() & ~F.is_variant_null(field)

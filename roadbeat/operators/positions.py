@@ -3,10 +3,18 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.functions.payloads import as_float, as_text, encode_position, position_object
+from roadbeat.functions.payloads import (
+    as_float,
+    as_text,
+    encode_position,
+    is_plain,
+    plain_field,
+    plain_values,
+    position_object,
+)
 from roadbeat.functions.readings import has_departed
 from roadbeat.functions.times import format_time
 from roadbeat.operators.columns import computed_once, require_columns
@@ -76,15 +84,25 @@ def with_payload(messages: DataFrame, fields: Sequence[str] = POSITION_FIELDS) -
 
 def flatten(parsed: DataFrame) -> DataFrame:
     """Lift the fields of ``payload`` to typed columns of their own."""
-    payload = F.col("payload")
-    return parsed.withColumns(
-        {
-            name: (as_float if name in NUMBER_FIELDS else as_text)(payload[name])
-            for name in parsed.schema["payload"].dataType.names
-        }
-    ).drop("payload")
+    names = parsed.schema["payload"].dataType.names
+    return parsed.withColumns({name: _parsed_field(name) for name in names}).drop("payload")
+
+
+def _parsed_field(name: str) -> Column:
+    return (as_float if name in NUMBER_FIELDS else as_text)(F.col("payload")[name])
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = POSITION_FIELDS) -> DataFrame:
-    """Add position fields to each message; they are all null if it is no JSON object."""
-    return flatten(with_payload(messages, fields))
+    """Add position fields to each message; they are all null if it is no JSON object.
+
+    Plainly written payloads are cut up by a pattern, and all others go to the JSON parser.
+    """
+    values, plain = F.col("_values"), is_plain(F.col("_values"))
+    cut = messages.withColumn("_values", plain_values(F.col("value")))
+    parsed = computed_once(cut, "payload", F.when(~plain, position_object(F.col("value"), fields)))
+    return parsed.withColumns(
+        {
+            name: F.when(plain, plain_field(values, name)).otherwise(_parsed_field(name))
+            for name in fields
+        }
+    ).drop("_values", "payload")

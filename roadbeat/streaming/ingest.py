@@ -1,6 +1,7 @@
 """Streaming the position topic into the raw store and the statistics store."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -160,17 +161,21 @@ def start_ingest(
         )
 
     counter, untied = MessageCounter(spark, to.checkpoint), to.folders
+    # Reading three columns of a stored batch costs less than caching all of it.
+    reads_back = isinstance(to.raw, ParquetStore) and not preview
 
     def fan_out(batch: DataFrame, batch_id: int) -> int:
         while untied:
             tie_to_checkpoint(spark, untied.pop().path, to.checkpoint)
         if compactor:
             compactor.note_batch(batch_id)
-        with cached(batch), counter.counting(batch, batch_id, "doc_id.broker_ts") as counted:
+        kept = nullcontext() if reads_back else cached(batch)
+        with kept, counter.counting(batch, batch_id, "doc_id.broker_ts") as counted:
             if preview:
                 preview(preview_of(batch))
             append_raw(counted, to.raw, batch_id)
-            append_statistics(batch, to.stats, batch_id)
+            stored = to.raw.read_batch(batch.sparkSession, batch_id) if reads_back else batch
+            append_statistics(stored, to.stats, batch_id)
         return counter.tally().messages
 
     positions = positions_of(drop_resends(messages, resend_seconds))

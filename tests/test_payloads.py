@@ -6,11 +6,12 @@ import random
 from pyspark.sql import functions as F
 from support import NAN, add_rows, as_messages, assert_same_rows, frame, moment, rows_of
 
-from roadbeat.functions.payloads import any_json, is_json, payload_text
-from roadbeat.operators.positions import decode, with_payload
+from roadbeat.functions.payloads import any_json, is_json, is_plain, payload_text, plain_values
+from roadbeat.operators.positions import decode, flatten, with_payload
 from roadbeat.plans.feed.consuming import describe_messages
 from roadbeat.plans.feed.validation import judge_messages, profile_fields, quarantine_messages
 from roadbeat.plans.stages.ingest_stages import json_decode_dynamic
+from roadbeat.schemas import NUMBER_FIELDS, POSITION_FIELDS
 
 NOT_JSON = [
     None,
@@ -199,3 +200,29 @@ def test_decoding_leaves_the_settings_of_the_session_alone(spark, tmp_path):
     messages = session.read.parquet(f"{data_dir}/position_messages.parquet")
     assert in_order(decode(messages), "link") == [("A",)]
     assert session.conf.getAll == settings
+
+
+def test_plain_payloads_skip_the_parser_and_decode_just_as_it_would(spark):
+    chance = random.Random(0)
+    texts = ['"a"', '""', "null", '"null"', '" 車🚗 "', '"$1"', '"INF"', '"{[,:}"', '"\x7f "']
+    numbers = ["0", "-0", "-0.0", "null", "16777217", "1.00000005960464477539", "-13.9"]
+    numbers += [repr(chance.uniform(1, 2000)) for _ in range(200)]
+    odd = ['"\\n"', '"\x01"', '"1"', "7", "01", "1.", "1e3", "NaN", "true", "[1]", "9" * 40, ""]
+
+    def payload(spoiled=None):
+        values = {
+            name: chance.choice(odd if name == spoiled else numbers if is_number else texts)
+            for name in POSITION_FIELDS
+            for is_number in [name in NUMBER_FIELDS]
+        }
+        blank = chance.choice(["", " ", "\r\n\t"])
+        return "{" + f",{blank}".join(f'"{key}":{blank}{it}' for key, it in values.items()) + "}"
+
+    plain = [payload() for _ in range(500)]
+    others = [payload(name) for name in POSITION_FIELDS * 60]
+    others += [plain[0] + end for end in ("\n", "x", "}", plain[0])]
+    others += [plain[0][:-1], "\x01".join("123456789"), *NOT_JSON]
+    messages = messages_of(spark, plain + others)
+    assert all(it for (it,) in in_order(messages, is_plain(plain_values(F.col("value"))))[:500])
+    parsed = in_order(flatten(with_payload(messages)), *POSITION_FIELDS)
+    assert list(map(repr, in_order(decode(messages), *POSITION_FIELDS))) == list(map(repr, parsed))

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -87,11 +88,17 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 
 def add_rows(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> str:
-    """Add a file to a table of a data folder, and return the data folder."""
+    """Add a file to a table of a data folder, and return the data folder.
+
+    Streams take files in order of age, so each is dated at least a second after the one before.
+    """
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    earlier = [path.stat().st_mtime for path in folder.iterdir()]
+    file = folder / f"part-{len(earlier)}.parquet"
     pq.write_table(_arrow(pa.schema(SCHEMAS[table]), rows), file)
+    written = max(file.stat().st_mtime, max(earlier, default=0) + 1)
+    os.utime(file, (written, written))
     return str(data_dir)
 
 

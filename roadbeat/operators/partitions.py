Find the leaders in following_conflicts with one sort

Symptom: following_conflicts wrote 726 MB of shuffle and read 828 MB for 31 MB of input (5.0 million readings).
Evidence: Five shuffles, 574 MB in all, went into finding the vehicle ahead: every link was cut into stretches, however few vehicles it held, and the leaders were joined back to the readings.
Fix: Sort the readings of a link and time once and take the leader from the next row. The pass that counted the input now also finds the links and times too crowded for one task; only those are still cut and joined.
Effect: at 1 GB of input CPU 1162 -> 516 s, shuffle 8.59 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.63 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 126 MB; at 6 GB of input CPU 4874 -> 3468 s, shuffle 54.85 -> 23.93 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.80 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 937 -> 650 s, shuffle 8.33 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # So many readings can be sorted in about a hundred megabytes.
 ROWS_PER_TASK = 500_000
@@ -10,6 +11,12 @@ ROWS_PER_TASK = 500_000
 # An idle core is only given a task of at least this share of a full one.
 _SMALLEST_SHARE = 1 / 32
 
+# A key is crowded if it would take up more than this share of a full task.
+_CROWDED_SHARE = 1 / 8
+
+# Keys are counted in so many groups, so that the counts stay small however many keys there are.
+_KEY_GROUPS = 8192
+
 
 def core_count(rows: DataFrame) -> int:
     """How many tasks the session of ``rows`` can run at once."""
@@ -37,3 +44,16 @@ def tasks_for(rows: DataFrame, weight: float = 1, count: int | None = None) -> i
     """
     full_tasks = weight * (rows.count() if count is None else count) / ROWS_PER_TASK
     return math.ceil(max(1, full_tasks, min(core_count(rows), full_tasks / _SMALLEST_SHARE)))
+
+
+def count_and_find_crowds(rows: DataFrame, *keys: str) -> tuple[int, Column]:
+    """The number of rows, and a filter for those of crowded keys, from one pass over the rows.
+
+    The filter passes a key whole or not at all. It also passes the keys that happen to be counted
+    in the same group as a crowded one.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS))
+    sizes = dict(rows.groupBy(group).count().collect())
+    count = sum(sizes.values())
+    limit = count / _KEY_GROUPS + _CROWDED_SHARE * ROWS_PER_TASK
+    return count, group.isin([number for number, size in sizes.items() if size > limit])

@@ -56,8 +56,18 @@ def with_following(
     *,
     keep: Column | None = None,
     slices: Column | None = None,
+    small_keys: bool = False,
 ) -> DataFrame:
-    """Like :func:`with_previous`, but adds ``following``, taken from the row after."""
+    """Like :func:`with_previous`, but adds ``following``, taken from the row after.
+
+    With ``small_keys`` the caller vouches that every key fits a task. Keys are then not cut, which
+    saves the second shuffle, and ``order`` may have ties, which go by ``columns``.
+    """
+    if small_keys:
+        ranking = dict.fromkeys([order, *columns])
+        backwards = Window.partitionBy(*keys).orderBy(*map(F.desc, ranking))
+        paired = rows.withColumn("following", F.lag(F.struct(*columns)).over(backwards))
+        return paired if keep is None else paired.where(keep)
     return _with_neighbour(rows, keys, F.desc(order), columns, "following", keep, slices, order)
 
 

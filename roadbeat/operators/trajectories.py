@@ -15,12 +15,15 @@ def on_roads(rows: DataFrame, roads: DataFrame, *road_columns: str) -> DataFrame
     return lookup(rows, roads.select("link", *road_columns), "link")
 
 
-def sole_readings(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per vehicle and ``t``, leaving out those whose rows disagree in ``columns``."""
+def sole_readings(rows: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
+    """One row per vehicle and ``t``, leaving out those whose rows disagree in ``columns``.
+
+    The rows are counted first, unless ``tasks`` says how many are to share the work.
+    """
     reading = F.struct(*columns)
     # Structs are aggregated by sorting. Ahead of the shuffle, that would sort a whole file split.
     return (
-        rows.repartition(tasks_for(rows), "name", "t")
+        rows.repartition(tasks or tasks_for(rows), "name", "t")
         .groupBy("name", "t")
         .agg(F.min(reading).alias("_lowest"), F.max(reading).alias("_highest"))
         .where(F.col("_lowest") == F.col("_highest"))

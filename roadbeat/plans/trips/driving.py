@@ -1,12 +1,12 @@
 """How vehicles drive: stops, near collisions, speeding and hard braking."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.catalog import job
 from roadbeat.functions.readings import STANDING_SPEED, has_departed, is_finite, is_usable
 from roadbeat.operators.joins import lookup
-from roadbeat.operators.partitions import tasks_for
+from roadbeat.operators.partitions import count_and_find_crowds, tasks_for
 from roadbeat.operators.sequences import (
     magnitude_slice,
     runs,
@@ -50,17 +50,18 @@ def closest_approaches(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     """Per vehicle and link, the smallest gap and time to collision with the vehicle ahead.
 
     The occupied spots of a link are put in order, so each vehicle meets only its own leader: the
-    slowest vehicle at the next spot.
+    slowest vehicle at the next spot. A link is cut into stretches only at the times when it holds
+    too many vehicles for one task.
     """
     measured = on_roads(trajectories.where(is_finite("x") & is_usable("v")), roads)
-    readings = sole_readings(measured, "link", "x", "v")
-    spots = readings.groupBy("link", "t", "x").agg(F.min("v").alias("v"))
-    is_led, stretches = F.isnotnull("following"), magnitude_slice("x")
-    leaders = with_following(spots, ["link", "t"], "x", ["x", "v"], keep=is_led, slices=stretches)
+    count, crowded = count_and_find_crowds(measured, "link", "t")
+    tasks = tasks_for(measured, count=count)
+    readings = sole_readings(measured, "link", "x", "v", tasks=tasks)
     gap = F.col("following.x") - F.col("x")
     closing_speed = F.col("v") - F.col("following.v")
     return (
-        lookup(readings, leaders.drop("v"), ["link", "t", "x"])
+        _led_on_whole_links(readings.where(~crowded).repartition(tasks, "link", "t"))
+        .unionByName(_led_across_stretches(readings.where(crowded)))
         .groupBy("name", "link")
         .agg(
             F.count("*").alias("led_readings"),
@@ -71,6 +72,24 @@ def closest_approaches(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
+def _led_on_whole_links(readings: DataFrame) -> DataFrame:
+    """The readings that have a leader, with it in ``following``; sorts each link and time whole."""
+    paired = with_following(readings, ["link", "t"], "x", ["x", "v"], small_keys=True)
+    # Only the fastest vehicle at a spot is next to the leader. It passes that on to the others.
+    ahead = F.when(F.col("following.x") > F.col("x"), F.col("following"))
+    from_front = Window.partitionBy("link", "t").orderBy(F.desc("x"), F.desc("v"))
+    leader = F.last(ahead, ignorenulls=True).over(from_front)
+    return paired.withColumn("following", leader).where(F.isnotnull("following"))
+
+
+def _led_across_stretches(readings: DataFrame) -> DataFrame:
+    """The same in more shuffles, which share out any number of vehicles on a link or a spot."""
+    spots = readings.groupBy("link", "t", "x").agg(F.min("v").alias("v"))
+    is_led, stretches = F.isnotnull("following"), magnitude_slice("x")
+    leaders = with_following(spots, ["link", "t"], "x", ["x", "v"], keep=is_led, slices=stretches)
+    return lookup(readings, leaders.drop("v"), ["link", "t", "x"])
+
+
 def risky_driving(trajectories: DataFrame, roads: DataFrame) -> DataFrame:
     """How often each vehicle speeds, brakes hard and follows closely."""
     measured = on_roads(trajectories.where(is_usable("v")), roads, "free_flow_speed")

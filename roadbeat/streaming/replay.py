@@ -3,8 +3,9 @@
 import math
 import uuid
 from datetime import UTC, datetime
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,13 +16,19 @@ from roadbeat.operators.positions import publishable, stamp
 from roadbeat.operators.sequences import slice_of
 from roadbeat.plans.feed.publishing import DEFAULT_START, published_positions
 from roadbeat.schemas import MESSAGE_SCHEMA, RUN_SECONDS, TICK_SECONDS
-from roadbeat.sources.folders import is_complete, matching_paths
+from roadbeat.sources.folders import exists, is_complete, matching_paths
 from roadbeat.sources.stores import write_divided
 from roadbeat.sources.tables import no_rows, read_table, stream_files
 from roadbeat.sources.topics import FolderTopic, Topic
 from roadbeat.streaming.batches import finish, start_batches
 from roadbeat.workspace import output_folder
 
+_FILED_SCHEMA = "tick BIGINT, value BINARY"
+
+# Where the size of a batch depends on the run, the largest possible one is filed in so many slots.
+# Only a slot in which one batch ends and the next begins is read twice.
+_SLOTS_PER_BATCH = 16
+
 
 def start_replay(
     trajectories: DataFrame,
@@ -30,48 +37,71 @@ def start_replay(
     start: str | None = None,
     *,
     ticks_per_batch: int = 1,
+    batches: int | None = None,
     interval: float | None = TICK_SECONDS,
     step: int = TICK_SECONDS,
     duration: int = RUN_SECONDS,
 ) -> StreamingQuery:
     """Start releasing ``ticks_per_batch`` ticks every ``interval`` seconds; None means at once.
 
-    The messages are encoded once and filed under ``folder`` by the batch that will send them, so
-    a batch reads only its own and sends them from many tasks. The stream itself is just a clock
-    with one beat per batch. Starting again with the same folder carries on where it stopped,
-    and raises ``ValueError`` if ``start`` or the grid of ticks is another.
+    If ``batches`` is given, a batch instead gets so many ticks that the run takes about that many.
+
+    The messages are encoded once and filed under ``folder`` in slots of time, so a batch reads
+    only its own slots and sends them from many tasks. The stream itself is just a clock with one
+    beat per batch. Starting again with the same folder carries on where it stopped, and raises
+    ``ValueError`` if ``start``, the size of the batches or the grid of ticks is another.
     """
     spark = trajectories.sparkSession
     prepared, beats = f"{folder}/messages", f"{folder}/beats"
     moment = parse_bound(start) if start else datetime.now(UTC)
-    settings = f"start={start and moment} {ticks_per_batch=} {step=} {duration=}"
-    _hold_to(spark, settings, f"{folder}/settings")
-    if not is_complete(spark, prepared):
-        positions = publishable(trajectories, step, duration).withColumn("tick", F.col("time"))
-        messages = stamp(positions, moment).select(
-            slice_of("tick", step * ticks_per_batch).alias("slot"),
-            "tick",
-            encode_position().alias("value"),
-        )
-        write_divided(messages, prepared, "slot")
-    slots = {int(path.rpartition("=")[2]) for path in matching_paths(spark, f"{prepared}/slot=*")}
-    first, last = min(slots, default=0), max(slots, default=-1)
-    if not is_complete(spark, beats):
-        one_per_slot = spark.range(last - first + 1, numPartitions=1)
-        one_per_slot.write.mode("overwrite").option("maxRecordsPerFile", 1).parquet(beats)
+    size = f"{ticks_per_batch=}" if batches is None else f"{batches=}"
+    _hold_to(spark, f"start={start and moment} {size} {step=} {duration=}", f"{folder}/settings")
+    positions = publishable(trajectories, step, duration).withColumn("tick", F.col("time"))
+    messages = stamp(positions, moment).select("tick", encode_position().alias("value"))
+
+    slot_seconds = batch_seconds = step * ticks_per_batch
+    if batches is not None:
+        slot_seconds = step * math.ceil(duration / step / batches / _SLOTS_PER_BATCH)
+    ticks = _file_messages(messages, prepared, slot_seconds)
+    if batches is not None and ticks:
+        batch_seconds = step * math.ceil(((max(ticks) - min(ticks)) // step + 1) / batches)
+    schedule = {turn: list(own) for turn, own in groupby(ticks, lambda it: it // batch_seconds)}
+    first, last = min(schedule, default=0), max(schedule, default=-1)
+    if schedule and not is_complete(spark, beats):
+        one_per_batch = spark.range(last - first + 1, numPartitions=1)
+        one_per_batch.write.mode("overwrite").option("maxRecordsPerFile", 1).parquet(beats)
 
     replay_name = f"replay-{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
 
     def release(_: DataFrame, batch_id: int) -> None:
-        slot = first + batch_id
-        if slot in slots:
-            due = spark.read.schema("tick BIGINT, value BINARY").parquet(f"{prepared}/slot={slot}")
-            topic.publish(due.sortWithinPartitions("tick"), label=f"{replay_name}-{slot}")
+        turn = first + batch_id
+        if turn in schedule:
+            due = _filed_at(spark, prepared, slot_seconds, schedule[turn])
+            topic.publish(due.sortWithinPartitions("tick"), label=f"{replay_name}-{turn}")
 
     clock = stream_files(spark, beats, "id BIGINT", files_per_batch=1)
     return start_batches(clock, release, f"{folder}/checkpoint", interval)
 
 
+def _file_messages(messages: DataFrame, path: str, slot_seconds: int) -> list[int]:
+    """File messages by slot, unless an earlier start did, and return the filed ticks in order."""
+    spark, seen = messages.sparkSession, Observation()
+    ticks = F.collect_set("tick").alias("ticks")
+    if is_complete(spark, path) and matching_paths(spark, f"{path}/slot=*"):
+        return sorted(spark.read.schema(_FILED_SCHEMA).parquet(path).agg(ticks).first().ticks)
+    slotted = messages.observe(seen, ticks).withColumn("slot", slice_of("tick", slot_seconds))
+    write_divided(slotted, path, "slot")
+    # Spark may drop the observation from a plan that has no rows.
+    return sorted(seen.get["ticks"]) if matching_paths(spark, f"{path}/slot=*") else []
+
+
+def _filed_at(spark: SparkSession, path: str, slot_seconds: int, ticks: list[int]) -> DataFrame:
+    """The filed messages of some successive ticks."""
+    slots = sorted({tick // slot_seconds for tick in ticks})
+    filed = spark.read.schema(_FILED_SCHEMA).parquet(*(f"{path}/slot={slot}" for slot in slots))
+    return filed.where(F.col("tick").between(min(ticks), max(ticks)))
+
+
 def _hold_to(spark: SparkSession, settings: str, path: str) -> None:
     """Record the settings of a replay, or check them against those that it was begun with."""
     if not is_complete(spark, path):
@@ -84,14 +114,9 @@ def replay_in_batches(
     trajectories: DataFrame, folder: str, start: str, batches: int, interval: float | None
 ) -> DataFrame:
     """Replay a run to a topic folder in about so many batches, and return the topic's messages."""
-    first, last = publishable(trajectories).agg(F.min("time"), F.max("time")).first()
-    if first is None:
-        return no_rows(trajectories.sparkSession, MESSAGE_SCHEMA)
-    ticks = (last - first) // TICK_SECONDS + 1
-    topic = FolderTopic(f"{folder}/topic")
-    pace = {"ticks_per_batch": math.ceil(ticks / batches), "interval": interval}
-    finish(start_replay(trajectories, topic, folder, start, **pace))
-    return topic.read(trajectories.sparkSession)
+    spark, topic = trajectories.sparkSession, FolderTopic(f"{folder}/topic")
+    finish(start_replay(trajectories, topic, folder, start, batches=batches, interval=interval))
+    return topic.read(spark) if exists(spark, topic.path) else no_rows(spark, MESSAGE_SCHEMA)
 
 
 def release_log(messages: DataFrame, start: str) -> DataFrame:

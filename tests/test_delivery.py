@@ -4,7 +4,16 @@ from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from support import add_rows, as_messages, assert_same_rows, frame, moment, rows_of, sql_rows
+from support import (
+    add_rows,
+    as_messages,
+    assert_same_rows,
+    frame,
+    moment,
+    rows_of,
+    sql_rows,
+    work_of,
+)
 
 from roadbeat.plans.feed.consuming import consume_topic_resume, follow, follow_topic
 from roadbeat.plans.feed.publishing import DEFAULT_START, publish_positions
@@ -200,6 +209,41 @@ def test_a_run_without_a_vehicle_on_the_road_releases_nothing(spark, tmp_path):
     assert replay_trajectories(spark, add_rows(tmp_path, "trajectories", waiting)).isEmpty()
 
 
+def test_an_empty_replay_leaves_its_folder_fit_for_a_later_run(spark, tmp_path):
+    data_dir, out_dir = add_rows(tmp_path, "trajectories", []), f"{tmp_path}/out"
+    assert replay_trajectories(spark, data_dir, out_dir).isEmpty()
+    add_rows(tmp_path, "trajectories", [("x", 1, "A", "B", 5, "AB", 0.0, None, 1.0)])
+    log = replay_trajectories(spark, data_dir, out_dir)
+    assert_same_rows(log.select("tick", "messages"), [(5, 1)])
+
+
+def test_a_replay_reads_the_run_once(spark, tmp_path):
+    ticks = range(0, 3600, 5)
+    rows = [(name, 1, "A", "B", t, "AB", 0.0, None, 1.0) for name in "xy" for t in ticks]
+    data_dir = add_rows(tmp_path, "trajectories", rows)
+    _, records = work_of(spark, lambda: replay_trajectories(spark, data_dir))
+    # The run itself, its filed messages, one row of settings and the four beats of the clock.
+    assert records <= 2 * len(rows) + 1 + 4
+
+
+def test_the_batches_of_a_replay_follow_the_ticks_that_are_released(spark, tmp_path):
+    # Made up for the test: a short run with a pause, nulls, a repeat and rows that stay behind.
+    released = [("x", 95, "AB"), ("x", 100, None), ("x", 100, None), (None, 145, "AB")]
+    released += [("x", 245, "AB"), ("x", 290, "")]
+    withheld = [("x", 0, WAITING_LINK), *(("x", t, "AB") for t in (None, -5, 3001, 3600))]
+    rows = [(name, 1, "A", None, t, link, None, None, 1.0) for name, t, link in released + withheld]
+    assert_same_rows(
+        replay_trajectories(spark, add_rows(tmp_path, "trajectories", rows)).drop("time"),
+        [
+            (95, 1, 1, 1, 0),
+            (100, 2, 1, 3, 1),
+            (145, 1, 0, 4, 1),
+            (245, 1, 1, 5, 2),
+            (290, 1, 1, 6, 3),
+        ],
+    )
+
+
 @dataclass(frozen=True)
 class TopicThatDropsOut(FolderTopic):
     """Takes the second send but fails before confirming it."""
@@ -221,3 +265,21 @@ def test_a_replay_that_is_cut_off_releases_nothing_twice(spark, tmp_path):
     assert_same_rows(log.select("tick", "messages", "batch_no"), [(0, 2, 0), (5, 2, 1), (15, 2, 2)])
     with pytest.raises(ValueError, match="was begun with"):
         start_replay(run, FolderTopic(path), progress, "5/2/2024 10:00:00", interval=None)
+
+
+def test_a_replay_in_so_many_batches_resumes_with_the_same_ones(spark, tmp_path):
+    rows = [("x", 1, "A", "B", t, "AB", 0.0, None, 1.0) for t in range(0, 30, 5)]
+    run, path = frame(spark, "trajectories", rows), f"{tmp_path}/topic"
+
+    def replay(topic: FolderTopic, batches: int) -> None:
+        pace = {"batches": batches, "interval": None}
+        finish(start_replay(run, topic, str(tmp_path), DEFAULT_START, **pace))
+
+    with pytest.raises(StreamingQueryException, match="confirmation"):
+        replay(TopicThatDropsOut(path), 3)
+    replay(FolderTopic(path), 3)
+    log = release_log(FolderTopic(path).read(spark), DEFAULT_START)
+    expected = [(t, 1, t // 10) for t in range(0, 30, 5)]
+    assert_same_rows(log.select("tick", "messages", "batch_no"), expected)
+    with pytest.raises(ValueError, match="was begun with"):
+        replay(FolderTopic(path), 2)

@@ -65,14 +65,17 @@ def worst_delays(trajectories: DataFrame, roads: DataFrame, places: int) -> Data
     shortfall = F.greatest(1 - F.col("v") / F.col("free_flow_speed"), F.lit(0.0))
     lost = F.col("dn").cast("long") * TICK_SECONDS * shortfall
     readings = grid_readings(trajectories, roads, "free_flow_speed")
-    total = readings.agg(F.sum(lost)).scalar()
+    per_link = readings.groupBy("link").agg(
+        F.sum(lost).alias("delay_seconds"), F.count_distinct("name").alias("vehicles")
+    )
+    # The total and the ranking both read this table, so the readings are gone through once.
+    delays = materialize(per_link, "link-delays")
+    total = delays.agg(F.sum("delay_seconds")).scalar()
     worst_first = [F.desc("delay_seconds"), "link"]
     # The window sees only the ranked links.
     so_far = Window.orderBy(*worst_first)
     return (
-        readings.groupBy("link")
-        .agg(F.sum(lost).alias("delay_seconds"), F.count_distinct("name").alias("vehicles"))
-        .where(F.col("delay_seconds") > 0)
+        delays.where(F.col("delay_seconds") > 0)
         .orderBy(*worst_first)
         .limit(places)
         .withColumn("share", F.try_divide("delay_seconds", total))
